@@ -49,12 +49,17 @@ MAX_MAP_ENTRIES = 20_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` in its declared schema.
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
+    return read_files(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files in the declared schema of table ``name``.
 
     An absent column is an error here; a reader that was simply given the schema would fill it with nulls.
     """
     declared = StructType.fromDDL(SCHEMAS[name])
-    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    stored = spark.read.parquet(path)
     require_columns(stored, declared.names, f"Table {name}")
     return stored.to(declared)
 

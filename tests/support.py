@@ -88,3 +88,15 @@ def pairwise_auc(labels, scores):
     good = [score for label, score in zip(labels, scores) if label == 1]
     poor = [score for label, score in zip(labels, scores) if label == 0]
     return sum((g > p) + (g == p) / 2 for g in good for p in poor) / (len(good) * len(poor))
+
+
+def severity_auc(records):
+    """How well a low admission score alone, with missing ones last, ranks good outcomes."""
+    scores = [-math.inf if record["admission_nihss"] is None else -record["admission_nihss"] for record in records]
+    return pairwise_auc([record["y_true"] for record in records], scores)
+
+
+def assert_beats_severity(scores, records):
+    own = [records[row["record_id"]] for row in scores]
+    assert all(0 <= row["y_pred_proba"] <= 1 and row["y_true"] == record["y_true"] for row, record in zip(scores, own))
+    assert pairwise_auc([row["y_true"] for row in scores], [row["y_pred_proba"] for row in scores]) > severity_auc(own)
