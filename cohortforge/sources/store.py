@@ -21,7 +21,7 @@ from cohortforge.sources.catalog import DEFAULT_CATALOG, Entry
 _MARKER = "_SUCCESS"
 _VERSION = re.compile(r"v[0-9]{8}")
 _ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_FORMAT_OPTIONS = {
+_WRITE_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
@@ -31,6 +31,8 @@ _FORMAT_OPTIONS = {
     },
     "json": {"ignoreNullFields": "false"},
 }
+# Unless another text is named as null, the CSV reader takes a quoted empty cell for a missing one.
+_READ_OPTIONS = {"csv": {**_WRITE_OPTIONS["csv"], "nullValue": "\0"}}
 
 
 class MissingDatasetError(FileNotFoundError):
@@ -104,7 +106,7 @@ class Store:
     def load(self, name: str, folders: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
         """Chosen folders of a dataset, read in its format."""
         file_format = self.format(name)
-        return self.spark.read.load(list(folders), file_format, schema, **_FORMAT_OPTIONS.get(file_format, {}))
+        return self.spark.read.load(list(folders), file_format, schema, **_READ_OPTIONS.get(file_format, {}))
 
     def format(self, name: str) -> str:
         """The file format of a dataset."""
@@ -117,7 +119,7 @@ class Store:
 
     def _save(self, name: str, frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
         file_format = self.format(name)
-        options = {**_ALWAYS_MARK, **_FORMAT_OPTIONS.get(file_format, {})}
+        options = {**_ALWAYS_MARK, **_WRITE_OPTIONS.get(file_format, {})}
         frame.write.save(folder, file_format, partitionBy=list(partition_by) or None, **options)
         return folder
 
