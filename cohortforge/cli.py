@@ -6,22 +6,12 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-
+from cohortforge.clinical import LAST_TRAIN_YEAR
+from cohortforge.models.selection import FAMILIES
 from cohortforge.operators.frames import MissingColumnsError
-from cohortforge.plans import (
-    cohorts,
-    evaluation,
-    explanations,
-    inputs,
-    intake,
-    modelling,
-    profiles,
-    quality,
-    reporting,
-    scoring,
-    study,
-)
+from cohortforge.plans import inputs, scoring, study
+from cohortforge.plans.jobs import all_jobs
+from cohortforge.plans.modelling import Recipe
 from cohortforge.plans.patients import merge_delivery
 from cohortforge.session import build_session
 from cohortforge.sources.catalog import DEFAULT_CATALOG, load_catalog
@@ -30,8 +20,6 @@ from cohortforge.sources.tables import read_files, read_map, read_stream
 from cohortforge.streaming.intake import count_exclusions, take_in_exports
 from cohortforge.streaming.serving import monitor_models, serve_requests
 
-_REPORT_MODULES = (intake, quality, cohorts, profiles, evaluation, explanations, scoring, modelling, reporting, study)
-
 # Per table that can arrive as a stream: the query that handles it, and how to load its static inputs.
 _STREAMS = {
     "export_files": (
@@ -44,30 +32,22 @@ _STREAMS = {
 }
 
 
-def reports() -> dict[str, Callable[..., DataFrame]]:
-    """Every job and report by name: the public functions of the plans that start from a folder of tables."""
-    return {
-        name: function
-        for module in _REPORT_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-        and inspect.signature(function, eval_str=True).return_annotation is DataFrame
-    }
+def _recipe(options: argparse.Namespace) -> Recipe:
+    return Recipe(options.family, options.trials, options.repeats)
 
 
 def _run_study(options: argparse.Namespace, store: Store) -> None:
-    actions = study.run_study(store, options.data, options.jobs or study.DEFAULT_JOBS, options.resume)
+    jobs = options.jobs or study.DEFAULT_JOBS
+    actions = study.run_study(store, options.data, jobs, options.resume, _recipe(options), options.last_train_year)
     for stage, action in actions.items():
         print(f"{stage}: {action}")
 
 
 def _run_report(options: argparse.Namespace, store: Store) -> None:
-    build = reports()[options.name]
-    writes = "store" in inspect.signature(build).parameters
-    result = build(store.spark, options.data, store) if writes else build(store.spark, options.data)
+    build = all_jobs()[options.name]
+    offered = {"store": store, "recipe": _recipe(options)}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(build).parameters}
+    result = build(store.spark, options.data, **taken)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -100,14 +80,20 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run = command("study", _run_study, "run the whole study, or only the named jobs or stages")
-    run.add_argument("jobs", nargs="*", help=f"default: {' '.join(study.DEFAULT_JOBS)}; there is also calibration")
+    run.add_argument("jobs", nargs="*", help=f"default: {' '.join(study.DEFAULT_JOBS)}; further: calibration release")
     run.add_argument("--resume", action="store_true", help="reuse the stages that are finished and up to date")
+    run.add_argument("--last-train-year", type=int, default=LAST_TRAIN_YEAR, help="later onsets are test cases")
 
     report = command("report", _run_report, "run one report or job and show or save its result")
-    report.add_argument("name", choices=reports(), metavar="name", help="see the command list")
+    report.add_argument("name", choices=all_jobs(), metavar="name", help="see the command list")
     report.add_argument("--save", help="new folder for the whole result as Parquet")
     report.add_argument("--rows", type=int, default=50, help="rows to show if the result is not saved")
 
+    for modelling in (run, report):
+        modelling.add_argument("--family", choices=FAMILIES, default=Recipe.family, help="kind of model to develop")
+        modelling.add_argument("--trials", type=int, default=Recipe.n_trials, help="settings to try in the search")
+        modelling.add_argument("--repeats", type=int, default=Recipe.n_repeats, help="repeats of the validation")
+
     merge = command("merge", _merge, "merge a delivery of raw entries into the patient table")
     merge.add_argument("name", help="name of the delivery")
     merge.add_argument("entries", help="its Parquet file or folder")
@@ -123,7 +109,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, by default the one this process was started with."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, build in reports().items():
+        for name, build in all_jobs().items():
             print(f"{name}: {inspect.getdoc(build).splitlines()[0]}")
         return
     catalog = load_catalog(options.catalog) if options.catalog else DEFAULT_CATALOG

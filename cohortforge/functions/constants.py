@@ -17,3 +17,8 @@ def constant(value: Any, sql_type: str) -> Column:
 def quoted(name: str) -> str:
     """A column name as it must be written in SQL text."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A text as it must be written in SQL to stand for itself."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -55,20 +55,25 @@ class AdditiveModel:
 
     @classmethod
     def load(cls, table: DataFrame) -> AdditiveModel:
-        """The model that ``table`` was made from."""
+        """The model that this table of terms describes."""
         rows = sorted(collect_bounded(table, MAX_TERMS, "The model"), key=lambda row: row.position)
         return cls(rows[0].base_value, [Term(*(row[name] for name in Term._fields)) for row in rows])
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The model as one row per feature, in order."""
+    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The model as a table of ``terms``: one row per feature, in order."""
         rows = [(position, self.base_value, *term) for position, term in enumerate(self.terms)]
-        return literal_table(spark, rows, _SCHEMA).coalesce(1)
+        return {"terms": literal_table(spark, rows, _SCHEMA)}
 
     @property
     def features(self) -> list[str]:
         """The model's inputs, in order."""
         return [term.feature for term in self.terms]
 
+    @property
+    def importances(self) -> dict[str, float]:
+        """Per feature, the standard deviation of its term over the training records."""
+        return {term.feature: term.importance for term in self.terms}
+
     def explain(self, records: DataFrame) -> DataFrame:
         """Add ``contributions``, one per feature. With ``base_value`` they add up to the record's log-odds."""
         require_columns(records, self.features, "The input of the outcome model")

@@ -53,12 +53,13 @@ class Blocks:
         parts = (np.frombuffer(cell.as_buffer()).reshape(shape) for cell in partial.toArrow()["payload"])
         return sum(parts, np.zeros(shape))
 
-    def rows(self, schema: str, produce: Callable[[np.ndarray], dict[str, np.ndarray]]) -> DataFrame:
-        """A table of the columns that ``produce`` makes of each block."""
+    def rows(self, schema: str, produce: Callable[[np.ndarray], Iterator[dict]]) -> DataFrame:
+        """A table of the pieces, each a set of named columns, that ``produce`` makes of each block."""
         dtype = self._dtype
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch(produce(block)) for block in _as_arrays(batches, dtype))
+            for block in _as_arrays(batches, dtype):
+                yield pa.concat_batches([pa.record_batch(piece) for piece in produce(block)])
 
         return self._packed.mapInArrow(unpack, schema)
 

@@ -1,67 +1,79 @@
-"""Choosing and assessing settings: the search, repeated cross-validation and out-of-fold scores."""
+"""The model families, and the search for their best settings."""
 
 from __future__ import annotations
 
 import json
 import random
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import PRODUCTS, SEED
-from cohortforge.models.logistic import Fit, Settings, Solution, Trainer
+from cohortforge.models.boosting import TreeTrainer
+from cohortforge.models.growing import TreeSettings
+from cohortforge.models.logistic import LogisticSettings, LogisticTrainer
+from cohortforge.models.training import Settings, Trainer, fold_fits
+from cohortforge.models.validation import held_out_metrics
 from cohortforge.operators.frames import literal_table
-from cohortforge.operators.metrics import fold_metrics
 from cohortforge.operators.ordering import ranked
 from cohortforge.operators.sampling import Deal, repeated_deals
 from cohortforge.operators.trials import best_first, trial_objectives
 from cohortforge.session import materialize
 
 N_TRIALS = 50
+N_REPEATS = 20
+VALIDATION_FOLDS = 10
 TUNING_DEAL = Deal(n_folds=5)
-VALIDATION_DEALS = tuple(repeated_deals(n_folds=10, n_repeats=20))
+VALIDATION_DEALS = tuple(repeated_deals(VALIDATION_FOLDS, N_REPEATS))
 
-_L2_RANGE = (0.5, 1000.0)
 
+class Family(NamedTuple):
+    """A kind of monotone model: its trainer, its settings, and the range in which to search each of them."""
 
-def propose_trials(n_trials: int = N_TRIALS, seed: int = SEED) -> list[Settings]:
-    """Settings that cover the search space evenly: a Latin hypercube, with the penalty on a log scale.
+    trainer: type[Trainer]
+    settings: type[Settings]
+    ranges: Mapping[str, tuple[float, float]]
 
-    Trials that do not wait for each other's results can all be fitted in the same passes.
+
+FAMILIES = {
+    "logistic": Family(LogisticTrainer, LogisticSettings, {"l2": (0.5, 1000.0)}),
+    "trees": Family(
+        TreeTrainer,
+        TreeSettings,
+        {
+            "n_trees": (60, 200),
+            "learning_rate": (0.02, 0.15),
+            "max_depth": (3, 5),
+            "min_leaf_records": (50, 300),
+            "feature_share": (0.3, 0.8),
+            "l1": (0.1, 10.0),
+            "l2": (0.1, 10.0),
+        },
+    ),
+}
+
+
+def propose_trials(family: Family, n_trials: int = N_TRIALS, seed: int = SEED) -> list[Settings]:
+    """Settings that cover the search space evenly: a Latin hypercube, with every range on a log scale.
+
+    Trials that do not wait for each other's results can be fitted at the same time.
     """
     generator = random.Random(seed)
 
     def evenly(choices: Sequence) -> list:
         return generator.sample([choices[trial % len(choices)] for trial in range(n_trials)], n_trials)
 
-    low, high = _L2_RANGE
-    penalties = evenly([round(low * (high / low) ** ((step + 0.5) / n_trials), 3) for step in range(n_trials)])
-    weights = evenly(["balanced", "none"])
-    used = {product: evenly([True, False]) for product in PRODUCTS}
-    return [
-        Settings(penalties[trial], weights[trial], tuple(product for product in PRODUCTS if not used[product][trial]))
-        for trial in range(n_trials)
-    ]
-
-
-def fold_fits(settings: Settings, deals: Sequence[Deal]) -> list[Fit]:
-    """One fit for every fold of every deal."""
-    return [Fit(settings, deal, fold_no) for deal in deals for fold_no in range(deal.n_folds)]
-
+    def steps(low: float, high: float) -> list[float]:
+        decimals = None if isinstance(low, int) else 3
+        return [round(low * (high / low) ** ((step + 0.5) / n_trials), decimals) for step in range(n_trials)]
 
-def held_out_metrics(trainer: Trainer, solutions: Sequence[Solution]) -> DataFrame:
-    """One row per solution (``fit_no``) with the metrics of its held-out fold; null for an empty fold."""
-    folds = literal_table(
-        trainer.spark,
-        [(fit_no, solution.fit.deal.repeat_no, solution.fit.fold_no, int(solution.n)) for fit_no, solution in enumerate(solutions)],
-        "fit_no int, repeat_no int, fold_no int, n_fitted bigint",
-    )
-    metrics = folds.join(fold_metrics(trainer.held_out_scores(solutions), ["fit_no"]), "fit_no", "left")
-    complete = metrics.fillna(0, ["n", "n_good"]).selectExpr(
-        "fit_no", "repeat_no", "fold_no", "n_fitted + n AS n_train", "n", "n_good", "auc", "brier", "log_loss"
-    )
-    return materialize(complete)
+    values = {name: evenly(steps(*ends)) for name, ends in family.ranges.items()}
+    values["class_weight"] = evenly(["balanced", "none"])
+    used = {product: evenly([True, False]) for product in PRODUCTS}
+    values["unused"] = [tuple(name for name in PRODUCTS if not used[name][trial]) for trial in range(n_trials)]
+    return [family.settings(**{name: values[name][trial] for name in values}) for trial in range(n_trials)]
 
 
 def search(trainer: Trainer, trials: Sequence[Settings], deal: Deal = TUNING_DEAL) -> DataFrame:
@@ -70,20 +82,15 @@ def search(trainer: Trainer, trials: Sequence[Settings], deal: Deal = TUNING_DEA
     folds = held_out_metrics(trainer, solutions).withColumn("trial_no", F.expr(f"int(fit_no DIV {deal.n_folds})"))
     # Every record is in the training part of all folds but one.
     n_train = round(sum(solution.n for solution in solutions[: deal.n_folds]) / (deal.n_folds - 1))
+
+    def described(trial: Settings) -> tuple:
+        return *(name not in trial.unused for name in PRODUCTS), trial.class_weight, json.dumps(trial.own())
+
+    flags = ", ".join(f"use_{name} boolean" for name in PRODUCTS)
     choices = literal_table(
         trainer.spark,
-        [
-            (trial_no, n_train, *(name not in trial.unused for name in PRODUCTS), trial.class_weight, json.dumps({"l2": trial.l2}))
-            for trial_no, trial in enumerate(trials)
-        ],
-        f"trial_no int, n_train bigint, {', '.join(f'use_{name} boolean' for name in PRODUCTS)}, "
-        "class_weight string, settings_json string",
+        [(trial_no, n_train, *described(trial)) for trial_no, trial in enumerate(trials)],
+        f"trial_no int, n_train bigint, {flags}, class_weight string, settings_json string",
     )
     judged = choices.join(trial_objectives(folds).drop("n_folds", "n_ranked"), "trial_no")
     return materialize(ranked(judged, [], best_first()))
-
-
-def out_of_fold(trainer: Trainer, solutions: Sequence[Solution]) -> DataFrame:
-    """Every record's probability from the one of a deal's ``fold_fits`` that did not see it."""
-    scores = trainer.held_out_scores(solutions)
-    return materialize(scores.selectExpr("record_id", "y_true", "fit_no AS fold_no", "y_pred_proba"))

@@ -7,10 +7,10 @@ ensemble outgrows the JVM's method size limit and runs several times slower.
 from __future__ import annotations
 
 import datetime
-import json
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,8 @@ class TreeModel:
     trees: Sequence[Tree]
     cal_a: float | None = None
     cal_b: float | None = None
+    spec_json: str | None = None
+    name: str = "good-outcome-trees"
 
     @classmethod
     def load(cls, models: DataFrame, trees: DataFrame) -> TreeModel:
@@ -68,18 +70,26 @@ class TreeModel:
         own = trees.where(F.col("model_id") == head.model_id)
         rows = sorted(collect_bounded(own, MAX_TREES, f"Model {head.model_id}"), key=lambda row: row.tree_id)
         ensemble = [[Node(**node.asDict()) for node in row.nodes] for row in rows]
-        return cls(head.model_id, head.features, head.base_score, ensemble, head.cal_a, head.cal_b)
+        details = (head.cal_a, head.cal_b, head.spec_json, head.model_name)
+        return cls(head.model_id, head.features, head.base_score, ensemble, *details)
 
-    def tables(self, spark: SparkSession, name: str, settings: Mapping[str, Any]) -> dict[str, DataFrame]:
-        """The model in the layout of ``risk_models`` and ``model_trees``."""
+    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The model in the layout of ``risk_models`` and ``model_trees``. Each model id has its own tree ids."""
         now = datetime.datetime.now(datetime.UTC)
-        head = (self.model_id, name, now, self.features, self.base_score, self.cal_a, self.cal_b, json.dumps(settings))
-        trees = [(number, self.model_id, [node._asdict() for node in tree]) for number, tree in enumerate(self.trees, 1)]
+        head = (self.model_id, self.name, now, self.features, self.base_score, self.cal_a, self.cal_b, self.spec_json)
+        numbered = enumerate(self.trees, start=self.model_id * MAX_TREES)
+        trees = [(tree_id, self.model_id, [node._asdict() for node in tree]) for tree_id, tree in numbered]
         return {
             "risk_models": literal_table(spark, [head], SCHEMAS["risk_models"]),
             "model_trees": literal_table(spark, trees, SCHEMAS["model_trees"]),
         }
 
+    @property
+    def importances(self) -> dict[str, float]:
+        """Per feature, the number of splits on it."""
+        splits = Counter(node.feature for tree in self.trees for node in tree)
+        return {feature: splits[feature] for feature in self.features}
+
     @property
     def base_value(self) -> float:
         """The log-odds expected when nothing is known: each leaf weighted by the training cases that reached it."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.clinical import BINARIES, CATEGORIES, CLINICAL, MEASURES, NO_FINDING, ONSET, REGISTRY_FIELDS
 from cohortforge.functions import text
-from cohortforge.operators.frames import CellStep, convert_cells, derive, per_variable
+from cohortforge.operators.frames import CellStep, convert_cells, derive, per_variable, summary_lines
 
 FREE_CATEGORIES = tuple(name for name in CATEGORIES if name != "tici")
 
@@ -40,8 +40,9 @@ def normalise_text(raw: DataFrame, translations: Mapping[str, str], columns: Seq
 
 def clean(raw: DataFrame, translations: Mapping[str, str]) -> DataFrame:
     """Apply the text steps, convert measures, yes/no fields and grades, and clear details of a drug not given."""
-    first = text_steps(translations)
-    typed = convert_cells(raw, *((columns, (*first, *then)) for columns, then in _TYPE_STEPS))
+    *first, blank_markers = text_steps(translations)
+    # A conversion turns a missing marker into null by itself.
+    typed = convert_cells(raw, *((columns, (*first, *(then or [blank_markers]))) for columns, then in _TYPE_STEPS))
     return _clear_drug_details(typed)
 
 
@@ -71,21 +72,17 @@ def cleaning_summary(raw: DataFrame, translations: Mapping[str, str]) -> DataFra
     typed = convert_cells(entered, *_TYPE_STEPS)
     cleaned = _clear_drug_details(derive(typed, {f"{name}_lost": f"{name}_entered AND {name} IS NULL" for name in measures}))
 
-    def figures(name: str) -> str:
-        lost = f"count_if({name}_lost)" if name in measures else "CAST(NULL AS bigint)"
+    def figures(name: str) -> dict[str, str]:
         timed = name == "onset_to_ivt_min" and "ivt_given" in fields
-        rate = f"avg(int({name} IS NOT NULL)) FILTER (WHERE ivt_given = 1)" if timed else "CAST(NULL AS double)"
-        return f"named_struct('variable', '{name}', 'n_present', count({name}), 'n_coerced', {lost}, 'rate', {rate})"
-
-    totals = cleaned.selectExpr("count(*) AS row_count", f"array({', '.join(map(figures, fields))}) AS fields")
-    return totals.selectExpr("row_count", "inline(fields)").selectExpr(
-        "variable",
-        "row_count",
-        "row_count - n_present AS n_missing",
-        "try_divide(row_count - n_present, row_count) AS missing_fraction",
-        "n_coerced",
-        "rate AS ivt_time_rate",
-    )
+        return {
+            "row_count": "count(*)",
+            "n_missing": f"count(*) - count({name})",
+            "missing_fraction": f"try_divide(count(*) - count({name}), count(*))",
+            "n_coerced": f"count_if({name}_lost)" if name in measures else "bigint(NULL)",
+            "ivt_time_rate": f"avg(int({name} IS NOT NULL)) FILTER (WHERE ivt_given = 1)" if timed else "double(NULL)",
+        }
+
+    return summary_lines(cleaned, "variable", {name: figures(name) for name in fields})
 
 
 def spellings(raw: DataFrame, translations: Mapping[str, str], variables: Sequence[str]) -> DataFrame:

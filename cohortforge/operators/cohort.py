@@ -18,9 +18,9 @@ from cohortforge.clinical import (
     WORST_GOOD_MRS,
     indicator,
 )
-from cohortforge.functions.constants import constant
+from cohortforge.functions.constants import constant, sql_string
 from cohortforge.functions.dates import parse_day
-from cohortforge.operators.frames import derive, require_columns
+from cohortforge.operators.frames import derive, require_columns, summary_lines
 from cohortforge.operators.quality import EXCLUSIONS
 from cohortforge.operators.rules import first_broken
 
@@ -116,10 +116,9 @@ def age_groups(age: Column, cuts: Sequence[int]) -> Column:
 
 def flow(cleaned: DataFrame) -> DataFrame:
     """How many cleaned entries reach each stage of the study, from one scan."""
-    steps = ", ".join(
-        f"named_struct('step_no', {number}, 'step_name', '{name}', 'description', '{description}', "
-        f"'n_patients', count_if({reached}))"
+    steps = {
+        name: {"step_no": str(number), "description": sql_string(description), "n_patients": f"count_if({reached})"}
         for number, (name, description, reached) in enumerate(_FLOW, start=1)
-    )
+    }
     judged = cleaned.withColumn("kept", first_broken(EXCLUSIONS).isNull())
-    return judged.selectExpr(f"array({steps}) AS steps").selectExpr("inline(steps)")
+    return summary_lines(judged, "step_name", steps).select("step_no", "step_name", "description", "n_patients")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortforge.functions.constants import constant, quoted
+from cohortforge.functions.constants import constant, quoted, sql_string
 from cohortforge.session import materialize
 
 CellStep = Callable[[Column], Column]
@@ -58,10 +58,13 @@ def lookup_table(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFram
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a table that is too small to split by itself. Large tables pass untouched."""
+    """Give every core a share of a table that is too small to split by itself. Large tables pass untouched.
+
+    Rows are dealt by their first column, an id, which spares the sort that dealing them in turn needs.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores)
+        return scan.repartition(cores, scan.columns[0])
     return scan
 
 
@@ -110,6 +113,20 @@ def per_variable(
     return grouped.withColumn("variable", constant(variables, "array<string>")[F.col("variable")])
 
 
+def summary_lines(frame: DataFrame, key: str, lines: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One aggregation over all rows, laid out as a row per line, with the line's name in ``key``.
+
+    A line maps column names to SQL aggregates. Every line appears, even if ``frame`` is empty.
+    """
+
+    def struct(name: str, aggregates: Mapping[str, str]) -> str:
+        fields = {key: sql_string(name), **aggregates}
+        return f"struct({', '.join(f'{text} AS {quoted(column)}' for column, text in fields.items())})"
+
+    structs = ", ".join(struct(name, aggregates) for name, aggregates in lines.items())
+    return frame.selectExpr(f"array({structs}) AS lines").selectExpr("inline(lines)")
+
+
 def with_all(summary: DataFrame, key: str, names: Iterable[str], zeros: Sequence[str] = ()) -> DataFrame:
     """Give each of ``names`` a row in a summary by ``key``: null if it had none, but 0 in the ``zeros`` columns."""
     wanted = literal_table(summary.sparkSession, [(name,) for name in names], f"{key} string")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.constants import constant, quoted
-from cohortforge.operators.frames import literal_table, per_variable, with_all
+from cohortforge.operators.frames import literal_table, per_variable, summary_lines, with_all
 from cohortforge.operators.ordering import top_per_group
 from cohortforge.operators.quantiles import exact_quantiles
 
@@ -58,13 +58,13 @@ def token_counts(frame: DataFrame, variables: Sequence[str], tokens: Sequence[st
 
 def presence_crosstab(frame: DataFrame, flag: str, column: str) -> DataFrame:
     """For the values 0 and 1 of ``flag``: how many rows have ``column``, how many lack it, and the rate."""
-    lines = ", ".join(
-        f"named_struct('{flag}', {value}, 'n_with', count_if({flag} = {value} AND {column} IS NOT NULL), "
-        f"'n_without', count_if({flag} = {value} AND {column} IS NULL))"
-        for value in (0, 1)
-    )
-    table = frame.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
-    return table.withColumn("present_rate", F.expr("try_divide(n_with, n_with + n_without)"))
+    cells = frame.select(F.col(flag).alias("flag"), F.col(column).isNotNull().alias("present"))
+    lines = {
+        value: {"n_with": f"count_if(flag = {value} AND present)", "n_without": f"count_if(flag = {value} AND NOT present)"}
+        for value in ("0", "1")
+    }
+    rate = F.expr("try_divide(n_with, n_with + n_without)")
+    return summary_lines(cells, flag, lines).withColumns({flag: F.col(flag).cast("int"), "present_rate": rate})
 
 
 def describe(frame: DataFrame, variables: Sequence[str]) -> DataFrame:

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.operators.frames import derive
+from cohortforge.functions.constants import sql_string
+from cohortforge.operators.frames import derive, summary_lines
 from cohortforge.operators.ordering import top_per_group
 
 
@@ -33,6 +34,11 @@ class Rule:
         """The condition, as SQL that is never null."""
         return f"coalesce({self.condition}, false)"
 
+    @property
+    def verdict(self) -> str:
+        """SQL for the rule's name where it is broken, and for null elsewhere."""
+        return f"IF({self.broken}, {sql_string(self.name)}, NULL)"
+
     @property
     def comparable(self) -> str:
         """SQL that is true for the rows that the rule can judge."""
@@ -71,8 +77,8 @@ def applicable(frame: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
 
 def first_broken(rules: Sequence[Rule]) -> Column:
     """The name of the first rule that a row breaks, or null."""
-    names = [f"IF({rule.broken}, '{rule.name}', NULL)" for rule in rules]
-    return F.expr(f"coalesce({', '.join([*names, 'CAST(NULL AS string)'])})")
+    verdicts = [*(rule.verdict for rule in rules), "string(NULL)"]
+    return F.expr(f"coalesce({', '.join(verdicts)})")
 
 
 def exclude(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -82,14 +88,18 @@ def exclude(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def waterfall(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Charge each excluded row to the first rule it breaks. One scan gives every step, zeros included."""
-    steps = ", ".join(
-        f"named_struct('rule_name', '{rule.name}', 'n_removed', count_if(verdict = '{rule.name}'))" for rule in rules
-    )
-    totals = frame.select(first_broken(rules).alias("verdict")).selectExpr("count(*) AS n", f"array({steps}) AS steps")
-    so_far = "aggregate(slice(steps, 1, position + 1), 0L, (total, earlier) -> total + earlier.n_removed)"
-    return totals.selectExpr("*", "posexplode(steps) AS (position, step)").selectExpr(
-        "position + 1 AS step_no", "step.*", f"{so_far} AS total_removed", f"n - {so_far} AS rows_left"
-    )
+    branches = " ".join(f"WHEN {rule.broken} THEN {number}" for number, rule in enumerate(rules, start=1))
+    steps = {
+        rule.name: {
+            "step_no": str(number),
+            "n_removed": f"count_if(step = {number})",
+            "total_removed": f"count_if(step <= {number})",
+            "rows_left": f"count(*) - count_if(step <= {number})",
+        }
+        for number, rule in enumerate(rules, start=1)
+    }
+    log = summary_lines(frame.selectExpr(f"CASE {branches} END AS step"), "rule_name", steps)
+    return log.select("step_no", "rule_name", "n_removed", "total_removed", "rows_left")
 
 
 def blank(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -105,25 +115,24 @@ def blank(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def violations(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row once for every rule it breaks, named in ``rule_name``."""
-    names = ", ".join(f"IF({rule.broken}, '{rule.name}', NULL)" for rule in rules)
+    names = ", ".join(rule.verdict for rule in rules)
     offending = frame.where(first_broken(rules).isNotNull())
     return offending.selectExpr(f"explode(array({names})) AS rule_name", "*").where("rule_name IS NOT NULL")
 
 
 def operand(rules: Sequence[Rule], position: int = -1) -> Column:
     """For the rows of ``violations``: the number that the broken rule read, by default the one at fault."""
-    branches = " ".join(f"WHEN '{rule.name}' THEN double({rule.columns[position]})" for rule in rules)
+    branches = " ".join(f"WHEN {sql_string(rule.name)} THEN double({rule.columns[position]})" for rule in rules)
     return F.expr(f"CASE rule_name {branches} END")
 
 
 def violation_counts(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per rule, in one scan: the rows it can judge, those that break it, and their share."""
-    counts = ", ".join(
-        f"named_struct('rule_name', '{rule.name}', 'n_comparable', count_if({rule.comparable}), "
-        f"'n_offenders', count_if({rule.broken}))"
+    counts = {
+        rule.name: {"n_comparable": f"count_if({rule.comparable})", "n_offenders": f"count_if({rule.broken})"}
         for rule in rules
-    )
-    summary = frame.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
+    }
+    summary = summary_lines(frame, "rule_name", counts)
     return summary.withColumn("offender_share", F.try_divide("n_offenders", "n_comparable"))
 
 

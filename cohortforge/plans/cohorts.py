@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.clinical import CATEGORY_PREDICTORS, NUMERIC_PREDICTORS, PREDICTORS
+from cohortforge.clinical import CATEGORY_PREDICTORS, EXPLANATION_SAMPLE, NUMERIC_PREDICTORS, PREDICTORS
 from cohortforge.models.selection import VALIDATION_DEALS
 from cohortforge.operators.codes import assign_codes, recover_codes
 from cohortforge.operators.cohort import model_ready, with_case_columns
@@ -14,27 +14,30 @@ from cohortforge.operators.quality import EXCLUSIONS, repair
 from cohortforge.operators.rules import exclude
 from cohortforge.operators.sampling import draw_sample, with_folds
 from cohortforge.plans import inputs
+from cohortforge.plans.jobs import job
 from cohortforge.sources.store import Store
 from cohortforge.sources.tables import read_table
 
-EXPLANATION_SAMPLE = 300
-
 
+@job
 def prepare_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw entries to the model-ready table in one pass: clean, exclude, repair, and flag the gaps."""
     return model_ready(repair(exclude(inputs.cleaned_entries(spark, data_dir), EXCLUSIONS)))
 
 
+@job
 def temporal_split(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Label every case as train or test by its year of onset, and store the labelled cohort."""
     return (store or Store(spark)).keep("split", inputs.cohort(spark, data_dir))
 
 
+@job
 def modeling_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every case with a known outcome its side, its label and the 63 features known before treatment."""
     return inputs.records(spark, data_dir).withColumnRenamed("y_true", "mrs90_good")
 
 
+@job
 def attach_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the patient and today's side of the split to every logged prediction, and show which match no case."""
     log = read_table(spark, data_dir, "predictions")
@@ -43,11 +46,13 @@ def attach_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the levels of the categorical predictors in one way for train and test."""
     return assign_codes(inputs.records(spark, data_dir), CATEGORY_PREDICTORS)
 
 
+@job
 def category_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the code that each stored model used for each label, from its logged training inputs."""
     logged = read_table(spark, data_dir, "explanations").where("dataset = 'train'")
@@ -55,23 +60,27 @@ def category_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover_codes(logged, inputs.cases(spark, data_dir), inputs.models(spark, data_dir), variables)
 
 
+@job
 def training_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each predictor's default in the training cases: the median or the most frequent level."""
     return typical_values(inputs.records(spark, data_dir, "train"), NUMERIC_PREDICTORS, CATEGORY_PREDICTORS)
 
 
+@job
 def fill_missing_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in every case's predictors with defaults that come from the training cases alone."""
     defaults = learn_defaults(inputs.records(spark, data_dir, "train"), NUMERIC_PREDICTORS, CATEGORY_PREDICTORS)
     return fill_gaps(inputs.cases(spark, data_dir), PREDICTORS, defaults).selectExpr("record_id", "n_filled", *PREDICTORS)
 
 
+@job
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the training cases into ten folds with equal shares of good outcomes, in twenty different ways."""
     dealt = with_folds(inputs.records(spark, data_dir, "train", parallel=True), VALIDATION_DEALS)
     return dealt.select("record_id", F.posexplode("folds").alias("repeat_no", "fold_no"), "y_true")
 
 
+@job
 def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the 300 training cases whose contributions are compared with those of the test years."""
     train = inputs.records(spark, data_dir, "train").select("record_id", "y_true")

@@ -11,6 +11,7 @@ from cohortforge.models.selection import TUNING_DEAL
 from cohortforge.operators import calibration, decisions, metrics, trials
 from cohortforge.operators.cohort import SIDES, age_groups, with_case_columns
 from cohortforge.plans import inputs
+from cohortforge.plans.jobs import job
 from cohortforge.session import materialize
 from cohortforge.sources.store import Store
 from cohortforge.sources.tables import read_table
@@ -20,22 +21,26 @@ MODEL_AND_DATASET = ("model_id", "dataset")
 FOLD = ("phase", "round_no", "fold_no")
 
 
+@job
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute exact ROC AUC, average precision, accuracy, F1, Brier score and log loss per model and dataset."""
     return metrics.evaluate(inputs.predictions(spark, data_dir), MODEL_AND_DATASET)
 
 
+@job
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate ROC AUC and average precision within fixed bounds, without sorting every score."""
     return metrics.estimated_ranking_metrics(inputs.predictions(spark, data_dir), MODEL_AND_DATASET)
 
 
+@job
 def recalibration_fit(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Fit each model's recalibration on its out-of-fold predictions, and store the parameters as JSON."""
     fitted = calibration.fit_recalibration(inputs.predictions(spark, data_dir, "oof"), MODEL)
     return (store or Store(spark)).keep("logged_recalibrations", fitted.withColumnRenamed("n", "n_train").coalesce(1))
 
 
+@job
 def recalibration_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every logged probability into calibrated chances of a good and a poor outcome; null if it is invalid."""
     raw = F.col("y_pred_proba")
@@ -49,38 +54,45 @@ def recalibration_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each model's discrimination and calibration on train and test, before and after recalibration."""
     return calibration.performance(inputs.calibrated_predictions(spark, data_dir, *SIDES), MODEL)
 
 
+@job
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicted and observed rates in ten equally full bins of each model's test predictions."""
     variants = calibration.both_variants(inputs.calibrated_predictions(spark, data_dir, "test"))
     return calibration.equal_count_curve(variants, [*MODEL, "variant"])
 
 
+@job
 def approx_calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw each model's raw calibration curve from estimated deciles, without sorting the scores."""
     return calibration.estimated_curve(inputs.predictions(spark, data_dir, "test"), MODEL)
 
 
+@job
 def threshold_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the confusion counts and rates of each model's calibrated test predictions at 0.3, 0.5 and 0.7."""
     return decisions.threshold_table(inputs.calibrated_predictions(spark, data_dir, "test"), MODEL)
 
 
+@job
 def decision_curve(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Weigh each model against treating all or none, at fifteen thresholds, and store the curves as CSV."""
     curves = decisions.net_benefit(inputs.calibrated_predictions(spark, data_dir, "test"), MODEL)
     return (store or Store(spark)).keep("logged_decision_curves", curves)
 
 
+@job
 def decision_curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's net benefit at four key thresholds and the range of thresholds in which it helps."""
     return decisions.curve_summary(decisions.net_benefit(inputs.calibrated_predictions(spark, data_dir, "test"), MODEL), MODEL)
 
 
+@job
 def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each model ranks and calibrates as well for older test cases as for younger ones."""
     scores = with_case_columns(inputs.calibrated_predictions(spark, data_dir, "test"), inputs.cases(spark, data_dir), ["age"])
@@ -90,17 +102,20 @@ def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr(*subgroup, "n", *means, "roc_auc AS auc")
 
 
+@job
 def cv_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the held-out metrics of every fold of a logged model search and its repeated validation."""
     return metrics.fold_metrics(metrics.usable(read_table(spark, data_dir, "fold_scores")), FOLD)
 
 
+@job
 def tuning_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the five best complete trials of a logged search, by AUC less a penalty for the Brier score."""
     scores = metrics.usable(read_table(spark, data_dir, "fold_scores")).where("phase = 'tune'")
     return _best_trials(metrics.fold_metrics(scores, FOLD))
 
 
+@job
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise a logged repeated cross-validation by mean and spread, together with the winning trial."""
     scores = read_table(spark, data_dir, "fold_scores")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortforge.operators import contributions
 from cohortforge.operators.cohort import with_case_columns
 from cohortforge.plans import inputs
+from cohortforge.plans.jobs import job
 from cohortforge.sources.tables import read_table
 
 FEATURES_PER_MODEL = 30
@@ -17,12 +18,14 @@ def _test_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "explanations").where("dataset = 'test'")
 
 
+@job
 def contribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each feature by its mean absolute contribution, per model, with train and test kept apart."""
     sizes = contributions.mean_sizes(read_table(spark, data_dir, "explanations"), inputs.models(spark, data_dir), ["dataset"])
     return sizes.select("model_id", "dataset", "feature", "n_values", "mean_abs_contribution")
 
 
+@job
 def contribution_top30(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each model's thirty most influential features on the test cases."""
     sizes = contributions.mean_sizes(_test_explanations(spark, data_dir), inputs.models(spark, data_dir))
@@ -30,12 +33,14 @@ def contribution_top30(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("model_id", "rank_no", "feature", "mean_abs_contribution")
 
 
+@job
 def contribution_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features separately for test cases below and from each of four ages."""
     aged = with_case_columns(_test_explanations(spark, data_dir), inputs.cases(spark, data_dir), ["age"], "inner")
     return contributions.mean_sizes_by_age(aged, inputs.models(spark, data_dir))
 
 
+@job
 def strongest_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twenty largest contributions of every logged explanation, with the inputs behind them."""
     logged = read_table(spark, data_dir, "explanations")
@@ -43,6 +48,7 @@ def strongest_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("explanation_id", "rank_no", "record_id", "feature", "feature_value", "contribution")
 
 
+@job
 def contribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the effect of each model's most influential feature changes with its value."""
     return contributions.dependence(_test_explanations(spark, data_dir), inputs.models(spark, data_dir))

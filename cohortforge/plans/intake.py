@@ -11,11 +11,13 @@ from cohortforge.operators import cleaning
 from cohortforge.operators.frames import spread
 from cohortforge.operators.profile import distinct_profile
 from cohortforge.plans import inputs
+from cohortforge.plans.jobs import job
 from cohortforge.sources import exports
 from cohortforge.sources.store import Store
 from cohortforge.sources.tables import read_map, read_table
 
 
+@job
 def ingest_export_files(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Read the centres' CSV exports into one raw table, whatever their headers look like.
 
@@ -29,32 +31,38 @@ def ingest_export_files(spark: SparkSession, data_dir: str, store: Store | None
     return stored.where("NOT quarantined").selectExpr("file_id", "record_no", *REGISTRY_FIELDS)
 
 
+@job
 def header_rename_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each export which headers the map knows, which it does not, and which fields are absent."""
     return exports.header_log(read_table(spark, data_dir, "export_files"), read_map(spark, data_dir, "column_map"))
 
 
+@job
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a first look at a raw delivery: nulls, estimated distinct values, and columns with few levels."""
     return distinct_profile(inputs.raw_entries(spark, data_dir), REGISTRY_FIELDS)
 
 
+@job
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every raw entry into trimmed, translated and typed values. No row is dropped."""
     return inputs.cleaned_entries(spark, data_dir)
 
 
+@job
 def cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per field what is missing after cleaning and how many numbers could not be read."""
     return cleaning.cleaning_summary(inputs.raw_entries(spark, data_dir), inputs.translations(spark, data_dir))
 
 
+@job
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of the categories and what cleaning makes of it, to keep the translations up to date."""
     raw = read_table(spark, data_dir, "registry_raw")
     return cleaning.spellings(raw, inputs.translations(spark, data_dir), cleaning.FREE_CATEGORIES)
 
 
+@job
 def tici_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of the reopening grade with its level and rank; those without one are lost in cleaning."""
     raw = read_table(spark, data_dir, "registry_raw")
@@ -63,6 +71,7 @@ def tici_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select("raw_text", "grade", tici_rank(F.col("grade")).alias("grade_rank"), "n_rows")
 
 
+@job
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries that are neither a number nor a yes or no where one is due, so centres can correct them."""
     raw = inputs.raw_entries(spark, data_dir, (*MEASURES, *BINARIES))

@@ -21,6 +21,7 @@ from cohortforge.operators.cohort import SIDES, checked_label
 from cohortforge.operators.frames import require_columns
 from cohortforge.operators.ordering import falling, ranked
 from cohortforge.plans import inputs
+from cohortforge.plans.jobs import job
 from cohortforge.session import concurrently
 from cohortforge.sources.store import Store
 
@@ -29,33 +30,39 @@ MAIN_MEASURES = ("age", "aspects", "bmi", "cholesterol", "glycemia", "nihss_7d",
 SEVERITY_BINS = dict.fromkeys(("admission_nihss", "nihss_24h", "nihss_7d"), profile.Bins(n_bins=22, low=0.0, high=44.0))
 
 
+@job
 def category_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fifteen most frequent levels of the main categories, missing included."""
     return profile.top_levels(inputs.cases(spark, data_dir), MAIN_CATEGORIES, k=15)
 
 
+@job
 def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the main measures by counts, mean, spread, extremes and exact quartiles."""
     return profile.describe(inputs.cases(spark, data_dir), MAIN_MEASURES)
 
 
+@job
 def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the severity scores in bins of two points, and the scan score in eleven bins over its whole range."""
     cases = inputs.cases(spark, data_dir)
     return profile.histograms(cases, {**SEVERITY_BINS, **profile.spanning_bins(cases, "aspects", n_bins=11)})
 
 
+@job
 def plausible_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the median and the 1% to 99% range of each numeric predictor in training, as limits for the form."""
     return quantiles.usual_ranges(inputs.records(spark, data_dir, "train"), NUMERIC_PREDICTORS)
 
 
+@job
 def approx_plausible_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the tails and quartiles of every continuous feature in training, in a single scan."""
     train = inputs.records(spark, data_dir, "train")
     return quantiles.estimated_quantiles(train, (*MEASURE_PREDICTORS, *PRODUCTS), (0.01, 0.25, 0.5, 0.75, 0.99))
 
 
+@job
 def baseline_by_split(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Compare every variable between train and test, and rank them by standardised mean difference."""
     return publish_baseline(inputs.cohort(spark, data_dir), store or Store(spark))
@@ -74,11 +81,13 @@ def publish_baseline(cohort: DataFrame, store: Store) -> DataFrame:
     return summary
 
 
+@job
 def baseline_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every level of the categories in train and test, with the imbalance of each."""
     return balance.level_balance(inputs.cohort(spark, data_dir), "split", SIDES, CATEGORIES)
 
 
+@job
 def baseline_by_outcome(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Compare every model feature between good and poor outcomes in training, and store the table as CSV."""
     outcome = F.when(checked_label("y_true") == 1, "good").otherwise("poor")
@@ -88,12 +97,14 @@ def baseline_by_outcome(spark: SparkSession, data_dir: str, store: Store | None
     return comparison.summary
 
 
+@job
 def centre_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find centres with an unusual case mix by comparing each one's predictors with those of all others."""
     compared = balance.against_the_rest(inputs.cases(spark, data_dir), "centre_id", NUMERIC_PREDICTORS)
     return compared.withColumnsRenamed({f"own_{part}": f"centre_{part}" for part in ("n", "mean", "sd")})
 
 
+@job
 def yearly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each onset year's predictors with all earlier years, to judge where to cut train from test."""
     return balance.against_earlier_years(inputs.cohort(spark, data_dir), "onset_year", NUMERIC_PREDICTORS, CATEGORY_PREDICTORS)

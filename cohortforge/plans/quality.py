@@ -9,6 +9,7 @@ from cohortforge.operators import quality, rules
 from cohortforge.operators.audit import audit, audit_document
 from cohortforge.operators.profile import presence_crosstab, token_counts
 from cohortforge.plans import inputs
+from cohortforge.plans.jobs import job
 from cohortforge.session import concurrently, materialize
 from cohortforge.sources.store import Store
 
@@ -17,6 +18,7 @@ LEFTOVER_MARKERS = ("None", "none", "NONE", "NaN", "nan", "N/A", "NA", "?", " ")
 WORST_OFFENDERS = 20
 
 
+@job
 def exclude_invalid_cases(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Drop the cases with impossible times or scores; store the valid cohort and what each rule removed."""
     store, cases = store or Store(spark), inputs.cases(spark, data_dir)
@@ -28,11 +30,13 @@ def exclude_invalid_cases(spark: SparkSession, data_dir: str, store: Store | Non
     return valid
 
 
+@job
 def exclusion_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge each excluded case to the first rule it breaks, with the running total and the cases left."""
     return rules.waterfall(inputs.cases(spark, data_dir), quality.EXCLUSIONS)
 
 
+@job
 def validate_and_fix(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Blank times out of order and scores out of range without dropping a case, and store the repaired cohort."""
     repaired = (store or Store(spark)).keep("validated", quality.repair(inputs.cases(spark, data_dir)))
@@ -40,6 +44,7 @@ def validate_and_fix(spark: SparkSession, data_dir: str, store: Store | None = N
     return repaired.selectExpr("record_id", *checked, "nihss_7d_flag", "n_blanked")
 
 
+@job
 def violation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every case once for each time-order or range rule it breaks, with the value at fault."""
     return list_violations(inputs.cases(spark, data_dir))
@@ -51,6 +56,7 @@ def list_violations(cases: DataFrame) -> DataFrame:
     return rules.violations(cases, quality.VALIDATIONS).select("rule_name", "record_id", "patient_id", observed)
 
 
+@job
 def time_order_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the twenty largest time-order errors of each kind, and the share of cases that have that error."""
     worst = rules.worst_order_errors(inputs.cases(spark, data_dir), quality.TIME_ORDER, "record_id", WORST_OFFENDERS)
@@ -59,28 +65,33 @@ def time_order_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all cases that share their patient number with another, numbered in order of onset."""
     return quality.repeated_patients(inputs.cases(spark, data_dir).select("record_id", "patient_id", "centre_id", *ONSET))
 
 
+@job
 def cross_field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List cases whose vessel and side disagree, or that have details of a drug that was not given."""
     conflicts = rules.violations(inputs.cases(spark, data_dir), quality.SITE_CONFLICTS + quality.DRUG_CONFLICTS)
     return conflicts.select("record_id", "rule_name", "centre_id")
 
 
+@job
 def ivt_time_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cases by whether the drug was given and whether its time was recorded."""
     table = presence_crosstab(inputs.cases(spark, data_dir), "ivt_given", "onset_to_ivt_min")
     return table.withColumnsRenamed({"n_with": "n_with_time", "n_without": "n_without_time"})
 
 
+@job
 def residual_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing-value markers that a typed cohort still holds as text."""
     return token_counts(inputs.cases(spark, data_dir), ("onset_time", *CATEGORIES), LEFTOVER_MARKERS)
 
 
+@job
 def export_violation_lists(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Write a CSV list of the offending cases for every check that has any, and report how common each problem is."""
     store = store or Store(spark)
@@ -91,6 +102,7 @@ def export_violation_lists(spark: SparkSession, data_dir: str, store: Store | No
     return rules.violation_counts(cases, quality.CENTRE_CHECKS)
 
 
+@job
 def audit_report(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Profile the cases as they are: shape, largest gaps, outcomes, logic errors and rule violations."""
     return publish_audit(inputs.cases(spark, data_dir), store or Store(spark))
@@ -108,6 +120,7 @@ def publish_audit(cases: DataFrame, store: Store) -> DataFrame:
     return report
 
 
+@job
 def centre_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every centre one line: entries delivered, entries excluded, and how complete the rest is."""
     fields = dict.fromkeys(("patient_id", *PREDICTORS, *quality.EXCLUSION_FIELDS, "mrs90"))

@@ -12,31 +12,37 @@ from cohortforge.operators.cohort import flow, model_ready
 from cohortforge.operators.frames import literal_table
 from cohortforge.operators.quality import EXCLUSION_FIELDS
 from cohortforge.plans import evaluation, explanations, inputs, profiles
+from cohortforge.plans.jobs import job
 from cohortforge.session import concurrently
 from cohortforge.sources.store import Store
 
 
+@job
 def cohort_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the entries at each stage from raw registry to observed outcome, for the flow diagram."""
     return flow(inputs.cleaned_entries(spark, data_dir, (*EXCLUSION_FIELDS, "mrs90")))
 
 
+@job
 def outcome_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many cases have a valid outcome at day 90: overall, in train and in test."""
     return documentation.outcome_counts(inputs.cohort(spark, data_dir))
 
 
+@job
 def missingness_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every variable's share of gaps overall, in train and in test, and how a model treats them."""
     return documentation.missingness(inputs.cohort(spark, data_dir))
 
 
+@job
 def predictor_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every variable of the model-ready table, and say whether the current model uses it."""
     model = current_model(inputs.models(spark, data_dir))
     return documentation.variable_dictionary(model_ready(inputs.cases(spark, data_dir)), model.features if model else [])
 
 
+@job
 def model_spec_table(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store each model's nested specification as JSON, and flatten it into rows of key and value."""
     specifications = documentation.specifications(inputs.models(spark, data_dir))
@@ -44,6 +50,7 @@ def model_spec_table(spark: SparkSession, data_dir: str, store: Store | None = N
     return documentation.flatten(specifications)
 
 
+@job
 def report_bundle(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Build the ten report tables side by side, publish them as one bundle and list their sizes.
 

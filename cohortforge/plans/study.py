@@ -8,88 +8,114 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortforge.clinical import LAST_TRAIN_YEAR
+from cohortforge.models.storage import load_model
 from cohortforge.operators.cohort import model_ready, with_split
 from cohortforge.operators.frames import literal_table
 from cohortforge.operators.quality import EXCLUSIONS, repair
 from cohortforge.operators.rules import exclude, waterfall
 from cohortforge.plans.intake import clean_registry, cleaning_log
-from cohortforge.plans.modelling import develop, recalibrate_stored
+from cohortforge.plans.jobs import job
+from cohortforge.plans.modelling import Recipe, develop, recalibrate_stored, release
 from cohortforge.plans.profiles import publish_baseline
 from cohortforge.plans.quality import list_violations, publish_audit
 from cohortforge.session import concurrently
 from cohortforge.sources.store import Store
 
+DEFAULT_JOBS = ("cleaning", "splitting", "baseline", "audit", "modelling")
+COHORT_STAGES = ("clean", "valid", "validated", "ready", "split")
+
+# The datasets of those stages that write more than one, or one under another name.
+_OUTPUTS = {
+    "baseline": ("baseline_table", "baseline_smd"),
+    "audit": ("audit_report", "data_profile"),
+    "modelling": (
+        *("train", "test", "feature_list", "best_settings", "best_trials", "outcome_model"),
+        *("fold_metrics", "fold_summary", "fold_auc_histogram", "model_metrics", "test_predictions"),
+        *("feature_importance", "contributions", "base_value", "contribution_summary", "contribution_by_age"),
+    ),
+    "calibration": ("recalibration", "calibration_metrics", "calibration_curves", "decision_curve"),
+    "release": ("released_model",),
+}
+
 
 class Stage(NamedTuple):
-    """A step of a ``job``. It reads the stored dataset ``source``, or else the input tables, and writes ``outputs``."""
+    """A step of a ``job``. It reads the stored dataset ``source``, or else the input tables."""
 
     name: str
     job: str
     source: str | None
-    outputs: tuple[str, ...]
-    run: Callable[[Store, str], object]
-
-
-def _from_inputs(name: str, build: Callable[[SparkSession, str], DataFrame]) -> Stage:
-    return Stage(name, "cleaning", None, (name,), lambda store, data_dir: store.write(name, build(store.spark, data_dir)))
-
-
-def _table(name: str, job: str, source: str, build: Callable[[DataFrame], DataFrame]) -> Stage:
-    return Stage(name, job, source, (name,), lambda store, _: store.write(name, build(store.read(source))))
-
-
-def _analysis(name: str, source: str, outputs: tuple[str, ...], publish: Callable[[DataFrame, Store], DataFrame]) -> Stage:
-    return Stage(name, name, source, outputs, lambda store, _: publish(_as_cases(store.read(source)), store))
+    run: Callable[[], object]
+
+    @property
+    def outputs(self) -> tuple[str, ...]:
+        """The datasets that the stage writes."""
+        return _OUTPUTS.get(self.name, (self.name,))
+
+
+def _steps(store: Store, data_dir: str, recipe: Recipe, last_train_year: int) -> list[list[Stage]]:
+    """The stages in running order. Those of one step need nothing of each other and run side by side."""
+
+    def from_inputs(name: str, build: Callable[[SparkSession, str], DataFrame]) -> Stage:
+        return Stage(name, "cleaning", None, lambda: store.write(name, build(store.spark, data_dir)))
+
+    def table(name: str, source: str, build: Callable[[DataFrame], DataFrame], part_of: str = "cleaning") -> Stage:
+        return Stage(name, part_of, source, lambda: store.write(name, build(store.read(source))))
+
+    def analysis(name: str, source: str, publish: Callable[[DataFrame, Store], DataFrame]) -> Stage:
+        return Stage(name, name, source, lambda: publish(_as_cases(store.read(source)), store))
+
+    return [
+        [from_inputs("clean", clean_registry), from_inputs("cleaning_log", cleaning_log)],
+        [
+            table("valid", "clean", partial(exclude, rules=EXCLUSIONS)),
+            table("exclusion_log", "clean", partial(waterfall, rules=EXCLUSIONS)),
+        ],
+        [
+            table("validated", "valid", repair),
+            table("violation_log", "valid", lambda valid: list_violations(_as_cases(valid))),
+        ],
+        [
+            table("ready", "validated", model_ready),
+            table("split", "validated", partial(with_split, last_train_year=last_train_year), "splitting"),
+        ],
+        [
+            analysis("baseline", "split", publish_baseline),
+            analysis("audit", "validated", publish_audit),
+            analysis("modelling", "split", partial(develop, recipe=recipe)),
+        ],
+        [Stage("calibration", "calibration", "outcome_model", lambda: recalibrate_stored(store))],
+        [Stage("release", "release", "recalibration", lambda: release(load_model(store), data_dir, store))],
+    ]
 
 
 def _as_cases(entries: DataFrame) -> DataFrame:
     return entries.withColumnRenamed("entry_id", "record_id")
 
 
-_MODELLING_OUTPUTS = (
-    *("train", "test", "feature_list", "best_settings", "best_trials", "outcome_model"),
-    *("fold_metrics", "fold_summary", "fold_auc_histogram", "model_metrics", "test_predictions"),
-    *("feature_importance", "contributions", "base_value", "contribution_summary", "contribution_by_age"),
-)
-_CALIBRATION_OUTPUTS = ("recalibration", "calibration_metrics", "calibration_curves", "decision_curve")
-
-# The stages in running order. Those on one line need nothing of each other and run side by side.
-STEPS = (
-    (_from_inputs("clean", clean_registry), _from_inputs("cleaning_log", cleaning_log)),
-    (
-        _table("valid", "cleaning", "clean", partial(exclude, rules=EXCLUSIONS)),
-        _table("exclusion_log", "cleaning", "clean", partial(waterfall, rules=EXCLUSIONS)),
-    ),
-    (
-        _table("validated", "cleaning", "valid", repair),
-        _table("violation_log", "cleaning", "valid", lambda valid: list_violations(_as_cases(valid))),
-    ),
-    (_table("ready", "cleaning", "validated", model_ready), _table("split", "splitting", "validated", with_split)),
-    (
-        _analysis("baseline", "split", ("baseline_table", "baseline_smd"), publish_baseline),
-        _analysis("audit", "validated", ("audit_report", "data_profile"), publish_audit),
-        _analysis("modelling", "split", _MODELLING_OUTPUTS, develop),
-    ),
-    (Stage("calibration", "calibration", "outcome_model", _CALIBRATION_OUTPUTS, lambda store, _: recalibrate_stored(store)),),
-)
-DEFAULT_JOBS = ("cleaning", "splitting", "baseline", "audit", "modelling")
-COHORT_STAGES = ("clean", "valid", "validated", "ready", "split")
-
-
-def run_study(store: Store, data_dir: str, names: Collection[str] = DEFAULT_JOBS, resume: bool = False) -> dict[str, str]:
+def run_study(
+    store: Store,
+    data_dir: str,
+    names: Collection[str] = DEFAULT_JOBS,
+    resume: bool = False,
+    recipe: Recipe = Recipe(),
+    last_train_year: int = LAST_TRAIN_YEAR,
+) -> dict[str, str]:
     """Run the named jobs or single stages, in order, and say of each stage whether it was built or reused.
 
-    With ``resume``, a stage is reused if all its outputs are finished and none is older than its source.
+    With ``resume``, a stage is reused if all its outputs are finished and none is older than its source. That is
+    meant for finishing a stopped run: it does not notice other input tables or other choices.
     """
-    known = {name for step in STEPS for stage in step for name in (stage.name, stage.job)}
+    steps = _steps(store, data_dir, recipe, last_train_year)
+    known = {name for step in steps for stage in step for name in (stage.name, stage.job)}
     if unknown := sorted(set(names) - known):
         raise ValueError(f"Unknown jobs: {', '.join(unknown)}. Choose from: {', '.join(sorted(known))}.")
 
     actions = {}
-    for step in STEPS:
+    for step in steps:
         chosen = [stage for stage in step if stage.name in names or stage.job in names]
         due = [stage for stage in chosen if not (resume and _is_current(stage, store))]
-        concurrently(store.spark, *(partial(stage.run, store, data_dir) for stage in due))
+        concurrently(store.spark, *(stage.run for stage in due))
         actions |= {stage.name: "built" if stage in due else "reused" for stage in chosen}
     return actions
 
@@ -125,6 +151,7 @@ def study_summary(store: Store) -> DataFrame:
     return counted.join(metrics, "dataset", "left")
 
 
+@job
 def full_study_run(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Run cleaning, splitting, baseline, audit and modelling on the raw registry, and list what was stored."""
     store = store or Store(spark)

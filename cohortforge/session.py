@@ -10,24 +10,36 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results never depend on these settings; they only make the jobs quicker and tidier.
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile longer methods, and registry tables are wide enough to produce them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# No result depends on these settings; they only make the jobs quicker.
+SPEED_SETTINGS = {
+    # A hot key is split even if an aggregation follows the join.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fusing the steps on a whole registry row gives methods that the JVM compiles late or never, which is up to
+    # ten times slower. Wide steps get ordinary generated code instead; narrow ones stay fused.
+    "spark.sql.codegen.maxFields": "24",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("cohortforge").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("cohortforge").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of ``SPEED_SETTINGS`` that the owner of the session has left unset."""
+    for key, value in SPEED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,9 +62,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *tasks: Callable[[], Any], at_once: int = 16) -> list[Any]:
     """Submit independent Spark jobs together, so that the tail of one does not leave the cluster idle."""
     shared_folder(spark)
-    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [job.result() for job in running]

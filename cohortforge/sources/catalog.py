@@ -52,6 +52,7 @@ DEFAULT_CATALOG = {
         best_trials="json",
         outcome_model="parquet",
         tree_model="parquet",
+        released_model="parquet",
         recalibration="json",
         logged_recalibrations="json",
         model_spec="json",

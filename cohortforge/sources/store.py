@@ -96,12 +96,13 @@ class Store:
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The version in force."""
-        folder = self.latest(name)
-        if folder is None:
-            raise MissingDatasetError(
-                f"Dataset '{name}' has no finished version in {self.location(name)}; run the job that writes it first."
-            )
-        return self.load(name, [folder], schema)
+        return self.load(name, [self._required(name)], schema)
+
+    def read_bundle(self, name: str) -> dict[str, DataFrame]:
+        """The tables of the bundle in force, by name."""
+        folder = self._required(name)
+        tables = [child for child in self.children(folder) if not child.startswith(("_", "."))]
+        return {table: self.load(name, [f"{folder}/{table}"]) for table in tables}
 
     def load(self, name: str, folders: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
         """Chosen folders of a dataset, read in its format."""
@@ -123,6 +124,13 @@ class Store:
         frame.write.save(folder, file_format, partitionBy=list(partition_by) or None, **options)
         return folder
 
+    def _required(self, name: str) -> str:
+        if (folder := self.latest(name)) is None:
+            raise MissingDatasetError(
+                f"Dataset '{name}' has no finished version in {self.location(name)}; run the job that writes it first."
+            )
+        return folder
+
     def _started(self, name: str) -> list[str]:
         folder = self.location(name)
         return [f"{folder}/{child}" for child in self.children(folder) if _VERSION.fullmatch(child)]

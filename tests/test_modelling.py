@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cohortforge.clinical import FEATURES, MONOTONE_SIGNS, PRODUCTS
-from cohortforge.models.additive import AdditiveModel
+from cohortforge.models.storage import load_model
 from cohortforge.operators.frames import MissingColumnsError
 from cohortforge.plans import inputs, modelling
 from tests.support import assert_beats_severity, keyed, rows_of, severity_auc, stored_rows, write_tables
@@ -33,7 +33,7 @@ def test_the_monotone_model(spark, data_dir, records, store):
     class_means = [np.mean([row["y_pred_proba"] for row in train if row["y_true"] == label]) for label in (0, 1)]
     assert np.mean(class_means) == pytest.approx(0.5, abs=1e-4)
 
-    model = AdditiveModel.load(store.read("outcome_model"))
+    model = load_model(store)
     assert model.features == list(FEATURES)
     assert {term.feature: term.monotone_sign for term in model.terms if term.monotone_sign} == MONOTONE_SIGNS
     assert all(term.weight * term.monotone_sign >= 0 for term in model.terms if term.monotone_sign)
@@ -108,7 +108,7 @@ def test_the_whole_modelling_job(spark, data_dir, records, store):
     predictions = keyed(modelling.develop_outcome_model(spark, data_dir, store), "record_id")
     assert predictions.keys() == side(records, "test").keys()
     assert_beats_severity(predictions.values(), records)
-    again = AdditiveModel.load(store.read("outcome_model")).score(store.read("test"))
+    again = load_model(store).score(store.read("test"))
     assert keyed(again.select("record_id", "patient_id", "y_true", "y_pred_proba", "y_pred_label"), "record_id") == predictions
     sizes = {"fold_metrics": 200, "fold_summary": 3, "model_metrics": 2, "best_settings": 1, "feature_list": 1, "base_value": 1}
     assert {name: store.read(name).count() for name in sizes} == sizes

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from cohortforge.models.storage import load_model
 from cohortforge.plans import cohorts, study
+from cohortforge.plans.modelling import Recipe
 from cohortforge.sources.store import MissingDatasetError, Store
 from tests.support import assert_same_rows, keyed, rows_of, stored_rows
 
@@ -33,6 +35,19 @@ def test_the_whole_study_equals_its_jobs_run_singly(spark, tiny_dir, store):
     assert set(again.values()) == {"reused"}
 
 
+def test_a_study_of_trees_ends_in_a_released_model(tiny_dir, store):
+    jobs = ["cleaning", "splitting", "modelling", "calibration", "release"]
+    study.run_study(store, tiny_dir, jobs, recipe=Recipe("trees", n_trials=1, n_repeats=1), last_train_year=2021)
+    model = load_model(store, "released_model")
+    assert model.trees == load_model(store).trees and model.cal_b > 0
+    assert store.read("split").where("split = 'test'").selectExpr("min(onset_year)").first()[0] == 2022
+    assert store.read("fold_metrics").count() == 10
+
+    log_odds = dict(model.score(store.read("test")).select("record_id", "log_odds").collect())
+    explained = store.read("contributions").where("split = 'test'").collect()
+    assert {row.record_id: model.base_value + sum(row.contributions) for row in explained} == pytest.approx(log_odds)
+
+
 def test_a_stopped_run_is_finished_without_the_raw_registry(spark, tiny_dir, store):
     unbroken = Store(spark)
     study.run_study(unbroken, tiny_dir, study.COHORT_STAGES)
