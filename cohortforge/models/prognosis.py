@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import MONOTONE_SIGNS, PRODUCTS
-from cohortforge.functions.constants import constant, quoted
+from cohortforge.functions.constants import constant, quoted, sql_string
 from cohortforge.models.trees import TreeModel
 from cohortforge.operators.cohort import with_features
 from cohortforge.operators.contributions import strongest
 from cohortforge.operators.defaults import fill_gaps
 from cohortforge.operators.forms import Form
+from cohortforge.operators.frames import summary_lines
 from cohortforge.operators.quality import SITE_CONFLICTS
 from cohortforge.operators.rules import first_broken
 
@@ -22,8 +23,8 @@ _NO_CHANGE = 1e-9
 
 
 def answer_requests(requests: DataFrame, form: Form, model: TreeModel) -> DataFrame:
-    """One answer per distinct request, from a table or a stream. A vessel and side that disagree are flagged."""
-    scored = model.score(_request_features(requests, form))
+    """One answer per request, from a table or a stream. A vessel and side that disagree are flagged."""
+    scored = model.score(with_features(form.complete(requests)))
     return scored.select(
         "request_id",
         "requested_at",
@@ -37,7 +38,7 @@ def answer_requests(requests: DataFrame, form: Form, model: TreeModel) -> DataFr
 
 def explain_requests(requests: DataFrame, form: Form, model: TreeModel, k: int) -> DataFrame:
     """The ``k`` features that move each request's prognosis most, once its gaps are filled with defaults."""
-    features = _request_features(requests, form)
+    features = with_features(form.complete(requests))
     model.require_features(features)
     gaps = F.expr(f"array({', '.join(f'{quoted(name)} IS NULL' for name in model.features)})")
     explained = model.explain(fill_gaps(features.withColumn("gaps", gaps), model.features, form.defaults))
@@ -50,32 +51,32 @@ def explain_requests(requests: DataFrame, form: Form, model: TreeModel, k: int)
     )
 
 
-def _request_features(requests: DataFrame, form: Form) -> DataFrame:
-    return with_features(form.complete(requests.dropDuplicates(["request_id"])))
-
-
 def unit_responses(features: DataFrame, model: TreeModel, signs: Mapping[str, int] = MONOTONE_SIGNS) -> DataFrame:
     """Raise each signed feature by 1 in every record and count the changes with and against its sign.
 
     In variant ``held`` nothing else changes; in ``derived`` the products follow. One scan serves all of them.
     """
-    model.require_features(features)
     probes = [(name, variant) for name in signs for variant in ("held", "derived")]
 
     def raised(name: str, variant: str) -> dict[str, Column]:
-        values = {name: F.col(name) + 1}
-        following = {product: factors for product, factors in PRODUCTS.items() if variant == "derived" and name in factors}
-        return values | {product: values.get(a, F.col(a)) * values.get(b, F.col(b)) for product, (a, b) in following.items()}
-
-    changes = features.select(
-        *(F.when(F.col(name).isNotNull(), model.change(raised(name, variant))).alias(f"{name}_{variant}") for name, variant in probes)
-    )
-    lines = ", ".join(
-        f"named_struct('feature', '{name}', 'variant', '{variant}', 'monotone_sign', {signs[name]}, "
-        f"'n_records', count({name}_{variant}), "
-        f"'n_with', count_if({name}_{variant} * {signs[name]} > {_NO_CHANGE}D), "
-        f"'n_against', count_if({name}_{variant} * {signs[name]} < -{_NO_CHANGE}D), "
-        f"'mean_change', avg({name}_{variant}))"
-        for name, variant in probes
-    )
-    return changes.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
+        def value(factor: str) -> Column:
+            return F.col(factor) + 1 if factor == name else F.col(factor)
+
+        products = {product: value(a) * value(b) for product, (a, b) in PRODUCTS.items() if name in (a, b)}
+        return {name: value(name)} | (products if variant == "derived" else {})
+
+    def figures(number: int, name: str, variant: str) -> dict[str, str]:
+        change = f"IF({quoted(name)} IS NULL, NULL, changes[{number}])"
+        return {
+            "feature": sql_string(name),
+            "variant": sql_string(variant),
+            "monotone_sign": str(signs[name]),
+            "n_records": f"count({change})",
+            "n_with": f"count_if({change} * {signs[name]} > {_NO_CHANGE}D)",
+            "n_against": f"count_if({change} * {signs[name]} < -{_NO_CHANGE}D)",
+            "mean_change": f"avg({change})",
+        }
+
+    probed = model.probe(features, [raised(*probe) for probe in probes])
+    lines = {str(number): figures(number, *probe) for number, probe in enumerate(probes)}
+    return summary_lines(probed, "probe", lines).drop("probe")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.functions.probability import predicted_label, recalibrate, sigmoid
+from cohortforge.models.blocks import as_numbers
+from cohortforge.models.shapley import Path, path_contributions
 from cohortforge.operators.frames import collect_bounded, literal_table, nan_to_null, require_columns
 from cohortforge.sources.tables import SCHEMAS
 
@@ -40,7 +42,6 @@ class Node(NamedTuple):
 
 
 Tree = Sequence[Node]
-Router = Callable[[Node], np.ndarray]
 
 
 def current_model(models: DataFrame) -> Row | None:
@@ -98,123 +99,112 @@ class TreeModel:
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``log_odds``, ``y_pred_proba``, ``y_pred_label`` and the calibrated ``proba_good``."""
-        self.require_features(records)
+
+        def log_odds(batch: _Batch) -> np.ndarray:
+            return sum(map(batch.leaf_values, self.trees), np.full(batch.n_rows, self.base_score))
+
         raw = F.col("y_pred_proba")
-        scored = records.withColumn("log_odds", self.log_odds()).withColumn("y_pred_proba", sigmoid(F.col("log_odds")))
-        return scored.withColumns({"y_pred_label": predicted_label(raw), "proba_good": recalibrate(raw, self.cal_a, self.cal_b)})
+        scored = records.withColumn("log_odds", self._per_batch(records, log_odds, "double"))
+        return scored.withColumn("y_pred_proba", sigmoid(F.col("log_odds"))).withColumns(
+            {"y_pred_label": predicted_label(raw), "proba_good": recalibrate(raw, self.cal_a, self.cal_b)}
+        )
 
     def explain(self, records: DataFrame) -> DataFrame:
         """Add ``contributions``, one per feature. With ``base_value`` they add up to the record's log-odds."""
-        self.require_features(records)
-        trees, features = self.trees, list(self.features)
 
-        def contributions(goes_left: Router, n_rows: int) -> pa.Array:
-            amounts = {feature: np.zeros(n_rows) for feature in features}
-            for tree in trees:
-                for leaf_value, path in _paths(tree, tree[0], goes_left, {}):
-                    for feature, amount in zip(path, _path_contributions(leaf_value, path)):
+        def contributions(batch: _Batch) -> np.ndarray:
+            amounts = {feature: np.zeros(batch.n_rows) for feature in self.features}
+            for tree in self.trees:
+                for leaf_value, path in _paths(tree, tree[0], batch, {}):
+                    for feature, amount in zip(path, path_contributions(leaf_value, path)):
                         amounts[feature] += amount
-            offsets = np.arange(n_rows + 1, dtype=np.int32) * len(features)
-            return pa.ListArray.from_arrays(offsets, np.array(list(amounts.values())).T.ravel())
-
-        return records.withColumn("contributions", self._per_batch(contributions, "array<double>", {}))
+            return np.reshape(list(amounts.values()), (len(amounts), batch.n_rows)).T
 
-    def log_odds(self, replaced: Mapping[str, Column] | None = None) -> Column:
-        """The log-odds from the feature columns; with ``replaced``, as if some features had other values."""
-        trees, base_score = self.trees, self.base_score
+        return records.withColumn("contributions", self._per_batch(records, contributions, "array<double>"))
 
-        def total(goes_left: Router, n_rows: int) -> pa.Array:
-            return pa.array(sum((_leaf_values(tree, tree[0], goes_left) for tree in trees), np.full(n_rows, base_score)))
+    def probe(self, records: DataFrame, variants: Sequence[Mapping[str, Column]]) -> DataFrame:
+        """Add ``changes``: per variant, how the log-odds change when some features take the given other values."""
+        replaced = [list(variant) for variant in variants]
 
-        return self._per_batch(total, "double", replaced or {})
+        def changes(batch: _Batch, *other_values: pa.Array) -> np.ndarray:
+            values = iter(other_values)
+            altered = [batch.with_columns({name: next(values) for name in names}) for names in replaced]
+            amounts = np.zeros((len(replaced), batch.n_rows))
+            for tree in self.trees:
+                before = batch.leaf_values(tree)
+                for number, names in enumerate(replaced):
+                    if any(node.feature in names for node in tree):
+                        amounts[number] += altered[number].leaf_values(tree) - before
+            return amounts.T
 
-    def change(self, replaced: Mapping[str, Column]) -> Column:
-        """How the log-odds would change with other values for some features. Only trees that test one are visited."""
-        affected = replace(self, trees=[tree for tree in self.trees if any(node.feature in replaced for node in tree)])
-        return affected.log_odds(replaced) - affected.log_odds()
+        others = [value for variant in variants for value in variant.values()]
+        return records.withColumn("changes", self._per_batch(records, changes, "array<double>", *others))
 
     def require_features(self, records: DataFrame) -> None:
         """Fail unless ``records`` has every feature of the model."""
         require_columns(records, self.features, f"The input of model {self.model_id}")
 
-    def _per_batch(self, compute: Callable[[Router, int], pa.Array], sql_type: str, replaced: Mapping[str, Column]) -> Column:
-        """Call ``compute`` on batches of just those features that some tree tests."""
+    def _per_batch(self, records: DataFrame, compute: Callable[..., np.ndarray], sql_type: str, *more: Column) -> Column:
+        """A number or a list per row from ``compute``, which gets the features that some tree tests and ``more``."""
+        self.require_features(records)
         tested = sorted({node.feature for tree in self.trees for node in tree} - {None})
 
+        # The leading constant tells the number of rows even if no tree tests anything.
         def evaluate_trees(*columns: pa.Array) -> pa.Array:
-            return compute(_router(dict(zip(tested, columns))), len(columns[0]))
+            batch = _Batch(len(columns[0]), {}).with_columns(dict(zip(tested, columns[1:])))
+            amounts = compute(batch, *columns[1 + len(tested) :])
+            if amounts.ndim == 1:
+                return pa.array(amounts)
+            offsets = np.arange(batch.n_rows + 1, dtype=np.int32) * amounts.shape[1]
+            return pa.ListArray.from_arrays(offsets, amounts.ravel())
 
-        inputs = [replaced.get(feature, feature) for feature in tested] or [F.lit(0)]
-        return F.arrow_udf(evaluate_trees, sql_type)(*inputs)
+        return F.arrow_udf(evaluate_trees, sql_type)(F.lit(True), *tested, *more)
 
 
-def _router(columns: Mapping[str, pa.Array]) -> Router:
-    """A function that says for an inner node which rows of a batch go left."""
-    is_text = {name: pa.types.is_string(cells.type) or pa.types.is_large_string(cells.type) for name, cells in columns.items()}
-    levels = {name: pc.dictionary_encode(cells, "encode") for name, cells in columns.items() if is_text[name]}
-    numbers = {
-        name: cells.cast(pa.float64()).to_numpy(zero_copy_only=False) for name, cells in columns.items() if not is_text[name]
-    }
+class _Batch(NamedTuple):
+    """The features of some rows: numbers as doubles with NaN for missing, categories dictionary-encoded."""
 
-    def goes_left(node: Node) -> np.ndarray:
-        if node.feature in numbers:
-            values = numbers[node.feature]
-            # A missing value is NaN here, which fails every comparison.
-            return ~(values > node.threshold) if node.missing_left else values <= node.threshold
-        encoded = levels[node.feature]
-        listed = pc.is_in(encoded.dictionary, pa.array(node.left_levels, encoded.dictionary.type))
-        chosen = pc.if_else(encoded.dictionary.is_null(), bool(node.missing_left), listed)
-        return chosen.to_numpy(zero_copy_only=False)[encoded.indices.to_numpy()]
+    n_rows: int
+    columns: Mapping[str, np.ndarray | pa.DictionaryArray]
 
-    return goes_left
+    def with_columns(self, columns: Mapping[str, pa.Array]) -> _Batch:
+        def prepared(cells: pa.Array) -> np.ndarray | pa.DictionaryArray:
+            is_text = cells.type in (pa.string(), pa.large_string())
+            return pc.dictionary_encode(cells, "encode") if is_text else as_numbers(cells)
 
+        return self._replace(columns={**self.columns, **{name: prepared(cells) for name, cells in columns.items()}})
 
-def _leaf_values(tree: Tree, node: Node, goes_left: Router) -> np.ndarray | float:
-    if node.feature is None:
-        return node.leaf_value
-    left, right = (_leaf_values(tree, tree[child], goes_left) for child in (node.left_pos, node.right_pos))
-    return np.where(goes_left(node), left, right)
+    def goes_left(self, node: Node) -> np.ndarray:
+        values = self.columns[node.feature]
+        if isinstance(values, np.ndarray):
+            # NaN fails every comparison.
+            return ~(values > node.threshold) if node.missing_left else values <= node.threshold
+        listed = pc.is_in(values.dictionary, pa.array(node.left_levels, values.dictionary.type))
+        chosen = pc.if_else(values.dictionary.is_null(), bool(node.missing_left), listed)
+        return chosen.to_numpy(zero_copy_only=False).take(values.indices.to_numpy())
+
+    def leaf_values(self, tree: Tree) -> np.ndarray | float:
+        number = np.min_scalar_type(-len(tree)).type
 
+        # Arithmetic on small integers does not branch, which makes it several times quicker than np.where.
+        def reached(position: int) -> np.ndarray:
+            node = tree[position]
+            if node.feature is None:
+                return number(position)
+            right = reached(node.right_pos)
+            return right + self.goes_left(node) * (reached(node.left_pos) - right)
 
-Path = Mapping[str, tuple[float, np.ndarray]]
+        return np.array([node.leaf_value for node in tree], float).take(reached(0))
 
 
-def _paths(tree: Tree, node: Node, goes_left: Router, path: Path) -> Iterator[tuple[float, Path]]:
+def _paths(tree: Tree, node: Node, batch: _Batch, path: Path) -> Iterator[tuple[float, Path]]:
     """Every leaf below a split with, per feature tested on the way, the share of cover and the rows that follow."""
     if node.feature is None:
         if path:
             yield node.leaf_value, path
         return
-    left = goes_left(node)
+    left = batch.goes_left(node)
     share, follows = path.get(node.feature, (1.0, True))
     for child, turns in ((tree[node.left_pos], left), (tree[node.right_pos], ~left)):
         step = (share * child.cover / node.cover, follows & turns)
-        yield from _paths(tree, child, goes_left, {**path, node.feature: step})
-
-
-def _path_contributions(leaf_value: float, path: Path) -> np.ndarray:
-    """What one leaf adds to the Shapley value of each feature on its path, for every row.
-
-    A short path can be followed in few ways, so each way is solved once and looked up.
-    """
-    shares = np.array([[share] for share, _ in path.values()])
-    follows = np.array([rows for _, rows in path.values()])
-    depth, n_rows = follows.shape
-    if 2**depth >= n_rows:
-        return leaf_value * _shapley_of_product(shares, follows)
-    bits = np.arange(depth)[:, None]
-    ways = (np.arange(2**depth) >> bits) & 1
-    return (leaf_value * _shapley_of_product(shares, ways)).take((follows << bits).sum(axis=0), axis=1)
-
-
-def _shapley_of_product(shares: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """Shapley values of the game that multiplies ``follows`` for known features and ``shares`` for the others.
-
-    By Owen's multilinear extension each value is the integral of a polynomial, which Gauss-Legendre
-    quadrature gives exactly.
-    """
-    points, weights = np.polynomial.legendre.leggauss((len(shares) + 1) // 2)
-    gaps = follows - shares
-    factors = shares + (points[:, None, None] + 1) / 2 * gaps
-    others = factors.prod(axis=1, keepdims=True) / factors
-    return gaps * np.tensordot(weights / 2, others, 1)
+        yield from _paths(tree, child, batch, {**path, node.feature: step})

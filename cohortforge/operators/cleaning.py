@@ -5,24 +5,19 @@ Cleaning is row-local and touches only the columns that a frame has. Select what
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import BINARIES, CATEGORIES, CLINICAL, MEASURES, NO_FINDING, ONSET, REGISTRY_FIELDS
 from cohortforge.functions import text
-from cohortforge.operators.frames import CellStep, convert_cells, derive, per_variable, summary_lines
+from cohortforge.functions.constants import quoted
+from cohortforge.operators.frames import CellStep, convert_cells, derive, line_array, literal_table, per_variable
 
 FREE_CATEGORIES = tuple(name for name in CATEGORIES if name != "tici")
 
-# The steps that follow the text steps, by group of columns.
-_TYPE_STEPS = (
-    (MEASURES, (text.parse_decimal, text.finite)),
-    (BINARIES, (text.parse_yes_no,)),
-    (("tici",), (text.tici_grade,)),
-    ((*ONSET, *FREE_CATEGORIES), ()),
-)
+_NUMBER_STEPS = (text.parse_decimal, text.finite)
 
 # What these fields hold, as SQL, when the clot-dissolving drug was not given.
 _WITHOUT_DRUG = {"onset_to_ivt_min": "NULL", "ivt_different_hospital": f"'{NO_FINDING}'"}
@@ -40,10 +35,18 @@ def normalise_text(raw: DataFrame, translations: Mapping[str, str], columns: Seq
 
 def clean(raw: DataFrame, translations: Mapping[str, str]) -> DataFrame:
     """Apply the text steps, convert measures, yes/no fields and grades, and clear details of a drug not given."""
-    *first, blank_markers = text_steps(translations)
-    # A conversion turns a missing marker into null by itself.
-    typed = convert_cells(raw, *((columns, (*first, *(then or [blank_markers]))) for columns, then in _TYPE_STEPS))
-    return _clear_drug_details(typed)
+    return _clear_drug_details(convert_cells(raw, *_conversions(translations)))
+
+
+def _conversions(translations: Mapping[str, str]) -> list[tuple[Sequence[str], Sequence[CellStep]]]:
+    """All steps by group of columns. A typed value needs none for missing markers, which fail its conversion."""
+    trim, translate, blank_markers = text_steps(translations)
+    return [
+        (MEASURES, (trim, translate, *_NUMBER_STEPS)),
+        (BINARIES, (trim, translate, text.parse_yes_no)),
+        (("tici",), (trim, translate, text.tici_grade)),
+        ((*ONSET, *FREE_CATEGORIES), (trim, translate, blank_markers)),
+    ]
 
 
 def _clear_drug_details(typed: DataFrame) -> DataFrame:
@@ -66,23 +69,40 @@ def cleaning_summary(raw: DataFrame, translations: Mapping[str, str]) -> DataFra
 
     The row of the drug time also shows how often that time is known when the drug was given.
     """
-    fields = [name for name in REGISTRY_FIELDS if name in raw.columns]
-    measures = [name for name in fields if name in MEASURES]
-    entered = derive(normalise_text(raw, translations), {f"{name}_entered": f"{name} IS NOT NULL" for name in measures})
-    typed = convert_cells(entered, *_TYPE_STEPS)
-    cleaned = _clear_drug_details(derive(typed, {f"{name}_lost": f"{name}_entered AND {name} IS NULL" for name in measures}))
+    return _clean_and_mark_losses(raw, translations).select(_summary(raw)).selectExpr("inline(lines)")
+
+
+def clean_into(write: Callable[[DataFrame], object], raw: DataFrame, translations: Mapping[str, str]) -> DataFrame:
+    """Have ``write`` store the cleaned rows, and return their ``cleaning_summary``, counted on the way."""
+    marked, watch = _clean_and_mark_losses(raw, translations), Observation()
+    write(marked.observe(watch, _summary(raw)).selectExpr(*map(quoted, raw.columns)))
+    layout = marked.select(_summary(raw)).schema["lines"].dataType.elementType
+    return literal_table(raw.sparkSession, watch.get["lines"], layout).coalesce(1)
+
+
+def _clean_and_mark_losses(raw: DataFrame, translations: Mapping[str, str]) -> DataFrame:
+    """As ``clean``, with a flag ``<measure>_lost`` where an entry was no number."""
+    measures = [name for name in MEASURES if name in raw.columns]
+    others = [(columns, steps) for columns, steps in _conversions(translations) if columns != MEASURES]
+    half_done = convert_cells(raw, (measures, text_steps(translations)), *others)
+    entered = derive(half_done, {f"{name}_entered": f"{name} IS NOT NULL" for name in measures})
+    typed = convert_cells(entered, (measures, _NUMBER_STEPS))
+    marked = derive(typed, {f"{name}_lost": f"{name}_entered AND {name} IS NULL" for name in measures})
+    return _clear_drug_details(marked)
+
 
+def _summary(raw: DataFrame) -> Column:
     def figures(name: str) -> dict[str, str]:
-        timed = name == "onset_to_ivt_min" and "ivt_given" in fields
+        timed = name == "onset_to_ivt_min" and "ivt_given" in raw.columns
         return {
             "row_count": "count(*)",
             "n_missing": f"count(*) - count({name})",
             "missing_fraction": f"try_divide(count(*) - count({name}), count(*))",
-            "n_coerced": f"count_if({name}_lost)" if name in measures else "bigint(NULL)",
-            "ivt_time_rate": f"avg(int({name} IS NOT NULL)) FILTER (WHERE ivt_given = 1)" if timed else "double(NULL)",
+            "n_coerced": f"count_if({name}_lost)" if name in MEASURES else "bigint(NULL)",
+            "ivt_time_rate": f"avg(IF(ivt_given = 1, int({name} IS NOT NULL), NULL))" if timed else "double(NULL)",
         }
 
-    return summary_lines(cleaned, "variable", {name: figures(name) for name in fields})
+    return line_array("variable", {name: figures(name) for name in REGISTRY_FIELDS if name in raw.columns})
 
 
 def spellings(raw: DataFrame, translations: Mapping[str, str], variables: Sequence[str]) -> DataFrame:

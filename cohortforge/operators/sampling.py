@@ -16,8 +16,9 @@ from cohortforge.clinical import SEED
 from cohortforge.functions.constants import constant
 from cohortforge.operators.ordering import top_per_group
 
-# The leading bits of the hash cut a shuffle into 4096 equally full buckets.
-_BUCKET_SHIFT = 64 - 12
+# The leading bits of the hash cut a shuffle into equally full buckets. Their number changes no fold.
+_BUCKETS_PER_CORE = 32
+_MAX_BUCKET_BITS = 16
 
 
 class Deal(NamedTuple):
@@ -66,7 +67,9 @@ def _fold_starts(records: DataFrame, deals: Sequence[Deal], seed: int) -> dict[t
     listed = constant([deal._asdict() for deal in set(deals)], "array<struct<n_folds: int, repeat_no: int>>")
     draws = records.select("record_id", "y_true", F.inline(listed))
     draws = draws.select(*stratum, _draw(F.col("n_folds"), F.col("repeat_no"), seed).alias("draw"))
-    draws = draws.withColumn("bucket", F.shiftright("draw", _BUCKET_SHIFT))
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    bits = min((cores * _BUCKETS_PER_CORE).bit_length(), _MAX_BUCKET_BITS)
+    draws = draws.withColumn("bucket", F.shiftright("draw", 64 - bits))
 
     # There is at most one wanted bucket per fold and class.
     near = draws.join(F.broadcast(_wanted_ranks(draws, stratum)), [*stratum, "bucket"])

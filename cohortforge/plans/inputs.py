@@ -71,3 +71,8 @@ def models(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_model(spark: SparkSession, data_dir: str) -> TreeModel:
     """The current model of the model store."""
     return TreeModel.load(models(spark, data_dir), read_table(spark, data_dir, "model_trees"))
+
+
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of the prognosis form, each once."""
+    return read_table(spark, data_dir, "form_requests").dropDuplicates(["request_id"])

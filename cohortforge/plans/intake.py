@@ -55,6 +55,12 @@ def cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_summary(inputs.raw_entries(spark, data_dir), inputs.translations(spark, data_dir))
 
 
+def publish_clean(data_dir: str, store: Store) -> None:
+    """Store the cleaned registry and its cleaning log from one pass over the raw entries."""
+    raw, translations = inputs.raw_entries(store.spark, data_dir), inputs.translations(store.spark, data_dir)
+    store.write("cleaning_log", cleaning.clean_into(lambda cleaned: store.write("clean", cleaned), raw, translations))
+
+
 @job
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of the categories and what cleaning makes of it, to keep the translations up to date."""

@@ -14,7 +14,7 @@ from cohortforge.operators.cohort import model_ready, with_split
 from cohortforge.operators.frames import literal_table
 from cohortforge.operators.quality import EXCLUSIONS, repair
 from cohortforge.operators.rules import exclude, waterfall
-from cohortforge.plans.intake import clean_registry, cleaning_log
+from cohortforge.plans.intake import publish_clean
 from cohortforge.plans.jobs import job
 from cohortforge.plans.modelling import Recipe, develop, recalibrate_stored, release
 from cohortforge.plans.profiles import publish_baseline
@@ -27,6 +27,7 @@ COHORT_STAGES = ("clean", "valid", "validated", "ready", "split")
 
 # The datasets of those stages that write more than one, or one under another name.
 _OUTPUTS = {
+    "clean": ("clean", "cleaning_log"),
     "baseline": ("baseline_table", "baseline_smd"),
     "audit": ("audit_report", "data_profile"),
     "modelling": (
@@ -56,9 +57,6 @@ class Stage(NamedTuple):
 def _steps(store: Store, data_dir: str, recipe: Recipe, last_train_year: int) -> list[list[Stage]]:
     """The stages in running order. Those of one step need nothing of each other and run side by side."""
 
-    def from_inputs(name: str, build: Callable[[SparkSession, str], DataFrame]) -> Stage:
-        return Stage(name, "cleaning", None, lambda: store.write(name, build(store.spark, data_dir)))
-
     def table(name: str, source: str, build: Callable[[DataFrame], DataFrame], part_of: str = "cleaning") -> Stage:
         return Stage(name, part_of, source, lambda: store.write(name, build(store.read(source))))
 
@@ -66,7 +64,7 @@ def _steps(store: Store, data_dir: str, recipe: Recipe, last_train_year: int) ->
         return Stage(name, name, source, lambda: publish(_as_cases(store.read(source)), store))
 
     return [
-        [from_inputs("clean", clean_registry), from_inputs("cleaning_log", cleaning_log)],
+        [Stage("clean", "cleaning", None, lambda: publish_clean(data_dir, store))],
         [
             table("valid", "clean", partial(exclude, rules=EXCLUSIONS)),
             table("exclusion_log", "clean", partial(waterfall, rules=EXCLUSIONS)),

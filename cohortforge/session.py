@@ -34,9 +34,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of ``SPEED_SETTINGS`` that the owner of the session has left unset."""
-    for key, value in SPEED_SETTINGS.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = SPEED_SETTINGS) -> SparkSession:
+    """Apply those of ``settings`` that the owner of the session has left unset."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -13,10 +13,18 @@ from cohortforge.functions.csv_text import split_cells, split_records, unquote
 from cohortforge.functions.text import snake_case, translator
 from cohortforge.sources.store import Store
 
+_LOTS_PER_TASK = 8
+
 
 def land(exports: DataFrame, store: Store) -> str:
-    """Write each export as a file in a folder ``file_id=<id>`` and return the folder that holds them all."""
-    return store.write("landed_exports", exports.select("file_id", "csv_text"), partition_by=["file_id"])
+    """Write each export as a file in ``lot=<n>/file_id=<id>`` and return the folder that holds them all.
+
+    Every task has lots of its own, so committing moves whole lots rather than single files, and a reader lists
+    the lots in parallel.
+    """
+    lot = f"spark_partition_id() * {_LOTS_PER_TASK} + pmod(file_id, {_LOTS_PER_TASK}) AS lot"
+    files = exports.selectExpr(lot, "file_id", "csv_text")
+    return store.write("landed_exports", files, partition_by=["lot", "file_id"])
 
 
 def read_landed(spark: SparkSession, folder: str, id_pattern: str = r"file_id=(-?[0-9]+)/[^/]*$") -> DataFrame:

@@ -15,6 +15,7 @@ from cohortforge.operators.rules import first_broken
 from cohortforge.sources.exports import parse_exports
 from cohortforge.sources.store import Store
 from cohortforge.streaming.sinks import append_rows, read_appended, replace_totals
+from cohortforge.streaming.state import once_each
 
 
 def take_in_exports(
@@ -46,7 +47,7 @@ def export_accounts(store: Store) -> DataFrame:
 def count_exclusions(entries: DataFrame, translations: Mapping[str, str], store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``exclusion_counts`` up to date: distinct entries per centre, month and first broken rule, or ``kept``.
 
-    There is no watermark, because an entry or its copy may come months late. The state holds only ids and counts.
+    An entry counts in its own month however late it comes. The state holds only ids and counts.
     """
     cleaned = clean(entries.select("entry_id", "centre_id", "edited_at", "received_at", *EXCLUSION_FIELDS), translations)
     verdicts = cleaned.select(
@@ -55,5 +56,5 @@ def count_exclusions(entries: DataFrame, translations: Mapping[str, str], store:
         utc_month(F.coalesce("edited_at", "received_at")).alias("entry_month"),
         F.coalesce(first_broken(EXCLUSIONS), F.lit("kept")).alias("verdict"),
     )
-    counts = verdicts.dropDuplicates(["entry_id"]).groupBy("centre_id", "entry_month", "verdict").agg(F.count("*").alias("n_entries"))
-    return replace_totals(counts, store, "exclusion_counts", interval)
+    groups = once_each(verdicts, "entry_id").groupBy("centre_id", "entry_month", "verdict")
+    return replace_totals(groups.agg(F.count("*").alias("n_entries")), store, "exclusion_counts", interval)

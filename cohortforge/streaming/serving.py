@@ -1,7 +1,4 @@
-"""Answering prognosis requests and watching models while they are in use.
-
-Copies may arrive any time later, so ids are remembered without a watermark.
-"""
+"""Answering prognosis requests and watching models while they are in use."""
 
 from __future__ import annotations
 
@@ -19,13 +16,15 @@ from cohortforge.operators.forms import Form
 from cohortforge.operators.metrics import usable
 from cohortforge.sources.store import Store
 from cohortforge.streaming.sinks import append_rows, read_appended, replace_totals
+from cohortforge.streaming.state import once_each
 
 _ANSWER = "request_id bigint, requested_at timestamp, model_id bigint, proba_good double, proba_poor double, site_conflict boolean"
 
 
 def serve_requests(requests: DataFrame, form: Form, model: TreeModel, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append one answer for each distinct request. A model that the form cannot supply fails before the first batch."""
-    return append_rows(answer_requests(requests, form, model).drop("proba_raw"), store, "answers", interval)
+    answers = answer_requests(once_each(requests, "request_id"), form, model)
+    return append_rows(answers.drop("proba_raw"), store, "answers", interval)
 
 
 def served_answers(store: Store) -> DataFrame:
@@ -35,7 +34,7 @@ def served_answers(store: Store) -> DataFrame:
 
 def monitor_models(predictions: DataFrame, models: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``monthly_performance`` up to date: confusion counts and calibration of each model's test predictions."""
-    distinct = usable(predictions).where("dataset = 'test'").dropDuplicates(["prediction_id"])
+    distinct = once_each(usable(predictions).where("dataset = 'test'").drop("dataset", "record_id"), "prediction_id")
     probability, label = F.col("proba_good"), F.col("y_true")
     positive, good = probability >= 0.5 - TOLERANCE, label == 1
     months = with_stored_calibration(distinct, models).groupBy("model_id", utc_month(F.col("scored_at")).alias("score_month"))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from cohortforge.models.storage import load_model
-from cohortforge.plans import cohorts, study
+from cohortforge.plans import cohorts, intake, study
 from cohortforge.plans.modelling import Recipe
 from cohortforge.sources.store import MissingDatasetError, Store
 from tests.support import assert_same_rows, keyed, rows_of, stored_rows
@@ -63,6 +63,13 @@ def test_a_stopped_run_is_finished_without_the_raw_registry(spark, tiny_dir, sto
     assert set(study.run_study(store, "/no/such/folder", study.COHORT_STAGES, resume=True).values()) == {"reused"}
 
 
+def test_the_log_counted_while_cleaning_equals_the_report(spark, tiny_dir, store):
+    study.run_study(store, tiny_dir, ["clean"])
+    report = intake.cleaning_log(spark, tiny_dir)
+    assert_same_rows(rows_of(store.read("cleaning_log", report.schema)), rows_of(report))
+    assert_same_rows(rows_of(store.read("clean")), rows_of(intake.clean_registry(spark, tiny_dir)))
+
+
 def test_a_stage_older_than_its_source_is_built_again(tiny_dir, store):
     study.run_study(store, tiny_dir, ["clean", "valid"])
     study.run_study(store, tiny_dir, ["clean"])
