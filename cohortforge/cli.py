@@ -1,4 +1,4 @@
-"""The command line: run the study, a single report, a merge of a delivery, or a stream."""
+"""The command line: run the study or a single report, convert exports, merge a delivery, or follow a stream."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from cohortforge.plans.modelling import Recipe
 from cohortforge.plans.patients import merge_delivery
 from cohortforge.session import build_session
 from cohortforge.sources.catalog import DEFAULT_CATALOG, load_catalog
+from cohortforge.sources.exports import as_entries, read_delivered, sound_records
 from cohortforge.sources.store import MissingDatasetError, Store
 from cohortforge.sources.tables import read_files, read_map, read_stream
 from cohortforge.streaming.intake import count_exclusions, take_in_exports
@@ -54,6 +55,11 @@ def _run_report(options: argparse.Namespace, store: Store) -> None:
         result.show(options.rows)
 
 
+def _convert(options: argparse.Namespace, store: Store) -> None:
+    column_map = read_map(store.spark, options.data, "column_map")
+    as_entries(sound_records(read_delivered(store.spark, options.exports), column_map)).write.parquet(options.entries)
+
+
 def _merge(options: argparse.Namespace, store: Store) -> None:
     entries = read_files(store.spark, options.entries, "registry_raw")
     merge_delivery(store, options.name, entries, inputs.translations(store.spark, options.data))
@@ -73,14 +79,14 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--data", required=True, help="folder of the input tables")
-        added.add_argument("--out", required=name != "report", help="folder for the stored datasets")
+        added.add_argument("--out", required=name not in ("report", "convert"), help="folder for the stored datasets")
         added.add_argument("--catalog", help="TOML file that changes locations or formats of datasets")
         added.add_argument("--master", help="Spark master, unless spark-submit sets it")
         added.set_defaults(action=action)
         return added
 
     run = command("study", _run_study, "run the whole study, or only the named jobs or stages")
-    run.add_argument("jobs", nargs="*", help=f"default: {' '.join(study.DEFAULT_JOBS)}; further: calibration release")
+    run.add_argument("jobs", nargs="*", help=f"default: {' '.join(study.DEFAULT_JOBS)}; further: calibration reporting release")
     run.add_argument("--resume", action="store_true", help="reuse the stages that are finished and up to date")
     run.add_argument("--last-train-year", type=int, default=LAST_TRAIN_YEAR, help="later onsets are test cases")
 
@@ -94,6 +100,10 @@ def _parser() -> argparse.ArgumentParser:
         modelling.add_argument("--trials", type=int, default=Recipe.n_trials, help="settings to try in the search")
         modelling.add_argument("--repeats", type=int, default=Recipe.n_repeats, help="repeats of the validation")
 
+    convert = command("convert", _convert, "turn a folder of CSV exports into raw entries")
+    convert.add_argument("exports", help="folder of files named <centre_id>-<file_id>.csv")
+    convert.add_argument("entries", help="new folder for the entries as Parquet")
+
     merge = command("merge", _merge, "merge a delivery of raw entries into the patient table")
     merge.add_argument("name", help="name of the delivery")
     merge.add_argument("entries", help="its Parquet file or folder")

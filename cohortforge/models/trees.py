@@ -10,6 +10,7 @@ import datetime
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -99,11 +100,7 @@ class TreeModel:
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``log_odds``, ``y_pred_proba``, ``y_pred_label`` and the calibrated ``proba_good``."""
-
-        def log_odds(batch: _Batch) -> np.ndarray:
-            return sum(map(batch.leaf_values, self.trees), np.full(batch.n_rows, self.base_score))
-
-        raw = F.col("y_pred_proba")
+        log_odds, raw = partial(_log_odds, self.trees, self.base_score), F.col("y_pred_proba")
         scored = records.withColumn("log_odds", self._per_batch(records, log_odds, "double"))
         return scored.withColumn("y_pred_proba", sigmoid(F.col("log_odds"))).withColumns(
             {"y_pred_label": predicted_label(raw), "proba_good": recalibrate(raw, self.cal_a, self.cal_b)}
@@ -111,32 +108,12 @@ class TreeModel:
 
     def explain(self, records: DataFrame) -> DataFrame:
         """Add ``contributions``, one per feature. With ``base_value`` they add up to the record's log-odds."""
-
-        def contributions(batch: _Batch) -> np.ndarray:
-            amounts = {feature: np.zeros(batch.n_rows) for feature in self.features}
-            for tree in self.trees:
-                for leaf_value, path in _paths(tree, tree[0], batch, {}):
-                    for feature, amount in zip(path, path_contributions(leaf_value, path)):
-                        amounts[feature] += amount
-            return np.reshape(list(amounts.values()), (len(amounts), batch.n_rows)).T
-
+        contributions = partial(_contributions, self.trees, self.features)
         return records.withColumn("contributions", self._per_batch(records, contributions, "array<double>"))
 
     def probe(self, records: DataFrame, variants: Sequence[Mapping[str, Column]]) -> DataFrame:
         """Add ``changes``: per variant, how the log-odds change when some features take the given other values."""
-        replaced = [list(variant) for variant in variants]
-
-        def changes(batch: _Batch, *other_values: pa.Array) -> np.ndarray:
-            values = iter(other_values)
-            altered = [batch.with_columns({name: next(values) for name in names}) for names in replaced]
-            amounts = np.zeros((len(replaced), batch.n_rows))
-            for tree in self.trees:
-                before = batch.leaf_values(tree)
-                for number, names in enumerate(replaced):
-                    if any(node.feature in names for node in tree):
-                        amounts[number] += altered[number].leaf_values(tree) - before
-            return amounts.T
-
+        changes = partial(_changes, self.trees, [list(variant) for variant in variants])
         others = [value for variant in variants for value in variant.values()]
         return records.withColumn("changes", self._per_batch(records, changes, "array<double>", *others))
 
@@ -197,6 +174,32 @@ class _Batch(NamedTuple):
         return np.array([node.leaf_value for node in tree], float).take(reached(0))
 
 
+def _log_odds(trees: Sequence[Tree], base_score: float, batch: _Batch) -> np.ndarray:
+    return sum(map(batch.leaf_values, trees), np.full(batch.n_rows, base_score))
+
+
+def _changes(trees: Sequence[Tree], variants: Sequence[Sequence[str]], batch: _Batch, *others: pa.Array) -> np.ndarray:
+    """By row and variant, the change in log-odds. ``others`` are the new values of the variants' features, in order."""
+    values = iter(others)
+    altered = [batch.with_columns({name: next(values) for name in names}) for names in variants]
+    amounts = np.zeros((len(variants), batch.n_rows))
+    for tree in trees:
+        before = batch.leaf_values(tree)
+        for number, names in enumerate(variants):
+            if any(node.feature in names for node in tree):
+                amounts[number] += altered[number].leaf_values(tree) - before
+    return amounts.T
+
+
+def _contributions(trees: Sequence[Tree], features: Sequence[str], batch: _Batch) -> np.ndarray:
+    amounts = np.zeros((len(features), batch.n_rows))
+    for tree in trees:
+        for leaf_value, path in _paths(tree, tree[0], batch, {}):
+            for feature, amount in zip(path, path_contributions(leaf_value, path)):
+                amounts[features.index(feature)] += amount
+    return amounts.T
+
+
 def _paths(tree: Tree, node: Node, batch: _Batch, path: Path) -> Iterator[tuple[float, Path]]:
     """Every leaf below a split with, per feature tested on the way, the share of cover and the rows that follow."""
     if node.feature is None:

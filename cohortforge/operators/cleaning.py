@@ -5,15 +5,14 @@ Cleaning is row-local and touches only the columns that a frame has. Select what
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import BINARIES, CATEGORIES, CLINICAL, MEASURES, NO_FINDING, ONSET, REGISTRY_FIELDS
 from cohortforge.functions import text
-from cohortforge.functions.constants import quoted
-from cohortforge.operators.frames import CellStep, convert_cells, derive, line_array, literal_table, per_variable
+from cohortforge.operators.frames import CellStep, convert_cells, derive, per_variable, summary_lines
 
 FREE_CATEGORIES = tuple(name for name in CATEGORIES if name != "tici")
 
@@ -69,40 +68,35 @@ def cleaning_summary(raw: DataFrame, translations: Mapping[str, str]) -> DataFra
 
     The row of the drug time also shows how often that time is known when the drug was given.
     """
-    return _clean_and_mark_losses(raw, translations).select(_summary(raw)).selectExpr("inline(lines)")
-
-
-def clean_into(write: Callable[[DataFrame], object], raw: DataFrame, translations: Mapping[str, str]) -> DataFrame:
-    """Have ``write`` store the cleaned rows, and return their ``cleaning_summary``, counted on the way."""
-    marked, watch = _clean_and_mark_losses(raw, translations), Observation()
-    write(marked.observe(watch, _summary(raw)).selectExpr(*map(quoted, raw.columns)))
-    layout = marked.select(_summary(raw)).schema["lines"].dataType.elementType
-    return literal_table(raw.sparkSession, watch.get["lines"], layout).coalesce(1)
-
-
-def _clean_and_mark_losses(raw: DataFrame, translations: Mapping[str, str]) -> DataFrame:
-    """As ``clean``, with a flag ``<measure>_lost`` where an entry was no number."""
     measures = [name for name in MEASURES if name in raw.columns]
     others = [(columns, steps) for columns, steps in _conversions(translations) if columns != MEASURES]
     half_done = convert_cells(raw, (measures, text_steps(translations)), *others)
     entered = derive(half_done, {f"{name}_entered": f"{name} IS NOT NULL" for name in measures})
     typed = convert_cells(entered, (measures, _NUMBER_STEPS))
     marked = derive(typed, {f"{name}_lost": f"{name}_entered AND {name} IS NULL" for name in measures})
-    return _clear_drug_details(marked)
+    return _summarise(_clear_drug_details(marked))
+
+
+def stored_cleaning_summary(raw: DataFrame, translations: Mapping[str, str], cleaned: DataFrame) -> DataFrame:
+    """``cleaning_summary`` where the ``cleaned`` table is stored already, so that only measures are converted again."""
+    losses = cleaning_summary(raw.select(*MEASURES), translations).select("variable", "n_coerced")
+    gaps = _summarise(cleaned)
+    return gaps.drop("n_coerced").join(losses, "variable", "left").select(*gaps.columns)
 
 
-def _summary(raw: DataFrame) -> Column:
+def _summarise(cleaned: DataFrame) -> DataFrame:
     def figures(name: str) -> dict[str, str]:
-        timed = name == "onset_to_ivt_min" and "ivt_given" in raw.columns
+        timed = name == "onset_to_ivt_min" and "ivt_given" in cleaned.columns
         return {
             "row_count": "count(*)",
             "n_missing": f"count(*) - count({name})",
             "missing_fraction": f"try_divide(count(*) - count({name}), count(*))",
-            "n_coerced": f"count_if({name}_lost)" if name in MEASURES else "bigint(NULL)",
+            "n_coerced": f"count_if({name}_lost)" if f"{name}_lost" in cleaned.columns else "bigint(NULL)",
             "ivt_time_rate": f"avg(IF(ivt_given = 1, int({name} IS NOT NULL), NULL))" if timed else "double(NULL)",
         }
 
-    return line_array("variable", {name: figures(name) for name in REGISTRY_FIELDS if name in raw.columns})
+    fields = [name for name in REGISTRY_FIELDS if name in cleaned.columns]
+    return summary_lines(cleaned, "variable", {name: figures(name) for name in fields})
 
 
 def spellings(raw: DataFrame, translations: Mapping[str, str], variables: Sequence[str]) -> DataFrame:

@@ -118,17 +118,13 @@ def summary_lines(frame: DataFrame, key: str, lines: Mapping[str, Mapping[str, s
 
     A line maps column names to SQL aggregates. Every line appears, even if ``frame`` is empty.
     """
-    return frame.select(line_array(key, lines)).selectExpr("inline(lines)")
-
-
-def line_array(key: str, lines: Mapping[str, Mapping[str, str]]) -> Column:
-    """The rows of ``summary_lines`` as one aggregate, named ``lines``."""
 
     def struct(name: str, aggregates: Mapping[str, str]) -> str:
         fields = {key: sql_string(name), **aggregates}
-        return f"struct({', '.join(f'{text} AS {quoted(column)}' for column, text in fields.items())})"
+        return "struct(" + ", ".join(f"{text} AS {quoted(column)}" for column, text in fields.items()) + ")"
 
-    return F.expr(f"array({', '.join(struct(name, aggregates) for name, aggregates in lines.items())}) AS lines")
+    structs = ", ".join(struct(name, aggregates) for name, aggregates in lines.items())
+    return frame.selectExpr(f"array({structs}) AS lines").selectExpr("inline(lines)")
 
 
 def with_all(summary: DataFrame, key: str, names: Iterable[str], zeros: Sequence[str] = ()) -> DataFrame:

@@ -31,6 +31,14 @@ def ingest_export_files(spark: SparkSession, data_dir: str, store: Store | None
     return stored.where("NOT quarantined").selectExpr("file_id", "record_no", *REGISTRY_FIELDS)
 
 
+@job
+def clean_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the centres' CSV exports straight to typed records: rename the headers, translate and convert."""
+    files = spread(read_table(spark, data_dir, "export_files")).drop("exported_at")
+    records = exports.sound_records(files, read_map(spark, data_dir, "column_map"))
+    return cleaning.clean(records, inputs.translations(spark, data_dir))
+
+
 @job
 def header_rename_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each export which headers the map knows, which it does not, and which fields are absent."""
@@ -55,10 +63,11 @@ def cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_summary(inputs.raw_entries(spark, data_dir), inputs.translations(spark, data_dir))
 
 
-def publish_clean(data_dir: str, store: Store) -> None:
-    """Store the cleaned registry and its cleaning log from one pass over the raw entries."""
-    raw, translations = inputs.raw_entries(store.spark, data_dir), inputs.translations(store.spark, data_dir)
-    store.write("cleaning_log", cleaning.clean_into(lambda cleaned: store.write("clean", cleaned), raw, translations))
+def log_of_stored(cleaned: DataFrame, data_dir: str) -> DataFrame:
+    """The cleaning log of a registry whose cleaned table is stored already."""
+    spark = cleaned.sparkSession
+    raw, translations = inputs.raw_entries(spark, data_dir, MEASURES), inputs.translations(spark, data_dir)
+    return cleaning.stored_cleaning_summary(raw, translations, cleaned)
 
 
 @job

@@ -90,10 +90,14 @@ def baseline_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def baseline_by_outcome(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Compare every model feature between good and poor outcomes in training, and store the table as CSV."""
-    outcome = F.when(checked_label("y_true") == 1, "good").otherwise("poor")
-    train = inputs.records(spark, data_dir, "train").withColumn("outcome", outcome)
-    comparison = balance.compare_groups(train, "outcome", ("good", "poor"), NUMERIC_FEATURES, CATEGORY_PREDICTORS)
-    (store or Store(spark)).write("baseline_by_outcome", comparison.table())
+    return publish_outcome_baseline(inputs.records(spark, data_dir, "train"), store or Store(spark))
+
+
+def publish_outcome_baseline(train: DataFrame, store: Store) -> DataFrame:
+    """Store the baseline table by outcome of any labelled records as CSV."""
+    labelled = train.withColumn("outcome", F.when(checked_label("y_true") == 1, "good").otherwise("poor"))
+    comparison = balance.compare_groups(labelled, "outcome", ("good", "poor"), NUMERIC_FEATURES, CATEGORY_PREDICTORS)
+    store.write("baseline_by_outcome", comparison.table())
     return comparison.summary
 
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortforge.functions.probability import recalibrate
+from cohortforge.models.storage import load_model
 from cohortforge.models.trees import current_model
-from cohortforge.operators import documentation
+from cohortforge.operators import decisions, documentation
 from cohortforge.operators.cohort import flow, model_ready
 from cohortforge.operators.frames import literal_table
 from cohortforge.operators.quality import EXCLUSION_FIELDS
+from cohortforge.operators.trials import metric_spread
 from cohortforge.plans import evaluation, explanations, inputs, profiles
 from cohortforge.plans.jobs import job
+from cohortforge.plans.model_reports import CONTRIBUTION_SUMMARY, RECALIBRATION
+from cohortforge.plans.modelling import stored_settings
 from cohortforge.session import concurrently
 from cohortforge.sources.store import Store
 
@@ -45,33 +53,33 @@ def predictor_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def model_spec_table(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store each model's nested specification as JSON, and flatten it into rows of key and value."""
-    specifications = documentation.specifications(inputs.models(spark, data_dir))
-    (store or Store(spark)).write("model_spec", specifications)
-    return documentation.flatten(specifications)
+    return _publish_specifications(inputs.models(spark, data_dir), store or Store(spark))
 
 
 @job
 def report_bundle(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Build the ten report tables side by side, publish them as one bundle and list their sizes.
+    """Build the ten report tables from the input tables, publish them as one bundle and list their sizes.
 
     A rerun replaces the whole bundle in one step. The baseline by outcome is stored beside it.
     """
     store = store or Store(spark)
     reports = {
-        "cohort_flow": cohort_flow,
-        "outcome_availability": outcome_availability,
-        "missingness": missingness_by_split,
-        "predictor_dictionary": predictor_dictionary,
-        "model_spec": partial(model_spec_table, store=store),
-        "cv_summary": evaluation.cv_summary,
-        "performance_summary": evaluation.performance_summary,
-        "threshold_performance": evaluation.threshold_performance,
-        "contribution_top30": explanations.contribution_top30,
-        "dca_summary": evaluation.decision_curve_summary,
+        "1_cohort_flow": cohort_flow,
+        "2_outcome_availability": outcome_availability,
+        "3_missingness": missingness_by_split,
+        "4_predictor_dictionary": predictor_dictionary,
+        "5_model_spec": partial(model_spec_table, store=store),
+        "6_cv_summary": evaluation.cv_summary,
+        "7_performance_summary": evaluation.performance_summary,
+        "8_threshold_performance": evaluation.threshold_performance,
+        "9_contribution_top30": explanations.contribution_top30,
+        "10_dca_summary": evaluation.decision_curve_summary,
     }
-    sheets = {f"{number}_{name}": partial(build, spark, data_dir) for number, (name, build) in enumerate(reports.items(), 1)}
+    sheets = {sheet: partial(build, spark, data_dir) for sheet, build in reports.items()}
     folder, _ = concurrently(
-        spark, lambda: store.write_bundle("report_bundle", sheets), lambda: profiles.baseline_by_outcome(spark, data_dir, store)
+        spark,
+        lambda: store.write_bundle("report_bundle", sheets),
+        lambda: profiles.baseline_by_outcome(spark, data_dir, store),
     )
 
     def read_back(number: int, sheet: str) -> tuple[str, int, int, int]:
@@ -80,3 +88,42 @@ def report_bundle(spark: SparkSession, data_dir: str, store: Store | None = None
 
     sizes = concurrently(spark, *(partial(read_back, number, sheet) for number, sheet in enumerate(sheets, 1)))
     return literal_table(spark, sizes, "sheet string, sheet_no int, n_rows bigint, n_columns int")
+
+
+def publish_study_report(store: Store) -> None:
+    """Publish the same ten tables for the cohort and the recalibrated model that a study run left in ``store``."""
+    spark, features, cohort = store.spark, load_model(store).features, store.read("split")
+    line, (family, settings) = store.read("recalibration", RECALIBRATION).first(), stored_settings(store)
+    model = literal_table(
+        spark,
+        [(1, features, line.cal_a, line.cal_b, json.dumps({"family": family, **asdict(settings)}))],
+        "model_id bigint, features array<string>, cal_a double, cal_b double, spec_json string",
+    )
+    calibrated = recalibrate(F.col("y_pred_proba"), line.cal_a, line.cal_b)
+    test = store.read("test_predictions").withColumn("proba_good", calibrated)
+    strongest = store.read("contribution_summary", CONTRIBUTION_SUMMARY).where(
+        f"split = 'test' AND rank_no <= {explanations.FEATURES_PER_MODEL}"
+    )
+    sheets = {
+        "1_cohort_flow": lambda: flow(store.read("clean")),
+        "2_outcome_availability": lambda: documentation.outcome_counts(cohort),
+        "3_missingness": lambda: documentation.missingness(cohort),
+        "4_predictor_dictionary": lambda: documentation.variable_dictionary(store.read("ready"), features),
+        "5_model_spec": lambda: _publish_specifications(model, store),
+        "6_cv_summary": lambda: metric_spread(store.read("fold_metrics")),
+        "7_performance_summary": lambda: store.read("calibration_metrics"),
+        "8_threshold_performance": lambda: decisions.threshold_table(test, []),
+        "9_contribution_top30": lambda: strongest.select("rank_no", "feature", "mean_abs_contribution"),
+        "10_dca_summary": lambda: decisions.curve_summary(decisions.net_benefit(test, []), []),
+    }
+    concurrently(
+        spark,
+        lambda: store.write_bundle("study_report", sheets),
+        lambda: profiles.publish_outcome_baseline(store.read("train"), store),
+    )
+
+
+def _publish_specifications(models: DataFrame, store: Store) -> DataFrame:
+    specifications = documentation.specifications(models)
+    store.write("model_spec", specifications)
+    return documentation.flatten(specifications)

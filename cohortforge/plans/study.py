@@ -14,11 +14,12 @@ from cohortforge.operators.cohort import model_ready, with_split
 from cohortforge.operators.frames import literal_table
 from cohortforge.operators.quality import EXCLUSIONS, repair
 from cohortforge.operators.rules import exclude, waterfall
-from cohortforge.plans.intake import publish_clean
+from cohortforge.plans.intake import clean_registry, log_of_stored
 from cohortforge.plans.jobs import job
 from cohortforge.plans.modelling import Recipe, develop, recalibrate_stored, release
 from cohortforge.plans.profiles import publish_baseline
 from cohortforge.plans.quality import list_violations, publish_audit
+from cohortforge.plans.reporting import publish_study_report
 from cohortforge.session import concurrently
 from cohortforge.sources.store import Store
 
@@ -27,7 +28,6 @@ COHORT_STAGES = ("clean", "valid", "validated", "ready", "split")
 
 # The datasets of those stages that write more than one, or one under another name.
 _OUTPUTS = {
-    "clean": ("clean", "cleaning_log"),
     "baseline": ("baseline_table", "baseline_smd"),
     "audit": ("audit_report", "data_profile"),
     "modelling": (
@@ -36,6 +36,7 @@ _OUTPUTS = {
         *("feature_importance", "contributions", "base_value", "contribution_summary", "contribution_by_age"),
     ),
     "calibration": ("recalibration", "calibration_metrics", "calibration_curves", "decision_curve"),
+    "reporting": ("study_report", "model_spec", "baseline_by_outcome"),
     "release": ("released_model",),
 }
 
@@ -64,10 +65,11 @@ def _steps(store: Store, data_dir: str, recipe: Recipe, last_train_year: int) ->
         return Stage(name, name, source, lambda: publish(_as_cases(store.read(source)), store))
 
     return [
-        [Stage("clean", "cleaning", None, lambda: publish_clean(data_dir, store))],
+        [Stage("clean", "cleaning", None, lambda: store.write("clean", clean_registry(store.spark, data_dir)))],
         [
             table("valid", "clean", partial(exclude, rules=EXCLUSIONS)),
             table("exclusion_log", "clean", partial(waterfall, rules=EXCLUSIONS)),
+            table("cleaning_log", "clean", partial(log_of_stored, data_dir=data_dir)),
         ],
         [
             table("validated", "valid", repair),
@@ -83,7 +85,10 @@ def _steps(store: Store, data_dir: str, recipe: Recipe, last_train_year: int) ->
             analysis("modelling", "split", partial(develop, recipe=recipe)),
         ],
         [Stage("calibration", "calibration", "outcome_model", lambda: recalibrate_stored(store))],
-        [Stage("release", "release", "recalibration", lambda: release(load_model(store), data_dir, store))],
+        [
+            Stage("reporting", "reporting", "calibration_metrics", lambda: publish_study_report(store)),
+            Stage("release", "release", "recalibration", lambda: release(load_model(store), data_dir, store)),
+        ],
     ]
 
 

@@ -88,6 +88,7 @@ DEFAULT_CATALOG = {
         contribution_summary="csv",
         contribution_by_age="csv",
         report_bundle="parquet",
+        study_report="parquet",
     ),
     **_layer(
         "streams",

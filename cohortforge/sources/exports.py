@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from cohortforge.clinical import REGISTRY_FIELDS
 from cohortforge.functions.constants import constant, quoted
 from cohortforge.functions.csv_text import split_cells, split_records, unquote
-from cohortforge.functions.text import snake_case, translator
+from cohortforge.functions.text import snake_case, translator, trim_spaces
 from cohortforge.sources.store import Store
 
 _LOTS_PER_TASK = 8
+# Spark gives a task at most 32 files, however small. This many such shares make output files of a useful size.
+_SHARES_PER_TASK = 32
 
 
 def land(exports: DataFrame, store: Store) -> str:
@@ -27,11 +29,32 @@ def land(exports: DataFrame, store: Store) -> str:
     return store.write("landed_exports", files, partition_by=["lot", "file_id"])
 
 
-def read_landed(spark: SparkSession, folder: str, id_pattern: str = r"file_id=(-?[0-9]+)/[^/]*$") -> DataFrame:
-    """One row per file below ``folder``: the ``file_id`` that ``id_pattern`` finds in its path, and its text."""
+def read_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id`` and ``csv_text`` of every file that ``land`` put in ``folder``."""
+    return _read_files(spark, folder, file_id=_number_in_path(r"file_id=(-?[0-9]+)/[^/]*$"))
+
+
+def read_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder``, each named ``<centre_id>-<file_id>.csv``, in the layout of ``export_files``."""
+    return _read_files(
+        spark,
+        folder,
+        file_id=_number_in_path(r"/[0-9]+-([0-9]+)\.csv$"),
+        centre_id=_number_in_path(r"/([0-9]+)-[0-9]+\.csv$"),
+        exported_at=F.col("_metadata.file_modification_time"),
+    )
+
+
+def _read_files(spark: SparkSession, folder: str, **details: Column) -> DataFrame:
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    file_id = F.regexp_extract("_metadata.file_path", id_pattern, 1).cast("bigint")
-    return files.select(file_id.alias("file_id"), F.col("value").alias("csv_text"))
+    described = files.select(*(detail.alias(name) for name, detail in details.items()), F.col("value").alias("csv_text"))
+    return described.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SHARES_PER_TASK))
+
+
+def _number_in_path(pattern: str) -> Column:
+    path = F.col("_metadata.file_path")
+    complaint = F.raise_error(F.concat(F.lit("No id can be read from the name of "), path))
+    return F.coalesce(F.regexp_extract(path, pattern, 1).try_cast("bigint"), complaint)
 
 
 def parse_exports(files: DataFrame, column_map: Mapping[str, str], fields: Sequence[str] = REGISTRY_FIELDS) -> DataFrame:
@@ -63,6 +86,27 @@ def parse_exports(files: DataFrame, column_map: Mapping[str, str], fields: Seque
     )
 
 
+def sound_records(files: DataFrame, column_map: Mapping[str, str]) -> DataFrame:
+    """The records that ``parse_exports`` does not quarantine, with the patient's number as an integer or null."""
+    records = parse_exports(files, column_map).where("NOT quarantined").drop("broken_text", "quarantined")
+    return records.withColumn("patient_id", trim_spaces(F.col("patient_id")).try_cast("bigint"))
+
+
+def as_entries(records: DataFrame) -> DataFrame:
+    """``sound_records`` in the layout of ``registry_raw``, so that a study or a merge can take them.
+
+    An entry's id is made of its file's id, which must be below 2**31, and its number in the file. So a file that is
+    read again gives the same entries.
+    """
+    return records.selectExpr(
+        f"file_id * {2**32} + record_no AS entry_id",
+        "centre_id",
+        "exported_at AS edited_at",
+        "exported_at AS received_at",
+        *REGISTRY_FIELDS,
+    )
+
+
 def header_log(files: DataFrame, column_map: Mapping[str, str]) -> DataFrame:
     """Per file: how many headers the map renames, which it does not know, and which fields are absent."""
     known = constant(list(column_map), "array<string>")

@@ -30,6 +30,8 @@ _WRITE_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
     "json": {"ignoreNullFields": "false"},
+    # Landed files are many and small. On a mounted disk, a checksum file beside each would double their number.
+    "text": {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"},
 }
 # Unless another text is named as null, the CSV reader takes a quoted empty cell for a missing one.
 _READ_OPTIONS = {"csv": {**_WRITE_OPTIONS["csv"], "nullValue": "\0"}}

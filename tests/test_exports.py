@@ -8,10 +8,14 @@ import random
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 
+from cohortforge.cli import main
 from cohortforge.clinical import REGISTRY_FIELDS
-from cohortforge.plans.intake import header_rename_log, ingest_export_files
-from tests.support import assert_same_rows, keyed, moment, rows_of, stored_rows, write_tables
+from cohortforge.plans.intake import clean_export_files, header_rename_log, ingest_export_files
+from cohortforge.plans.sql import statement
+from cohortforge.sources.tables import read_files
+from tests.support import assert_same_rows, keyed, moment, rows_of, run_sql, stored_rows, write_tables
 
 COLUMN_MAP = {"Patient no.": "patient_id", "Age (years)": "age", "Gender": "sex", "BP, upper": "systolic_bp"}
 
@@ -19,11 +23,11 @@ COLUMN_MAP = {"Patient no.": "patient_id", "Age (years)": "age", "Gender": "sex"
 ODD_FILES = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\r\n\n",
     "Gender,Age (years)",
-    '﻿"BP, upper",Gender\r\n\r\n120,"a ""b"", c\r\nd"\r\n,""\n130\n1,2,3\n120,x',
-    "\nAGE,Age (years), NIHSS   24h ,Onset-Date,Remark,Remark\n1,2,3,4,5,6\n1,2,3,4,5,6\n",
+    '\ufeff"BP, upper",Gender\r\n\r\n120,"a ""b"", c\r\nd"\r\n,""\n130\n1,2,3\n120,x',
+    "\nAGE,Age (years), NIHSS \xa0 24h ,Onset-Date,Remark,Remark\n1,2,3,4,5,6\n1,2,3,4,5,6\n",
     'Gender\n""\n \n0.07"\n"\n\n"\n',
     "Gender,\n,\nx,\n",
     'Gender,Age (years)\n"' + 'long ""cell"",\n' * 20_000 + '",7\n',
@@ -32,7 +36,7 @@ ODD_FILES = [
 
 def records_of(text):
     csv.field_size_limit(2**30)
-    return [record for record in csv.reader(io.StringIO((text or "").removeprefix("﻿"), newline="")) if record]
+    return [record for record in csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline="")) if record]
 
 
 def final_names(headers, column_map):
@@ -89,6 +93,35 @@ def test_records_are_read_and_broken_ones_quarantined(spark, exports_dir, store)
     assert_same_rows(rows_of(quarantine.select("file_id", "record_no")), broken)
 
 
+def test_cleaned_exports_equal_the_same_records_cleaned_as_entries(spark, data_dir, tmp_path):
+    good, _ = parse_by_hand(data_dir)
+    entries = [{name: record[name] for name in REGISTRY_FIELDS[1:]} | {"entry_id": n} for n, record in enumerate(good)]
+    entries_dir = write_tables(spark, tmp_path, registry_raw=entries, value_map=stored_rows(data_dir, "value_map"))
+    cleaned = keyed(clean_export_files(spark, data_dir), "file_id", "record_no")
+    assert len(cleaned) == len(good)
+    for expected in run_sql(entries_dir, statement("clean_registry")).to_pylist():
+        record = good[expected["entry_id"]]
+        expected["patient_id"] = record["patient_id"] and int(record["patient_id"])
+        actual = cleaned[record["file_id"], record["record_no"]]
+        assert [actual[name] for name in REGISTRY_FIELDS] == [expected[name] for name in REGISTRY_FIELDS]
+
+
+def test_a_folder_of_exports_is_converted_into_raw_entries(spark, tmp_path):
+    maps_dir = write_tables(spark, tmp_path / "maps", column_map=[{"raw_header": "No.", "field_name": "patient_id"}])
+    (folder := tmp_path / "exports").mkdir()
+    # Patients made up for the test.
+    (folder / "7-2.csv").write_text("No.,Age\n 15 ,70\nbroken\nunknown,81\n")
+    main(["convert", str(folder), str(tmp_path / "entries"), "--data", maps_dir])
+    entries = read_files(spark, str(tmp_path / "entries"), "registry_raw")
+    assert sorted(entries.select("entry_id", "centre_id", "patient_id", "age").collect()) == [
+        (2 * 2**32 + 1, 7, 15, "70"),
+        (2 * 2**32 + 3, 7, None, "81"),
+    ]
+    (folder / "notes.csv").write_text("Age\n50\n")
+    with pytest.raises(PySparkException, match="No id can be read from the name of .*notes.csv"):
+        main(["convert", str(folder), str(tmp_path / "again"), "--data", maps_dir])
+
+
 def test_header_log(spark, exports_dir):
     column_map = {row["raw_header"]: row["field_name"] for row in stored_rows(exports_dir, "column_map")}
     expected = {}

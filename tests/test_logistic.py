@@ -93,6 +93,15 @@ def test_many_partitions_give_the_same_model(records):
     )
 
 
+def test_blocks_that_were_lost_are_rebuilt_with_the_same_folds(spark, records):
+    deal = Deal(2)
+    with LogisticTrainer(records, [deal], FEATURES) as trainer:
+        solutions = trainer.solve(fold_fits(LogisticSettings(), [deal]))
+        before = keyed(out_of_fold(trainer, solutions), "record_id")
+        spark.catalog.clearCache()
+        assert keyed(out_of_fold(trainer, solutions), "record_id") == before
+
+
 def test_contributions_are_centred_and_add_up(spark, records):
     model = AdditiveModel.load(fit_one(records, LogisticSettings(unused=("free_missing",))).tables(spark)["terms"])
     rows = rows_of(model.explain(model.score(records)))

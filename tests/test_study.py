@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from cohortforge.models.storage import load_model
-from cohortforge.plans import cohorts, intake, study
+from cohortforge.plans import cohorts, intake, reporting, study
 from cohortforge.plans.modelling import Recipe
 from cohortforge.sources.store import MissingDatasetError, Store
 from tests.support import assert_same_rows, keyed, rows_of, stored_rows
@@ -26,14 +26,22 @@ def test_the_whole_study_equals_its_jobs_run_singly(spark, tiny_dir, store):
     }
     assert {name for name, row in whole.items() if row["roc_auc"] is not None} == {"train", "test"}
 
-    for job in (*study.DEFAULT_JOBS, "calibration"):
+    jobs = (*study.DEFAULT_JOBS, "calibration", "reporting")
+    for job in jobs:
         study.run_study(store, tiny_dir, [job])
     assert_same_rows(rows_of(study.study_summary(store)), list(whole.values()))
     assert_same_rows(rows_of(store.read("ready")), ready)
     assert store.read("calibration_metrics").where("dataset = 'test'").first().auc == pytest.approx(whole["test"]["roc_auc"])
-    again = study.run_study(store, tiny_dir, [*study.DEFAULT_JOBS, "calibration"], resume=True)
+    again = study.run_study(store, tiny_dir, jobs, resume=True)
     assert set(again.values()) == {"reused"}
 
+    report = {int(sheet.partition("_")[0]): table for sheet, table in store.read_bundle("study_report").items()}
+    assert [report[number].count() for number in range(1, 11)] == [6, 3, 93, 96, 8, 3, 4, 3, 30, 4]
+    assert_same_rows(rows_of(report[1]), rows_of(reporting.cohort_flow(spark, tiny_dir)))
+    assert {row.n for row in report[8].collect()} == {whole["test"]["n_rows"]}
+    sizes = [row.mean_abs_contribution for row in report[9].orderBy("rank_no").collect()]
+    assert sizes == sorted(sizes, reverse=True)
+
 
 def test_a_study_of_trees_ends_in_a_released_model(tiny_dir, store):
     jobs = ["cleaning", "splitting", "modelling", "calibration", "release"]
@@ -63,8 +71,8 @@ def test_a_stopped_run_is_finished_without_the_raw_registry(spark, tiny_dir, sto
     assert set(study.run_study(store, "/no/such/folder", study.COHORT_STAGES, resume=True).values()) == {"reused"}
 
 
-def test_the_log_counted_while_cleaning_equals_the_report(spark, tiny_dir, store):
-    study.run_study(store, tiny_dir, ["clean"])
+def test_the_log_of_the_stored_table_equals_the_report(spark, tiny_dir, store):
+    study.run_study(store, tiny_dir, ["clean", "cleaning_log"])
     report = intake.cleaning_log(spark, tiny_dir)
     assert_same_rows(rows_of(store.read("cleaning_log", report.schema)), rows_of(report))
     assert_same_rows(rows_of(store.read("clean")), rows_of(intake.clean_registry(spark, tiny_dir)))
