@@ -86,7 +86,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run = command("study", _run_study, "run the whole study, or only the named jobs or stages")
-    run.add_argument("jobs", nargs="*", help=f"default: {' '.join(study.DEFAULT_JOBS)}; further: calibration reporting release")
+    run.add_argument(
+        "jobs", nargs="*", help=f"default: {' '.join(study.DEFAULT_JOBS)}; further: calibration reporting release"
+    )
     run.add_argument("--resume", action="store_true", help="reuse the stages that are finished and up to date")
     run.add_argument("--last-train-year", type=int, default=LAST_TRAIN_YEAR, help="later onsets are test cases")
 

@@ -22,3 +22,8 @@ def quoted(name: str) -> str:
 def sql_string(text: str) -> str:
     """A text as it must be written in SQL to stand for itself."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_double(number: float) -> str:
+    """A number as SQL that gives exactly that double, infinities included."""
+    return f"double('{float(number)!r}')"

@@ -6,12 +6,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.functions.constants import constant, quoted
+from cohortforge.functions.constants import quoted, sql_double, sql_string
 from cohortforge.functions.probability import predicted_label, sigmoid
-from cohortforge.operators.frames import collect_bounded, literal_table, require_columns
+from cohortforge.operators.frames import collect_bounded, derive, literal_table, require_columns
 
 MAX_TERMS = 10_000
 
@@ -37,13 +37,14 @@ class Term(NamedTuple):
     high: float | None = None
     level_weights: Mapping[str, float] | None = None
 
-    def contribution(self) -> Column:
-        """The term as an expression. In a sum of centred terms it is also the feature's Shapley value."""
-        if self.level_weights is not None:
-            weight = constant(self.level_weights, "map<string,double>")[F.col(quoted(self.feature))]
-            return F.coalesce(weight, F.lit(0.0)) - self.centre
-        weight, centre, low, high = (f"double('{number!r}')" for number in (self.weight, self.centre, self.low, self.high))
-        return F.expr(f"{weight} * (least(greatest(coalesce({quoted(self.feature)}, {centre}), {low}), {high}) - {centre})")
+    def contribution(self) -> str:
+        """The term as SQL. In a sum of centred terms it is also the feature's Shapley value."""
+        value, centre = quoted(self.feature), sql_double(self.centre)
+        if self.level_weights is None:
+            held = f"least(greatest(coalesce({value}, {centre}), {sql_double(self.low)}), {sql_double(self.high)})"
+            return f"{sql_double(self.weight)} * ({held} - {centre})"
+        weights = [f"WHEN {sql_string(level)} THEN {sql_double(w)}" for level, w in self.level_weights.items()]
+        return f"(CASE {value} {' '.join(weights)} ELSE 0D END - {centre})" if weights else "0D"
 
 
 @dataclass(frozen=True)
@@ -77,10 +78,12 @@ class AdditiveModel:
     def explain(self, records: DataFrame) -> DataFrame:
         """Add ``contributions``, one per feature. With ``base_value`` they add up to the record's log-odds."""
         require_columns(records, self.features, "The input of the outcome model")
-        return records.withColumn("contributions", F.array(*(term.contribution() for term in self.terms)))
+        amounts = ", ".join(term.contribution() for term in self.terms)
+        return derive(records, {"contributions": f"array({amounts})"})
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``contributions``, ``log_odds``, ``y_pred_proba`` and ``y_pred_label``."""
         log_odds = F.aggregate("contributions", F.lit(self.base_value), lambda total, amount: total + amount)
-        scored = self.explain(records).withColumn("log_odds", log_odds).withColumn("y_pred_proba", sigmoid(F.col("log_odds")))
+        summed = self.explain(records).withColumn("log_odds", log_odds)
+        scored = summed.withColumn("y_pred_proba", sigmoid(F.col("log_odds")))
         return scored.withColumn("y_pred_label", predicted_label(F.col("y_pred_proba")))

@@ -1,4 +1,4 @@
-"""The exact Shapley values of one leaf of a decision tree, for a batch of rows. A tree's are the sum over its leaves."""
+"""The exact Shapley values of one leaf for a batch of rows. Those of a tree are the sum over its leaves."""
 
 from __future__ import annotations
 

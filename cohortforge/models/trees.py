@@ -121,7 +121,9 @@ class TreeModel:
         """Fail unless ``records`` has every feature of the model."""
         require_columns(records, self.features, f"The input of model {self.model_id}")
 
-    def _per_batch(self, records: DataFrame, compute: Callable[..., np.ndarray], sql_type: str, *more: Column) -> Column:
+    def _per_batch(
+        self, records: DataFrame, compute: Callable[..., np.ndarray], sql_type: str, *more: Column
+    ) -> Column:
         """A number or a list per row from ``compute``, which gets the features that some tree tests and ``more``."""
         self.require_features(records)
         tested = sorted({node.feature for tree in self.trees for node in tree} - {None})

@@ -58,7 +58,9 @@ class Moments(NamedTuple):
         weight = F.try_divide(other.n, n)
         squares = self.squares + other.squares + gap * gap * self.n * weight
         return Moments(
-            n, F.coalesce(self.mean + gap * weight, self.mean, other.mean), F.coalesce(squares, self.squares, other.squares)
+            n,
+            F.coalesce(self.mean + gap * weight, self.mean, other.mean),
+            F.coalesce(squares, self.squares, other.squares),
         )
 
     def pooled_before(self, order: Column) -> Moments:
@@ -195,7 +197,7 @@ def _levels_by_year(dated: DataFrame, year: str, variables: Sequence[str]) -> Da
     totals = counts.groupBy("variable", year).agg(
         F.sum("n").alias("year_rows"), F.expr("sum(IF(value IS NULL, 0, n)) AS year_n")
     )
-    earlier = {"earlier_rows": _sum_before("year_rows", year, "variable"), "earlier_n": _sum_before("year_n", year, "variable")}
+    earlier = {f"earlier_{amount}": _sum_before(f"year_{amount}", year, "variable") for amount in ("rows", "n")}
     totals = materialize(totals.withColumns(earlier))
 
     # A level also matters in years without it. Its history and the totals have one entry per calendar year.

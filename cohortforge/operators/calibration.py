@@ -1,32 +1,20 @@
-"""Logistic recalibration and calibration curves, for many groups of predictions at once."""
+"""Applying stored recalibrations, and comparing predicted with observed rates, for many groups at once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cohortforge.functions.probability import clip, logit, recalibrate, sigmoid
-from cohortforge.operators.frames import collect_bounded, literal_table, lookup_table
+from cohortforge.functions.probability import clip, recalibrate
+from cohortforge.operators.frames import lookup_table
 from cohortforge.operators.metrics import fold_metrics
 from cohortforge.operators.ordering import running_totals
 from cohortforge.operators.quantiles import SKETCH_ACCURACY
+from cohortforge.operators.recalibration import fit_recalibration
 from cohortforge.session import concurrently
 
-# Two coefficients per group are held in memory and sent to the executors while fitting.
-MAX_GROUPS = 200_000
-
-# Clipped log-odds lie within +-35, so a group has at most 72,000 cells of this width per class.
-_MAX_LOG_ODDS = 35
-_CELLS_PER_UNIT = 1024
-# A Newton step that moves no log-odds by more than this leaves an error of about its square.
-_SETTLED = 3e-4
-_MAX_STEPS = 200
-
 
 def with_stored_calibration(predictions: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``proba_good``: the probability after its model's stored recalibration, if it has one."""
@@ -38,78 +26,8 @@ def with_stored_calibration(predictions: DataFrame, models: DataFrame) -> DataFr
 def both_variants(calibrated: DataFrame) -> DataFrame:
     """Each row twice: as ``variant`` raw, and as calibrated with ``proba_good`` for its ``y_pred_proba``."""
     others = [name for name in calibrated.columns if name not in ("y_pred_proba", "proba_good")]
-    return calibrated.selectExpr(*others, "stack(2, 'raw', y_pred_proba, 'calibrated', proba_good) AS (variant, y_pred_proba)")
-
-
-def fit_recalibration(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: ``n``, and the ``cal_a`` and ``cal_b`` of a logistic regression of the label on the log-odds.
-
-    The slope carries the penalty ``cal_b**2 / 2``, so separable scores have a solution too. A group with
-    one class gets nulls. A first scan solves each group on a bounded histogram of its log-odds.
-    Newton steps over the rows themselves, all groups in one scan, then make that exact; usually one suffices.
-    """
-    spark = scores.sparkSession
-    points = scores.select(*by, logit(F.col("y_pred_proba")).alias("x"), F.col("y_true").cast("double").alias("y"))
-    keys = points.select(*by).schema.fields
-    fitted = StructType([*keys, *StructType.fromDDL("n bigint, cal_a double, cal_b double")]).toNullable()
-    trial = StructType([*keys, *StructType.fromDDL("slot int, a double, b double")]).toNullable()
-
-    cells = points.groupBy(*by, "y", F.floor(F.col("x") * _CELLS_PER_UNIT)).agg(F.count("*").alias("n"), F.avg("x").alias("x"))
-    solved = cells.groupBy(*by).applyInPandas(lambda group: _solve_histogram(group, by), fitted)
-    guesses = collect_bounded(solved, MAX_GROUPS, "The list of groups to recalibrate")
-    two_classes = [row for row in guesses if row.cal_a is not None]
-
-    def sums_at(coefficients: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        rows = [(*two_classes[slot][: len(by)], slot, *coefficients[slot]) for slot in np.flatnonzero(wanted)]
-        sums = _newton_sums(points.join(F.broadcast(literal_table(spark, rows, trial)), list(by))).collect()
-        return np.array([row[1:] for row in sorted(sums)])
-
-    exact = _newton(sums_at, np.array([(row.cal_a, row.cal_b) for row in two_classes]).reshape(-1, 2))
-    results = [(*row[:-2], *coefficients) for row, coefficients in zip(two_classes, exact)]
-    return literal_table(spark, results + [row for row in guesses if row.cal_a is None], fitted)
-
-
-def _newton_sums(points: DataFrame) -> DataFrame:
-    """Per ``slot``, at its ``a`` and ``b``: the loss, its two first derivatives and its three second ones."""
-    scored = points.withColumn("z", F.expr("a + b * x")).withColumn("p", sigmoid(F.col("z")))
-    loss = "greatest(z, 0) - y * z + log1p(exp(-abs(z)))"
-    terms = (loss, "p - y", "(p - y) * x", "p * (1 - p)", "p * (1 - p) * x", "p * (1 - p) * x * x")
-    return scored.groupBy("slot").agg(*(F.expr(f"sum({term})") for term in terms))
-
-
-def _solve_histogram(cells: pd.DataFrame, by: Sequence[str]) -> pd.DataFrame:
-    x, y, n = (cells[name].to_numpy(float) for name in ("x", "y", "n"))
-
-    def sums_at(coefficients: np.ndarray, _: np.ndarray) -> np.ndarray:
-        z = coefficients[0, 0] + coefficients[0, 1] * x
-        p = np.exp(-np.logaddexp(0, -z))
-        curvature = p * (1 - p)
-        return np.array([[np.logaddexp(0, z) - y * z, p - y, (p - y) * x, curvature, curvature * x, curvature * x * x]]) @ n
-
-    good, poor = n @ y, n @ (1 - y)
-    intercept, slope = _newton(sums_at, np.array([[np.log(good / poor), 0.0]]))[0] if good and poor else (None, None)
-    return cells[list(by)].head(1).assign(n=cells["n"].sum(), cal_a=intercept, cal_b=slope)
-
-
-def _newton(sums_at: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
-    """Minimise the penalised loss of several (intercept, slope) pairs together, halving steps that overshoot."""
-    point, step = start.astype(float), np.zeros(start.shape)
-    lowest, moving = np.full(len(start), np.inf), np.ones(len(start), bool)
-    for _ in range(_MAX_STEPS):
-        if not moving.any():
-            return point
-        for slot, (loss, by_a, by_b, aa, ab, bb) in zip(np.flatnonzero(moving), sums_at(point, moving), strict=True):
-            slope = point[slot, 1]
-            objective = loss + slope * slope / 2
-            if objective > lowest[slot] * (1 + 1e-11):
-                step[slot] /= 2
-                point[slot] -= step[slot]
-                continue
-            lowest[slot] = objective
-            step[slot] = -np.linalg.solve([[aa, ab], [ab, bb + 1]], [by_a, by_b + slope])
-            point[slot] += step[slot]
-            moving[slot] = np.abs(step[slot]) @ (1, _MAX_LOG_ODDS) > _SETTLED
-    raise ArithmeticError(f"The recalibration did not settle in {_MAX_STEPS} steps.")
+    named = calibrated.withColumnsRenamed({"y_pred_proba": "raw", "proba_good": "calibrated"})
+    return named.unpivot(others, ["raw", "calibrated"], "variant", "y_pred_proba")
 
 
 def performance(calibrated: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -127,15 +45,17 @@ def performance(calibrated: DataFrame, by: Sequence[str]) -> DataFrame:
     metrics, lines = concurrently(
         calibrated.sparkSession, lambda: fold_metrics(variants, groups), lambda: fit_recalibration(variants, groups)
     )
-    return metrics.drop("n_good").join(lines.selectExpr(*groups, "cal_a AS cal_intercept", "cal_b AS cal_slope"), groups)
+    corrections = lines.selectExpr(*groups, "cal_a AS cal_intercept", "cal_b AS cal_slope")
+    return metrics.drop("n_good").join(corrections, groups)
 
 
 def equal_count_curve(scores: DataFrame, by: Sequence[str], n_bins: int = 10) -> DataFrame:
     """Mean prediction against observed rate in bins cut at exact quantiles. Equal scores share a bin."""
-    tally = scores.groupBy(*by, F.col("y_pred_proba").alias("score")).agg(F.count("*").alias("n"), F.sum("y_true").alias("good"))
+    ties = scores.groupBy(*by, F.col("y_pred_proba").alias("score"))
+    running = running_totals(ties.agg(F.count("*").alias("n"), F.sum("y_true").alias("good")), by, ["score"], ["n"])
     # An edge lies below a score exactly when its position is among the rows before that score.
     edges_below = " + ".join(f"int({k} * (n_total - 1) DIV {n_bins} < n_before)" for k in range(1, n_bins))
-    return running_totals(tally, by, ["score"], ["n"]).groupBy(*by, F.expr(edges_below).alias("bin_no")).agg(
+    return running.groupBy(*by, F.expr(edges_below).alias("bin_no")).agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("sum(n * score) / sum(n) AS mean_predicted"),
         F.expr("sum(good) / sum(n) AS observed_fraction"),
@@ -148,8 +68,11 @@ def estimated_curve(scores: DataFrame, by: Sequence[str], n_bins: int = 10) -> D
     upper = F.array_append(inner, F.max("y_pred_proba"))
     edges = lookup_table(scores.groupBy(*by).agg(F.count("*").alias("n"), upper.alias("edges")))
     bin_no = F.expr(" + ".join(f"int(edges[{k}] < y_pred_proba)" for k in range(n_bins)))
-    filled = scores.join(edges, list(by)).groupBy(*by, bin_no.alias("bin_no")).agg(
-        F.count("*").alias("n_rows"), F.avg("y_pred_proba").alias("mean_predicted"), F.avg("y_true").alias("observed_fraction")
+    binned = scores.join(edges, list(by)).groupBy(*by, bin_no.alias("bin_no"))
+    filled = binned.agg(
+        F.count("*").alias("n_rows"),
+        F.avg("y_pred_proba").alias("mean_predicted"),
+        F.avg("y_true").alias("observed_fraction"),
     )
     bins = edges.select(*by, "n", F.posexplode("edges").alias("bin_no", "upper_edge"))
     figures = ("n", "upper_edge", "n_rows", "mean_predicted", "observed_fraction")

@@ -27,7 +27,9 @@ def text_steps(translations: Mapping[str, str]) -> tuple[CellStep, ...]:
     return text.trim_spaces, text.translator(translations), text.blank_missing_marker
 
 
-def normalise_text(raw: DataFrame, translations: Mapping[str, str], columns: Sequence[str] = (*ONSET, *CLINICAL)) -> DataFrame:
+def normalise_text(
+    raw: DataFrame, translations: Mapping[str, str], columns: Sequence[str] = (*ONSET, *CLINICAL)
+) -> DataFrame:
     """Apply the text steps alone; all cells stay text."""
     return convert_cells(raw, (columns, text_steps(translations)))
 

@@ -25,11 +25,12 @@ def assign_codes(cohort: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 
 def recover_codes(explanations: DataFrame, cases: DataFrame, models: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Per model, variable and label: the code that the model's logged inputs show most often, the smallest of equals."""
+    """Per model, variable and label: the code that the logged inputs show most often, the smallest of equals."""
     names = constant(variables, "array<string>")
     positions = F.transform(names, lambda name: F.array_position("features", name).cast("int") - 1)
     known = explanations.join(models.select("model_id", positions.alias("positions")), "model_id")
-    coded = known.selectExpr("model_id", "record_id", "transform(positions, i -> nanvl(get(feature_values, i), NULL)) AS code")
+    codes = "transform(positions, position -> nanvl(get(feature_values, position), NULL))"
+    coded = known.selectExpr("model_id", "record_id", f"{codes} AS code")
     labelled = with_case_columns(coded, cases, variables, "inner").select(
         "model_id", names.alias("variable"), F.array(*variables).alias("raw_label"), "code"
     )

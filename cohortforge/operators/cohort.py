@@ -83,12 +83,13 @@ def labelled_features(cohort: DataFrame) -> DataFrame:
     """The cases of a split cohort that have an outcome: ids, ``split``, ``y_true`` (1 is good) and the features."""
     require_columns(cohort, ["record_id", "patient_id", "split", "mrs90"], "The cohort")
     observed = with_features(cohort.where(HAS_OUTCOME))
-    return observed.selectExpr("record_id", "patient_id", "split", f"int(mrs90 <= {WORST_GOOD_MRS}) AS y_true", *FEATURES)
+    label = f"int(mrs90 <= {WORST_GOOD_MRS}) AS y_true"
+    return observed.selectExpr("record_id", "patient_id", "split", label, *FEATURES)
 
 
 def checked_label(name: str) -> Column:
     """The label column as an integer. A value other than 0 or 1 stops the job with a clear message."""
-    message = F.concat(F.lit(f"The label {name} must be 0 or 1, not "), F.coalesce(F.col(name).cast("string"), F.lit("null")))
+    message = F.format_string("The label %s must be 0 or 1, not %s", F.lit(name), name)
     return F.when(F.col(name).isin(0, 1), F.col(name).cast("int")).otherwise(F.raise_error(message))
 
 

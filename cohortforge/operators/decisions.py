@@ -37,7 +37,9 @@ def confusion_counts(scores: DataFrame, by: Sequence[str], thresholds: Sequence[
     )
 
 
-def threshold_table(scores: DataFrame, by: Sequence[str], thresholds: Sequence[float] = DECISION_THRESHOLDS) -> DataFrame:
+def threshold_table(
+    scores: DataFrame, by: Sequence[str], thresholds: Sequence[float] = DECISION_THRESHOLDS
+) -> DataFrame:
     """The confusion counts with the usual rates. A rate without a denominator is null."""
     return confusion_counts(scores, by, thresholds).selectExpr(
         "*",
@@ -65,7 +67,8 @@ def net_benefit(scores: DataFrame, by: Sequence[str], thresholds: Sequence[float
 
 def curve_summary(curve: DataFrame, by: Sequence[str], thresholds: Sequence[float] = SUMMARY_THRESHOLDS) -> DataFrame:
     """A decision curve at a few thresholds, with the range in which the model beats both other strategies."""
-    helps = F.expr(f"IF(net_benefit_model - greatest(net_benefit_all, net_benefit_none) > {TOLERANCE}D, threshold, NULL)")
+    advantage = F.col("net_benefit_model") - F.greatest("net_benefit_all", "net_benefit_none")
+    helps = F.when(advantage > TOLERANCE, F.col("threshold"))
     whole = Window.partitionBy(*by)
     ranged = curve.drop("n").withColumns(
         {

@@ -85,7 +85,8 @@ def estimated_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame
     gridded = scores.withColumn("cell", F.floor(F.col("y_pred_proba") * _GRID_CELLS))
     cells = gridded.where("y_true = 1").groupBy(*by, "cell").count()
     # A group has at most one row per grid cell here.
-    crowded = cells.withColumn("crowded", F.col("count") > F.sum("count").over(Window.partitionBy(*by)) * _CROWDED_SHARE)
+    n_good = F.sum("count").over(Window.partitionBy(*by))
+    crowded = cells.withColumn("crowded", F.col("count") > n_good * _CROWDED_SHARE)
     marked = gridded.join(lookup_table(crowded.where("crowded").drop("count")), [*by, "cell"], "left")
     coarse = F.when(F.col("crowded"), F.col("y_pred_proba")).otherwise(F.col("cell") / _GRID_CELLS)
     return ranking_metrics(marked.withColumn("coarse", coarse), by, rank_by="coarse")

@@ -60,7 +60,10 @@ def presence_crosstab(frame: DataFrame, flag: str, column: str) -> DataFrame:
     """For the values 0 and 1 of ``flag``: how many rows have ``column``, how many lack it, and the rate."""
     cells = frame.select(F.col(flag).alias("flag"), F.col(column).isNotNull().alias("present"))
     lines = {
-        value: {"n_with": f"count_if(flag = {value} AND present)", "n_without": f"count_if(flag = {value} AND NOT present)"}
+        value: {
+            "n_with": f"count_if(flag = {value} AND present)",
+            "n_without": f"count_if(flag = {value} AND NOT present)",
+        }
         for value in ("0", "1")
     }
     rate = F.expr("try_divide(n_with, n_with + n_without)")
@@ -117,7 +120,8 @@ def histograms(frame: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
         for number in range(k)
     ]
     grid = literal_table(frame.sparkSession, edges, "variable string, bin_no int, bin_low double, bin_high double")
-    return grid.join(counts.withColumnRenamed("value", "bin_no"), ["variable", "bin_no"], "left").fillna(0, ["n_records"])
+    counted = grid.join(counts.withColumnRenamed("value", "bin_no"), ["variable", "bin_no"], "left")
+    return counted.fillna(0, ["n_records"])
 
 
 def distinct_profile(frame: DataFrame, variables: Sequence[str], few: int = 10) -> DataFrame:

@@ -70,7 +70,8 @@ def training_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in every case's predictors with defaults that come from the training cases alone."""
     defaults = learn_defaults(inputs.records(spark, data_dir, "train"), NUMERIC_PREDICTORS, CATEGORY_PREDICTORS)
-    return fill_gaps(inputs.cases(spark, data_dir), PREDICTORS, defaults).selectExpr("record_id", "n_filled", *PREDICTORS)
+    filled = fill_gaps(inputs.cases(spark, data_dir), PREDICTORS, defaults)
+    return filled.selectExpr("record_id", "n_filled", *PREDICTORS)
 
 
 @job

@@ -10,6 +10,7 @@ from cohortforge.functions.probability import predicted_label, squared_error
 from cohortforge.models.selection import TUNING_DEAL
 from cohortforge.operators import calibration, decisions, metrics, trials
 from cohortforge.operators.cohort import SIDES, age_groups, with_case_columns
+from cohortforge.operators.recalibration import fit_recalibration
 from cohortforge.plans import inputs
 from cohortforge.plans.jobs import job
 from cohortforge.session import materialize
@@ -36,7 +37,7 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def recalibration_fit(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Fit each model's recalibration on its out-of-fold predictions, and store the parameters as JSON."""
-    fitted = calibration.fit_recalibration(inputs.predictions(spark, data_dir, "oof"), MODEL)
+    fitted = fit_recalibration(inputs.predictions(spark, data_dir, "oof"), MODEL)
     return (store or Store(spark)).keep("logged_recalibrations", fitted.withColumnRenamed("n", "n_train").coalesce(1))
 
 
@@ -89,13 +90,15 @@ def decision_curve(spark: SparkSession, data_dir: str, store: Store | None = Non
 @job
 def decision_curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's net benefit at four key thresholds and the range of thresholds in which it helps."""
-    return decisions.curve_summary(decisions.net_benefit(inputs.calibrated_predictions(spark, data_dir, "test"), MODEL), MODEL)
+    curves = decisions.net_benefit(inputs.calibrated_predictions(spark, data_dir, "test"), MODEL)
+    return decisions.curve_summary(curves, MODEL)
 
 
 @job
 def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each model ranks and calibrates as well for older test cases as for younger ones."""
-    scores = with_case_columns(inputs.calibrated_predictions(spark, data_dir, "test"), inputs.cases(spark, data_dir), ["age"])
+    test = inputs.calibrated_predictions(spark, data_dir, "test")
+    scores = with_case_columns(test, inputs.cases(spark, data_dir), ["age"])
     label, calibrated, subgroup = F.col("y_true"), F.col("proba_good"), [*MODEL, "age_cut", "age_group"]
     means = {"event_rate": label, "mean_predicted": calibrated, "brier": squared_error(calibrated, label)}
     judged = metrics.ranking_metrics(scores.select("*", age_groups(F.col("age"), AGE_CUTS)), subgroup, **means)
@@ -123,8 +126,11 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     winner = _best_trials(folds).where("rank_no = 1").select(F.struct("trial_no", "objective")).scalar()
     n_trials = scores.where("phase = 'tune'").selectExpr("int(count(DISTINCT round_no))").scalar()
     spread = trials.metric_spread(folds.where("phase = 'repeat'").withColumnRenamed("round_no", "repeat_no"))
-    return spread.withColumns({"n_trials": n_trials, "best_trial": winner["trial_no"], "best_value": winner["objective"]})
+    return spread.withColumns(
+        {"n_trials": n_trials, "best_trial": winner["trial_no"], "best_value": winner["objective"]}
+    )
 
 
 def _best_trials(folds: DataFrame) -> DataFrame:
-    return trials.leaderboard(folds.where("phase = 'tune'").withColumnRenamed("round_no", "trial_no"), TUNING_DEAL.n_folds)
+    tuning = folds.where("phase = 'tune'").withColumnRenamed("round_no", "trial_no")
+    return trials.leaderboard(tuning, TUNING_DEAL.n_folds)

@@ -21,7 +21,8 @@ def _test_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def contribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each feature by its mean absolute contribution, per model, with train and test kept apart."""
-    sizes = contributions.mean_sizes(read_table(spark, data_dir, "explanations"), inputs.models(spark, data_dir), ["dataset"])
+    logged = read_table(spark, data_dir, "explanations")
+    sizes = contributions.mean_sizes(logged, inputs.models(spark, data_dir), ["dataset"])
     return sizes.select("model_id", "dataset", "feature", "n_values", "mean_abs_contribution")
 
 

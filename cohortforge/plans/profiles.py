@@ -25,7 +25,9 @@ from cohortforge.plans.jobs import job
 from cohortforge.session import concurrently
 from cohortforge.sources.store import Store
 
-MAIN_CATEGORIES = ("etiology", "procedure_type", "anesthesia", "ivt_different_hospital", "sex", "hemisphere", "occlusion_site")
+MAIN_CATEGORIES = (
+    "etiology", "procedure_type", "anesthesia", "ivt_different_hospital", "sex", "hemisphere", "occlusion_site"
+)
 MAIN_MEASURES = ("age", "aspects", "bmi", "cholesterol", "glycemia", "nihss_7d", "mrs90")
 SEVERITY_BINS = dict.fromkeys(("admission_nihss", "nihss_24h", "nihss_7d"), profile.Bins(n_bins=22, low=0.0, high=44.0))
 
@@ -111,4 +113,5 @@ def centre_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def yearly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each onset year's predictors with all earlier years, to judge where to cut train from test."""
-    return balance.against_earlier_years(inputs.cohort(spark, data_dir), "onset_year", NUMERIC_PREDICTORS, CATEGORY_PREDICTORS)
+    cohort = inputs.cohort(spark, data_dir)
+    return balance.against_earlier_years(cohort, "onset_year", NUMERIC_PREDICTORS, CATEGORY_PREDICTORS)

@@ -68,7 +68,8 @@ def time_order_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all cases that share their patient number with another, numbered in order of onset."""
-    return quality.repeated_patients(inputs.cases(spark, data_dir).select("record_id", "patient_id", "centre_id", *ONSET))
+    cases = inputs.cases(spark, data_dir).select("record_id", "patient_id", "centre_id", *ONSET)
+    return quality.repeated_patients(cases)
 
 
 @job

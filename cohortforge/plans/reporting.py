@@ -47,7 +47,8 @@ def missingness_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictor_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every variable of the model-ready table, and say whether the current model uses it."""
     model = current_model(inputs.models(spark, data_dir))
-    return documentation.variable_dictionary(model_ready(inputs.cases(spark, data_dir)), model.features if model else [])
+    ready = model_ready(inputs.cases(spark, data_dir))
+    return documentation.variable_dictionary(ready, model.features if model else [])
 
 
 @job

@@ -47,8 +47,9 @@ def read_delivered(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_files(spark: SparkSession, folder: str, **details: Column) -> DataFrame:
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    described = files.select(*(detail.alias(name) for name, detail in details.items()), F.col("value").alias("csv_text"))
-    return described.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SHARES_PER_TASK))
+    described = files.withColumns(details).select(*details, F.col("value").alias("csv_text"))
+    n_tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SHARES_PER_TASK)
+    return described.coalesce(n_tasks)
 
 
 def _number_in_path(pattern: str) -> Column:
@@ -57,7 +58,9 @@ def _number_in_path(pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(path, pattern, 1).try_cast("bigint"), complaint)
 
 
-def parse_exports(files: DataFrame, column_map: Mapping[str, str], fields: Sequence[str] = REGISTRY_FIELDS) -> DataFrame:
+def parse_exports(
+    files: DataFrame, column_map: Mapping[str, str], fields: Sequence[str] = REGISTRY_FIELDS
+) -> DataFrame:
     """One row per data record, with ``fields`` taken from wherever the file's own header puts them.
 
     A record whose number of cells differs from the header's is ``quarantined``: its fields are null

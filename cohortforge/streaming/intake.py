@@ -19,7 +19,11 @@ from cohortforge.streaming.state import once_each
 
 
 def take_in_exports(
-    files: DataFrame, column_map: Mapping[str, str], translations: Mapping[str, str], store: Store, interval: str | None = None
+    files: DataFrame,
+    column_map: Mapping[str, str],
+    translations: Mapping[str, str],
+    store: Store,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Parse, clean and check every arriving export, without shuffle or state.
 
@@ -27,12 +31,13 @@ def take_in_exports(
     records appear together or not at all. A file without records leaves one row of status ``empty``.
     """
     records = clean(parse_exports(files.select("file_id", "centre_id", "csv_text"), column_map), translations)
-    judged = records.withColumn("reason", F.when(F.col("quarantined"), "wrong_cell_count").otherwise(first_broken(EXCLUSIONS)))
+    reason = F.when(F.col("quarantined"), "wrong_cell_count").otherwise(first_broken(EXCLUSIONS))
     status = F.expr(
         "CASE WHEN record_no IS NULL THEN 'empty' WHEN quarantined THEN 'quarantined' "
         "WHEN reason IS NOT NULL THEN 'excluded' ELSE 'kept' END"
     )
-    return append_rows(judged.withColumn("status", status).drop("quarantined"), store, "streamed_records", interval, ["status"])
+    judged = records.withColumn("reason", reason).withColumn("status", status).drop("quarantined")
+    return append_rows(judged, store, "streamed_records", interval, ["status"])
 
 
 def export_accounts(store: Store) -> DataFrame:
@@ -44,13 +49,15 @@ def export_accounts(store: Store) -> DataFrame:
     )
 
 
-def count_exclusions(entries: DataFrame, translations: Mapping[str, str], store: Store, interval: str | None = None) -> StreamingQuery:
+def count_exclusions(
+    entries: DataFrame, translations: Mapping[str, str], store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``exclusion_counts`` up to date: distinct entries per centre, month and first broken rule, or ``kept``.
 
     An entry counts in its own month however late it comes. The state holds only ids and counts.
     """
-    cleaned = clean(entries.select("entry_id", "centre_id", "edited_at", "received_at", *EXCLUSION_FIELDS), translations)
-    verdicts = cleaned.select(
+    needed = entries.select("entry_id", "centre_id", "edited_at", "received_at", *EXCLUSION_FIELDS)
+    verdicts = clean(needed, translations).select(
         "entry_id",
         "centre_id",
         utc_month(F.coalesce("edited_at", "received_at")).alias("entry_month"),

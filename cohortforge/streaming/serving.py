@@ -18,10 +18,15 @@ from cohortforge.sources.store import Store
 from cohortforge.streaming.sinks import append_rows, read_appended, replace_totals
 from cohortforge.streaming.state import once_each
 
-_ANSWER = "request_id bigint, requested_at timestamp, model_id bigint, proba_good double, proba_poor double, site_conflict boolean"
+_ANSWER = (
+    "request_id bigint, requested_at timestamp, model_id bigint, "
+    "proba_good double, proba_poor double, site_conflict boolean"
+)
 
 
-def serve_requests(requests: DataFrame, form: Form, model: TreeModel, store: Store, interval: str | None = None) -> StreamingQuery:
+def serve_requests(
+    requests: DataFrame, form: Form, model: TreeModel, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Append one answer for each distinct request. A model that the form cannot supply fails before the first batch."""
     answers = answer_requests(once_each(requests, "request_id"), form, model)
     return append_rows(answers.drop("proba_raw"), store, "answers", interval)
@@ -32,12 +37,15 @@ def served_answers(store: Store) -> DataFrame:
     return read_appended(store, "answers", _ANSWER)
 
 
-def monitor_models(predictions: DataFrame, models: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def monitor_models(
+    predictions: DataFrame, models: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``monthly_performance`` up to date: confusion counts and calibration of each model's test predictions."""
     distinct = once_each(usable(predictions).where("dataset = 'test'").drop("dataset", "record_id"), "prediction_id")
     probability, label = F.col("proba_good"), F.col("y_true")
     positive, good = probability >= 0.5 - TOLERANCE, label == 1
-    months = with_stored_calibration(distinct, models).groupBy("model_id", utc_month(F.col("scored_at")).alias("score_month"))
+    month = utc_month(F.col("scored_at")).alias("score_month")
+    months = with_stored_calibration(distinct, models).groupBy("model_id", month)
     figures = months.agg(
         F.count("*").alias("n"),
         F.count_if(positive & good).alias("tp"),

@@ -13,7 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cohortforge.sources.store import Store
 
 
-def append_rows(rows: DataFrame, store: Store, name: str, interval: str | None, partition_by: Sequence[str] = ()) -> StreamingQuery:
+def append_rows(
+    rows: DataFrame, store: Store, name: str, interval: str | None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append to one table. Spark's file sink logs its files, so a batch that runs twice is only seen once."""
     writer = rows.writeStream.format(store.format(name)).option("path", store.location(name))
     return _start(writer.partitionBy(*partition_by) if partition_by else writer, store, name, interval)

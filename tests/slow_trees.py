@@ -45,5 +45,6 @@ def shapley_values(model, record):
         worth = {subset: expected_value(tree, record, subset) for subset in subsets}
         for subset, before in worth.items():
             for feature in used - subset:
-                values[feature] += (worth[subset | {feature}] - before) / len(used) / math.comb(len(used) - 1, len(subset))
+                weight = 1 / len(used) / math.comb(len(used) - 1, len(subset))
+                values[feature] += weight * (worth[subset | {feature}] - before)
     return values

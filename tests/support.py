@@ -61,7 +61,8 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(frame, data_dir, sql):
     actual, expected = frame.toArrow(), run_sql(data_dir, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

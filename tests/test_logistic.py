@@ -40,7 +40,9 @@ def records(spark):
         "rand(5) AS luck",
     )
     log_odds = "helpful / 3 + harmful / 100 - coalesce(free - 5, 1) + IF(ward = 'north', 0, -1)"
-    return draws.selectExpr("*", "int(free IS NULL) AS free_missing", f"int(luck < 1 / (1 + exp(-({log_odds})))) AS y_true")
+    return draws.selectExpr(
+        "*", "int(free IS NULL) AS free_missing", f"int(luck < 1 / (1 + exp(-({log_odds})))) AS y_true"
+    )
 
 
 def fit_one(train, settings=LogisticSettings()):
@@ -59,8 +61,11 @@ def test_a_fit_equals_spark_ml(records, settings):
     for name in ("helpful", "harmful", "free"):
         mean, sd = records.select(F.avg(name), F.stddev_pop(name)).first()
         scaled = scaled.withColumn(name, F.coalesce((F.col(name) - mean) / sd, F.lit(0.0)))
-    weight = f"IF(y_true = 1, {n / 2 / n_good}D, {n / 2 / (n - n_good)}D)" if settings.class_weight == "balanced" else "1D"
-    assembler = VectorAssembler(inputCols=["helpful", "harmful", "free", "free_missing", "north", "south"], outputCol="features")
+    balancing = f"IF(y_true = 1, {n / 2 / n_good}D, {n / 2 / (n - n_good)}D)"
+    weight = balancing if settings.class_weight == "balanced" else "1D"
+    assembler = VectorAssembler(
+        inputCols=["helpful", "harmful", "free", "free_missing", "north", "south"], outputCol="features"
+    )
     assembled = assembler.transform(scaled.withColumn("weight", F.expr(weight)))
     expected = LogisticRegression(
         labelCol="y_true",
@@ -121,7 +126,8 @@ def test_outliers_count_as_the_limit(records):
 def test_one_class_and_empty_folds(records):
     few = records.where("y_true = 1 AND record_id < 8")
     with LogisticTrainer(few, [Deal(10)], FEATURES) as trainer:
-        folds = keyed(held_out_metrics(trainer, trainer.solve(fold_fits(LogisticSettings(), [Deal(10)]))), "fold_no").values()
+        solutions = trainer.solve(fold_fits(LogisticSettings(), [Deal(10)]))
+        folds = keyed(held_out_metrics(trainer, solutions), "fold_no").values()
     assert len(folds) == 10 and sum(fold["n"] for fold in folds) == few.count() > 0
     assert all(fold["auc"] is None and (fold["brier"] is None) == (fold["n"] == 0) for fold in folds)
 

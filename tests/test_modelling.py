@@ -46,10 +46,8 @@ def test_test_cases_influence_nothing(spark, tiny_dir, tmp_path):
         if case["onset_date"] and case["onset_date"].year > 2022:
             case.update(age=20.0, glycemia=None, etiology="Unheard of", mrs90=0.0)
     changed_dir = write_tables(spark, tmp_path, case_records=cases)
-    before, after = (
-        dict(modelling.fit_monotone_model(spark, folder).where("split = 'train'").select("record_id", "y_pred_proba").collect())
-        for folder in (tiny_dir, changed_dir)
-    )
+    scores = [modelling.fit_monotone_model(spark, path).where("split = 'train'") for path in (tiny_dir, changed_dir)]
+    before, after = (dict(train.select("record_id", "y_pred_proba").collect()) for train in scores)
     assert after == pytest.approx(before, abs=1e-10)
 
 
@@ -79,7 +77,8 @@ def test_repeated_cross_validation(spark, data_dir, records, store):
     aucs = [fold["auc"] for fold in folds.values()]
     assert statistics.mean(aucs) > severity_auc(train)
     summary = store.read("fold_summary").where("metric = 'auc'").first()
-    assert (float(summary.mean_value), float(summary.sd)) == pytest.approx((statistics.mean(aucs), statistics.stdev(aucs)))
+    assert float(summary.mean_value) == pytest.approx(statistics.mean(aucs))
+    assert float(summary.sd) == pytest.approx(statistics.stdev(aucs))
     bins = sorted((int(row.bin_no), int(row.n_records)) for row in store.read("fold_auc_histogram").collect())
     assert [count for _, count in bins] == np.histogram(aucs, 20)[0].tolist()
 
@@ -109,8 +108,16 @@ def test_the_whole_modelling_job(spark, data_dir, records, store):
     assert predictions.keys() == side(records, "test").keys()
     assert_beats_severity(predictions.values(), records)
     again = load_model(store).score(store.read("test"))
-    assert keyed(again.select("record_id", "patient_id", "y_true", "y_pred_proba", "y_pred_label"), "record_id") == predictions
-    sizes = {"fold_metrics": 200, "fold_summary": 3, "model_metrics": 2, "best_settings": 1, "feature_list": 1, "base_value": 1}
+    columns = ("record_id", "patient_id", "y_true", "y_pred_proba", "y_pred_label")
+    assert keyed(again.select(*columns), "record_id") == predictions
+    sizes = {
+        "fold_metrics": 200,
+        "fold_summary": 3,
+        "model_metrics": 2,
+        "best_settings": 1,
+        "feature_list": 1,
+        "base_value": 1,
+    }
     assert {name: store.read(name).count() for name in sizes} == sizes
 
 

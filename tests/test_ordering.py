@@ -39,7 +39,9 @@ def test_a_hot_group_is_shared_among_tasks(skewed, like_a_cluster):
 def test_quantiles_equal_numpy(spark, like_a_cluster):
     generator = np.random.default_rng(1)
     smooth, tied = generator.normal(size=1001), generator.integers(0, 4, 1001).astype(float)
-    frame = literal_table(spark, [(a, b, None) for a, b in zip(smooth, tied)], "smooth double, tied double, void double")
+    frame = literal_table(
+        spark, [(a, b, None) for a, b in zip(smooth, tied)], "smooth double, tied double, void double"
+    )
     levels = {"lowest": 0, "tail": 0.0137, "middle": 0.5, "highest": 1}
     found = keyed(exact_quantiles(frame, frame.columns, levels), "variable")
     for name, values in (("smooth", smooth), ("tied", tied)):

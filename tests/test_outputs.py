@@ -12,7 +12,11 @@ from tests.support import assert_same_rows, keyed, moment, rows_of, write_tables
 
 
 def json_lines(store, dataset):
-    return [json.loads(line) for file in Path(store.latest(dataset)).glob("*.json") for line in file.read_text().splitlines()]
+    return [
+        json.loads(line)
+        for file in Path(store.latest(dataset)).glob("*.json")
+        for line in file.read_text().splitlines()
+    ]
 
 
 def test_each_review_list_holds_its_offenders(spark, tmp_path, store):
@@ -42,7 +46,8 @@ def test_the_audit_is_stored_alone_and_with_the_violations(spark, tiny_dir, stor
 def test_the_baseline_table_counts_every_level(spark, tiny_dir, store):
     profiles.baseline_by_split(spark, tiny_dir, store)
     table = store.read("baseline_table")
-    per_variable = table.where("kind = 'level'").selectExpr("variable", "int(train_n) + int(test_n) AS n").groupBy("variable").sum()
+    levels = table.where("kind = 'level'").selectExpr("variable", "int(train_n) + int(test_n) AS n")
+    per_variable = levels.groupBy("variable").sum()
     assert [total for _, total in per_variable.collect()] == [500] * 16
     assert table.where("kind != 'level'").count() == store.read("baseline_smd").count() == 47
 
@@ -50,13 +55,17 @@ def test_the_baseline_table_counts_every_level(spark, tiny_dir, store):
 def test_excluding_twice_changes_nothing(spark, tiny_dir, tmp_path, store):
     valid = rows_of(quality.exclude_invalid_cases(spark, tiny_dir, store))
     assert min(line["rows_left"] for line in json_lines(store, "exclusion_log")) == len(valid)
-    assert_same_rows(rows_of(quality.exclude_invalid_cases(spark, write_tables(spark, tmp_path, case_records=valid))), valid)
+    assert_same_rows(
+        rows_of(quality.exclude_invalid_cases(spark, write_tables(spark, tmp_path, case_records=valid))), valid
+    )
 
 
 def test_the_bundle_is_replaced_by_an_equal_one(spark, tiny_dir, store):
     first, second = (keyed(reporting.report_bundle(spark, tiny_dir, store), "sheet") for _ in range(2))
     assert first == second and [row["sheet_no"] for row in first.values()] == list(range(1, 11))
-    for sheet, report in (("1_cohort_flow", reporting.cohort_flow), ("10_dca_summary", evaluation.decision_curve_summary)):
+    for sheet, report in (
+        ("1_cohort_flow", reporting.cohort_flow), ("10_dca_summary", evaluation.decision_curve_summary)
+    ):
         expected = rows_of(report(spark, tiny_dir))
         assert_same_rows(rows_of(spark.read.parquet(f"{store.latest('report_bundle')}/{sheet}")), expected)
         assert (first[sheet]["n_rows"], first[sheet]["n_columns"]) == (len(expected), len(expected[0]))
@@ -64,11 +73,23 @@ def test_the_bundle_is_replaced_by_an_equal_one(spark, tiny_dir, store):
 
 
 def test_specifications_are_flattened_to_any_depth(spark, tmp_path, store):
-    settings = {"a": {"b": {"c": {"d": 1e-7, "e": {}}}, "none": None}, "text": 'é"\n', "on": False, "big": 10**30, "list": [1, {"x": None}]}
+    settings = {
+        "a": {"b": {"c": {"d": 1e-7, "e": {}}}, "none": None},
+        "text": 'é"\n',
+        "on": False,
+        "big": 10**30,
+        "list": [1, {"x": None}],
+    }
     # Settings that are cut off or are no object, made up for the test.
     texts = [json.dumps(settings), None, '{"a": 1', "[1]", '"text"', "{}", '{"a": NaN}', '{"a": 1} trailing', ""]
     models = [
-        {"model_id": number, "trained_at": moment("2024-01-01"), "features": ["sex", "age"], "cal_b": 0.5, "spec_json": text}
+        {
+            "model_id": number,
+            "trained_at": moment("2024-01-01"),
+            "features": ["sex", "age"],
+            "cal_b": 0.5,
+            "spec_json": text,
+        }
         for number, text in enumerate(texts)
     ]
     found = {number: {} for number in range(len(texts))}

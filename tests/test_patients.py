@@ -11,13 +11,21 @@ FAR_AWAY = 5 * PATIENTS_PER_RANGE
 
 
 def entry(entry_id, patient_id, edited, **cells):
-    return {"entry_id": entry_id, "centre_id": 1, "patient_id": patient_id, "edited_at": edited and moment(edited), **cells}
+    return {
+        "entry_id": entry_id, "centre_id": 1, "patient_id": patient_id, "edited_at": edited and moment(edited), **cells
+    }
 
 
 DELIVERIES = {
-    "first": [entry(1, 7, "2024-01-01", age="70", mrs90="3"), entry(9, -4, None, age="1"), entry(3, FAR_AWAY, None, age="50")],
-    "second": [entry(5, 7, "2024-03-01", age=" 71 "), entry(6, None, "2024-03-01"), entry(2, -4, "2020-01-01", age="2")],
-    "third": [entry(4, 7, "2024-03-01", age="72"), entry(8, 7, "2024-02-01", age="73"), entry(8, 7, "2024-02-01", age="73")],
+    "first": [
+        entry(1, 7, "2024-01-01", age="70", mrs90="3"), entry(9, -4, None, age="1"), entry(3, FAR_AWAY, None, age="50")
+    ],
+    "second": [
+        entry(5, 7, "2024-03-01", age=" 71 "), entry(6, None, "2024-03-01"), entry(2, -4, "2020-01-01", age="2")
+    ],
+    "third": [
+        entry(4, 7, "2024-03-01", age="72"), entry(8, 7, "2024-02-01", age="73"), entry(8, 7, "2024-02-01", age="73")
+    ],
 }
 
 
@@ -36,7 +44,9 @@ def test_the_latest_entry_replaces_the_whole_row(store, order):
 
 def test_only_changed_shards_are_written(store):
     merge(store, "first", "third", "third", "first")
-    shards = [[name for name in store.children(folder) if name.startswith("shard")] for folder in store.versions("patients")]
+    shards = [
+        [name for name in store.children(folder) if name.startswith("shard")] for folder in store.versions("patients")
+    ]
     assert shards == [["shard=0", "shard=5"], ["shard=0"]]
 
 

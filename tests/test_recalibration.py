@@ -7,8 +7,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cohortforge.operators.calibration import fit_recalibration
 from cohortforge.operators.frames import literal_table
+from cohortforge.operators.recalibration import fit_recalibration
 from cohortforge.plans import evaluation, inputs
 from tests.support import keyed, pairwise_auc, rows_of
 
@@ -51,7 +51,8 @@ def test_degenerate_scores(spark, like_a_cluster):
         "one class": ([1, 1], [0.2, 0.9]),
     }
     rows = [(name, *row) for name, columns in groups.items() for row in zip(*columns)]
-    fitted = keyed(fit_recalibration(literal_table(spark, rows, "name string, y_true int, y_pred_proba double"), ["name"]), "name")
+    scores = literal_table(spark, rows, "name string, y_true int, y_pred_proba double")
+    fitted = keyed(fit_recalibration(scores, ["name"]), "name")
     for name, (labels, probabilities) in groups.items():
         expected = line_by_bisection(labels, probabilities)
         assert fitted[name]["n"] == len(labels)

@@ -30,7 +30,10 @@ def feed(store, name, deliveries, start):
 def test_every_record_of_every_export_is_accounted_for(store):
     # Files made up for the test: one record of each fate, the same file again, and files without records.
     text = "Scan,IVT given,onset_to_ivt_min,onset_to_puncture_min\nelf,,,\n9,no,99,10\n9,yes,99,10\n9\n"
-    files = [{"file_id": number, "centre_id": 3, "csv_text": body} for number, body in enumerate([text, None, "Scan\n", text])]
+    files = [
+        {"file_id": number, "centre_id": 3, "csv_text": body}
+        for number, body in enumerate([text, None, "Scan\n", text])
+    ]
     maps = {"Scan": "aspects"}, {"elf": "11"}
     feed(store, "export_files", [files[:2], files[2:]], lambda stream: intake.take_in_exports(stream, *maps, store))
     assert sorted(intake.export_accounts(store).collect()) == [
@@ -61,21 +64,36 @@ def test_late_entries_count_in_their_own_utc_month(store, configure):
 def test_streamed_answers_equal_the_batch_job(spark, tiny_dir, store, broadcast_bytes):
     form = Form.learn(inputs.records(spark, tiny_dir, "train"), broadcast_bytes)
     model, requests = inputs.stored_model(spark, tiny_dir), stored_rows(tiny_dir, "form_requests")
-    feed(store, "form_requests", [requests[40:], requests[:60]], lambda stream: serving.serve_requests(stream, form, model, store))
+    feed(
+        store,
+        "form_requests",
+        [requests[40:], requests[:60]],
+        lambda stream: serving.serve_requests(stream, form, model, store),
+    )
     expected = scoring.score_form_requests(spark, tiny_dir).drop("proba_raw")
     assert_same_rows(rows_of(serving.served_answers(store).drop("requested_at")), rows_of(expected))
 
 
 def test_a_model_that_the_form_cannot_supply_does_not_start(spark, tiny_dir, tmp_path, store):
-    form, stream = Form.learn(inputs.records(spark, tiny_dir, "train")), read_stream(spark, str(tmp_path), "form_requests")
+    form = Form.learn(inputs.records(spark, tiny_dir, "train"))
+    stream = read_stream(spark, str(tmp_path), "form_requests")
     with pytest.raises(MissingColumnsError, match="nihss_24h"):
         serving.serve_requests(stream, form, TreeModel(1, ["age", "nihss_24h"], 0.0, []), store)
 
 
 def test_the_monitor_counts_each_valid_test_prediction_once(spark, store):
-    logged = [(1, 0.5, "test"), (0, 0.8, "test"), (0, 0.2, "test"), (1, 0.9, "train"), (2, 0.9, "test"), (1, NAN, "test")]
+    logged = [
+        (1, 0.5, "test"), (0, 0.8, "test"), (0, 0.2, "test"), (1, 0.9, "train"), (2, 0.9, "test"), (1, NAN, "test")
+    ]
     rows = [
-        {"prediction_id": key, "model_id": 4, "scored_at": moment("2024-02-29"), "y_true": y, "y_pred_proba": p, "dataset": dataset}
+        {
+            "prediction_id": key,
+            "model_id": 4,
+            "scored_at": moment("2024-02-29"),
+            "y_true": y,
+            "y_pred_proba": p,
+            "dataset": dataset,
+        }
         for key, (y, p, dataset) in enumerate(logged)
     ]
     models = table(spark, "risk_models", [])

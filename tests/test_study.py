@@ -31,7 +31,8 @@ def test_the_whole_study_equals_its_jobs_run_singly(spark, tiny_dir, store):
         study.run_study(store, tiny_dir, [job])
     assert_same_rows(rows_of(study.study_summary(store)), list(whole.values()))
     assert_same_rows(rows_of(store.read("ready")), ready)
-    assert store.read("calibration_metrics").where("dataset = 'test'").first().auc == pytest.approx(whole["test"]["roc_auc"])
+    test_auc = store.read("calibration_metrics").where("dataset = 'test'").first().auc
+    assert test_auc == pytest.approx(whole["test"]["roc_auc"])
     again = study.run_study(store, tiny_dir, jobs, resume=True)
     assert set(again.values()) == {"reused"}
 

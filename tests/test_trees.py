@@ -31,7 +31,9 @@ def random_tree(generator, depth):
             test = levels if feature == "colour" else {"threshold": float(generator.randrange(4))}
             left, right = grow(levels_left - 1), grow(levels_left - 1)
             cover, missing_left = nodes[left].cover + nodes[right].cover, generator.random() < 0.5
-            nodes[position] = Node(feature, missing_left=missing_left, left_pos=left, right_pos=right, cover=cover, **test)
+            nodes[position] = Node(
+                feature, missing_left=missing_left, left_pos=left, right_pos=right, cover=cover, **test
+            )
         return position
 
     grow(depth)
@@ -49,7 +51,9 @@ def test_deep_trees_with_recurring_features_gaps_and_unseen_levels(spark, n_reco
     ]
     for record in rows_of(model.explain(model.score(literal_table(spark, rows, SCHEMA).coalesce(1)))):
         assert record["log_odds"] == pytest.approx(slow_trees.log_odds(model, record), abs=1e-12)
-        assert record["contributions"] == pytest.approx(list(slow_trees.shapley_values(model, record).values()), abs=1e-12)
+        assert record["contributions"] == pytest.approx(
+            list(slow_trees.shapley_values(model, record).values()), abs=1e-12
+        )
         assert model.base_value + sum(record["contributions"]) == pytest.approx(record["log_odds"], abs=1e-12)
 
 
@@ -66,7 +70,9 @@ def test_an_absent_feature_fails_before_any_work(spark):
 
 def test_the_current_model_is_the_latest_and_then_the_highest(spark):
     trained = {9: "2020-01-01", 2: "2024-01-01", 5: "2024-01-01"}
-    heads = [{"model_id": key, "trained_at": moment(day), "features": [], "base_score": 0.0} for key, day in trained.items()]
+    heads = [
+        {"model_id": key, "trained_at": moment(day), "features": [], "base_score": 0.0} for key, day in trained.items()
+    ]
     assert TreeModel.load(table(spark, "risk_models", heads), table(spark, "model_trees", [])).model_id == 5
 
 
@@ -89,10 +95,14 @@ def test_explanations_of_form_requests(spark, tiny_dir):
     model = inputs.stored_model(spark, tiny_dir)
     train = inputs.records(spark, tiny_dir, "train").toArrow()
     defaults = {name: np.median(train[name].drop_null()) for name in PRODUCTS}
-    defaults |= {row.variable: row.default_level or row.default_number for row in cohorts.training_defaults(spark, tiny_dir).collect()}
+    defaults |= {
+        row.variable: row.default_level or row.default_number
+        for row in cohorts.training_defaults(spark, tiny_dir).collect()
+    }
     requests = keyed(scoring.fill_form_defaults(spark, tiny_dir), "request_id")
     found = defaultdict(list)
-    for (request, _), row in sorted(keyed(scoring.explain_form_requests(spark, tiny_dir), "request_id", "rank_no").items()):
+    explained = keyed(scoring.explain_form_requests(spark, tiny_dir), "request_id", "rank_no")
+    for (request, _), row in sorted(explained.items()):
         found[request].append((row["feature"], row["contribution"], row["was_missing"]))
     assert {request: len(rows) for request, rows in found.items()} == dict.fromkeys(requests, 20)
     for request in sorted(requests)[:25]:
@@ -100,7 +110,9 @@ def test_explanations_of_form_requests(spark, tiny_dir):
         filled = {name: defaults[name] if value is None else value for name, value in features.items()}
         amounts = slow_trees.shapley_values(model, filled)
         largest = sorted(amounts, key=lambda name: -round(abs(amounts[name]), 10))[:20]
-        assert found[request] == [(name, pytest.approx(amounts[name], abs=1e-10), features[name] is None) for name in largest]
+        assert found[request] == [
+            (name, pytest.approx(amounts[name], abs=1e-10), features[name] is None) for name in largest
+        ]
 
 
 def test_responses_to_raising_each_signed_feature(spark, tiny_dir):
@@ -112,10 +124,13 @@ def test_responses_to_raising_each_signed_feature(spark, tiny_dir):
         for variant, follow in (("held", dict), ("derived", slow_trees.with_products)):
             changes = np.array(
                 [
-                    slow_trees.log_odds(model, follow(record | {feature: record[feature] + 1})) - slow_trees.log_odds(model, record)
+                    slow_trees.log_odds(model, follow(record | {feature: record[feature] + 1}))
+                    - slow_trees.log_odds(model, record)
                     for record in records
                     if record[feature] is not None
                 ]
             )
             counts = (len(changes), (changes * sign > 1e-9).sum(), (changes * sign < -1e-9).sum())
-            assert tuple(found[feature, variant].values()) == (feature, variant, sign, *counts, pytest.approx(changes.mean()))
+            assert tuple(found[feature, variant].values()) == (
+                feature, variant, sign, *counts, pytest.approx(changes.mean())
+            )
