@@ -8,7 +8,7 @@ rebuilding its blocks from their lineage.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame
 # The most partial sums that are added up in one place.
 _FAN_IN = 16
 
+# An array is cached and shipped as one compressed cell. Whole numbers and empty bins shrink several times over.
+_PACKED = "payload binary, n_bytes bigint"
+_CODEC = "zstd"
+
 
 class Blocks:
     """A table of which each Arrow batch has been turned into records of ``dtype`` by ``encode``.
@@ -34,7 +38,7 @@ class Blocks:
                 yield _as_batch(block)
 
         self._dtype = dtype
-        self._packed = frame.mapInArrow(pack, "payload binary")
+        self._packed = frame.mapInArrow(pack, _PACKED)
 
     def __enter__(self) -> Blocks:
         self._packed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -50,8 +54,8 @@ class Blocks:
         while n_parts > _FAN_IN:
             n_parts = math.ceil(n_parts / _FAN_IN)
             partial = _summed(partial.repartition(n_parts), np.dtype(float), lambda sums: sums)
-        parts = (np.frombuffer(cell.as_buffer()).reshape(shape) for cell in partial.toArrow()["payload"])
-        return sum(parts, np.zeros(shape))
+        parts = _as_arrays(partial.toArrow().to_batches(), np.dtype(float))
+        return sum(parts, np.zeros(math.prod(shape))).reshape(shape)
 
     def rows(self, schema: str, produce: Callable[[np.ndarray], Iterator[dict]]) -> DataFrame:
         """A table of the pieces, each a set of named columns, that ``produce`` makes of each block."""
@@ -76,11 +80,14 @@ def as_codes(cells: pa.Array, levels: tuple[str, ...], other: int, missing: int)
 
 
 def _as_batch(array: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"payload": [array.tobytes()]})
+    payload = pa.compress(array.tobytes(), _CODEC, asbytes=True)
+    return pa.record_batch({"payload": [payload], "n_bytes": [array.nbytes]})
 
 
-def _as_arrays(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
-    return (np.frombuffer(cell.as_buffer(), dtype) for batch in batches for cell in batch["payload"])
+def _as_arrays(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for payload, n_bytes in zip(batch["payload"], batch["n_bytes"].to_pylist()):
+            yield np.frombuffer(pa.decompress(payload.as_buffer(), n_bytes, _CODEC), dtype)
 
 
 def _summed(payloads: DataFrame, dtype: np.dtype, measure: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -91,4 +98,4 @@ def _summed(payloads: DataFrame, dtype: np.dtype, measure: Callable[[np.ndarray]
         if isinstance(total, np.ndarray):
             yield _as_batch(total.astype(float, copy=False))
 
-    return payloads.mapInArrow(add_up, "payload binary")
+    return payloads.mapInArrow(add_up, _PACKED)

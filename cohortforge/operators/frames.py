@@ -45,6 +45,11 @@ def collect_bounded(frame: DataFrame, limit: int, subject: str) -> list[Row]:
     return rows
 
 
+def is_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether a table measures at most ``max_bytes``. This scans it."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
 def lookup_table(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Prepare a derived table of unknown size for the right side of a join.
 
@@ -53,8 +58,7 @@ def lookup_table(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFram
     split the hot keys of the left side.
     """
     table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= max_bytes else table.hint("merge")
+    return F.broadcast(table) if is_small(table, max_bytes) else table.hint("merge")
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -70,6 +74,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def derive(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for SQL text: all expressions see the original values, and one call plans them all."""
+    if expressions.keys().isdisjoint(frame.columns):
+        return frame.selectExpr("*", *(f"{text} AS {quoted(name)}" for name, text in expressions.items()))
     columns = {**{name: quoted(name) for name in frame.columns}, **expressions}
     return frame.selectExpr(*(f"{text} AS {quoted(name)}" for name, text in columns.items()))
 

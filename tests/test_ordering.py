@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortforge.operators.cohort import with_case_columns
 from cohortforge.operators.frames import literal_table, lookup_table
 from cohortforge.operators.ordering import running_totals
 from cohortforge.operators.quantiles import exact_quantiles, usual_ranges
@@ -62,3 +63,14 @@ def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, capsys, max_byte
     joined.explain()
     assert join in capsys.readouterr().out
     assert joined.count() == 25
+
+
+def test_a_case_that_dominates_the_log_is_joined_in_several_tasks(spark, configure, like_a_cluster):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.shuffle.partitions", "32")
+    log = spark.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 7, id) AS record_id")
+    cases = spark.range(30_000).selectExpr("id AS record_id", "id % 90 AS age")
+    joined = with_case_columns(log, cases, ["age"]).selectExpr("id", "record_id", "spark_partition_id() AS task")
+    per_task = joined.groupBy("task").agg(F.expr("count_if(record_id = 7) AS hot"), F.max("id")).collect()
+    assert max(row.hot for row in per_task) < sum(row.hot for row in per_task) / 4

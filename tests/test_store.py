@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from cohortforge.operators.frames import MissingColumnsError, collect_bounded, literal_table
-from cohortforge.session import shared_folder
+from cohortforge.session import SPEED_SETTINGS, shared_folder, tune
 from cohortforge.sources.catalog import load_catalog
 from cohortforge.sources.store import MissingDatasetError, Store
 from cohortforge.sources.tables import read_table
@@ -74,3 +74,11 @@ def test_an_input_without_a_declared_column_is_refused(spark, tiny_dir, tmp_path
 def test_a_table_of_settings_is_never_cut(spark):
     with pytest.raises(ValueError, match="more than 5 rows"):
         collect_bounded(spark.range(6), 5, "The map")
+
+
+def test_tuning_leaves_the_choices_of_the_session_alone(spark, configure):
+    configure("spark.sql.codegen.maxFields", "77")
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    tune(spark)
+    in_force = {key: spark.conf.get(key) for key in SPEED_SETTINGS}
+    assert in_force == SPEED_SETTINGS | {"spark.sql.codegen.maxFields": "77"}
