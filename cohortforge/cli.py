@@ -7,8 +7,8 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from cohortforge.clinical import LAST_TRAIN_YEAR
+from cohortforge.errors import UsageError
 from cohortforge.models.selection import FAMILIES
-from cohortforge.operators.frames import MissingColumnsError
 from cohortforge.plans import inputs, scoring, study
 from cohortforge.plans.jobs import all_jobs
 from cohortforge.plans.modelling import Recipe
@@ -16,7 +16,7 @@ from cohortforge.plans.patients import merge_delivery
 from cohortforge.session import build_session
 from cohortforge.sources.catalog import DEFAULT_CATALOG, load_catalog
 from cohortforge.sources.exports import as_entries, read_delivered, sound_records
-from cohortforge.sources.store import MissingDatasetError, Store
+from cohortforge.sources.store import Store
 from cohortforge.sources.tables import read_files, read_map, read_stream
 from cohortforge.streaming.intake import count_exclusions, take_in_exports
 from cohortforge.streaming.serving import monitor_models, serve_requests
@@ -124,8 +124,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, build in all_jobs().items():
             print(f"{name}: {inspect.getdoc(build).splitlines()[0]}")
         return
-    catalog = load_catalog(options.catalog) if options.catalog else DEFAULT_CATALOG
     try:
+        catalog = load_catalog(options.catalog) if options.catalog else DEFAULT_CATALOG
         options.action(options, Store(build_session(options.master), options.out, catalog))
-    except (MissingColumnsError, MissingDatasetError) as error:
+    except UsageError as error:
         raise SystemExit(str(error)) from error

@@ -20,8 +20,9 @@ def quoted(name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    """A text as it must be written in SQL to stand for itself."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as it must be written in SQL to stand for itself. Spark would take ``${...}`` for a variable."""
+    escapes = {"\\": r"\\", "'": r"\'", "$": r"\044"}
+    return f"'{text.translate(str.maketrans(escapes))}'"
 
 
 def sql_double(number: float) -> str:

@@ -12,8 +12,7 @@ from cohortforge.functions.constants import constant
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 # The characters with the Unicode White_Space property.
-ASCII_SPACES = " \t\n\r\v\f"
-UNICODE_SPACES = ASCII_SPACES + "".join(
+UNICODE_SPACES = " \t\n\r\v\f" + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
@@ -40,11 +39,11 @@ _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 def trim_spaces(cell: Column) -> Column:
     """Turn no-break spaces into spaces and trim Unicode white space from both ends.
 
-    Trimming costs in proportion to the set of characters, so pure ASCII cells use the short set.
+    That is costly, so the usual cell, pure ASCII with a visible character at both ends, is passed on as it is.
     """
-    plain = F.btrim(cell, F.lit(ASCII_SPACES))
-    accented = F.btrim(F.replace(cell, F.lit(NO_BREAK_SPACE), F.lit(" ")), F.lit(UNICODE_SPACES))
-    return F.when(F.octet_length(cell) == F.length(cell), plain).otherwise(accented)
+    is_tidy = (F.octet_length(cell) == F.length(cell)) & (cell >= "!") & (F.substring(cell, -1, 1) >= "!")
+    trimmed = F.btrim(F.replace(cell, F.lit(NO_BREAK_SPACE), F.lit(" ")), F.lit(UNICODE_SPACES))
+    return F.when(is_tidy, cell).otherwise(trimmed)
 
 
 def translator(translations: Mapping[str, str]) -> Callable[[Column], Column]:

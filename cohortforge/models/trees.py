@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.errors import MissingDatasetError
 from cohortforge.functions.probability import predicted_label, recalibrate, sigmoid
 from cohortforge.models.blocks import as_numbers
 from cohortforge.models.shapley import Path, path_contributions
@@ -68,7 +69,7 @@ class TreeModel:
         """The current model of a store in the layout of ``risk_models`` and ``model_trees``."""
         head = current_model(models)
         if head is None:
-            raise LookupError("The model store holds no model.")
+            raise MissingDatasetError("The model store holds no model.")
         own = trees.where(F.col("model_id") == head.model_id)
         rows = sorted(collect_bounded(own, MAX_TREES, f"Model {head.model_id}"), key=lambda row: row.tree_id)
         ensemble = [[Node(**node.asDict()) for node in row.nodes] for row in rows]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortforge.errors import MissingColumnsError, UsageError
 from cohortforge.functions.constants import constant, quoted, sql_string
 from cohortforge.session import materialize
 
@@ -19,10 +20,6 @@ CellStep = Callable[[Column], Column]
 BROADCAST_BYTES = 32 * 2**20
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that a job cannot do without."""
-
-
 def require_columns(frame: DataFrame, columns: Iterable[str], subject: str) -> None:
     """Fail before any work is done, naming every absent column."""
     present = set(frame.columns)
@@ -41,7 +38,7 @@ def collect_bounded(frame: DataFrame, limit: int, subject: str) -> list[Row]:
     """All rows of a table of settings or model parameters. More than ``limit`` is an error, never a cut."""
     rows = frame.take(limit + 1)
     if len(rows) > limit:
-        raise ValueError(f"{subject} has more than {limit} rows.")
+        raise UsageError(f"{subject} has more than {limit} rows.")
     return rows
 
 

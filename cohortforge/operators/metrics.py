@@ -5,7 +5,8 @@ All operators take a table with ``y_true`` (1 for a good outcome) and ``y_pred_p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,55 +27,56 @@ def usable(scores: DataFrame) -> DataFrame:
     return scores.where("y_true IN (0, 1) AND y_pred_proba BETWEEN 0 AND 1")
 
 
-def losses(probability: Column | str = "y_pred_proba", suffix: str = "") -> dict[str, Column]:
-    """The row-wise amounts whose means are the Brier score and the log loss, for ``ranking_metrics``."""
-    probability, label = F.col(probability) if isinstance(probability, str) else probability, F.col("y_true")
-    return {f"brier{suffix}": squared_error(probability, label), f"log_loss{suffix}": log_loss(probability, label)}
+def tally_mean(amount: Callable[[Column], Column]) -> Column:
+    """An aggregate for ``ranking_metrics``: the mean over all rows of an amount that depends on the row's label."""
+    good, poor = F.col("good"), F.col("poor")
+    return F.sum(good * amount(F.lit(1)) + poor * amount(F.lit(0))) / F.sum(good + poor)
 
 
-def ranking_metrics(scores: DataFrame, by: Sequence[str], rank_by: str = "y_pred_proba", **means: Column) -> DataFrame:
-    """Per group: ``n``, ``n_good``, exact ``roc_auc`` and ``average_precision``, and the mean of each of ``means``.
+def losses(probability: str = "y_pred_proba", suffix: str = "") -> list[Column]:
+    """The Brier score and the log loss, as aggregates for ``ranking_metrics``."""
+    amounts = {"brier": squared_error, "log_loss": log_loss}
+    return [tally_mean(partial(amount, F.col(probability))).alias(name + suffix) for name, amount in amounts.items()]
+
+
+def ranking_metrics(
+    scores: DataFrame, by: Sequence[str], *aggregates: Column, rank_by: str = "y_pred_proba"
+) -> DataFrame:
+    """Per group: ``n``, ``n_good``, the exact ``roc_auc`` and ``average_precision``, and further ``aggregates``.
 
     Rows are first tallied per distinct ``rank_by``, so ties cost nothing, and the tally is ranked in
     slices, so no task sorts a whole group. Ties count half in the AUC, and precision is not interpolated.
+    The aggregates see the tally: the counts ``good`` and ``poor``, and the probabilities that these rows share.
     """
-    tally = scores.groupBy(*by, F.col(rank_by).alias("score")).agg(
+    shared = [name for name in ("y_pred_proba", "proba_good") if name in scores.columns and name != rank_by]
+    tally = scores.groupBy(*by, rank_by).agg(
         F.expr("count_if(y_true = 1) AS good"),
         F.expr("count_if(y_true = 0) AS poor"),
-        *(F.sum(amount).alias(name) for name, amount in means.items()),
+        *(F.max(name).alias(name) for name in shared),
     )
-    running = running_totals(tally, by, [F.desc("score")], ["good", "poor"])
+    running = running_totals(tally, by, [F.desc(rank_by)], ["good", "poor"])
     precision = "(good_before + good) / (good_before + good + poor_before + poor)"
     return running.groupBy(*by).agg(
         F.expr("sum(good + poor) AS n"),
         F.expr("sum(good) AS n_good"),
         F.expr("try_divide(sum(poor * (good_before + good / 2)), double(sum(good)) * sum(poor)) AS roc_auc"),
         F.expr(f"try_divide(sum(good * ({precision})), sum(good)) AS average_precision"),
-        *(F.expr(f"sum({name}) / sum(good + poor) AS {name}") for name in means),
+        *aggregates,
     )
 
 
-def evaluate(scores: DataFrame, by: Sequence[str], rank_by: str = "y_pred_proba", **means: Column) -> DataFrame:
+def evaluate(scores: DataFrame, by: Sequence[str], *aggregates: Column, rank_by: str = "y_pred_proba") -> DataFrame:
     """``ranking_metrics`` with accuracy and F1 at one half, the Brier score and the log loss."""
-    called, label = predicted_label(F.col("y_pred_proba")), F.col("y_true")
-    calls = {"accuracy": (called == label).cast("int"), "wrong": (called != label).cast("int"), "hits": called * label}
-    return ranking_metrics(scores, by, rank_by, **calls, **losses(), **means).selectExpr(
-        *by,
-        "n",
-        "n_good",
-        "roc_auc",
-        "average_precision",
-        "accuracy",
-        "coalesce(try_divide(2 * hits, 2 * hits + wrong), 0D) AS f1",
-        "brier",
-        "log_loss",
-        *means,
-    )
+    called = predicted_label(F.col("y_pred_proba"))
+    hits, errors = tally_mean(lambda label: called * label), tally_mean(lambda label: F.abs(called - label))
+    accuracy = tally_mean(lambda label: (called == label).cast("int")).alias("accuracy")
+    f1 = F.coalesce(F.try_divide(2 * hits, 2 * hits + errors), F.lit(0.0)).alias("f1")
+    return ranking_metrics(scores, by, accuracy, f1, *losses(), *aggregates, rank_by=rank_by)
 
 
 def fold_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """What cross-validation reports for each held-out fold: sizes, ``auc``, ``brier`` and ``log_loss``."""
-    return ranking_metrics(scores, by, **losses()).selectExpr(*by, "n", "n_good", "roc_auc AS auc", "brier", "log_loss")
+    return ranking_metrics(scores, by, *losses()).drop("average_precision").withColumnRenamed("roc_auc", "auc")
 
 
 def estimated_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -89,4 +91,4 @@ def estimated_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame
     crowded = cells.withColumn("crowded", F.col("count") > n_good * _CROWDED_SHARE)
     marked = gridded.join(lookup_table(crowded.where("crowded").drop("count")), [*by, "cell"], "left")
     coarse = F.when(F.col("crowded"), F.col("y_pred_proba")).otherwise(F.col("cell") / _GRID_CELLS)
-    return ranking_metrics(marked.withColumn("coarse", coarse), by, rank_by="coarse")
+    return ranking_metrics(marked.withColumn("y_pred_proba", coarse), by)

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.clinical import CATEGORY_PREDICTORS, EXPLANATION_SAMPLE, NUMERIC_PREDICTORS, PREDICTORS
+from cohortforge.clinical import (
+    CATEGORY_PREDICTORS,
+    EXPLANATION_SAMPLE,
+    LAST_TRAIN_YEAR,
+    NUMERIC_PREDICTORS,
+    PREDICTORS,
+)
 from cohortforge.models.selection import VALIDATION_DEALS
 from cohortforge.operators.codes import assign_codes, recover_codes
-from cohortforge.operators.cohort import model_ready, with_case_columns
-from cohortforge.operators.defaults import fill_gaps, learn_defaults, typical_values
+from cohortforge.operators.cohort import model_ready, with_case_columns, with_split
+from cohortforge.operators.defaults import as_defaults, fill_gaps, typical_values
 from cohortforge.operators.quality import EXCLUSIONS, repair
 from cohortforge.operators.rules import exclude
 from cohortforge.operators.sampling import draw_sample, with_folds
@@ -26,9 +32,11 @@ def prepare_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def temporal_split(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def temporal_split(
+    spark: SparkSession, data_dir: str, store: Store | None = None, last_train_year: int = LAST_TRAIN_YEAR
+) -> DataFrame:
     """Label every case as train or test by its year of onset, and store the labelled cohort."""
-    return (store or Store(spark)).keep("split", inputs.cohort(spark, data_dir))
+    return (store or Store(spark)).keep("split", with_split(inputs.cases(spark, data_dir), last_train_year))
 
 
 @job
@@ -69,7 +77,7 @@ def training_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def fill_missing_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in every case's predictors with defaults that come from the training cases alone."""
-    defaults = learn_defaults(inputs.records(spark, data_dir, "train"), NUMERIC_PREDICTORS, CATEGORY_PREDICTORS)
+    defaults = as_defaults(training_defaults(spark, data_dir))
     filled = fill_gaps(inputs.cases(spark, data_dir), PREDICTORS, defaults)
     return filled.selectExpr("record_id", "n_filled", *PREDICTORS)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import AGE_CUTS
-from cohortforge.functions.probability import predicted_label, squared_error
+from cohortforge.functions.probability import predicted_label
 from cohortforge.models.selection import TUNING_DEAL
 from cohortforge.operators import calibration, decisions, metrics, trials
 from cohortforge.operators.cohort import SIDES, age_groups, with_case_columns
@@ -99,10 +99,10 @@ def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each model ranks and calibrates as well for older test cases as for younger ones."""
     test = inputs.calibrated_predictions(spark, data_dir, "test")
     scores = with_case_columns(test, inputs.cases(spark, data_dir), ["age"])
-    label, calibrated, subgroup = F.col("y_true"), F.col("proba_good"), [*MODEL, "age_cut", "age_group"]
-    means = {"event_rate": label, "mean_predicted": calibrated, "brier": squared_error(calibrated, label)}
-    judged = metrics.ranking_metrics(scores.select("*", age_groups(F.col("age"), AGE_CUTS)), subgroup, **means)
-    return judged.selectExpr(*subgroup, "n", *means, "roc_auc AS auc")
+    grouped, subgroup = scores.select("*", age_groups(F.col("age"), AGE_CUTS)), [*MODEL, "age_cut", "age_group"]
+    mean_predicted = metrics.tally_mean(lambda _: F.col("proba_good")).alias("mean_predicted")
+    judged = metrics.ranking_metrics(grouped, subgroup, mean_predicted, *metrics.losses("proba_good"))
+    return judged.selectExpr(*subgroup, "n", "n_good / n AS event_rate", "mean_predicted", "brier", "roc_auc AS auc")
 
 
 @job

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.clinical import LAST_TRAIN_YEAR
+from cohortforge.errors import UsageError
 from cohortforge.models.storage import load_model
 from cohortforge.operators.cohort import model_ready, with_split
 from cohortforge.operators.frames import literal_table
@@ -112,7 +113,7 @@ def run_study(
     steps = _steps(store, data_dir, recipe, last_train_year)
     known = {name for step in steps for stage in step for name in (stage.name, stage.job)}
     if unknown := sorted(set(names) - known):
-        raise ValueError(f"Unknown jobs: {', '.join(unknown)}. Choose from: {', '.join(sorted(known))}.")
+        raise UsageError(f"Unknown jobs: {', '.join(unknown)}. Choose from: {', '.join(sorted(known))}.")
 
     actions = {}
     for step in steps:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tomllib
 from dataclasses import dataclass, replace
 
+from cohortforge.errors import UsageError
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -105,5 +107,5 @@ def load_catalog(path: str) -> dict[str, Entry]:
     with open(path, "rb") as file:
         changes = tomllib.load(file)
     if unknown := sorted(changes.keys() - DEFAULT_CATALOG.keys()):
-        raise ValueError(f"The catalog {path} names unknown datasets: {', '.join(unknown)}")
+        raise UsageError(f"The catalog {path} names unknown datasets: {', '.join(unknown)}")
     return {name: replace(entry, **changes.get(name, {})) for name, entry in DEFAULT_CATALOG.items()}

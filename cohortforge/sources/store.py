@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortforge.errors import MissingDatasetError
 from cohortforge.session import concurrently, shared_folder
 from cohortforge.sources.catalog import DEFAULT_CATALOG, Entry
 
@@ -37,10 +38,6 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"csv": {**_WRITE_OPTIONS["csv"], "nullValue": "\0"}}
 
 
-class MissingDatasetError(FileNotFoundError):
-    """A job needs a dataset that no earlier job has finished."""
-
-
 class Store:
     """The outputs of a study under one root folder; by default a new one inside the shared folder."""
 

@@ -56,12 +56,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files in the declared schema of table ``name``.
 
-    An absent column is an error here; a reader that was simply given the schema would fill it with nulls.
+    The reader would fill an absent column with nulls, so the stored columns are checked first.
     """
     declared = StructType.fromDDL(SCHEMAS[name])
-    stored = spark.read.parquet(path)
-    require_columns(stored, declared.names, f"Table {name}")
-    return stored.to(declared)
+    require_columns(spark.read.parquet(path), declared.names, f"Table {name}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_map(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:

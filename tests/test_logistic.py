@@ -10,11 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import functions as F
 
-from cohortforge.models.additive import AdditiveModel
+from cohortforge.models.additive import AdditiveModel, Term
 from cohortforge.models.features import FeatureSet
 from cohortforge.models.logistic import LogisticSettings, LogisticTrainer
 from cohortforge.models.training import Fit, fold_fits
 from cohortforge.models.validation import held_out_metrics, held_out_scores, out_of_fold
+from cohortforge.operators.frames import literal_table
 from cohortforge.operators.metrics import fold_metrics
 from cohortforge.operators.sampling import Deal, with_folds
 from tests.support import assert_same_rows, keyed, rows_of
@@ -143,3 +144,12 @@ def test_packed_fold_metrics_equal_those_of_the_listed_scores(records, slice_siz
         expected = fold_metrics(held_out_scores(trainer, solutions), ["fit_no"])
         packed = held_out_metrics(trainer, solutions, slice_size)
         assert_same_rows(rows_of(packed.select(*expected.columns)), rows_of(expected))
+
+
+def test_levels_that_look_like_sql_keep_their_weights(spark):
+    # Hostile spellings, made up for the test.
+    levels = ["it's", "back\\slash\\", "${spark.app.name}", "\\u0041", "50\\%", "two\nlines", "' OR ''='"]
+    weights = {level: float(number) for number, level in enumerate(levels, start=1)}
+    model = AdditiveModel(0.0, [Term("ward", 0, 1.0, 0.0, level_weights=weights)])
+    wards = literal_table(spark, [(level,) for level in [*levels, "A", None]], "ward string")
+    assert dict(model.score(wards).select("ward", "log_odds").collect()) == weights | {"A": 0, None: 0}

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from cohortforge.clinical import FEATURES, MONOTONE_SIGNS, PRODUCTS
+from cohortforge.errors import MissingColumnsError
 from cohortforge.models.storage import load_model
-from cohortforge.operators.frames import MissingColumnsError
 from cohortforge.plans import inputs, modelling
 from tests.support import assert_beats_severity, keyed, rows_of, severity_auc, stored_rows, write_tables
 

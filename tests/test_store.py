@@ -7,10 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from cohortforge.operators.frames import MissingColumnsError, collect_bounded, literal_table
+from cohortforge.errors import MissingColumnsError, MissingDatasetError
+from cohortforge.operators.frames import collect_bounded, literal_table
 from cohortforge.session import SPEED_SETTINGS, shared_folder, tune
 from cohortforge.sources.catalog import load_catalog
-from cohortforge.sources.store import MissingDatasetError, Store
+from cohortforge.sources.store import Store
 from cohortforge.sources.tables import read_table
 
 

@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
+from cohortforge.errors import MissingColumnsError
 from cohortforge.models.trees import TreeModel
 from cohortforge.operators.forms import Form
-from cohortforge.operators.frames import MissingColumnsError
 from cohortforge.plans import inputs, scoring
 from cohortforge.sources.tables import read_stream
 from cohortforge.streaming import intake, serving

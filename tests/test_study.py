@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from cohortforge.errors import MissingDatasetError
 from cohortforge.models.storage import load_model
 from cohortforge.plans import cohorts, intake, reporting, study
 from cohortforge.plans.modelling import Recipe
-from cohortforge.sources.store import MissingDatasetError, Store
+from cohortforge.sources.store import Store
 from tests.support import assert_same_rows, keyed, rows_of, stored_rows
 
 

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 from cohortforge.clinical import MONOTONE_SIGNS, PRODUCTS
+from cohortforge.errors import MissingColumnsError
 from cohortforge.models.trees import Node, TreeModel
-from cohortforge.operators.frames import MissingColumnsError, literal_table
+from cohortforge.operators.frames import literal_table
 from cohortforge.plans import cohorts, inputs, scoring
 from tests import slow_trees
 from tests.support import keyed, moment, rows_of, table
