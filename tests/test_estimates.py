@@ -60,9 +60,9 @@ def assert_curve_fits(curve, scores):
             assert [line["mean_predicted"], line["observed_fraction"]] == means
 
 
-def test_ranking_metrics_of_the_log(spark, data_dir):
+def test_ranking_metrics_of_the_log(spark, each_dir):
     reports = (evaluation.approx_ranking_metrics, evaluation.evaluate_predictions)
-    assert_metrics_are_close(*(keyed(report(spark, data_dir), "model_id", "dataset") for report in reports))
+    assert_metrics_are_close(*(keyed(report(spark, each_dir), "model_id", "dataset") for report in reports))
 
 
 def test_ranking_metrics_of_hard_distributions(hard_scores):
@@ -70,17 +70,17 @@ def test_ranking_metrics_of_hard_distributions(hard_scores):
     assert_metrics_are_close(*(keyed(operator(hard_scores, ["model_id"]), "model_id") for operator in operators))
 
 
-def test_calibration_curve_of_the_log(spark, data_dir):
-    assert_curve_fits(evaluation.approx_calibration_curve(spark, data_dir), inputs.predictions(spark, data_dir, "test"))
+def test_calibration_curve_of_the_log(spark, each_dir):
+    assert_curve_fits(evaluation.approx_calibration_curve(spark, each_dir), inputs.predictions(spark, each_dir, "test"))
 
 
 def test_calibration_curve_of_hard_distributions(hard_scores):
     assert_curve_fits(estimated_curve(hard_scores, ["model_id"]), hard_scores)
 
 
-def test_quantiles(spark, data_dir):
-    train = inputs.records(spark, data_dir, "train").toArrow()
-    estimates = keyed(approx_plausible_ranges(spark, data_dir), "variable", "quantile_level")
+def test_quantiles(spark, each_dir):
+    train = inputs.records(spark, each_dir, "train").toArrow()
+    estimates = keyed(approx_plausible_ranges(spark, each_dir), "variable", "quantile_level")
     assert len(estimates) == 14 * 5
     for (variable, level), row in estimates.items():
         values = train[variable].drop_null().to_numpy()
@@ -88,9 +88,9 @@ def test_quantiles(spark, data_dir):
         assert_rank_is_close(values, row["estimate"], level)
 
 
-def test_column_profile_of_the_registry(spark, data_dir):
-    raw = stored_rows(data_dir, "registry_raw")
-    profile = keyed(approx_column_profile(spark, data_dir), "variable")
+def test_column_profile_of_the_registry(spark, each_dir):
+    raw = stored_rows(each_dir, "registry_raw")
+    profile = keyed(approx_column_profile(spark, each_dir), "variable")
     assert list(profile) == list(REGISTRY_FIELDS)
     for name, line in profile.items():
         cells = [row[name] for row in raw]

@@ -93,15 +93,16 @@ def test_records_are_read_and_broken_ones_quarantined(spark, exports_dir, store)
     assert_same_rows(rows_of(quarantine.select("file_id", "record_no")), broken)
 
 
-def test_cleaned_exports_equal_the_same_records_cleaned_as_entries(spark, data_dir, tmp_path):
-    good, _ = parse_by_hand(data_dir)
+def test_cleaned_exports_equal_the_same_records_cleaned_as_entries(spark, exports_dir, tmp_path):
+    good, _ = parse_by_hand(exports_dir)
     entries = [{name: record[name] for name in REGISTRY_FIELDS[1:]} | {"entry_id": n} for n, record in enumerate(good)]
-    entries_dir = write_tables(spark, tmp_path, registry_raw=entries, value_map=stored_rows(data_dir, "value_map"))
-    cleaned = keyed(clean_export_files(spark, data_dir), "file_id", "record_no")
+    entries_dir = write_tables(spark, tmp_path, registry_raw=entries, value_map=stored_rows(exports_dir, "value_map"))
+    cleaned = keyed(clean_export_files(spark, exports_dir), "file_id", "record_no")
     assert len(cleaned) == len(good)
     for expected in run_sql(entries_dir, statement("clean_registry")).to_pylist():
         record = good[expected["entry_id"]]
-        expected["patient_id"] = record["patient_id"] and int(record["patient_id"])
+        number = (record["patient_id"] or "").strip()
+        expected["patient_id"] = int(number) if number.isdigit() else None
         actual = cleaned[record["file_id"], record["record_no"]]
         assert [actual[name] for name in REGISTRY_FIELDS] == [expected[name] for name in REGISTRY_FIELDS]
 

@@ -16,16 +16,16 @@ from tests.support import assert_beats_severity, keyed, rows_of, severity_auc, s
 
 
 @pytest.fixture(scope="module")
-def records(spark, data_dir):
-    return keyed(inputs.records(spark, data_dir), "record_id")
+def records(spark, each_dir):
+    return keyed(inputs.records(spark, each_dir), "record_id")
 
 
 def side(records, name):
     return {key: record for key, record in records.items() if record["split"] == name}
 
 
-def test_the_monotone_model(spark, data_dir, records, store):
-    scores = keyed(modelling.fit_monotone_model(spark, data_dir, store), "record_id")
+def test_the_monotone_model(spark, each_dir, records, store):
+    scores = keyed(modelling.fit_monotone_model(spark, each_dir, store), "record_id")
     assert scores.keys() == records.keys()
     assert all(row["y_pred_label"] == (row["y_pred_proba"] >= 0.5) for row in scores.values())
     assert_beats_severity(side(scores, "test").values(), records)
@@ -51,8 +51,8 @@ def test_test_cases_influence_nothing(spark, tiny_dir, tmp_path):
     assert after == pytest.approx(before, abs=1e-10)
 
 
-def test_the_search(spark, data_dir, records, store):
-    trials = keyed(modelling.tune_model(spark, data_dir, store), "trial_no")
+def test_the_search(spark, each_dir, records, store):
+    trials = keyed(modelling.tune_model(spark, each_dir, store), "trial_no")
     train = side(records, "train").values()
     assert sorted(trials) == list(range(50))
     assert {trial["n_train"] for trial in trials.values()} == {len(train)}
@@ -66,8 +66,8 @@ def test_the_search(spark, data_dir, records, store):
     assert store.read("best_trials").count() == 5
 
 
-def test_repeated_cross_validation(spark, data_dir, records, store):
-    folds = keyed(modelling.repeated_cross_validation(spark, data_dir, store), "repeat_no", "fold_no")
+def test_repeated_cross_validation(spark, each_dir, records, store):
+    folds = keyed(modelling.repeated_cross_validation(spark, each_dir, store), "repeat_no", "fold_no")
     train = side(records, "train").values()
     assert set(folds) == {(repeat, fold) for repeat in range(20) for fold in range(10)}
     assert {fold["n_train"] for fold in folds.values()} == {len(train)}
@@ -83,16 +83,16 @@ def test_repeated_cross_validation(spark, data_dir, records, store):
     assert [count for _, count in bins] == np.histogram(aucs, 20)[0].tolist()
 
 
-def test_out_of_fold_scores(spark, data_dir, records):
-    scores = keyed(modelling.out_of_fold_scores(spark, data_dir), "record_id")
+def test_out_of_fold_scores(spark, each_dir, records):
+    scores = keyed(modelling.out_of_fold_scores(spark, each_dir), "record_id")
     assert scores.keys() == side(records, "train").keys()
     assert_beats_severity(scores.values(), records)
     counts = Counter((row["y_true"], row["fold_no"]) for row in scores.values())
     assert all(np.ptp([counts[label, fold] for fold in range(5)]) <= 1 for label in (0, 1))
 
 
-def test_the_explanation(spark, data_dir, records, store):
-    summary = keyed(modelling.explain_fitted_model(spark, data_dir, store), "feature")
+def test_the_explanation(spark, each_dir, records, store):
+    summary = keyed(modelling.explain_fitted_model(spark, each_dir, store), "feature")
     stored = rows_of(store.read("contributions"))
     amounts = np.array([row["contributions"] for row in stored if row["split"] == "test"])
     assert Counter(row["split"] for row in stored) == {"train": 300, "test": len(side(records, "test"))}
@@ -103,8 +103,8 @@ def test_the_explanation(spark, data_dir, records, store):
     assert store.read("contribution_by_age").count() == 4 * 2 * 63
 
 
-def test_the_whole_modelling_job(spark, data_dir, records, store):
-    predictions = keyed(modelling.develop_outcome_model(spark, data_dir, store), "record_id")
+def test_the_whole_modelling_job(spark, each_dir, records, store):
+    predictions = keyed(modelling.develop_outcome_model(spark, each_dir, store), "record_id")
     assert predictions.keys() == side(records, "test").keys()
     assert_beats_severity(predictions.values(), records)
     again = load_model(store).score(store.read("test"))
@@ -127,8 +127,8 @@ def test_the_modelling_job_names_an_absent_column(spark, tiny_dir, store, column
         modelling.develop(inputs.cohort(spark, tiny_dir).drop(column), store)
 
 
-def test_the_calibration_job(spark, data_dir, records, store):
-    report = keyed(modelling.calibration_analysis(spark, data_dir, store), "dataset")
+def test_the_calibration_job(spark, each_dir, records, store):
+    report = keyed(modelling.calibration_analysis(spark, each_dir, store), "dataset")
     assert len(report) == 4
     for name in ("train", "test"):
         assert report[name]["n"] == report[f"{name}_calibrated"]["n"] == len(side(records, name))

@@ -60,16 +60,17 @@ def test_excluding_twice_changes_nothing(spark, tiny_dir, tmp_path, store):
     )
 
 
-def test_the_bundle_is_replaced_by_an_equal_one(spark, tiny_dir, store):
-    first, second = (keyed(reporting.report_bundle(spark, tiny_dir, store), "sheet") for _ in range(2))
+def test_the_bundle_is_replaced_by_an_equal_one(spark, each_tiny_dir, store):
+    first, second = (keyed(reporting.report_bundle(spark, each_tiny_dir, store), "sheet") for _ in range(2))
     assert first == second and [row["sheet_no"] for row in first.values()] == list(range(1, 11))
     for sheet, report in (
         ("1_cohort_flow", reporting.cohort_flow), ("10_dca_summary", evaluation.decision_curve_summary)
     ):
-        expected = rows_of(report(spark, tiny_dir))
+        expected = rows_of(report(spark, each_tiny_dir))
         assert_same_rows(rows_of(spark.read.parquet(f"{store.latest('report_bundle')}/{sheet}")), expected)
         assert (first[sheet]["n_rows"], first[sheet]["n_columns"]) == (len(expected), len(expected[0]))
-    assert store.latest("baseline_by_outcome") and len(json_lines(store, "model_spec")) == 16
+    assert store.latest("baseline_by_outcome")
+    assert len(json_lines(store, "model_spec")) == len(stored_rows(each_tiny_dir, "risk_models"))
 
 
 def test_specifications_are_flattened_to_any_depth(spark, tmp_path, store):

@@ -59,11 +59,11 @@ def test_degenerate_scores(spark, like_a_cluster):
         assert (fitted[name]["cal_a"], fitted[name]["cal_b"]) == pytest.approx(expected, abs=1e-7), name
 
 
-def test_logged_out_of_fold_predictions(spark, data_dir, store):
+def test_logged_out_of_fold_predictions(spark, each_dir, store):
     groups = defaultdict(list)
-    for row in rows_of(inputs.predictions(spark, data_dir, "oof")):
+    for row in rows_of(inputs.predictions(spark, each_dir, "oof")):
         groups[row["model_id"]].append((row["y_true"], row["y_pred_proba"]))
-    fitted = keyed(evaluation.recalibration_fit(spark, data_dir, store), "model_id")
+    fitted = keyed(evaluation.recalibration_fit(spark, each_dir, store), "model_id")
     assert fitted.keys() == groups.keys()
     assert store.read("logged_recalibrations").count() == len(groups)
     for model, rows in groups.items():
@@ -71,12 +71,12 @@ def test_logged_out_of_fold_predictions(spark, data_dir, store):
         assert tuple(fitted[model].values()) == pytest.approx(expected, abs=1e-7)
 
 
-def test_performance_before_and_after_the_stored_recalibration(spark, data_dir):
+def test_performance_before_and_after_the_stored_recalibration(spark, each_dir):
     groups = defaultdict(list)
-    for row in rows_of(inputs.calibrated_predictions(spark, data_dir, "train", "test")):
+    for row in rows_of(inputs.calibrated_predictions(spark, each_dir, "train", "test")):
         groups[row["model_id"], row["dataset"]].append((row["y_true"], row["y_pred_proba"]))
         groups[row["model_id"], f"{row['dataset']}_calibrated"].append((row["y_true"], row["proba_good"]))
-    summary = keyed(evaluation.performance_summary(spark, data_dir), "model_id", "dataset")
+    summary = keyed(evaluation.performance_summary(spark, each_dir), "model_id", "dataset")
     assert summary.keys() == groups.keys()
     for group, rows in groups.items():
         y, q = np.array(rows).T

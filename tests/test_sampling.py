@@ -20,10 +20,10 @@ def assert_balanced(folds_and_labels, n_folds):
         assert np.ptp([counts[fold] for fold in range(n_folds)]) <= 1
 
 
-def test_twenty_different_balanced_deals(spark, data_dir):
-    train = dict(inputs.records(spark, data_dir, "train").select("record_id", "y_true").collect())
+def test_twenty_different_balanced_deals(spark, each_dir):
+    train = dict(inputs.records(spark, each_dir, "train").select("record_id", "y_true").collect())
     deals = defaultdict(dict)
-    for (record, repeat), row in keyed(stratified_folds(spark, data_dir), "record_id", "repeat_no").items():
+    for (record, repeat), row in keyed(stratified_folds(spark, each_dir), "record_id", "repeat_no").items():
         assert row["y_true"] == train[record]
         deals[repeat][record] = row["fold_no"]
     assert sorted(deals) == list(range(20))
@@ -31,7 +31,8 @@ def test_twenty_different_balanced_deals(spark, data_dir):
         assert deal.keys() == train.keys()
         assert_balanced([(fold, train[record]) for record, fold in deal.items()], 10)
     correlations = np.corrcoef([list(train), *([deal[record] for record in train] for deal in deals.values())])
-    assert np.abs(correlations - np.eye(21)).max() < 0.08
+    standard_error = len(train) ** -0.5
+    assert np.abs(correlations - np.eye(21)).max() < 4.7 * standard_error
 
 
 @pytest.mark.parametrize(("n_poor", "n_good"), [(0, 0), (1, 0), (3, 4), (0, 13), (17, 28), (20_003, 9_998)])
@@ -57,9 +58,9 @@ def test_copies_of_a_record_share_its_fold(spark):
     assert dealt.distinct().count() == 600
 
 
-def test_the_sample_is_drawn_from_all_training_cases(spark, data_dir):
-    train = dict(inputs.records(spark, data_dir, "train").select("record_id", "y_true").collect())
-    sample = keyed(explanation_sample(spark, data_dir), "record_id")
+def test_the_sample_is_drawn_from_all_training_cases(spark, each_dir):
+    train = dict(inputs.records(spark, each_dir, "train").select("record_id", "y_true").collect())
+    sample = keyed(explanation_sample(spark, each_dir), "record_id")
     assert sorted(row["sample_no"] for row in sample.values()) == list(range(1, 301))
     assert all((row["y_true"], row["n_population"]) == (train[record], len(train)) for record, row in sample.items())
     assert 0.4 < np.mean(np.array(list(sample)) < np.median(list(train))) < 0.6

@@ -10,8 +10,9 @@ from cohortforge.errors import MissingDatasetError
 from cohortforge.models.storage import load_model
 from cohortforge.plans import cohorts, intake, reporting, study
 from cohortforge.plans.modelling import Recipe
+from cohortforge.plans.sql import statement
 from cohortforge.sources.store import Store
-from tests.support import assert_same_rows, keyed, rows_of, stored_rows
+from tests.support import assert_same_rows, keyed, rows_of, run_sql, stored_rows
 
 
 def test_the_whole_study_equals_its_jobs_run_singly(spark, tiny_dir, store):
@@ -45,6 +46,14 @@ def test_the_whole_study_equals_its_jobs_run_singly(spark, tiny_dir, store):
     assert sizes == sorted(sizes, reverse=True)
 
 
+def test_the_study_finds_a_planted_signal_and_keeps_repeated_entries(spark, invented_dir):
+    stored = keyed(study.full_study_run(spark, invented_dir), "dataset")
+    ready = run_sql(invented_dir, statement("prepare_registry")).to_pylist()
+    assert stored["split"]["n_rows"] == len(ready) > len({row["entry_id"] for row in ready})
+    assert stored["train"]["n_rows"] + stored["test"]["n_rows"] == sum(row["mrs90"] is not None for row in ready)
+    assert stored["test"]["roc_auc"] > 0.75
+
+
 def test_a_study_of_trees_ends_in_a_released_model(tiny_dir, store):
     jobs = ["cleaning", "splitting", "modelling", "calibration", "release"]
     study.run_study(store, tiny_dir, jobs, recipe=Recipe("trees", n_trials=1, n_repeats=1), last_train_year=2021)

@@ -77,10 +77,10 @@ def test_the_current_model_is_the_latest_and_then_the_highest(spark):
     assert TreeModel.load(table(spark, "risk_models", heads), table(spark, "model_trees", [])).model_id == 5
 
 
-def test_contributions_of_the_stored_model(spark, tiny_dir, store):
-    model = inputs.stored_model(spark, tiny_dir)
-    records = keyed(inputs.records(spark, tiny_dir, "test"), "record_id")
-    found = keyed(scoring.tree_contributions(spark, tiny_dir, store), "record_id", "feature")
+def test_contributions_of_the_stored_model(spark, each_tiny_dir, store):
+    model = inputs.stored_model(spark, each_tiny_dir)
+    records = keyed(inputs.records(spark, each_tiny_dir, "test"), "record_id")
+    found = keyed(scoring.tree_contributions(spark, each_tiny_dir, store), "record_id", "feature")
     base_value = model.base_score + sum(slow_trees.expected_value(tree, {}, ()) for tree in model.trees)
     assert len(found) == len(records) * len(model.features)
     assert [*{row["base_value"] for row in found.values()}] == [pytest.approx(base_value)]
@@ -92,17 +92,17 @@ def test_contributions_of_the_stored_model(spark, tiny_dir, store):
             assert amounts == pytest.approx(slow_trees.shapley_values(model, record), abs=1e-10)
 
 
-def test_explanations_of_form_requests(spark, tiny_dir):
-    model = inputs.stored_model(spark, tiny_dir)
-    train = inputs.records(spark, tiny_dir, "train").toArrow()
+def test_explanations_of_form_requests(spark, each_tiny_dir):
+    model = inputs.stored_model(spark, each_tiny_dir)
+    train = inputs.records(spark, each_tiny_dir, "train").toArrow()
     defaults = {name: np.median(train[name].drop_null()) for name in PRODUCTS}
     defaults |= {
         row.variable: row.default_level or row.default_number
-        for row in cohorts.training_defaults(spark, tiny_dir).collect()
+        for row in cohorts.training_defaults(spark, each_tiny_dir).collect()
     }
-    requests = keyed(scoring.fill_form_defaults(spark, tiny_dir), "request_id")
+    requests = keyed(scoring.fill_form_defaults(spark, each_tiny_dir), "request_id")
     found = defaultdict(list)
-    explained = keyed(scoring.explain_form_requests(spark, tiny_dir), "request_id", "rank_no")
+    explained = keyed(scoring.explain_form_requests(spark, each_tiny_dir), "request_id", "rank_no")
     for (request, _), row in sorted(explained.items()):
         found[request].append((row["feature"], row["contribution"], row["was_missing"]))
     assert {request: len(rows) for request, rows in found.items()} == dict.fromkeys(requests, 20)
@@ -116,10 +116,10 @@ def test_explanations_of_form_requests(spark, tiny_dir):
         ]
 
 
-def test_responses_to_raising_each_signed_feature(spark, tiny_dir):
-    model = inputs.stored_model(spark, tiny_dir)
-    records = [slow_trees.features_of(row) for row in rows_of(inputs.cases(spark, tiny_dir))]
-    found = keyed(scoring.monotone_response_check(spark, tiny_dir), "feature", "variant")
+def test_responses_to_raising_each_signed_feature(spark, each_tiny_dir):
+    model = inputs.stored_model(spark, each_tiny_dir)
+    records = [slow_trees.features_of(row) for row in rows_of(inputs.cases(spark, each_tiny_dir))]
+    found = keyed(scoring.monotone_response_check(spark, each_tiny_dir), "feature", "variant")
     assert len(found) == 10
     for feature, sign in MONOTONE_SIGNS.items():
         for variant, follow in (("held", dict), ("derived", slow_trees.with_products)):
