@@ -15,7 +15,7 @@ from cohortforge.plans.modelling import Recipe
 from cohortforge.plans.patients import merge_delivery
 from cohortforge.session import build_session
 from cohortforge.sources.catalog import DEFAULT_CATALOG, load_catalog
-from cohortforge.sources.exports import as_entries, read_delivered, sound_records
+from cohortforge.sources.exports import as_entries, keep_records, read_delivered, sound_records
 from cohortforge.sources.store import Store
 from cohortforge.sources.tables import read_files, read_map, read_stream
 from cohortforge.streaming.intake import count_exclusions, take_in_exports
@@ -57,7 +57,8 @@ def _run_report(options: argparse.Namespace, store: Store) -> None:
 
 def _convert(options: argparse.Namespace, store: Store) -> None:
     column_map = read_map(store.spark, options.data, "column_map")
-    as_entries(sound_records(read_delivered(store.spark, options.exports), column_map)).write.parquet(options.entries)
+    records = keep_records(read_delivered(store.spark, options.exports), column_map, store)
+    as_entries(sound_records(records)).write.parquet(options.entries)
 
 
 def _merge(options: argparse.Namespace, store: Store) -> None:
@@ -79,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--data", required=True, help="folder of the input tables")
-        added.add_argument("--out", required=name not in ("report", "convert"), help="folder for the stored datasets")
+        added.add_argument("--out", required=name != "report", help="folder for the stored datasets")
         added.add_argument("--catalog", help="TOML file that changes locations or formats of datasets")
         added.add_argument("--master", help="Spark master, unless spark-submit sets it")
         added.set_defaults(action=action)
@@ -102,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
         modelling.add_argument("--trials", type=int, default=Recipe.n_trials, help="settings to try in the search")
         modelling.add_argument("--repeats", type=int, default=Recipe.n_repeats, help="repeats of the validation")
 
-    convert = command("convert", _convert, "turn a folder of CSV exports into raw entries")
+    convert = command("convert", _convert, "turn a folder of CSV exports into raw entries and a quarantine")
     convert.add_argument("exports", help="folder of files named <centre_id>-<file_id>.csv")
     convert.add_argument("entries", help="new folder for the entries as Parquet")
 

@@ -1,7 +1,7 @@
 """Tree ensembles of the model store: loading, storing, scoring and exact Shapley contributions.
 
-Trees are evaluated on Arrow batches, one NumPy comparison per node. As a CASE expression an
-ensemble outgrows the JVM's method size limit and runs several times slower.
+Trees are evaluated on Arrow batches, one NumPy comparison per node. Nested SQL conditions branch
+unpredictably on every row and take more than twice as long, the transfer to Python included.
 """
 
 from __future__ import annotations

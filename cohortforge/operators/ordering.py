@@ -26,10 +26,12 @@ def running_totals(
     whole = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {f"{amount}_before": F.sum(amount).over(upto) - F.col(amount) for amount in amounts}
     sums |= {f"{amount}_total": F.sum(amount).over(whole) for amount in amounts}
-    local = sliced.withColumns(sums)
-    if sliced.rdd.getNumPartitions() <= 1:
-        return local.drop("_slice")
+    n_slices = sliced.rdd.getNumPartitions()
+    if n_slices <= 1:
+        return sliced.withColumns(sums).drop("_slice")
 
+    # Each slice keeps a task of its own; hashing would put several into one and leave other tasks empty.
+    local = sliced.repartitionById(n_slices, "_slice").withColumns(sums)
     # Structs compare nulls as equal, so a null key is a group like any other.
     keyed = local.withColumn("_piece", F.struct("_slice", *by))
     # Only the first and the last group of a slice can cross a cut: at most two rows per slice.

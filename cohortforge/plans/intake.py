@@ -26,17 +26,19 @@ def ingest_export_files(spark: SparkSession, data_dir: str, store: Store | None
     """
     store = store or Store(spark)
     folder = exports.land(spread(read_table(spark, data_dir, "export_files")), store)
-    parsed = exports.parse_exports(exports.read_landed(spark, folder), read_map(spark, data_dir, "column_map"))
-    stored = store.keep("export_records", parsed.where("record_no IS NOT NULL"), partition_by=["quarantined"])
+    stored = exports.keep_records(exports.read_landed(spark, folder), read_map(spark, data_dir, "column_map"), store)
     return stored.where("NOT quarantined").selectExpr("file_id", "record_no", *REGISTRY_FIELDS)
 
 
 @job
 def clean_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the centres' CSV exports straight to typed records: rename the headers, translate and convert."""
+    """Go from the centres' CSV exports straight to typed records: rename the headers, translate and convert.
+
+    No file is landed. Broken records are left out; ``ingest_export_files`` keeps them.
+    """
     files = spread(read_table(spark, data_dir, "export_files")).drop("exported_at")
-    records = exports.sound_records(files, read_map(spark, data_dir, "column_map"))
-    return cleaning.clean(records, inputs.translations(spark, data_dir))
+    records = exports.parse_exports(files, read_map(spark, data_dir, "column_map"))
+    return cleaning.clean(exports.sound_records(records), inputs.translations(spark, data_dir))
 
 
 @job

@@ -89,10 +89,16 @@ def parse_exports(
     )
 
 
-def sound_records(files: DataFrame, column_map: Mapping[str, str]) -> DataFrame:
-    """The records that ``parse_exports`` does not quarantine, with the patient's number as an integer or null."""
-    records = parse_exports(files, column_map).where("NOT quarantined").drop("broken_text", "quarantined")
-    return records.withColumn("patient_id", trim_spaces(F.col("patient_id")).try_cast("bigint"))
+def keep_records(files: DataFrame, column_map: Mapping[str, str], store: Store) -> DataFrame:
+    """Store and return all records of the exports, in two partitions: the raw table and the quarantine."""
+    records = parse_exports(files, column_map).where("record_no IS NOT NULL")
+    return store.keep("export_records", records, partition_by=["quarantined"])
+
+
+def sound_records(records: DataFrame) -> DataFrame:
+    """The parsed records that are not quarantined, with the patient's number as an integer or null."""
+    sound = records.where("NOT quarantined").drop("broken_text", "quarantined")
+    return sound.withColumn("patient_id", trim_spaces(F.col("patient_id")).try_cast("bigint"))
 
 
 def as_entries(records: DataFrame) -> DataFrame:

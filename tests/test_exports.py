@@ -107,20 +107,21 @@ def test_cleaned_exports_equal_the_same_records_cleaned_as_entries(spark, export
         assert [actual[name] for name in REGISTRY_FIELDS] == [expected[name] for name in REGISTRY_FIELDS]
 
 
-def test_a_folder_of_exports_is_converted_into_raw_entries(spark, tmp_path):
+def test_a_folder_of_exports_is_converted_into_raw_entries(spark, tmp_path, store):
     maps_dir = write_tables(spark, tmp_path / "maps", column_map=[{"raw_header": "No.", "field_name": "patient_id"}])
     (folder := tmp_path / "exports").mkdir()
     # Patients made up for the test.
     (folder / "7-2.csv").write_text("No.,Age\n 15 ,70\nbroken\nunknown,81\n")
-    main(["convert", str(folder), str(tmp_path / "entries"), "--data", maps_dir])
+    main(["convert", str(folder), str(tmp_path / "entries"), "--data", maps_dir, "--out", store.root])
     entries = read_files(spark, str(tmp_path / "entries"), "registry_raw")
     assert sorted(entries.select("entry_id", "centre_id", "patient_id", "age").collect()) == [
         (2 * 2**32 + 1, 7, 15, "70"),
         (2 * 2**32 + 3, 7, None, "81"),
     ]
+    assert [row.broken_text for row in store.read("export_records").collect() if row.broken_text] == ["broken"]
     (folder / "notes.csv").write_text("Age\n50\n")
     with pytest.raises(PySparkException, match="No id can be read from the name of .*notes.csv"):
-        main(["convert", str(folder), str(tmp_path / "again"), "--data", maps_dir])
+        main(["convert", str(folder), str(tmp_path / "again"), "--data", maps_dir, "--out", store.root])
 
 
 def test_header_log(spark, exports_dir):
