@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from cohortforge.clinical import REGISTRY_FIELDS
 from cohortforge.functions.constants import constant
-from cohortforge.operators.frames import per_variable
 from cohortforge.operators.profile import null_counts
 from cohortforge.operators.quality import TIME_DESPITE_NO_DRUG, TIME_ORDER, VALIDATIONS
-from cohortforge.operators.quantiles import exact_quantiles
-from cohortforge.operators.rules import Rule, violation_counts
+from cohortforge.operators.quantiles import quantiles_of_counts, value_counts
+from cohortforge.operators.rules import violation_counts
 from cohortforge.session import concurrently, materialize
 
 OUTCOMES = ("sich", "cerebral_edema", "nihss_7d", "mrs90")
@@ -25,15 +24,10 @@ FEW_LEVELS = 10
 
 def audit(cases: DataFrame, columns: Sequence[str] = REGISTRY_FIELDS) -> DataFrame:
     """Rows of ``section``, ``subject``, ``metric``, ``level_value`` and ``amount``; fewer than a hundred."""
-    gaps, outcomes = concurrently(cases.sparkSession, lambda: _shape_and_gaps(cases, columns), lambda: _outcomes(cases))
-    sections = [
-        *gaps,
-        *outcomes,
-        _rule_counts(cases, "violations", (TIME_DESPITE_NO_DRUG, *TIME_ORDER)),
-        _surplus_records(cases),
-        _rule_counts(cases, "data_quality", VALIDATIONS),
-    ]
-    return reduce(DataFrame.unionByName, sections)
+    gaps, outcomes, errors = concurrently(
+        cases.sparkSession, lambda: _shape_and_gaps(cases, columns), lambda: _outcomes(cases), lambda: _errors(cases)
+    )
+    return reduce(DataFrame.unionByName, [*gaps, *outcomes, *errors])
 
 
 def audit_document(report: DataFrame, columns: Sequence[str] = REGISTRY_FIELDS) -> DataFrame:
@@ -69,12 +63,12 @@ def _shape_and_gaps(cases: DataFrame, columns: Sequence[str]) -> list[DataFrame]
 
 def _outcomes(cases: DataFrame) -> list[DataFrame]:
     """Counts per value for outcomes with few values; range, median and gaps for the others."""
-    counts = materialize(per_variable(cases, OUTCOMES, "double", ["value"], F.count("*").alias("n")))
+    counts = materialize(value_counts(cases, OUTCOMES))
     sizes = counts.groupBy("variable").agg(
         F.count("value").alias("n_levels"), F.expr("sum(IF(value IS NULL, n, 0)) AS n_missing")
     )
     few = F.col("n_levels") <= FEW_LEVELS
-    spread = exact_quantiles(cases, OUTCOMES, {"low": 0, "middle": 0.5, "high": 1}).join(sizes.where(~few), "variable")
+    spread = quantiles_of_counts(counts, {"low": 0, "middle": 0.5, "high": 1}).join(sizes.where(~few), "variable")
     # The sizes have one row per outcome.
     listed = counts.join(F.broadcast(sizes.where(few)), "variable")
     return [
@@ -83,10 +77,13 @@ def _outcomes(cases: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _rule_counts(cases: DataFrame, section: str, rules: Sequence[Rule]) -> DataFrame:
-    return _lines(violation_counts(cases, rules), section, "rule_name", count="n_offenders")
-
-
-def _surplus_records(cases: DataFrame) -> DataFrame:
+def _errors(cases: DataFrame) -> list[DataFrame]:
+    """The offenders of the logic checks and of the validation rules, and the records beyond a patient's first."""
+    sections = {"violations": (TIME_DESPITE_NO_DRUG, *TIME_ORDER), "data_quality": VALIDATIONS}
+    counts = materialize(violation_counts(cases, [rule for rules in sections.values() for rule in rules]))
     surplus = cases.groupBy("patient_id").count().selectExpr("coalesce(sum(count - 1), 0) AS surplus")
-    return _lines(surplus, "violations", "'duplicate_patient_id'", count="surplus")
+    lines = [_lines(surplus, "violations", "'duplicate_patient_id'", count="surplus")]
+    for section, rules in sections.items():
+        own = counts.where(F.col("rule_name").isin([rule.name for rule in rules]))
+        lines.append(_lines(own, section, "rule_name", count="n_offenders"))
+    return lines

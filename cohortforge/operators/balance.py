@@ -148,7 +148,10 @@ def compare_groups(
 
 
 def against_the_rest(frame: DataFrame, group: str, variables: Sequence[str]) -> DataFrame:
-    """Compare the numbers of every value of ``group`` (columns ``own_*``) with all other rows (``rest_*``)."""
+    """Compare the numbers of every value of ``group`` (columns ``own_*``) with all other rows (``rest_*``).
+
+    The windows run over one summary row per group, however many rows the groups hold.
+    """
     own, lower, higher, rest = map(Moments.named, ("own", "lower", "higher", "rest"))
     summary = per_variable(frame, variables, "double", [group], *Moments.of(F.col("value")).aliased("own"))
     flanked = summary.select(

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.constants import constant
+from cohortforge.functions.constants import constant, sql_double
 from cohortforge.operators.frames import per_variable, with_all
 from cohortforge.operators.ordering import running_totals
 
@@ -15,15 +15,25 @@ from cohortforge.operators.ordering import running_totals
 SKETCH_ACCURACY = 10_000
 
 
-def ranked_values(frame: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Each distinct non-null ``value`` per ``variable``, with ``n``, ``n_before`` and ``n_total``.
+def value_counts(frame: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """``n`` per ``variable`` and distinct ``value``, null included."""
+    return per_variable(frame, variables, "double", ["value"], F.count("*").alias("n"))
+
+
+def ranked_values(counts: DataFrame) -> DataFrame:
+    """The non-null rows of ``value_counts``, with ``n_before`` and ``n_total``.
 
     Spark's own ``percentile`` gathers all distinct values of a column in one task; this does not.
     """
-    counts = per_variable(frame, variables, "double", ["value"], F.count("*").alias("n"))
     return running_totals(counts.where("value IS NOT NULL"), ["variable"], ["value"], ["n"])
 
 
+def quantiles_of_counts(counts: DataFrame, levels: Mapping[str, float], *aggregates: Column) -> DataFrame:
+    """``exact_quantiles`` from ``value_counts``, for the variables that have a value."""
+    quantiles = [_interpolated(level).alias(name) for name, level in levels.items()]
+    return ranked_values(counts).groupBy("variable").agg(F.sum("n").alias("n_present"), *quantiles, *aggregates)
+
+
 def exact_quantiles(
     frame: DataFrame, variables: Sequence[str], levels: Mapping[str, float], *aggregates: Column
 ) -> DataFrame:
@@ -31,18 +41,15 @@ def exact_quantiles(
 
     Further ``aggregates`` are taken over the distinct values.
     """
-    quantiles = [_interpolated(level).alias(name) for name, level in levels.items()]
-    grouped = ranked_values(frame, variables).groupBy("variable")
-    summary = grouped.agg(F.sum("n").alias("n_present"), *quantiles, *aggregates)
+    summary = quantiles_of_counts(value_counts(frame, variables), levels, *aggregates)
     return with_all(summary, "variable", variables, zeros=["n_present"])
 
 
 def _interpolated(level: float) -> Column:
-    position = (F.col("n_total") - 1) * float(level)
-    below = F.max(F.when(F.col("n_before") <= F.floor(position), F.col("value")))
-    above = F.max(F.when(F.col("n_before") <= F.ceil(position), F.col("value")))
-    fraction = F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(below * (1 - fraction) + above * fraction)
+    position = f"(n_total - 1) * {sql_double(level)}"
+    below, above = (f"max(IF(n_before <= {whole}({position}), value, NULL))" for whole in ("floor", "ceil"))
+    fraction = f"max({position} - floor({position}))"
+    return F.expr(f"IF({below} = {above}, {below}, {below} * (1 - {fraction}) + {above} * {fraction})")
 
 
 def estimated_quantiles(frame: DataFrame, variables: Sequence[str], levels: Sequence[float]) -> DataFrame:
