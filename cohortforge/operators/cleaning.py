@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import BINARIES, CATEGORIES, CLINICAL, MEASURES, NO_FINDING, ONSET, REGISTRY_FIELDS
 from cohortforge.functions import text
+from cohortforge.functions.constants import constant
 from cohortforge.operators.frames import CellStep, convert_cells, derive, per_variable, summary_lines
 
 FREE_CATEGORIES = tuple(name for name in CATEGORIES if name != "tici")
@@ -57,14 +58,6 @@ def _clear_drug_details(typed: DataFrame) -> DataFrame:
     return derive(typed, {name: f"IF(ivt_given = 0, {_WITHOUT_DRUG[name]}, {name})" for name in present})
 
 
-def _lost_number(cell: Column) -> Column:
-    return F.when(text.finite(text.parse_decimal(cell)).isNull(), cell)
-
-
-def _lost_yes_no(cell: Column) -> Column:
-    return F.when(text.parse_yes_no(cell).isNull(), cell)
-
-
 def cleaning_summary(raw: DataFrame, translations: Mapping[str, str]) -> DataFrame:
     """Per field, in one scan: what is missing after cleaning and how many numbers could not be read.
 
@@ -119,11 +112,16 @@ def spellings(raw: DataFrame, translations: Mapping[str, str], variables: Sequen
 
 def lost_values(raw: DataFrame, translations: Mapping[str, str]) -> DataFrame:
     """The entries that are neither missing nor convertible, with the rows and centres they occur in."""
-    first = text_steps(translations)
-    lost = convert_cells(raw, (MEASURES, (*first, _lost_number)), (BINARIES, (*first, _lost_yes_no)))
-    variables = [name for name in (*MEASURES, *BINARIES) if name in raw.columns]
-    pairs = ", ".join(f"named_struct('variable', '{name}', 'lost_text', {name})" for name in variables)
-    cells = lost.selectExpr("centre_id", f"inline(filter(array({pairs}), cell -> cell.lost_text IS NOT NULL))")
-    return cells.groupBy("variable", "lost_text").agg(
+    measures, binaries = ([name for name in kind if name in raw.columns] for kind in (MEASURES, BINARIES))
+    cells = raw.select("centre_id", F.posexplode(F.array(*measures, *binaries)).alias("position", "cell"))
+    cell = F.col("cell")
+    for step in text_steps(translations):
+        cells = cells.withColumn("cell", step(cell))
+    number = text.finite(text.parse_decimal(cell))
+    converted = F.when(F.col("position") < len(measures), number).otherwise(text.parse_yes_no(cell))
+    # A filter would be pushed below the steps and repeat them. This generator gives no row for a null.
+    lost = cells.withColumn("lost_text", F.explode(F.when(cell.isNotNull() & converted.isNull(), F.array(cell))))
+    variable = constant([*measures, *binaries], "array<string>")[F.col("position")].alias("variable")
+    return lost.groupBy(variable, "lost_text").agg(
         F.count("*").alias("n_rows"), F.count_distinct("centre_id").alias("n_centres")
     )
