@@ -15,9 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Batches = Iterable[pa.RecordBatch]
 
 # The most partial sums that are added up in one place.
 _FAN_IN = 16
+# With fewer rows than this, starting a task costs more than its work.
+ROWS_PER_TASK = 4000
 
 # An array is cached and shipped as one compressed cell. Whole numbers and empty bins shrink several times over.
 _PACKED = "payload binary, n_bytes bigint"
@@ -31,41 +36,43 @@ class Blocks:
     """
 
     def __init__(self, frame: DataFrame, dtype: np.dtype, encode: Callable[[pa.RecordBatch, np.ndarray], None]):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pack(batches: Batches) -> Batches:
             for batch in batches:
                 block = np.zeros(batch.num_rows, dtype)
                 encode(batch, block)
-                yield _as_batch(block)
+                yield _packed(block)
 
         self._dtype = dtype
-        self._packed = frame.mapInArrow(pack, _PACKED)
+        self._cached = frame.mapInArrow(pack, _PACKED)
 
     def __enter__(self) -> Blocks:
-        self._packed.persist(StorageLevel.MEMORY_AND_DISK)
-        self._n_partitions = self._packed.rdd.getNumPartitions()
+        self._cached.persist(StorageLevel.MEMORY_AND_DISK)
+        n_rows = (self._cached.agg(F.sum("n_bytes")).first()[0] or 0) // self._dtype.itemsize
+        self._n_tasks = max(min(self._cached.rdd.getNumPartitions(), n_rows // ROWS_PER_TASK), 1)
+        self._shares = self._cached.coalesce(self._n_tasks)
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._packed.unpersist()
+        self._cached.unpersist()
 
     def total(self, shape: tuple[int, ...], measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of ``measure`` over all blocks. Partial sums are added in a tree, not all in one place."""
-        partial, n_parts = _summed(self._packed, self._dtype, measure), self._n_partitions
-        while n_parts > _FAN_IN:
-            n_parts = math.ceil(n_parts / _FAN_IN)
-            partial = _summed(partial.repartition(n_parts), np.dtype(float), lambda sums: sums)
-        parts = _as_arrays(partial.toArrow().to_batches(), np.dtype(float))
-        return sum(parts, np.zeros(math.prod(shape))).reshape(shape)
+        dtype, n_sums = self._dtype, self._n_tasks
+        sums = self._shares.mapInArrow(lambda batches: _packed_sum(map(measure, _blocks(batches, dtype))), _PACKED)
+        while n_sums > _FAN_IN:
+            n_sums = math.ceil(n_sums / _FAN_IN)
+            sums = sums.repartition(n_sums).mapInArrow(lambda batches: _packed_sum(_unpacked(batches)), _PACKED)
+        return sum(_unpacked(sums.toArrow().to_batches()), np.zeros(math.prod(shape))).reshape(shape)
 
     def rows(self, schema: str, produce: Callable[[np.ndarray], Iterator[dict]]) -> DataFrame:
         """A table of the pieces, each a set of named columns, that ``produce`` makes of each block."""
         dtype = self._dtype
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _as_arrays(batches, dtype):
+        def expand(batches: Batches) -> Batches:
+            for block in _blocks(batches, dtype):
                 yield pa.concat_batches([pa.record_batch(piece) for piece in produce(block)])
 
-        return self._packed.mapInArrow(unpack, schema)
+        return self._shares.mapInArrow(expand, schema)
 
 
 def as_numbers(cells: pa.Array) -> np.ndarray:
@@ -79,23 +86,31 @@ def as_codes(cells: pa.Array, levels: tuple[str, ...], other: int, missing: int)
     return pc.if_else(cells.is_null(), missing, positions).to_numpy()
 
 
-def _as_batch(array: np.ndarray) -> pa.RecordBatch:
+def _packed(array: np.ndarray) -> pa.RecordBatch:
     payload = pa.compress(array.tobytes(), _CODEC, asbytes=True)
     return pa.record_batch({"payload": [payload], "n_bytes": [array.nbytes]})
 
 
-def _as_arrays(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
+def _packed_sum(arrays: Iterable[np.ndarray]) -> Batches:
+    """One row with the sum of the arrays, if there are any."""
+    total = sum(arrays)
+    if isinstance(total, np.ndarray):
+        yield _packed(total.astype(float, copy=False))
+
+
+def _unpacked(batches: Batches, dtype: np.dtype | type = float) -> Iterator[np.ndarray]:
     for batch in batches:
         for payload, n_bytes in zip(batch["payload"], batch["n_bytes"].to_pylist()):
             yield np.frombuffer(pa.decompress(payload.as_buffer(), n_bytes, _CODEC), dtype)
 
 
-def _summed(payloads: DataFrame, dtype: np.dtype, measure: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """One row per non-empty partition: the sum of ``measure`` over its payloads."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(measure, _as_arrays(batches, dtype)))
-        if isinstance(total, np.ndarray):
-            yield _as_batch(total.astype(float, copy=False))
-
-    return payloads.mapInArrow(add_up, _PACKED)
+def _blocks(batches: Batches, dtype: np.dtype) -> Iterator[np.ndarray]:
+    """The blocks of a task, with small ones joined."""
+    waiting = []
+    for block in _unpacked(batches, dtype):
+        waiting.append(block)
+        if sum(map(len, waiting)) >= ROWS_PER_TASK:
+            yield block if len(waiting) == 1 else np.concatenate(waiting)
+            waiting = []
+    if waiting:
+        yield np.concatenate(waiting)

@@ -76,3 +76,9 @@ def like_a_cluster(configure):
     """Keep small data in many partitions and shuffle every join, as happens with large data."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Train with one task per partition however few its rows are, as happens with large data."""
+    monkeypatch.setattr("cohortforge.models.blocks.ROWS_PER_TASK", 1)

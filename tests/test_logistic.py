@@ -83,7 +83,7 @@ def test_a_fit_equals_spark_ml(records, settings):
     assert {term.feature: term.weight for term in model.terms}["harmful"] == 0
 
 
-def test_each_fold_is_scored_as_if_it_had_never_been_there(records):
+def test_each_fold_is_scored_as_if_it_had_never_been_there(records, small_tasks):
     deal = Deal(3)
     with LogisticTrainer(records, [Deal(4), deal], FEATURES) as trainer:
         scores = out_of_fold(trainer, trainer.solve(fold_fits(LogisticSettings(), [deal])))
@@ -93,7 +93,7 @@ def test_each_fold_is_scored_as_if_it_had_never_been_there(records):
         assert probabilities(scores.where(f"fold_no = {fold_no}")) == pytest.approx(probabilities(alone), abs=1e-10)
 
 
-def test_many_partitions_give_the_same_model(records):
+def test_many_partitions_give_the_same_model(records, small_tasks):
     assert probabilities(fit_one(records.repartition(40)).score(records)) == pytest.approx(
         probabilities(fit_one(records).score(records)), abs=1e-10
     )
@@ -134,7 +134,7 @@ def test_one_class_and_empty_folds(records):
 
 
 @pytest.mark.parametrize("slice_size", [10**6, 150])
-def test_packed_fold_metrics_equal_those_of_the_listed_scores(records, slice_size):
+def test_packed_fold_metrics_equal_those_of_the_listed_scores(records, small_tasks, slice_size):
     # A third of the records look alike, so one tied score is larger than a slice.
     typical = {"helpful": 1.0, "harmful": 50.0, "free": 5.0, "free_missing": 0, "ward": "north"}
     alike = {name: F.when(F.expr("record_id % 3 = 0"), value).otherwise(F.col(name)) for name, value in typical.items()}
