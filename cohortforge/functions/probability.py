@@ -47,4 +47,4 @@ def squared_error(probability: Column, label: Column) -> Column:
 def log_loss(probability: Column, label: Column) -> Column:
     """The negative natural logarithm of the clipped probability given to what happened."""
     clipped = clip(probability)
-    return -F.log(F.when(label == 1, clipped).otherwise(1 - clipped))
+    return -F.log(F.when(label > 0, clipped).otherwise(1 - clipped))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -40,11 +41,15 @@ class Term(NamedTuple):
     def contribution(self) -> str:
         """The term as SQL. In a sum of centred terms it is also the feature's Shapley value."""
         value, centre = quoted(self.feature), sql_double(self.centre)
-        if self.level_weights is None:
-            held = f"least(greatest(coalesce({value}, {centre}), {sql_double(self.low)}), {sql_double(self.high)})"
-            return f"{sql_double(self.weight)} * ({held} - {centre})"
-        weights = [f"WHEN {sql_string(level)} THEN {sql_double(w)}" for level, w in self.level_weights.items()]
-        return f"(CASE {value} {' '.join(weights)} ELSE 0D END - {centre})" if weights else "0D"
+        if self.level_weights:
+            weights = (f"WHEN {sql_string(level)} THEN {sql_double(w)}" for level, w in self.level_weights.items())
+            return f"(CASE {value} {' '.join(weights)} ELSE 0D END - {centre})"
+        if not self.weight:
+            return "0D"
+        value = f"coalesce({value}, {centre})"
+        if (self.low, self.high) != (-math.inf, math.inf):
+            value = f"least(greatest({value}, {sql_double(self.low)}), {sql_double(self.high)})"
+        return f"{sql_double(self.weight)} * ({value} - {centre})"
 
 
 @dataclass(frozen=True)

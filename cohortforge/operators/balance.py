@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.operators.frames import per_variable, with_all
-from cohortforge.session import materialize
+from cohortforge.session import concurrently, materialize
 
 # Level differences whose sizes lie this close together are a tie.
 _TIE = 1e-12
@@ -132,21 +132,31 @@ def compare_groups(
     frame: DataFrame, group: str, sides: Sequence[str], numeric: Sequence[str], categorical: Sequence[str]
 ) -> Comparison:
     """Compare the rows whose ``group`` is the first of ``sides`` with those where it is the second."""
-    counts = [f"{side}_n" for side in sides]
-    per_side = [Moments.of(F.when(F.col(group) == side, F.col("value"))).aliased(side) for side in sides]
-    first, second = map(Moments.named, sides)
-    numbers = per_variable(frame, numeric, "double", [], *per_side[0], *per_side[1]).select(
-        "variable", *first.described(sides[0]), *second.described(sides[1]), mean_difference(first, second).alias("smd")
+    numbers, levels = concurrently(
+        frame.sparkSession,
+        lambda: materialize(_number_balance(frame, group, sides, numeric)),
+        lambda: level_balance(frame, group, sides, categorical),
     )
-    levels = level_balance(frame, group, sides, categorical)
+    counts = [f"{side}_n" for side in sides]
     categories = _worst_level(levels, ["variable"], *(F.sum(name).alias(name) for name in counts))
     both = numbers.unionByName(categories, allowMissingColumns=True)
     kind = F.when(F.col("variable").isin(list(categorical)), "categorical").otherwise("numeric")
     summary = with_all(both, "variable", [*numeric, *categorical], zeros=counts)
-    summary = summary.withColumn("smd", F.when(first.n + second.n == 0, 0.0).otherwise(F.col("smd")))
+    summary = summary.withColumn("smd", F.when(F.greatest(*counts) == 0, 0.0).otherwise(F.col("smd")))
     return Comparison(materialize(summary.select("variable", kind.alias("kind"), *numbers.columns[1:])), levels)
 
 
+def _number_balance(frame: DataFrame, group: str, sides: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """Per variable: count, mean and standard deviation on both ``sides``, and their ``smd``."""
+    which = F.when(F.col(group) == sides[0], True).when(F.col(group) == sides[1], False)
+    compared = frame.withColumn("is_first", which)
+    own, is_first = Moments.named("own"), F.col("is_first")
+    per_side = per_variable(compared, variables, "double", ["is_first"], *Moments.of(F.col("value")).aliased("own"))
+    first, second = (Moments(*(F.max(F.when(side, part)) for part in own)) for side in (is_first, ~is_first))
+    smd = mean_difference(first, second).alias("smd")
+    return per_side.groupBy("variable").agg(*first.described(sides[0]), *second.described(sides[1]), smd)
+
+
 def against_the_rest(frame: DataFrame, group: str, variables: Sequence[str]) -> DataFrame:
     """Compare the numbers of every value of ``group`` (columns ``own_*``) with all other rows (``rest_*``).
 

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder, which counts only once it holds Spark's ``_SUCCESS``
 marker. Readers take the newest such folder. So a rerun replaces a dataset in one step, a stopped
-job leaves the earlier version in force, and nothing is ever deleted.
+job leaves the earlier version in force, and nothing is ever deleted. A dataset must have one writer at a time.
 """
 
 from __future__ import annotations
