@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.clinical import CLINICAL, CLINICAL_TYPES, ONSET
 from cohortforge.operators.cleaning import clean
-from cohortforge.operators.frames import literal_table
+from cohortforge.operators.frames import is_small, literal_table
 from cohortforge.operators.ordering import top_per_group
 from cohortforge.session import concurrently, materialize
 from cohortforge.sources.store import Store
@@ -60,9 +60,19 @@ def _merge(store: Store, entries: DataFrame, translations: Mapping[str, str]) ->
     newer = latest.join(held, "patient_id", "left").where("held IS NULL OR struct(edited_at, entry_id) > held")
     changes = materialize(clean(newer.selectExpr(*_COLUMNS), translations))
     if changed := _shards(changes):
-        unchanged = read_patients(store, changed).join(changes.select("patient_id"), "patient_id", "left_anti")
-        merged = unchanged.unionByName(changes).withColumn("shard", F.expr(_SHARD))
-        store.write("patients", merged.hint("rebalance", "shard"), partition_by=["shard"])
+        store.write("patients", _with_changes(read_patients(store, changed), changes), partition_by=["shard"])
+
+
+def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored patients with the changes applied, divided such that a task writes to few shards.
+
+    Stored rows come in that order. If the changed ids can be broadcast, they keep it and are never shuffled.
+    """
+    ids = changes.select("patient_id")
+    stored, changes = (rows.withColumn("shard", F.expr(_SHARD)) for rows in (stored, changes))
+    if is_small(ids):
+        return stored.join(F.broadcast(ids), "patient_id", "left_anti").unionByName(changes.hint("rebalance", "shard"))
+    return stored.join(ids, "patient_id", "left_anti").unionByName(changes).hint("rebalance", "shard")
 
 
 def _shards(entries: DataFrame) -> set[int]:

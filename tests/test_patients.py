@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortforge.plans.patients import PATIENTS_PER_RANGE, merge_delivery, read_patients
+from cohortforge.sources.store import Store
 from tests.support import moment, table
 
 FAR_AWAY = 5 * PATIENTS_PER_RANGE
@@ -42,6 +43,13 @@ def test_the_latest_entry_replaces_the_whole_row(store, order):
     assert [row.entry_id for row in store.read("entries_without_patient/second").collect()] == [6]
 
 
+def test_changes_too_many_to_broadcast_give_the_same_table(spark, store, monkeypatch, like_a_cluster):
+    merge(store, *DELIVERIES)
+    monkeypatch.setattr("cohortforge.plans.patients.is_small", lambda ids: False)
+    merge(shuffled := Store(spark), *DELIVERIES)
+    assert sorted(read_patients(shuffled).collect()) == sorted(read_patients(store).collect())
+
+
 def test_only_changed_shards_are_written(store):
     merge(store, "first", "third", "third", "first")
     shards = [
