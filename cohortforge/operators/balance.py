@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.operators.frames import per_variable, with_all
+from cohortforge.operators.ordering import for_reading
 from cohortforge.session import concurrently, materialize
 
 # Level differences whose sizes lie this close together are a tie.
@@ -125,7 +126,7 @@ class Comparison(NamedTuple):
     def table(self) -> DataFrame:
         """The baseline table of a paper: each variable's line, and a line of kind ``level`` for each level."""
         levels = self.levels.withColumnRenamed("level_smd", "smd").withColumn("kind", F.lit("level"))
-        return self.summary.unionByName(levels, allowMissingColumns=True)
+        return for_reading(self.summary.unionByName(levels, allowMissingColumns=True), "variable", "level_text")
 
 
 def compare_groups(

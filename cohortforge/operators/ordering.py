@@ -72,3 +72,8 @@ def ranked(summary: DataFrame, by: Sequence[str], order: Sequence[Column | str],
 def falling(amount: Column | str) -> Column:
     """Order by a computed amount, largest first, such that noise beyond 12 decimals counts as a tie."""
     return F.round(amount, 12).desc_nulls_last()
+
+
+def for_reading(report: DataFrame, *order: str) -> DataFrame:
+    """Lay out a report that people open as files: one sorted file if it is small, and as many as its size needs."""
+    return report.hint("rebalance").sortWithinPartitions(*order)

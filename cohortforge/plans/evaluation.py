@@ -10,6 +10,7 @@ from cohortforge.functions.probability import predicted_label
 from cohortforge.models.selection import TUNING_DEAL
 from cohortforge.operators import calibration, decisions, metrics, trials
 from cohortforge.operators.cohort import SIDES, age_groups, with_case_columns
+from cohortforge.operators.ordering import for_reading
 from cohortforge.operators.recalibration import fit_recalibration
 from cohortforge.plans import inputs
 from cohortforge.plans.jobs import job
@@ -38,7 +39,8 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def recalibration_fit(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Fit each model's recalibration on its out-of-fold predictions, and store the parameters as JSON."""
     fitted = fit_recalibration(inputs.predictions(spark, data_dir, "oof"), MODEL)
-    return (store or Store(spark)).keep("logged_recalibrations", fitted.withColumnRenamed("n", "n_train").coalesce(1))
+    parameters = for_reading(fitted.withColumnRenamed("n", "n_train"), *MODEL)
+    return (store or Store(spark)).keep("logged_recalibrations", parameters)
 
 
 @job
@@ -84,7 +86,7 @@ def threshold_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_curve(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Weigh each model against treating all or none, at fifteen thresholds, and store the curves as CSV."""
     curves = decisions.net_benefit(inputs.calibrated_predictions(spark, data_dir, "test"), MODEL)
-    return (store or Store(spark)).keep("logged_decision_curves", curves)
+    return (store or Store(spark)).keep("logged_decision_curves", for_reading(curves, *MODEL, "threshold"))
 
 
 @job

@@ -114,3 +114,10 @@ def test_specifications_are_flattened_to_any_depth(spark, tmp_path, store):
     }
     assert found == dict.fromkeys(found, common)
     assert {line["model_id"]: line["params"] for line in json_lines(store, "model_spec")}[0] == settings
+
+
+def test_the_decision_curves_are_one_file_in_reading_order(spark, tiny_dir, store):
+    curves = evaluation.decision_curve(spark, tiny_dir, store)
+    (file,) = Path(store.latest("logged_decision_curves")).glob("*.csv")
+    lines = [line.split(",") for line in file.read_text().splitlines()[1:]]
+    assert [(int(line[0]), float(line[1])) for line in lines] == sorted(keyed(curves, "model_id", "threshold"))
