@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
-import math
+import json
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.functions.constants import quoted, sql_double, sql_string
-from cohortforge.functions.probability import predicted_label, sigmoid
+from cohortforge.functions.probability import predicted_label, recalibrate, sigmoid
 from cohortforge.operators.frames import collect_bounded, derive, literal_table, require_columns
 
 MAX_TERMS = 10_000
 
+# Beyond its usual range, a number goes on at full slope for about this share of the range, and then flattens.
+_KNEE = 0.02
+_LEVELS_PER_BUCKET = 8
 _SCHEMA = (
-    "position int, base_value double, feature string, monotone_sign int, importance double, centre double, "
-    "weight double, low double, high double, level_weights map<string, double>"
+    "model_id bigint, cal_a double, cal_b double, base_value double, position int, feature string, monotone_sign int, "
+    "importance double, centre double, weight double, low double, high double, level_weights map<string, double>"
 )
 
 
+def softened(values: np.ndarray, low: float, high: float) -> np.ndarray:
+    """The values as they are within a range, and on a logarithmic scale outside it. Different values stay different."""
+    inside, knee = np.clip(values, low, high), _KNEE * (high - low)
+    return inside + np.sign(values - inside) * knee * (np.log(knee + np.abs(values - inside)) - np.log(knee))
+
+
 class Term(NamedTuple):
     """What one feature adds to the log-odds. Over the training records it averages 0, with spread ``importance``.
 
-    A number adds ``weight`` times its distance from ``centre``, after being held between ``low`` and ``high``;
-    a missing one adds nothing. A category adds the weight of its level, 0 for any other, less ``centre``.
+    A number, ``softened`` outside ``low`` and ``high`` if these are set, adds ``weight`` times its distance from
+    ``centre``; a missing one adds nothing. A category adds the weight of its level, 0 for any other, less ``centre``.
     """
 
     feature: str
@@ -42,14 +53,25 @@ class Term(NamedTuple):
         """The term as SQL. In a sum of centred terms it is also the feature's Shapley value."""
         value, centre = quoted(self.feature), sql_double(self.centre)
         if self.level_weights:
-            weights = (f"WHEN {sql_string(level)} THEN {sql_double(w)}" for level, w in self.level_weights.items())
-            return f"(CASE {value} {' '.join(weights)} ELSE 0D END - {centre})"
+            return f"(coalesce({self._level_weight(value)}, 0D) - {centre})"
         if not self.weight:
             return "0D"
-        value = f"coalesce({value}, {centre})"
-        if (self.low, self.high) != (-math.inf, math.inf):
-            value = f"least(greatest({value}, {sql_double(self.low)}), {sql_double(self.high)})"
-        return f"{sql_double(self.weight)} * ({value} - {centre})"
+        number = value if self.low is None else self._softened(value)
+        return f"{sql_double(self.weight)} * (coalesce({number}, {centre}) - {centre})"
+
+    def _softened(self, value: str) -> str:
+        low, high, knee = map(sql_double, (self.low, self.high, _KNEE * (self.high - self.low)))
+        below = f"WHEN {value} < {low} THEN {low} - {knee} * (ln({knee} + {low} - {value}) - ln({knee}))"
+        above = f"WHEN {value} > {high} THEN {high} + {knee} * (ln({knee} + {value} - {high}) - ln({knee}))"
+        return f"CASE {below} {above} ELSE {value} END"
+
+    def _level_weight(self, value: str) -> str:
+        """Spark searches a map from end to end, so the levels are hashed into many small ones."""
+        buckets = [{} for _ in range(len(self.level_weights) // _LEVELS_PER_BUCKET + 1)]
+        for level, weight in self.level_weights.items():
+            buckets[zlib.crc32(level.encode()) % len(buckets)][level] = weight
+        table = f"from_json({sql_string(json.dumps(buckets))}, 'array<map<string, double>>')"
+        return f"{table}[int(crc32({value}) % {len(buckets)})][{value}]"
 
 
 @dataclass(frozen=True)
@@ -58,16 +80,21 @@ class AdditiveModel:
 
     base_value: float
     terms: Sequence[Term]
+    model_id: int = 1
+    cal_a: float | None = None
+    cal_b: float | None = None
 
     @classmethod
     def load(cls, table: DataFrame) -> AdditiveModel:
         """The model that this table of terms describes."""
         rows = sorted(collect_bounded(table, MAX_TERMS, "The model"), key=lambda row: row.position)
-        return cls(rows[0].base_value, [Term(*(row[name] for name in Term._fields)) for row in rows])
+        head, terms = rows[0], [Term(*(row[name] for name in Term._fields)) for row in rows]
+        return cls(head.base_value, terms, head.model_id, head.cal_a, head.cal_b)
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The model as a table of ``terms``: one row per feature, in order."""
-        rows = [(position, self.base_value, *term) for position, term in enumerate(self.terms)]
+        head = (self.model_id, self.cal_a, self.cal_b, self.base_value)
+        rows = [(*head, position, *term) for position, term in enumerate(self.terms)]
         return {"terms": literal_table(spark, rows, _SCHEMA)}
 
     @property
@@ -82,13 +109,19 @@ class AdditiveModel:
 
     def explain(self, records: DataFrame) -> DataFrame:
         """Add ``contributions``, one per feature. With ``base_value`` they add up to the record's log-odds."""
-        require_columns(records, self.features, "The input of the outcome model")
+        self.require_features(records)
         amounts = ", ".join(term.contribution() for term in self.terms)
         return derive(records, {"contributions": f"array({amounts})"})
 
     def score(self, records: DataFrame) -> DataFrame:
-        """Add ``contributions``, ``log_odds``, ``y_pred_proba`` and ``y_pred_label``."""
+        """Add ``contributions``, ``log_odds``, ``y_pred_proba``, ``y_pred_label`` and the calibrated ``proba_good``."""
         log_odds = F.aggregate("contributions", F.lit(self.base_value), lambda total, amount: total + amount)
         summed = self.explain(records).withColumn("log_odds", log_odds)
-        scored = summed.withColumn("y_pred_proba", sigmoid(F.col("log_odds")))
-        return scored.withColumn("y_pred_label", predicted_label(F.col("y_pred_proba")))
+        raw = F.col("y_pred_proba")
+        return summed.withColumn("y_pred_proba", sigmoid(F.col("log_odds"))).withColumns(
+            {"y_pred_label": predicted_label(raw), "proba_good": recalibrate(raw, self.cal_a, self.cal_b)}
+        )
+
+    def require_features(self, records: DataFrame) -> None:
+        """Fail unless ``records`` has every feature of the model."""
+        require_columns(records, self.features, "The input of the outcome model")

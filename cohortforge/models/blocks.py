@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.session import scratch_table
+
 Batches = Iterable[pa.RecordBatch]
 
 # The most partial sums that are added up in one place.
@@ -30,30 +33,43 @@ _CODEC = "zstd"
 
 
 class Blocks:
-    """A table of which each Arrow batch has been turned into records of ``dtype`` by ``encode``.
+    """A table of blocks, each an array of records of ``dtype``."""
+
+    def __init__(self, packed: DataFrame, dtype: np.dtype, n_rows: int):
+        self._dtype, self._n_rows, self.n_bytes = dtype, n_rows, n_rows * dtype.itemsize
+        self._n_tasks = max(min(packed.rdd.getNumPartitions(), n_rows // ROWS_PER_TASK), 1)
+        self._shares = packed.coalesce(self._n_tasks)
 
-    Use it as a context manager: the blocks are cached inside the ``with`` statement.
-    """
+    @classmethod
+    @contextmanager
+    def cached(
+        cls, frame: DataFrame, dtype: np.dtype, encode: Callable[[pa.RecordBatch, np.ndarray], None]
+    ) -> Iterator[Blocks]:
+        """The Arrow batches of a table as ``encode`` fills them in, cached inside a ``with`` statement."""
 
-    def __init__(self, frame: DataFrame, dtype: np.dtype, encode: Callable[[pa.RecordBatch, np.ndarray], None]):
         def pack(batches: Batches) -> Batches:
             for batch in batches:
                 block = np.zeros(batch.num_rows, dtype)
                 encode(batch, block)
                 yield _packed(block)
 
-        self._dtype = dtype
-        self._cached = frame.mapInArrow(pack, _PACKED)
-
-    def __enter__(self) -> Blocks:
-        self._cached.persist(StorageLevel.MEMORY_AND_DISK)
-        n_rows = (self._cached.agg(F.sum("n_bytes")).first()[0] or 0) // self._dtype.itemsize
-        self._n_tasks = max(min(self._cached.rdd.getNumPartitions(), n_rows // ROWS_PER_TASK), 1)
-        self._shares = self._cached.coalesce(self._n_tasks)
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._cached.unpersist()
+        packed = frame.mapInArrow(pack, _PACKED).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield cls(packed, dtype, (packed.agg(F.sum("n_bytes")).first()[0] or 0) // dtype.itemsize)
+        finally:
+            packed.unpersist()
+
+    @contextmanager
+    def changed(self, dtype: np.dtype, change: Callable[[np.ndarray], np.ndarray]) -> Iterator[Blocks]:
+        """The same records after a ``change`` of each block, kept in the shared folder inside a ``with`` statement."""
+        before = self._dtype
+        packed = self._shares.mapInArrow(lambda batches: map(_packed, map(change, _blocks(batches, before))), _PACKED)
+        with scratch_table(packed) as stored:
+            yield Blocks(stored, dtype, self._n_rows)
+
+    def gathered(self) -> np.ndarray:
+        """All records in one array. The caller must have checked ``n_bytes``."""
+        return np.concatenate([np.zeros(0, self._dtype), *_unpacked(self._shares.toArrow().to_batches(), self._dtype)])
 
     def total(self, shape: tuple[int, ...], measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of ``measure`` over all blocks. Partial sums are added in a tree, not all in one place."""

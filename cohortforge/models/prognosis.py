@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.clinical import MONOTONE_SIGNS, PRODUCTS
+from cohortforge.clinical import MONOTONE_SIGNS, PREDICTORS, PRODUCTS
 from cohortforge.functions.constants import constant, quoted, sql_string
+from cohortforge.models.storage import Model
 from cohortforge.models.trees import TreeModel
 from cohortforge.operators.cohort import with_features
 from cohortforge.operators.contributions import strongest
@@ -22,7 +23,7 @@ from cohortforge.operators.rules import first_broken
 _NO_CHANGE = 1e-9
 
 
-def answer_requests(requests: DataFrame, form: Form, model: TreeModel) -> DataFrame:
+def answer_requests(requests: DataFrame, form: Form, model: Model) -> DataFrame:
     """One answer per request, from a table or a stream. A vessel and side that disagree are flagged."""
     scored = model.score(with_features(form.complete(requests)))
     return scored.select(
@@ -33,10 +34,11 @@ def answer_requests(requests: DataFrame, form: Form, model: TreeModel) -> DataFr
         "proba_good",
         (1 - F.col("proba_good")).alias("proba_poor"),
         first_broken(SITE_CONFLICTS).isNotNull().alias("site_conflict"),
+        F.expr(" + ".join(f"int({name} IS NULL)" for name in PREDICTORS)).alias("n_missing"),
     )
 
 
-def explain_requests(requests: DataFrame, form: Form, model: TreeModel, k: int) -> DataFrame:
+def explain_requests(requests: DataFrame, form: Form, model: Model, k: int) -> DataFrame:
     """The ``k`` features that move each request's prognosis most, once its gaps are filled with defaults."""
     features = with_features(form.complete(requests))
     model.require_features(features)

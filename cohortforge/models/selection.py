@@ -43,11 +43,11 @@ FAMILIES = {
         TreeTrainer,
         TreeSettings,
         {
-            "n_trees": (60, 200),
-            "learning_rate": (0.02, 0.15),
-            "max_depth": (3, 5),
+            "max_trees": (200, 600),
+            "learning_rate": (0.005, 0.05),
+            "max_leaves": (15, 45),
             "min_leaf_records": (50, 300),
-            "feature_share": (0.3, 0.8),
+            "feature_share": (0.4, 1.0),
             "l1": (0.1, 10.0),
             "l2": (0.1, 10.0),
         },
@@ -66,7 +66,7 @@ def propose_trials(family: Family, n_trials: int = N_TRIALS, seed: int = SEED) -
         return generator.sample([choices[trial % len(choices)] for trial in range(n_trials)], n_trials)
 
     def steps(low: float, high: float) -> list[float]:
-        decimals = None if isinstance(low, int) else 3
+        decimals = None if isinstance(low, int) else 4
         return [round(low * (high / low) ** ((step + 0.5) / n_trials), decimals) for step in range(n_trials)]
 
     values = {name: evenly(steps(*ends)) for name, ends in family.ranges.items()}
@@ -76,8 +76,16 @@ def propose_trials(family: Family, n_trials: int = N_TRIALS, seed: int = SEED) -
     return [family.settings(**{name: values[name][trial] for name in values}) for trial in range(n_trials)]
 
 
-def search(trainer: Trainer, trials: Sequence[Settings], deal: Deal = TUNING_DEAL) -> DataFrame:
-    """One row per trial: its choices, its cross-validated objective and its ``rank_no``."""
+class Search(NamedTuple):
+    """Per trial its choices, objective and ``rank_no``; the metrics of their ``folds``; and the ``best`` settings."""
+
+    trials: DataFrame
+    folds: DataFrame
+    best: Settings
+
+
+def search(trainer: Trainer, trials: Sequence[Settings], deal: Deal = TUNING_DEAL) -> Search:
+    """Cross-validate every trial on the same deal."""
     solutions = trainer.solve([fit for settings in trials for fit in fold_fits(settings, [deal])])
     folds = held_out_metrics(trainer, solutions).withColumn("trial_no", F.expr(f"int(fit_no DIV {deal.n_folds})"))
     # Every record is in the training part of all folds but one.
@@ -93,4 +101,5 @@ def search(trainer: Trainer, trials: Sequence[Settings], deal: Deal = TUNING_DEA
         f"trial_no int, n_train bigint, {flags}, class_weight string, settings_json string",
     )
     judged = choices.join(trial_objectives(folds).drop("n_folds", "n_ranked"), "trial_no")
-    return materialize(ranked(judged, [], best_first()))
+    ranking = materialize(ranked(judged, [], best_first()))
+    return Search(ranking, folds, trials[ranking.where("rank_no = 1").first().trial_no])

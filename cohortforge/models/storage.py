@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from cohortforge.models.additive import AdditiveModel
@@ -11,16 +12,22 @@ from cohortforge.sources.store import Store
 Model = AdditiveModel | TreeModel
 
 
-def keep_model(model: Model, store: Store, name: str = "outcome_model") -> Model:
-    """Store a model and load it again, so that every later score comes from what was stored."""
-    tables = model.tables(store.spark)
-    store.write_bundle(name, {part: partial(table.coalesce, 1) for part, table in tables.items()})
+def keep_model(
+    model: Model, store: Store, name: str = "outcome_model", beside: Mapping[str, DataFrame] | None = None
+) -> Model:
+    """Store a model, with any tables ``beside`` it, and load it again, so that scores come from what was stored."""
+    own = {part: partial(table.coalesce, 1) for part, table in model.tables(store.spark).items()}
+    store.write_bundle(name, own | {part: partial(table.hint, "rebalance") for part, table in (beside or {}).items()})
     return load_model(store, name)
 
 
 def load_model(store: Store, name: str = "outcome_model") -> Model:
     """The stored model, of whichever family it is."""
-    tables = store.read_bundle(name)
+    return model_of(store.read_bundle(name))
+
+
+def model_of(tables: Mapping[str, DataFrame]) -> Model:
+    """The model that the tables of a bundle describe."""
     if "terms" in tables:
         return AdditiveModel.load(tables["terms"])
     return TreeModel.load(tables["risk_models"], tables["model_trees"])

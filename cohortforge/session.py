@@ -2,60 +2,91 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_STARTUP_SETTINGS = {
+# No result depends on these settings, and no job sets them on a session that it is given.
+RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# No result depends on these settings; they only make the jobs quicker.
-SPEED_SETTINGS = {
     # A hot key is split even if an aggregation follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Fusing the steps on a whole registry row gives methods that the JVM compiles late or never, which is up to
     # ten times slower. Wide steps get ordinary generated code instead; narrow ones stay fused.
     "spark.sql.codegen.maxFields": "24",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job has more than the hundred pieces of generated code that Spark remembers by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("cohortforge").config(map={**_STARTUP_SETTINGS, **(settings or {})})
-    return tune((builder.master(master) if master else builder).getOrCreate())
+    builder = SparkSession.builder.appName("cohortforge").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune(spark: SparkSession, settings: Mapping[str, str] = SPEED_SETTINGS) -> SparkSession:
-    """Apply those of ``settings`` that the owner of the session has left unset."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside a ``with`` statement, apply those of ``settings`` that the owner of the session has left unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a one-machine session may do without the setting. It gets a temporary folder, which goes when Python exits.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="cohortforge-")
+        temporary = tempfile.TemporaryDirectory(prefix="cohortforge-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
 
 
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location, so that every scheme Spark can write to works."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+@contextmanager
+def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame`` as stored in a new folder inside the shared one, which is removed when the ``with`` statement ends."""
+    spark = frame.sparkSession
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    try:
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        files, path = resolve(spark, folder)
+        files.delete(path, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import functions as F
 
-from cohortforge.models.additive import AdditiveModel, Term
+from cohortforge.models.additive import AdditiveModel, Term, softened
 from cohortforge.models.features import FeatureSet
 from cohortforge.models.logistic import LogisticSettings, LogisticTrainer
 from cohortforge.models.training import Fit, fold_fits
@@ -26,7 +26,7 @@ FEATURES = FeatureSet(
     categories=("ward",),
     indicators={"free_missing": "free"},
     signs={"helpful": 1, "harmful": -1},
-    limits={"helpful": (-20, 20)},
+    usual={"helpful": (-20, 20)},
 )
 
 
@@ -118,10 +118,13 @@ def test_contributions_are_centred_and_add_up(spark, records):
     assert amounts.std(axis=0) == pytest.approx([term.importance for term in model.terms])
 
 
-def test_outliers_count_as_the_limit(records):
-    model = fit_one(records)
-    at_limit, beyond = (probabilities(model.score(records.withColumn("helpful", F.lit(x)))) for x in (20.0, 1e300))
-    assert at_limit == beyond
+def test_outliers_keep_their_order_without_dominating(spark, records):
+    model = fit_one(records.withColumn("helpful", F.expr("IF(record_id = 1, 1e300, helpful)")))
+    values = [-1e9, -21.0, -20.0, 0.0, 20.0, 20.5, 21.0, 1e4, 1e9]
+    term = model.terms[0]
+    amounts = literal_table(spark, zip(values), "helpful double").selectExpr(term.contribution()).toPandas().iloc[:, 0]
+    assert amounts.tolist() == pytest.approx(term.weight * (softened(np.array(values), -20, 20) - term.centre))
+    assert (np.diff(amounts) > 0).all() and amounts.max() < 2 * amounts[4]
 
 
 def test_one_class_and_empty_folds(records):
