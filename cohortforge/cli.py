@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from cohortforge.clinical import LAST_TRAIN_YEAR
 from cohortforge.errors import UsageError
 from cohortforge.models.selection import FAMILIES
-from cohortforge.plans import inputs, scoring, study
+from cohortforge.plans import inputs, releases, study
 from cohortforge.plans.jobs import all_jobs
 from cohortforge.plans.modelling import Recipe
 from cohortforge.plans.patients import merge_delivery
@@ -25,11 +25,11 @@ from cohortforge.streaming.serving import monitor_models, serve_requests
 _STREAMS = {
     "export_files": (
         take_in_exports,
-        lambda spark, data_dir: (read_map(spark, data_dir, "column_map"), inputs.translations(spark, data_dir)),
+        lambda spark, data_dir, _: (read_map(spark, data_dir, "column_map"), inputs.vocabulary(spark, data_dir)),
     ),
-    "registry_raw": (count_exclusions, lambda spark, data_dir: (inputs.translations(spark, data_dir),)),
-    "form_requests": (serve_requests, scoring.form_and_model),
-    "predictions": (monitor_models, lambda spark, data_dir: (inputs.models(spark, data_dir),)),
+    "registry_raw": (count_exclusions, lambda spark, data_dir, _: (inputs.vocabulary(spark, data_dir),)),
+    "form_requests": (serve_requests, releases.form_and_model),
+    "predictions": (monitor_models, lambda spark, data_dir, _: (inputs.models(spark, data_dir),)),
 }
 
 
@@ -63,13 +63,13 @@ def _convert(options: argparse.Namespace, store: Store) -> None:
 
 def _merge(options: argparse.Namespace, store: Store) -> None:
     entries = read_files(store.spark, options.entries, "registry_raw")
-    merge_delivery(store, options.name, entries, inputs.translations(store.spark, options.data))
+    merge_delivery(store, options.name, entries, inputs.vocabulary(store.spark, options.data))
 
 
 def _follow(options: argparse.Namespace, store: Store) -> None:
     start, static_inputs = _STREAMS[options.table]
     arriving = read_stream(store.spark, options.inbox, options.table)
-    start(arriving, *static_inputs(store.spark, options.data), store, options.every).awaitTermination()
+    start(arriving, *static_inputs(store.spark, options.data, store), store, options.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -22,6 +22,11 @@ def split_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 0), "")
 
 
+def first_record(text: Column) -> Column:
+    """The first of ``split_records``, without reading further; null if there is none."""
+    return F.nullif(F.regexp_extract(text, rf"\A{_BYTE_ORDER_MARK}?+(?:\r?+\n)*+({_RECORD})", 1), F.lit(""))
+
+
 def split_cells(record: Column) -> Column:
     """The cells of a record, still in their quotes."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"((?:{_QUOTED})?+[^,]*+),"), 1)

@@ -20,6 +20,7 @@ UNICODE_SPACES = " \t\n\r\v\f" + "".join(
 MISSING_MARKERS = ("", "none", "na", "n/a", "nan", "?")
 YES_TOKENS = ("yes", "ano", "1", "true", "y")
 NO_TOKENS = ("no", "ne", "0", "false", "n")
+YES_NO = {**dict.fromkeys(YES_TOKENS, True), **dict.fromkeys(NO_TOKENS, False)}
 
 # The reopening grades from worst to best, and the other spellings accepted for them.
 TICI_GRADES = ("0", "1", "2a", "2b", "2c", "3")
@@ -72,10 +73,9 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_yes_no(cell: Column) -> Column:
-    """1 for a spelling of yes, 0 for a spelling of no, otherwise null."""
-    meanings = {**dict.fromkeys(YES_TOKENS, 1), **dict.fromkeys(NO_TOKENS, 0)}
-    return constant(meanings, "map<string,int>")[F.lower(cell)]
+def parse_yes_no(cell: Column, spellings: Mapping[str, bool | None] = YES_NO) -> Column:
+    """1 for a spelling of yes, 0 for a spelling of no, in any case; otherwise null."""
+    return constant(spellings, "map<string,boolean>")[F.lower(cell)].cast("int")
 
 
 def tici_grade(cell: Column) -> Column:

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import REGISTRY_FIELDS
-from cohortforge.functions.constants import constant
-from cohortforge.operators.profile import null_counts
+from cohortforge.functions.constants import constant, quoted
+from cohortforge.operators.frames import literal_table
 from cohortforge.operators.quality import TIME_DESPITE_NO_DRUG, TIME_ORDER, VALIDATIONS
 from cohortforge.operators.quantiles import quantiles_of_counts, value_counts
-from cohortforge.operators.rules import violation_counts
 from cohortforge.session import concurrently, materialize
 
 OUTCOMES = ("sich", "cerebral_edema", "nihss_7d", "mrs90")
@@ -21,13 +19,19 @@ AUDIT_SECTIONS = ("shape", "missing", "outcomes", "violations")
 MOST_MISSING = 20
 FEW_LEVELS = 10
 
+_RULES = {"violations": (TIME_DESPITE_NO_DRUG, *TIME_ORDER), "data_quality": VALIDATIONS}
+_LINE = "section string, subject string, metric string, level_value double, amount double"
+
 
 def audit(cases: DataFrame, columns: Sequence[str] = REGISTRY_FIELDS) -> DataFrame:
     """Rows of ``section``, ``subject``, ``metric``, ``level_value`` and ``amount``; fewer than a hundred."""
-    gaps, outcomes, errors = concurrently(
-        cases.sparkSession, lambda: _shape_and_gaps(cases, columns), lambda: _outcomes(cases), lambda: _errors(cases)
+    spark = cases.sparkSession
+    surplus = cases.groupBy("patient_id").count().selectExpr("coalesce(sum(count - 1), 0)")
+    counted, (n_surplus,), outcomes = concurrently(
+        spark, lambda: _counted(cases, columns), surplus.first, lambda: _outcomes(cases).collect()
     )
-    return reduce(DataFrame.unionByName, [*gaps, *outcomes, *errors])
+    counted.append(("violations", "duplicate_patient_id", "count", None, n_surplus))
+    return literal_table(spark, counted + outcomes, _LINE).coalesce(1)
 
 
 def audit_document(report: DataFrame, columns: Sequence[str] = REGISTRY_FIELDS) -> DataFrame:
@@ -41,27 +45,32 @@ def audit_document(report: DataFrame, columns: Sequence[str] = REGISTRY_FIELDS)
     return report.agg(F.struct(listed, *map(section, AUDIT_SECTIONS)).alias("audit"), section("data_quality"))
 
 
-def _lines(frame: DataFrame, section: str, subject: str, level: str = "NULL", **amounts: str) -> DataFrame:
-    """One line per row of ``frame`` and named amount. Subject, level and amounts are SQL expressions."""
+def _lines(outcomes: DataFrame, level: str, **amounts: str) -> DataFrame:
+    """One line per row of ``outcomes`` and named amount. The level and the amounts are SQL expressions."""
     metrics = ", ".join(f"'{metric}', double({amount})" for metric, amount in amounts.items())
-    return frame.selectExpr(
-        f"'{section}' AS section",
-        f"{subject} AS subject",
-        f"double({level}) AS level_value",
-        f"explode(map({metrics})) AS (metric, amount)",
-    ).select("section", "subject", "metric", "level_value", "amount")
+    return outcomes.selectExpr("*", f"explode(map({metrics})) AS (metric, amount)").selectExpr(
+        "'outcomes' AS section", "variable AS subject", "metric", f"double({level}) AS level_value", "amount"
+    )
 
 
-def _shape_and_gaps(cases: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
-    nulls = materialize(null_counts(cases, columns))
-    worst = nulls.orderBy(F.desc("n_null"), "variable").limit(MOST_MISSING)
+def _counted(cases: DataFrame, columns: Sequence[str]) -> list[tuple]:
+    """The lines on shape, gaps and offenders, all from one aggregation."""
+    checks = [(section, rule) for section, rules in _RULES.items() for rule in rules]
+    n_rows, gaps, offenders = cases.selectExpr(
+        "count(*)",
+        f"array({', '.join(f'count(*) - count({quoted(name)})' for name in columns)})",
+        f"array({', '.join(f'count_if({rule.broken})' for _, rule in checks)})",
+    ).first()
+    worst = sorted(zip(columns, gaps), key=lambda gap: (-gap[1], gap[0]))[:MOST_MISSING]
     return [
-        _lines(nulls.selectExpr("max(n_rows) AS n_rows"), "shape", "'table'", rows="n_rows", cols=str(len(columns))),
-        _lines(worst, "missing", "variable", fraction="try_divide(n_null, n_rows)"),
+        ("shape", "table", "rows", None, n_rows),
+        ("shape", "table", "cols", None, len(columns)),
+        *(("missing", name, "fraction", None, n_null / n_rows if n_rows else None) for name, n_null in worst),
+        *((section, rule.name, "count", None, count) for (section, rule), count in zip(checks, offenders)),
     ]
 
 
-def _outcomes(cases: DataFrame) -> list[DataFrame]:
+def _outcomes(cases: DataFrame) -> DataFrame:
     """Counts per value for outcomes with few values; range, median and gaps for the others."""
     counts = materialize(value_counts(cases, OUTCOMES))
     sizes = counts.groupBy("variable").agg(
@@ -71,19 +80,5 @@ def _outcomes(cases: DataFrame) -> list[DataFrame]:
     spread = quantiles_of_counts(counts, {"low": 0, "middle": 0.5, "high": 1}).join(sizes.where(~few), "variable")
     # The sizes have one row per outcome.
     listed = counts.join(F.broadcast(sizes.where(few)), "variable")
-    return [
-        _lines(listed, "outcomes", "variable", level="value", count="n"),
-        _lines(spread, "outcomes", "variable", min="low", median="middle", max="high", n_missing="n_missing"),
-    ]
-
-
-def _errors(cases: DataFrame) -> list[DataFrame]:
-    """The offenders of the logic checks and of the validation rules, and the records beyond a patient's first."""
-    sections = {"violations": (TIME_DESPITE_NO_DRUG, *TIME_ORDER), "data_quality": VALIDATIONS}
-    counts = materialize(violation_counts(cases, [rule for rules in sections.values() for rule in rules]))
-    surplus = cases.groupBy("patient_id").count().selectExpr("coalesce(sum(count - 1), 0) AS surplus")
-    lines = [_lines(surplus, "violations", "'duplicate_patient_id'", count="surplus")]
-    for section, rules in sections.items():
-        own = counts.where(F.col("rule_name").isin([rule.name for rule in rules]))
-        lines.append(_lines(own, section, "rule_name", count="n_offenders"))
-    return lines
+    summaries = _lines(spread, "NULL", min="low", median="middle", max="high", n_missing="n_missing")
+    return _lines(listed, "value", count="n").union(summaries)

@@ -6,8 +6,9 @@ Cleaning is row-local and touches only the columns that a frame has. Select what
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import BINARIES, CATEGORIES, CLINICAL, MEASURES, NO_FINDING, ONSET, REGISTRY_FIELDS
@@ -23,29 +24,41 @@ _NUMBER_STEPS = (text.parse_decimal, text.finite)
 _WITHOUT_DRUG = {"onset_to_ivt_min": "NULL", "ivt_different_hospital": f"'{NO_FINDING}'"}
 
 
-def text_steps(translations: Mapping[str, str]) -> tuple[CellStep, ...]:
+@dataclass(frozen=True)
+class Vocabulary:
+    """What centres write: whole-cell ``translations`` for all columns, and lower-case spellings of yes and no."""
+
+    translations: Mapping[str, str] = field(default_factory=dict)
+    yes_no: Mapping[str, bool | None] = field(default_factory=text.YES_NO.copy)
+
+    def parse_yes_no(self, cell: Column) -> Column:
+        """1, 0 or null for a cell of a yes/no field."""
+        return text.parse_yes_no(cell, self.yes_no)
+
+
+def text_steps(vocabulary: Vocabulary) -> tuple[CellStep, ...]:
     """What happens to every cell, in order: trimming, translation, and missing markers to null."""
-    return text.trim_spaces, text.translator(translations), text.blank_missing_marker
+    return text.trim_spaces, text.translator(vocabulary.translations), text.blank_missing_marker
 
 
 def normalise_text(
-    raw: DataFrame, translations: Mapping[str, str], columns: Sequence[str] = (*ONSET, *CLINICAL)
+    raw: DataFrame, vocabulary: Vocabulary, columns: Sequence[str] = (*ONSET, *CLINICAL)
 ) -> DataFrame:
     """Apply the text steps alone; all cells stay text."""
-    return convert_cells(raw, (columns, text_steps(translations)))
+    return convert_cells(raw, (columns, text_steps(vocabulary)))
 
 
-def clean(raw: DataFrame, translations: Mapping[str, str]) -> DataFrame:
+def clean(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Apply the text steps, convert measures, yes/no fields and grades, and clear details of a drug not given."""
-    return _clear_drug_details(convert_cells(raw, *_conversions(translations)))
+    return _clear_drug_details(convert_cells(raw, *_conversions(vocabulary)))
 
 
-def _conversions(translations: Mapping[str, str]) -> list[tuple[Sequence[str], Sequence[CellStep]]]:
+def _conversions(vocabulary: Vocabulary) -> list[tuple[Sequence[str], Sequence[CellStep]]]:
     """All steps by group of columns. A typed value needs none for missing markers, which fail its conversion."""
-    trim, translate, blank_markers = text_steps(translations)
+    trim, translate, blank_markers = text_steps(vocabulary)
     return [
         (MEASURES, (trim, translate, *_NUMBER_STEPS)),
-        (BINARIES, (trim, translate, text.parse_yes_no)),
+        (BINARIES, (trim, translate, vocabulary.parse_yes_no)),
         (("tici",), (trim, translate, text.tici_grade)),
         ((*ONSET, *FREE_CATEGORIES), (trim, translate, blank_markers)),
     ]
@@ -58,23 +71,23 @@ def _clear_drug_details(typed: DataFrame) -> DataFrame:
     return derive(typed, {name: f"IF(ivt_given = 0, {_WITHOUT_DRUG[name]}, {name})" for name in present})
 
 
-def cleaning_summary(raw: DataFrame, translations: Mapping[str, str]) -> DataFrame:
+def cleaning_summary(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per field, in one scan: what is missing after cleaning and how many numbers could not be read.
 
     The row of the drug time also shows how often that time is known when the drug was given.
     """
     measures = [name for name in MEASURES if name in raw.columns]
-    others = [(columns, steps) for columns, steps in _conversions(translations) if columns != MEASURES]
-    half_done = convert_cells(raw, (measures, text_steps(translations)), *others)
+    others = [(columns, steps) for columns, steps in _conversions(vocabulary) if columns != MEASURES]
+    half_done = convert_cells(raw, (measures, text_steps(vocabulary)), *others)
     entered = derive(half_done, {f"{name}_entered": f"{name} IS NOT NULL" for name in measures})
     typed = convert_cells(entered, (measures, _NUMBER_STEPS))
     marked = derive(typed, {f"{name}_lost": f"{name}_entered AND {name} IS NULL" for name in measures})
     return _summarise(_clear_drug_details(marked))
 
 
-def stored_cleaning_summary(raw: DataFrame, translations: Mapping[str, str], cleaned: DataFrame) -> DataFrame:
+def stored_cleaning_summary(raw: DataFrame, vocabulary: Vocabulary, cleaned: DataFrame) -> DataFrame:
     """``cleaning_summary`` where the ``cleaned`` table is stored already, so that only measures are converted again."""
-    losses = cleaning_summary(raw.select(*MEASURES), translations).select("variable", "n_coerced")
+    losses = cleaning_summary(raw.select(*MEASURES), vocabulary).select("variable", "n_coerced")
     gaps = _summarise(cleaned)
     return gaps.drop("n_coerced").join(losses, "variable", "left").select(*gaps.columns)
 
@@ -94,7 +107,7 @@ def _summarise(cleaned: DataFrame) -> DataFrame:
     return summary_lines(cleaned, "variable", {name: figures(name) for name in fields})
 
 
-def spellings(raw: DataFrame, translations: Mapping[str, str], variables: Sequence[str]) -> DataFrame:
+def spellings(raw: DataFrame, vocabulary: Vocabulary, variables: Sequence[str]) -> DataFrame:
     """Every distinct cell of ``variables``, how often it occurs and what the text steps make of it.
 
     Cells are counted first, so each spelling is cleaned once.
@@ -104,21 +117,21 @@ def spellings(raw: DataFrame, translations: Mapping[str, str], variables: Sequen
         "variable",
         F.col("value").alias("raw_text"),
         F.col("value").alias("cleaned_text"),
-        text.trim_spaces(F.col("value")).isin(list(translations)).alias("translated"),
+        text.trim_spaces(F.col("value")).isin(list(vocabulary.translations)).alias("translated"),
         "n_rows",
     )
-    return normalise_text(listed, translations, ["cleaned_text"])
+    return normalise_text(listed, vocabulary, ["cleaned_text"])
 
 
-def lost_values(raw: DataFrame, translations: Mapping[str, str]) -> DataFrame:
+def lost_values(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The entries that are neither missing nor convertible, with the rows and centres they occur in."""
     measures, binaries = ([name for name in kind if name in raw.columns] for kind in (MEASURES, BINARIES))
     cells = raw.select("centre_id", F.posexplode(F.array(*measures, *binaries)).alias("position", "cell"))
     cell = F.col("cell")
-    for step in text_steps(translations):
+    for step in text_steps(vocabulary):
         cells = cells.withColumn("cell", step(cell))
     number = text.finite(text.parse_decimal(cell))
-    converted = F.when(F.col("position") < len(measures), number).otherwise(text.parse_yes_no(cell))
+    converted = F.when(F.col("position") < len(measures), number).otherwise(vocabulary.parse_yes_no(cell))
     # A filter would be pushed below the steps and repeat them. This generator gives no row for a null.
     lost = cells.withColumn("lost_text", F.explode(F.when(cell.isNotNull() & converted.isNull(), F.array(cell))))
     variable = constant([*measures, *binaries], "array<string>")[F.col("position")].alias("variable")

@@ -47,11 +47,27 @@ def with_onset_year(cases: DataFrame) -> DataFrame:
 
 
 def with_split(cases: DataFrame, last_train_year: int = LAST_TRAIN_YEAR) -> DataFrame:
-    """Add ``onset_year`` and ``split``. A case without a date is train, which keeps the test years pure."""
+    """Add ``onset_year`` and ``split``. A case without a readable date is train, whichever year it is from."""
     side = F.when(F.col("onset_year") > last_train_year, "test").otherwise("train")
     return with_onset_year(cases).withColumn("split", side)
 
 
+def undated_entries(entries: DataFrame, last_train_year: int = LAST_TRAIN_YEAR) -> DataFrame:
+    """How many entries are train only for want of a readable onset date, and how many of them have an outcome."""
+    named_year = "try_cast(regexp_extract(onset_date, '(?<![0-9])((?:19|20)[0-9]{2})', 1) AS int)"
+    unreadable = "onset_year IS NULL AND onset_date IS NOT NULL"
+    kinds = {
+        "missing": "onset_date IS NULL",
+        "unreadable": unreadable,
+        "unreadable_naming_test_year": f"{unreadable} AND {named_year} > {last_train_year}",
+    }
+    lines = {
+        kind: {"n_entries": f"count_if({holds})", "n_with_outcome": f"count_if({holds} AND {HAS_OUTCOME})"}
+        for kind, holds in kinds.items()
+    }
+    return summary_lines(with_onset_year(entries), "onset_date_is", lines)
+
+
 def one_side(cases: DataFrame, side: str, last_train_year: int = LAST_TRAIN_YEAR) -> DataFrame:
     """The train or the test cases of a table with typed dates, by a filter that reaches the scan."""
     onset, last_day = F.col("onset_date"), datetime.date(last_train_year, 12, 31)
@@ -79,12 +95,12 @@ def model_ready(validated: DataFrame) -> DataFrame:
     return with_indicators(with_onset_year(validated.drop("nihss_7d_flag", "n_blanked")))
 
 
-def labelled_features(cohort: DataFrame) -> DataFrame:
-    """The cases of a split cohort that have an outcome: ids, ``split``, ``y_true`` (1 is good) and the features."""
+def labelled_features(cohort: DataFrame, *others: str) -> DataFrame:
+    """The cases of a split cohort with an outcome: ids, ``split``, ``y_true`` (1 is good), features and ``others``."""
     require_columns(cohort, ["record_id", "patient_id", "split", "mrs90"], "The cohort")
     observed = with_features(cohort.where(HAS_OUTCOME))
     label = f"int(mrs90 <= {WORST_GOOD_MRS}) AS y_true"
-    return observed.selectExpr("record_id", "patient_id", "split", label, *FEATURES)
+    return observed.selectExpr("record_id", "patient_id", "split", label, *FEATURES, *others)
 
 
 def checked_label(name: str) -> Column:

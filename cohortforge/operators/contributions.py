@@ -90,12 +90,16 @@ def strongest_with_values(explanations: DataFrame, models: DataFrame, k: int) ->
 def dependence(explanations: DataFrame, models: DataFrame) -> DataFrame:
     """For each model's most influential feature: its signed contribution at every value that it takes."""
     leaders = rank_features(mean_sizes(explanations, models), ["model_id"]).where("rank_no = 1")
-    pairs = explanations.join(lookup_table(leaders.select("model_id", "position", "feature")), "model_id").select(
-        "model_id", "feature", _entry("feature_values").alias("feature_value"), _entry("contributions").alias("amount")
-    )
-    return pairs.where("amount IS NOT NULL").groupBy("model_id", "feature", "feature_value").agg(
+    led = explanations.join(lookup_table(leaders.select("model_id", "position", "feature")), "model_id")
+    pairs = led.withColumns({"feature_value": _entry("feature_values"), "contribution": _entry("contributions")})
+    return effect_by_value(pairs, ["model_id", "feature", "feature_value"])
+
+
+def effect_by_value(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: how often there is a ``contribution``, and its mean, least and greatest."""
+    return pairs.where("contribution IS NOT NULL").groupBy(*by).agg(
         F.count("*").alias("n_values"),
-        F.avg("amount").alias("mean_contribution"),
-        F.min("amount").alias("min_contribution"),
-        F.max("amount").alias("max_contribution"),
+        F.avg("contribution").alias("mean_contribution"),
+        F.min("contribution").alias("min_contribution"),
+        F.max("contribution").alias("max_contribution"),
     )

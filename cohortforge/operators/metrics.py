@@ -5,12 +5,13 @@ All operators take a table with ``y_true`` (1 for a good outcome) and ``y_pred_p
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortforge.functions.constants import sql_string
 from cohortforge.functions.probability import log_loss, predicted_label, squared_error
 from cohortforge.operators.frames import lookup_table, require_columns
 from cohortforge.operators.ordering import running_totals
@@ -79,6 +80,32 @@ def fold_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return ranking_metrics(scores, by, *losses()).drop("average_precision").withColumnRenamed("roc_auc", "auc")
 
 
+def subgroup_metrics(scores: DataFrame, by: Sequence[str], subgroups: Mapping[str, str]) -> DataFrame:
+    """Per group and non-empty ``subgroup``: ``n``, the event rate, the mean and Brier score of ``proba_good``, the AUC.
+
+    Subgroups are named SQL conditions and may overlap. Each has its own counters in one tally, which is ranked once.
+    """
+    counters = [
+        F.expr(f"count_if(({member}) AND y_true = {label}) AS {outcome}_{no}")
+        for no, member in enumerate(subgroups.values())
+        for label, outcome in enumerate(("poor", "good"))
+    ]
+    tally = scores.groupBy(*by, "y_pred_proba").agg(F.max("proba_good").alias("p"), *counters)
+    running = running_totals(tally, by, ["y_pred_proba"], [f"poor_{no}" for no in range(len(subgroups))])
+
+    def figures(no: int, name: str) -> str:
+        good, poor, n = f"good_{no}", f"poor_{no}", f"sum(good_{no} + poor_{no})"
+        return (
+            f"struct({sql_string(name)} AS subgroup, {n} AS n, try_divide(sum({good}), {n}) AS event_rate, "
+            f"try_divide(sum(({good} + {poor}) * p), {n}) AS mean_predicted, "
+            f"try_divide(sum({good} * (1 - p) * (1 - p) + {poor} * p * p), {n}) AS brier, "
+            f"try_divide(sum({good} * ({poor}_before + {poor} / 2)), double(sum({good})) * sum({poor})) AS auc)"
+        )
+
+    lines = F.expr(f"array({', '.join(figures(*numbered) for numbered in enumerate(subgroups))})").alias("lines")
+    return running.groupBy(*by).agg(lines).select(*by, F.inline("lines")).where("n > 0")
+
+
 def estimated_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """``ranking_metrics`` within 0.0002 (AUC) and 0.004 (precision), shuffling grid cells instead of scores.
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.constants import constant, quoted
+from cohortforge.functions.constants import constant, quoted, sql_string
 from cohortforge.operators.frames import literal_table, per_variable, summary_lines, with_all
 from cohortforge.operators.ordering import top_per_group
 from cohortforge.operators.quantiles import exact_quantiles
@@ -26,6 +26,24 @@ def null_counts(frame: DataFrame, variables: Sequence[str], by: Sequence[str] =
     return long.selectExpr(*by, "variable", "n_rows", "n_rows - n_present AS n_null")
 
 
+def gap_patterns(frame: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """One row for each set of ``variables`` that some rows lack together, however rare, with its share of all rows.
+
+    Rows are counted by a bit mask, so the names are only spelt out once per pattern.
+    """
+    names = sorted(variables)
+    words = [names[start : start + 63] for start in range(0, len(names), 63)]
+    masks = (" + ".join(f"IF({quoted(name)} IS NULL, {2**bit}L, 0L)" for bit, name in enumerate(own)) for own in words)
+    counts = frame.groupBy(*(F.expr(mask).alias(f"mask_{no}") for no, mask in enumerate(masks))).count()
+    spelt = (f"IF(getbit(mask_{no // 63}, {no % 63}) = 1, {sql_string(name)}, NULL)" for no, name in enumerate(names))
+    return counts.select(
+        F.expr(f"concat_ws(',', {', '.join(spelt)})").alias("missing_columns"),
+        F.expr(" + ".join(f"bit_count(mask_{no})" for no in range(len(words)))).alias("n_missing"),
+        F.col("count").alias("n_records"),
+        (F.col("count") / frame.select(F.count("*")).scalar()).alias("record_share"),
+    )
+
+
 def level_counts(frame: DataFrame, variables: Sequence[str]) -> DataFrame:
     """``n_records`` per variable and ``level_text``. Null is a level."""
     counts = per_variable(frame, variables, "string", ["value"], F.count("*").alias("n_records"))

@@ -106,12 +106,22 @@ def centre_scorecard(cleaned: DataFrame) -> DataFrame:
     """One line per centre: what it delivered, what was excluded, and how complete the rest is."""
     judged = repair(cleaned.withColumn("kept", first_broken(EXCLUSIONS).isNull()))
     gaps = judged.withColumn("n_gaps", F.expr(" + ".join(f"int({name} IS NULL)" for name in PREDICTORS)))
-    return gaps.groupBy("centre_id").agg(
+    # The copies of an entry name the same patient, so the patients' distinct entries add up to the centre's.
+    patients = gaps.groupBy("centre_id", "patient_id").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("entry_id").alias("n_entries"),
-        F.count_distinct("patient_id").alias("n_patients"),
-        F.expr("count_if(NOT kept) AS n_excluded"),
-        F.expr(f"avg(IF(kept, n_gaps, NULL)) / {len(PREDICTORS)} AS missing_predictor_share"),
-        F.expr("avg(IF(kept, int(mrs90 IS NOT NULL), NULL)) AS outcome_share"),
-        F.expr("avg(IF(kept AND ivt_given = 1, int(onset_to_ivt_min IS NOT NULL), NULL)) AS ivt_time_share"),
+        F.expr("count_if(kept) AS n_kept"),
+        F.expr("sum(IF(kept, n_gaps, 0)) AS n_gaps"),
+        F.expr("count_if(kept AND mrs90 IS NOT NULL) AS n_outcomes"),
+        F.expr("count_if(kept AND ivt_given = 1) AS n_treated"),
+        F.expr("count_if(kept AND ivt_given = 1 AND onset_to_ivt_min IS NOT NULL) AS n_timed"),
+    )
+    return patients.groupBy("centre_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_entries").alias("n_entries"),
+        F.count("patient_id").alias("n_patients"),
+        F.expr("sum(n_rows - n_kept) AS n_excluded"),
+        F.expr(f"try_divide(sum(n_gaps), sum(n_kept)) / {len(PREDICTORS)} AS missing_predictor_share"),
+        F.expr("try_divide(sum(n_outcomes), sum(n_kept)) AS outcome_share"),
+        F.expr("try_divide(sum(n_timed), sum(n_treated)) AS ivt_time_share"),
     )

@@ -36,7 +36,7 @@ def temporal_split(
     spark: SparkSession, data_dir: str, store: Store | None = None, last_train_year: int = LAST_TRAIN_YEAR
 ) -> DataFrame:
     """Label every case as train or test by its year of onset, and store the labelled cohort."""
-    return (store or Store(spark)).keep("split", with_split(inputs.cases(spark, data_dir), last_train_year))
+    return (store or Store(spark)).keep("split_cases", with_split(inputs.cases(spark, data_dir), last_train_year))
 
 
 @job

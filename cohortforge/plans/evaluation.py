@@ -9,7 +9,7 @@ from cohortforge.clinical import AGE_CUTS
 from cohortforge.functions.probability import predicted_label
 from cohortforge.models.selection import TUNING_DEAL
 from cohortforge.operators import calibration, decisions, metrics, trials
-from cohortforge.operators.cohort import SIDES, age_groups, with_case_columns
+from cohortforge.operators.cohort import SIDES, with_case_columns
 from cohortforge.operators.ordering import for_reading
 from cohortforge.operators.recalibration import fit_recalibration
 from cohortforge.plans import inputs
@@ -101,10 +101,10 @@ def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each model ranks and calibrates as well for older test cases as for younger ones."""
     test = inputs.calibrated_predictions(spark, data_dir, "test")
     scores = with_case_columns(test, inputs.cases(spark, data_dir), ["age"])
-    grouped, subgroup = scores.select("*", age_groups(F.col("age"), AGE_CUTS)), [*MODEL, "age_cut", "age_group"]
-    mean_predicted = metrics.tally_mean(lambda _: F.col("proba_good")).alias("mean_predicted")
-    judged = metrics.ranking_metrics(grouped, subgroup, mean_predicted, *metrics.losses("proba_good"))
-    return judged.selectExpr(*subgroup, "n", "n_good / n AS event_rate", "mean_predicted", "brier", "roc_auc AS auc")
+    known = {f"{sign}{cut}": f"age {test} {cut}" for cut in AGE_CUTS for sign, test in (("<", "<"), ("≥", ">="))}
+    judged = metrics.subgroup_metrics(scores, MODEL, known | {"unknown": "age IS NULL"})
+    cuts = f"explode(IF(subgroup = 'unknown', array{AGE_CUTS}, array(int(substr(subgroup, 2))))) AS age_cut"
+    return judged.selectExpr(*MODEL, cuts, "subgroup AS age_group", "n", "event_rate", "mean_predicted", "brier", "auc")
 
 
 @job

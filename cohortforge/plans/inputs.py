@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import REGISTRY_FIELDS
+from cohortforge.functions.text import YES_NO
 from cohortforge.models.trees import TreeModel
 from cohortforge.operators.calibration import with_stored_calibration
-from cohortforge.operators.cleaning import clean
+from cohortforge.operators.cleaning import Vocabulary, clean
 from cohortforge.operators.cohort import labelled_features, one_side, with_split
 from cohortforge.operators.frames import nan_to_null, spread
 from cohortforge.operators.metrics import usable
-from cohortforge.sources.tables import read_map, read_table
+from cohortforge.sources.tables import read_map, read_table, table_stamp
 
 
 def raw_entries(spark: SparkSession, data_dir: str, fields: Sequence[str] = REGISTRY_FIELDS) -> DataFrame:
@@ -25,14 +26,19 @@ def raw_entries(spark: SparkSession, data_dir: str, fields: Sequence[str] = REGI
     return spread(read_table(spark, data_dir, "registry_raw")).selectExpr("entry_id", "centre_id", *fields)
 
 
-def translations(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """The whole-cell translations of the registry."""
-    return read_map(spark, data_dir, "value_map")
+def vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
+    """The registry's translations, and its spellings of yes and no.
+
+    The optional table ``yes_no_tokens`` adds to the usual spellings; one with a null meaning no longer counts.
+    """
+    own = read_map(spark, data_dir, "yes_no_tokens") if table_stamp(spark, data_dir, "yes_no_tokens") else {}
+    yes_no = YES_NO | {token.lower(): means_yes for token, means_yes in own.items() if token}
+    return Vocabulary(read_map(spark, data_dir, "value_map"), yes_no)
 
 
 def cleaned_entries(spark: SparkSession, data_dir: str, fields: Sequence[str] = REGISTRY_FIELDS) -> DataFrame:
     """The ids and the given fields of the registry, cleaned."""
-    return clean(raw_entries(spark, data_dir, fields), translations(spark, data_dir))
+    return clean(raw_entries(spark, data_dir, fields), vocabulary(spark, data_dir))
 
 
 def cases(spark: SparkSession, data_dir: str, parallel: bool = False) -> DataFrame:

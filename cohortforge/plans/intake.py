@@ -31,14 +31,14 @@ def ingest_export_files(spark: SparkSession, data_dir: str, store: Store | None
 
 
 @job
-def clean_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_export_files(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Go from the centres' CSV exports straight to typed records: rename the headers, translate and convert.
 
-    No file is landed. Broken records are left out; ``ingest_export_files`` keeps them.
+    No file is landed. A record with more or fewer cells than its header goes to the stored quarantine instead.
     """
     files = spread(read_table(spark, data_dir, "export_files")).drop("exported_at")
-    records = exports.parse_exports(files, read_map(spark, data_dir, "column_map"))
-    return cleaning.clean(exports.sound_records(records), inputs.translations(spark, data_dir))
+    records = exports.keep_records(files, read_map(spark, data_dir, "column_map"), store or Store(spark))
+    return cleaning.clean(exports.sound_records(records), inputs.vocabulary(spark, data_dir))
 
 
 @job
@@ -62,28 +62,28 @@ def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per field what is missing after cleaning and how many numbers could not be read."""
-    return cleaning.cleaning_summary(inputs.raw_entries(spark, data_dir), inputs.translations(spark, data_dir))
+    return cleaning.cleaning_summary(inputs.raw_entries(spark, data_dir), inputs.vocabulary(spark, data_dir))
 
 
 def log_of_stored(cleaned: DataFrame, data_dir: str) -> DataFrame:
     """The cleaning log of a registry whose cleaned table is stored already."""
     spark = cleaned.sparkSession
-    raw, translations = inputs.raw_entries(spark, data_dir, MEASURES), inputs.translations(spark, data_dir)
-    return cleaning.stored_cleaning_summary(raw, translations, cleaned)
+    raw, vocabulary = inputs.raw_entries(spark, data_dir, MEASURES), inputs.vocabulary(spark, data_dir)
+    return cleaning.stored_cleaning_summary(raw, vocabulary, cleaned)
 
 
 @job
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of the categories and what cleaning makes of it, to keep the translations up to date."""
     raw = read_table(spark, data_dir, "registry_raw")
-    return cleaning.spellings(raw, inputs.translations(spark, data_dir), cleaning.FREE_CATEGORIES)
+    return cleaning.spellings(raw, inputs.vocabulary(spark, data_dir), cleaning.FREE_CATEGORIES)
 
 
 @job
 def tici_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of the reopening grade with its level and rank; those without one are lost in cleaning."""
     raw = read_table(spark, data_dir, "registry_raw")
-    spellings = cleaning.spellings(raw, inputs.translations(spark, data_dir), ["tici"])
+    spellings = cleaning.spellings(raw, inputs.vocabulary(spark, data_dir), ["tici"])
     graded = spellings.withColumn("grade", tici_grade(F.col("cleaned_text")))
     return graded.select("raw_text", "grade", tici_rank(F.col("grade")).alias("grade_rank"), "n_rows")
 
@@ -92,4 +92,4 @@ def tici_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries that are neither a number nor a yes or no where one is due, so centres can correct them."""
     raw = inputs.raw_entries(spark, data_dir, (*MEASURES, *BINARIES))
-    return cleaning.lost_values(raw, inputs.translations(spark, data_dir))
+    return cleaning.lost_values(raw, inputs.vocabulary(spark, data_dir))

@@ -5,12 +5,10 @@ from __future__ import annotations
 import importlib
 import pkgutil
 from collections.abc import Callable
-from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cohortforge import plans
-from cohortforge.session import tune
 
 Job = Callable[..., DataFrame]
 
@@ -18,14 +16,9 @@ _JOBS: dict[str, Job] = {}
 
 
 def job(build: Job) -> Job:
-    """Mark an entry point: list it under its name, and tune the session that it is started with."""
-
-    @wraps(build)
-    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
-        return build(tune(spark), *arguments, **options)
-
-    _JOBS[build.__name__] = run
-    return run
+    """Mark an entry point, which lists it under its name."""
+    _JOBS[build.__name__] = build
+    return build
 
 
 def all_jobs() -> dict[str, Job]:

@@ -1,79 +1,97 @@
 """A stored table of every patient's latest cleaned entry, kept up to date delivery by delivery.
 
-The table is divided into shards of neighbouring patient numbers. A delivery stores a new version of only
-those shards that it changes, and the table consists of the newest version of every shard.
+A delivery only appends its own latest entries, and readers choose each patient's winner. To keep that cheap, many
+appended pieces are folded into one, and pieces that have grown to a share of the snapshot are folded into a new one.
+Pieces are filed under what they follow, so a fold takes effect in one step and nobody lists older pieces again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import CLINICAL, CLINICAL_TYPES, ONSET
-from cohortforge.operators.cleaning import clean
-from cohortforge.operators.frames import is_small, literal_table
+from cohortforge.operators.cleaning import Vocabulary, clean
+from cohortforge.operators.frames import literal_table, lookup_table
 from cohortforge.operators.ordering import top_per_group
-from cohortforge.session import concurrently, materialize
-from cohortforge.sources.store import Store
+from cohortforge.session import concurrently
+from cohortforge.sources.store import Store, version_of
 
-PATIENTS_PER_RANGE = 2**20
-N_SHARDS = 1024
+MAX_PIECES = 32
+# Rewriting the snapshot only after this share has come in keeps the rows written in proportion to those delivered.
+FOLD_SHARE = 0.5
 
 _COLUMNS = ("patient_id", "edited_at", "entry_id", "centre_id", *ONSET, *CLINICAL)
 _SCHEMA = (
     "patient_id bigint, edited_at timestamp, entry_id bigint, centre_id bigint, onset_date string, onset_time string, "
     + ", ".join(f"{name} {sql_type}" for name, sql_type in CLINICAL_TYPES.items())
 )
-_SHARD = f"pmod(patient_id DIV {PATIENTS_PER_RANGE}, {N_SHARDS})"
 
 
-def read_patients(store: Store, shards: Collection[int] | None = None) -> DataFrame:
-    """The patient table as it stands, or only some of its shards."""
-    newest = {
-        int(child.removeprefix("shard=")): f"{version}/{child}"
-        for version in store.versions("patients")
-        for child in store.children(version)
-        if child.startswith("shard=")
-    }
-    folders = [folder for shard, folder in newest.items() if shards is None or shard in shards]
-    return store.load("patients", folders, _SCHEMA) if folders else literal_table(store.spark, [], _SCHEMA)
+class _Layout(NamedTuple):
+    """The folders that make up the table, and the datasets that take the next fold and the next delivery."""
 
+    snapshot: str
+    pieces: list[str]
+    folds: str
+    deliveries: str
 
-def merge_delivery(store: Store, name: str, entries: DataFrame, translations: Mapping[str, str]) -> None:
+    @classmethod
+    def of(cls, store: Store) -> _Layout | None:
+        if (snapshot := store.latest("patients")) is None:
+            return None
+        folds = f"patient_changes/{version_of(snapshot)}/folded"
+        folded = store.latest(folds)
+        deliveries = f"patient_changes/{version_of(snapshot)}/after-{version_of(folded) or 'snapshot'}"
+        return cls(snapshot, [*filter(None, [folded]), *store.versions(deliveries)], folds, deliveries)
+
+
+def read_patients(store: Store) -> DataFrame:
+    """The patient table as it stands. While the changed patients can be broadcast, the others are not shuffled."""
+    if (layout := _Layout.of(store)) is None:
+        return literal_table(store.spark, [], _SCHEMA)
+    snapshot = store.load("patients", [layout.snapshot], _SCHEMA)
+    if not layout.pieces:
+        return snapshot
+    changes = store.load("patient_changes", layout.pieces, _SCHEMA)
+    changed = lookup_table(changes.select("patient_id"))
+    rivals = snapshot.join(changed, "patient_id", "left_semi").unionByName(changes)
+    return snapshot.join(changed, "patient_id", "left_anti").unionByName(_winners(rivals))
+
+
+def merge_delivery(store: Store, name: str, entries: DataFrame, vocabulary: Vocabulary) -> None:
     """Insert new patients and replace those of whom the raw ``entries`` hold a later version.
 
-    The latest ``edited_at`` wins, null being oldest, then the highest ``entry_id``. So deliveries may come in
-    any order, and applying one again changes nothing. Entries without a patient are set aside under ``name``.
+    The latest ``edited_at`` wins, null being oldest, then the highest ``entry_id``. So deliveries may come in any
+    order, and applying one again changes nothing; if it had been finished, nothing is even written.
+    Entries without a patient are set aside under ``name``.
     """
+    checksum = F.sum(F.xxhash64(*entries.columns).cast("decimal(38, 0)")).cast("string").alias("checksum")
+    receipt = entries.agg(F.count("*").alias("n_rows"), checksum).first().asDict()
+    if store.read_note(f"delivery_receipts/{name}") == receipt:
+        return
+    latest = clean(_winners(entries.where("patient_id IS NOT NULL")), vocabulary)
     concurrently(
         store.spark,
         lambda: store.write(f"entries_without_patient/{name}", entries.where("patient_id IS NULL")),
-        lambda: _merge(store, entries.where("patient_id IS NOT NULL"), translations),
+        lambda: _append(store, latest),
     )
+    store.write_note(f"delivery_receipts/{name}", receipt)
 
 
-def _merge(store: Store, entries: DataFrame, translations: Mapping[str, str]) -> None:
-    latest = top_per_group(entries, ["patient_id"], [F.desc_nulls_last("edited_at"), F.desc("entry_id")], 1)
-    held = read_patients(store, _shards(entries)).selectExpr("patient_id", "struct(edited_at, entry_id) AS held")
-    newer = latest.join(held, "patient_id", "left").where("held IS NULL OR struct(edited_at, entry_id) > held")
-    changes = materialize(clean(newer.selectExpr(*_COLUMNS), translations))
-    if changed := _shards(changes):
-        store.write("patients", _with_changes(read_patients(store, changed), changes), partition_by=["shard"])
-
-
-def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored patients with the changes applied, divided such that a task writes to few shards.
-
-    Stored rows come in that order. If the changed ids can be broadcast, they keep it and are never shuffled.
-    """
-    ids = changes.select("patient_id")
-    stored, changes = (rows.withColumn("shard", F.expr(_SHARD)) for rows in (stored, changes))
-    if is_small(ids):
-        return stored.join(F.broadcast(ids), "patient_id", "left_anti").unionByName(changes.hint("rebalance", "shard"))
-    return stored.join(ids, "patient_id", "left_anti").unionByName(changes).hint("rebalance", "shard")
+def _append(store: Store, latest: DataFrame) -> None:
+    if (layout := _Layout.of(store)) is None:
+        store.write("patients", latest)
+        return
+    pieces = [*layout.pieces, store.write(layout.deliveries, latest)]
+    if sum(map(store.size, pieces)) > FOLD_SHARE * store.size(layout.snapshot):
+        store.write("patients", read_patients(store))
+    elif len(pieces) > MAX_PIECES:
+        store.write(layout.folds, _winners(store.load("patient_changes", pieces, _SCHEMA)))
 
 
-def _shards(entries: DataFrame) -> set[int]:
-    return set(entries.agg(F.collect_set(F.expr(_SHARD))).first()[0])
+def _winners(entries: DataFrame) -> DataFrame:
+    newest_first = [F.desc_nulls_last("edited_at"), F.desc("entry_id")]
+    return top_per_group(entries, ["patient_id"], newest_first, 1).selectExpr(*_COLUMNS)

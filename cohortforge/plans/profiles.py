@@ -9,6 +9,7 @@ from cohortforge.clinical import (
     BINARIES,
     CATEGORIES,
     CATEGORY_PREDICTORS,
+    CLINICAL,
     MEASURE_PREDICTORS,
     MEASURES,
     NUMERIC_FEATURES,
@@ -83,6 +84,12 @@ def publish_baseline(cohort: DataFrame, store: Store) -> DataFrame:
     return summary
 
 
+@job
+def missingness_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which clinical columns go missing together, by counting the cases of every pattern of gaps."""
+    return profile.gap_patterns(inputs.cases(spark, data_dir), CLINICAL)
+
+
 @job
 def baseline_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every level of the categories in train and test, with the imbalance of each."""

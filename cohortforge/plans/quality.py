@@ -24,8 +24,8 @@ def exclude_invalid_cases(spark: SparkSession, data_dir: str, store: Store | Non
     store, cases = store or Store(spark), inputs.cases(spark, data_dir)
     valid, _ = concurrently(
         spark,
-        lambda: store.keep("valid", rules.exclude(cases, quality.EXCLUSIONS)),
-        lambda: store.write("exclusion_log", rules.waterfall(cases, quality.EXCLUSIONS)),
+        lambda: store.keep("valid_cases", rules.exclude(cases, quality.EXCLUSIONS)),
+        lambda: store.write("case_exclusion_log", rules.waterfall(cases, quality.EXCLUSIONS)),
     )
     return valid
 
@@ -39,7 +39,7 @@ def exclusion_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def validate_and_fix(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Blank times out of order and scores out of range without dropping a case, and store the repaired cohort."""
-    repaired = (store or Store(spark)).keep("validated", quality.repair(inputs.cases(spark, data_dir)))
+    repaired = (store or Store(spark)).keep("validated_cases", quality.repair(inputs.cases(spark, data_dir)))
     checked = dict.fromkeys(name for rule in quality.REPAIRS for name in rule.columns)
     return repaired.selectExpr("record_id", *checked, "nihss_7d_flag", "n_blanked")
 

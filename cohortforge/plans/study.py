@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.clinical import LAST_TRAIN_YEAR
 from cohortforge.errors import UsageError
 from cohortforge.models.storage import load_model
-from cohortforge.operators.cohort import model_ready, with_split
+from cohortforge.operators.cohort import model_ready, undated_entries, with_split
 from cohortforge.operators.frames import literal_table
 from cohortforge.operators.quality import EXCLUSIONS, repair
 from cohortforge.operators.rules import exclude, waterfall
 from cohortforge.plans.intake import clean_registry, log_of_stored
 from cohortforge.plans.jobs import job
-from cohortforge.plans.modelling import Recipe, develop, recalibrate_stored, release
+from cohortforge.plans.modelling import Recipe, develop, recalibrate_stored
 from cohortforge.plans.profiles import publish_baseline
+from cohortforge.plans.provenance import Stage
 from cohortforge.plans.quality import list_violations, publish_audit
+from cohortforge.plans.releases import release
 from cohortforge.plans.reporting import publish_study_report
+from cohortforge.plans.scoring import publish_answers
 from cohortforge.session import concurrently
 from cohortforge.sources.store import Store
+from cohortforge.sources.tables import table_stamp
 
 DEFAULT_JOBS = ("cleaning", "splitting", "baseline", "audit", "modelling")
 COHORT_STAGES = ("clean", "valid", "validated", "ready", "split")
+SERVING_STAGES = ("clean", "valid", "validated", "split", "modelling", "calibration", "release")
 
 # The datasets of those stages that write more than one, or one under another name.
 _OUTPUTS = {
@@ -42,31 +47,31 @@ _OUTPUTS = {
 }
 
 
-class Stage(NamedTuple):
-    """A step of a ``job``. It reads the stored dataset ``source``, or else the input tables."""
-
-    name: str
-    job: str
-    source: str | None
-    run: Callable[[], object]
+def _steps(store: Store, data_dir: str, recipe: Recipe, last_train_year: int) -> list[list[Stage]]:
+    """The stages in running order. Those of one step need nothing of each other and run side by side."""
+    spark, stages = store.spark, {}
 
-    @property
-    def outputs(self) -> tuple[str, ...]:
-        """The datasets that the stage writes."""
-        return _OUTPUTS.get(self.name, (self.name,))
+    def stage(name: str, part_of: str, needs: Sequence[str], build: Callable[[], object], **choices: object) -> Stage:
+        outputs = _OUTPUTS.get(name, (name,))
+        stages[name] = Stage(name, part_of, [stages[source] for source in needs], outputs, build, choices)
+        return stages[name]
 
+    def table(name: str, source: str, derive: Callable[..., DataFrame], part_of: str = "cleaning", **choices) -> Stage:
+        def build() -> None:
+            store.write(name, derive(store.read(source), **choices))
 
-def _steps(store: Store, data_dir: str, recipe: Recipe, last_train_year: int) -> list[list[Stage]]:
-    """The stages in running order. Those of one step need nothing of each other and run side by side."""
+        return stage(name, part_of, [source], build, **choices)
 
-    def table(name: str, source: str, build: Callable[[DataFrame], DataFrame], part_of: str = "cleaning") -> Stage:
-        return Stage(name, part_of, source, lambda: store.write(name, build(store.read(source))))
+    def analysis(name: str, source: str, publish: Callable[[DataFrame, Store], DataFrame], **choices) -> Stage:
+        return stage(name, name, [source], lambda: publish(_as_cases(store.read(source)), store), **choices)
 
-    def analysis(name: str, source: str, publish: Callable[[DataFrame, Store], DataFrame]) -> Stage:
-        return Stage(name, name, source, lambda: publish(_as_cases(store.read(source)), store))
+    def release_model() -> None:
+        release(load_model(store), store.read("train"), data_dir, store)
 
+    raw = {name: table_stamp(spark, data_dir, name) for name in ("registry_raw", "value_map", "yes_no_tokens")}
+    reported = ["clean", "ready", "split", "modelling", "calibration"]
     return [
-        [Stage("clean", "cleaning", None, lambda: store.write("clean", clean_registry(store.spark, data_dir)))],
+        [stage("clean", "cleaning", [], lambda: store.write("clean", clean_registry(spark, data_dir)), **raw)],
         [
             table("valid", "clean", partial(exclude, rules=EXCLUSIONS)),
             table("exclusion_log", "clean", partial(waterfall, rules=EXCLUSIONS)),
@@ -78,17 +83,18 @@ def _steps(store: Store, data_dir: str, recipe: Recipe, last_train_year: int) ->
         ],
         [
             table("ready", "validated", model_ready),
-            table("split", "validated", partial(with_split, last_train_year=last_train_year), "splitting"),
+            table("split", "validated", with_split, "splitting", last_train_year=last_train_year),
+            table("onset_date_log", "validated", undated_entries, "splitting", last_train_year=last_train_year),
         ],
         [
             analysis("baseline", "split", publish_baseline),
             analysis("audit", "validated", publish_audit),
-            analysis("modelling", "split", partial(develop, recipe=recipe)),
+            analysis("modelling", "split", partial(develop, recipe=recipe), **asdict(recipe)),
         ],
-        [Stage("calibration", "calibration", "outcome_model", lambda: recalibrate_stored(store))],
+        [stage("calibration", "calibration", ["modelling"], lambda: recalibrate_stored(store))],
         [
-            Stage("reporting", "reporting", "calibration_metrics", lambda: publish_study_report(store)),
-            Stage("release", "release", "recalibration", lambda: release(load_model(store), data_dir, store)),
+            stage("reporting", "reporting", reported, lambda: publish_study_report(store)),
+            stage("release", "release", ["modelling", "calibration"], release_model),
         ],
     ]
 
@@ -107,8 +113,9 @@ def run_study(
 ) -> dict[str, str]:
     """Run the named jobs or single stages, in order, and say of each stage whether it was built or reused.
 
-    With ``resume``, a stage is reused if all its outputs are finished and none is older than its source. That is
-    meant for finishing a stopped run: it does not notice other input tables or other choices.
+    With ``resume``, a stage is reused only if its record shows that it wrote the datasets in force, from the sources
+    in force and with the same choices. Changed input tables are noticed; absent ones are taken as unchanged.
+    No stage is built on a dataset that something other than its own stage wrote.
     """
     steps = _steps(store, data_dir, recipe, last_train_year)
     known = {name for step in steps for stage in step for name in (stage.name, stage.job)}
@@ -118,18 +125,12 @@ def run_study(
     actions = {}
     for step in steps:
         chosen = [stage for stage in step if stage.name in names or stage.job in names]
-        due = [stage for stage in chosen if not (resume and _is_current(stage, store))]
-        concurrently(store.spark, *(stage.run for stage in due))
+        due = [stage for stage in chosen if not (resume and stage.is_current(store))]
+        concurrently(store.spark, *(partial(stage.run, store) for stage in due))
         actions |= {stage.name: "built" if stage in due else "reused" for stage in chosen}
     return actions
 
 
-def _is_current(stage: Stage, store: Store) -> bool:
-    finished = [store.finished_at(name) for name in stage.outputs]
-    source_finished = store.finished_at(stage.source) if stage.source else None
-    return None not in finished and min(finished) >= (source_finished or 0)
-
-
 def stage_summary(store: Store, actions: Mapping[str, str]) -> DataFrame:
     """For each cohort stage of a run: what was done, and its stored rows, outcomes and test cases."""
     lines = [
@@ -161,3 +162,14 @@ def full_study_run(spark: SparkSession, data_dir: str, store: Store | None = Non
     store = store or Store(spark)
     run_study(store, data_dir)
     return study_summary(store)
+
+
+@job
+def serve_study_model(
+    spark: SparkSession, data_dir: str, store: Store | None = None, recipe: Recipe = Recipe()
+) -> DataFrame:
+    """Train the study's model from the raw registry, recalibrate and release it, and answer the requests with it."""
+    store = store or Store(spark)
+    run_study(store, data_dir, SERVING_STAGES, recipe=recipe)
+    chances = ("proba_raw", "proba_good", "proba_poor", "cal_a", "cal_b")
+    return publish_answers(data_dir, store).select("request_id", "model_id", "n_missing", "site_conflict", *chances)

@@ -26,6 +26,8 @@ DEFAULT_CATALOG = {
         landed_exports="text",
         export_records="parquet",
         patients="parquet",
+        patient_changes="parquet",
+        delivery_receipts="json",
         entries_without_patient="parquet",
     ),
     **_layer(
@@ -37,11 +39,15 @@ DEFAULT_CATALOG = {
         split="parquet",
         train="parquet",
         test="parquet",
+        stage_records="json",
     ),
+    **_layer("cases", valid_cases="parquet", validated_cases="parquet", split_cases="parquet"),
     **_layer(
         "quality",
         cleaning_log="json",
         exclusion_log="json",
+        case_exclusion_log="json",
+        onset_date_log="json",
         violation_log="parquet",
         violation_lists="csv",
         audit_report="json",
@@ -53,6 +59,7 @@ DEFAULT_CATALOG = {
         best_settings="json",
         best_trials="json",
         outcome_model="parquet",
+        monotone_model="parquet",
         tree_model="parquet",
         released_model="parquet",
         recalibration="json",
@@ -66,6 +73,7 @@ DEFAULT_CATALOG = {
         validation_predictions="parquet",
         scored_requests="parquet",
         contributions="parquet",
+        valued_contributions="parquet",
         base_value="json",
         tree_contributions="parquet",
         tree_base_value="json",
@@ -89,6 +97,7 @@ DEFAULT_CATALOG = {
         split_counts="csv",
         contribution_summary="csv",
         contribution_by_age="csv",
+        top_feature_dependence="csv",
         report_bundle="parquet",
         study_report="parquet",
     ),

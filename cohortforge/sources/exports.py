@@ -2,36 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+import zlib
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import REGISTRY_FIELDS
 from cohortforge.functions.constants import constant, quoted
-from cohortforge.functions.csv_text import split_cells, split_records, unquote
+from cohortforge.functions.csv_text import first_record, split_cells, split_records, unquote
 from cohortforge.functions.text import snake_case, translator, trim_spaces
+from cohortforge.sources.files import file_system
 from cohortforge.sources.store import Store
 
-_LOTS_PER_TASK = 8
+_LOTS_PER_TASK = 4
 # Spark gives a task at most 32 files, however small. This many such shares make output files of a useful size.
 _SHARES_PER_TASK = 32
 
 
 def land(exports: DataFrame, store: Store) -> str:
-    """Write each export as a file in ``lot=<n>/file_id=<id>`` and return the folder that holds them all.
+    """Write each export as the file ``<lot>/<file_id>.csv`` and return the folder that holds them all.
 
-    Every task has lots of its own, so committing moves whole lots rather than single files, and a reader lists
-    the lots in parallel.
+    Lots keep folders small and let a reader list them in parallel. A file gets its name only once it is whole, and
+    that name follows from its id alone, so a task that runs twice leaves each file once.
     """
-    lot = f"spark_partition_id() * {_LOTS_PER_TASK} + pmod(file_id, {_LOTS_PER_TASK}) AS lot"
-    files = exports.selectExpr(lot, "file_id", "csv_text")
-    return store.write("landed_exports", files, partition_by=["lot", "file_id"])
+    n_lots = exports.rdd.getNumPartitions() * _LOTS_PER_TASK
+
+    def write(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = file_system(folder)
+        for batch in batches:
+            for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"].fill_null("")):
+                files.create_dir(lot := f"{root}/{zlib.crc32(b'%d' % file_id) % n_lots}")
+                with files.open_output_stream(draft := f"{lot}/_{uuid.uuid4().hex}") as file:
+                    file.write(text.as_buffer())
+                files.move(draft, f"{lot}/{file_id}.csv")
+            yield batch.select(["file_id"])
+
+    with store.new_version("landed_exports") as folder:
+        written = exports.select("file_id", "csv_text").mapInArrow(partial(write, folder), "file_id bigint")
+        written.write.save(format="noop", mode="append")
+    return folder
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_id`` and ``csv_text`` of every file that ``land`` put in ``folder``."""
-    return _read_files(spark, folder, file_id=_number_in_path(r"file_id=(-?[0-9]+)/[^/]*$"))
+    return _read_files(spark, folder, file_id=_number_in_path(r"/(-?[0-9]+)\.csv$"))
 
 
 def read_delivered(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +88,7 @@ def parse_exports(
     """
     carried = [name for name in files.columns if name != "csv_text"]
     split = files.select(*carried, split_records(F.col("csv_text")).alias("records"))
-    named = split.withColumn("names", _field_names(_headers(F.col("records")), column_map))
+    named = split.withColumn("names", _field_names(_headers(F.get("records", 0)), column_map))
     positions = F.transform(constant(fields, "array<string>"), lambda field: F.array_position("names", field))
     matched = named.select(*carried, "records", F.size("names").alias("n_headers"), positions.alias("positions"))
 
@@ -121,7 +139,7 @@ def header_log(files: DataFrame, column_map: Mapping[str, str]) -> DataFrame:
     known = constant(list(column_map), "array<string>")
     expected = constant(sorted(set(column_map.values())), "array<string>")
     headers = F.col("headers")
-    return files.select("file_id", _headers(split_records(F.col("csv_text"))).alias("headers")).select(
+    return files.select("file_id", _headers(first_record(F.col("csv_text"))).alias("headers")).select(
         "file_id",
         F.size(headers).alias("n_columns"),
         F.size(F.array_intersect(headers, known)).alias("renamed_count"),
@@ -131,8 +149,8 @@ def header_log(files: DataFrame, column_map: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _headers(records: Column) -> Column:
-    return F.coalesce(F.transform(split_cells(F.get(records, 0)), unquote), constant([], "array<string>"))
+def _headers(record: Column) -> Column:
+    return F.coalesce(F.transform(split_cells(record), unquote), constant([], "array<string>"))
 
 
 def _field_names(headers: Column, column_map: Mapping[str, str]) -> Column:

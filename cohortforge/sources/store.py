@@ -7,19 +7,23 @@ job leaves the earlier version in force, and nothing is ever deleted. A dataset
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortforge.errors import MissingDatasetError
-from cohortforge.session import concurrently, shared_folder
+from cohortforge.session import concurrently, resolve, shared_folder
 from cohortforge.sources.catalog import DEFAULT_CATALOG, Entry
 
 _MARKER = "_SUCCESS"
+_NOTE = "note.json"
 _VERSION = re.compile(r"v[0-9]{8}")
 _ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _WRITE_OPTIONS = {
@@ -31,8 +35,6 @@ _WRITE_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
     "json": {"ignoreNullFields": "false"},
-    # Landed files are many and small. On a mounted disk, a checksum file beside each would double their number.
-    "text": {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"},
 }
 # Unless another text is named as null, the CSV reader takes a quoted empty cell for a missing one.
 _READ_OPTIONS = {"csv": {**_WRITE_OPTIONS["csv"], "nullValue": "\0"}}
@@ -45,6 +47,7 @@ class Store:
         self.spark = spark
         self.root = root or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
         self.catalog = catalog
+        self._last_number: dict[str, int] = {}
 
     def location(self, name: str) -> str:
         """The folder of a dataset. ``dataset/part`` names a part that has versions of its own."""
@@ -60,18 +63,26 @@ class Store:
         """The folder of the version in force, if there is one."""
         return next((folder for folder in reversed(self._started(name)) if self._exists(f"{folder}/{_MARKER}")), None)
 
-    def finished_at(self, name: str) -> int | None:
-        """When the version in force was finished, in milliseconds since the epoch."""
+    def required(self, name: str) -> str:
+        """The folder of the version in force; an error if there is none."""
         if (folder := self.latest(name)) is None:
-            return None
-        files, marker = self._resolve(f"{folder}/{_MARKER}")
-        return files.getFileStatus(marker).getModificationTime()
+            raise MissingDatasetError(
+                f"Dataset '{name}' has no finished version in {self.location(name)}; run the job that writes it first."
+            )
+        return folder
 
     def next_version(self, name: str) -> str:
-        """A folder that no write has used yet, finished or not."""
-        started = self._started(name)
-        number = int(started[-1].rpartition("/v")[2]) + 1 if started else 1
-        return f"{self.location(name)}/v{number:08d}"
+        """A folder that no write has used yet, finished or not. Only the first call lists the earlier ones."""
+        if name not in self._last_number:
+            self._last_number[name] = max((int(version_of(folder)[1:]) for folder in self._started(name)), default=0)
+        while self._exists(folder := f"{self.location(name)}/v{self._last_number[name] + 1:08d}"):
+            self._last_number[name] += 1
+        return folder
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a version."""
+        files, path = resolve(self.spark, folder)
+        return files.getContentSummary(path).getLength()
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Store a new version and return its folder."""
@@ -81,25 +92,42 @@ class Store:
         """Store a new version and return it as read back, so that later steps do not compute it again."""
         return self.load(name, [self.write(name, frame, partition_by)], frame.schema)
 
+    @contextmanager
+    def new_version(self, name: str) -> Iterator[str]:
+        """A folder to fill inside a ``with`` statement. It becomes the version in force unless that fails."""
+        yield (folder := self.next_version(name))
+        self._create(f"{folder}/{_MARKER}")
+
     def write_bundle(self, name: str, tables: Mapping[str, Callable[[], DataFrame]]) -> str:
         """Build several tables side by side and publish them together, or not at all, as one version."""
-        folder = self.next_version(name)
 
-        def save(table: str) -> None:
+        def save(table: str, folder: str) -> None:
             self._save(name, tables[table](), f"{folder}/{table}")
 
-        concurrently(self.spark, *(partial(save, table) for table in tables))
-        files, marker = self._resolve(f"{folder}/{_MARKER}")
-        files.create(marker, False).close()
+        with self.new_version(name) as folder:
+            concurrently(self.spark, *(partial(save, table, folder) for table in tables))
         return folder
 
+    def write_note(self, name: str, note: Mapping[str, Any]) -> None:
+        """Store a few facts as a new version in JSON, without a Spark job."""
+        with self.new_version(name) as folder:
+            self._create(f"{folder}/{_NOTE}", json.dumps(note).encode())
+
+    def read_note(self, name: str) -> dict[str, Any] | None:
+        """The note in force, if there is one."""
+        if (folder := self.latest(name)) is None:
+            return None
+        files, path = resolve(self.spark, f"{folder}/{_NOTE}")
+        with closing(files.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The version in force."""
-        return self.load(name, [self._required(name)], schema)
+        return self.load(name, [self.required(name)], schema)
 
     def read_bundle(self, name: str) -> dict[str, DataFrame]:
         """The tables of the bundle in force, by name."""
-        folder = self._required(name)
+        folder = self.required(name)
         tables = [child for child in self.children(folder) if not child.startswith(("_", "."))]
         return {table: self.load(name, [f"{folder}/{table}"]) for table in tables}
 
@@ -114,7 +142,7 @@ class Store:
 
     def children(self, folder: str) -> list[str]:
         """The sorted names inside a folder; none if it does not exist."""
-        files, path = self._resolve(folder)
+        files, path = resolve(self.spark, folder)
         return sorted(child.getPath().getName() for child in files.listStatus(path)) if files.exists(path) else []
 
     def _save(self, name: str, frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
@@ -123,22 +151,20 @@ class Store:
         frame.write.save(folder, file_format, partitionBy=list(partition_by) or None, **options)
         return folder
 
-    def _required(self, name: str) -> str:
-        if (folder := self.latest(name)) is None:
-            raise MissingDatasetError(
-                f"Dataset '{name}' has no finished version in {self.location(name)}; run the job that writes it first."
-            )
-        return folder
+    def _create(self, location: str, content: bytes = b"") -> None:
+        files, path = resolve(self.spark, location)
+        with closing(files.create(path, False)) as stream:
+            stream.write(content)
 
     def _started(self, name: str) -> list[str]:
         folder = self.location(name)
         return [f"{folder}/{child}" for child in self.children(folder) if _VERSION.fullmatch(child)]
 
     def _exists(self, location: str) -> bool:
-        files, path = self._resolve(location)
+        files, path = resolve(self.spark, location)
         return files.exists(path)
 
-    def _resolve(self, location: str):
-        """Hadoop's file system and path for a location, so that every scheme Spark can write to works."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+def version_of(folder: str | None) -> str | None:
+    """The name of a version, which stays the same when the store is moved."""
+    return folder and folder.rpartition("/")[2]

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from cohortforge.clinical import CLINICAL, CLINICAL_TYPES, ONSET
 from cohortforge.operators.frames import collect_bounded, require_columns
+from cohortforge.session import resolve
 
 SCHEMAS = {
     "registry_raw": (
@@ -16,6 +17,7 @@ SCHEMAS = {
     "export_files": "file_id bigint, centre_id bigint, exported_at timestamp, csv_text string",
     "column_map": "raw_header string, field_name string",
     "value_map": "raw_value string, mapped_value string",
+    "yes_no_tokens": "token string, means_yes boolean",
     "case_records": (
         "record_id bigint, centre_id bigint, patient_id bigint, onset_date date, onset_time string, "
         + ", ".join(f"{name} {sql_type}" for name, sql_type in CLINICAL_TYPES.items())
@@ -63,8 +65,16 @@ def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
 
 
-def read_map(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
-    """Read ``column_map`` or ``value_map`` as a dictionary."""
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The size of a table and when it last changed, without reading it; None if there is no such table."""
+    files, path = resolve(spark, f"{data_dir}/{name}.parquet")
+    if not files.exists(path):
+        return None
+    return f"{files.getContentSummary(path).getLength()} bytes at {files.getFileStatus(path).getModificationTime()}"
+
+
+def read_map(spark: SparkSession, data_dir: str, name: str) -> dict:
+    """Read ``column_map``, ``value_map`` or ``yes_no_tokens`` as a dictionary."""
     return dict(collect_bounded(read_table(spark, data_dir, name), MAX_MAP_ENTRIES, f"Table {name}"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortforge.functions.dates import utc_month
-from cohortforge.operators.cleaning import clean
+from cohortforge.operators.cleaning import Vocabulary, clean
 from cohortforge.operators.quality import EXCLUSION_FIELDS, EXCLUSIONS
 from cohortforge.operators.rules import first_broken
 from cohortforge.sources.exports import parse_exports
@@ -21,7 +21,7 @@ from cohortforge.streaming.state import once_each
 def take_in_exports(
     files: DataFrame,
     column_map: Mapping[str, str],
-    translations: Mapping[str, str],
+    vocabulary: Vocabulary,
     store: Store,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -30,7 +30,7 @@ def take_in_exports(
     All records go to one table, partitioned by ``status``, so that a file's kept, excluded and quarantined
     records appear together or not at all. A file without records leaves one row of status ``empty``.
     """
-    records = clean(parse_exports(files.select("file_id", "centre_id", "csv_text"), column_map), translations)
+    records = clean(parse_exports(files.select("file_id", "centre_id", "csv_text"), column_map), vocabulary)
     reason = F.when(F.col("quarantined"), "wrong_cell_count").otherwise(first_broken(EXCLUSIONS))
     status = F.expr(
         "CASE WHEN record_no IS NULL THEN 'empty' WHEN quarantined THEN 'quarantined' "
@@ -50,14 +50,14 @@ def export_accounts(store: Store) -> DataFrame:
 
 
 def count_exclusions(
-    entries: DataFrame, translations: Mapping[str, str], store: Store, interval: str | None = None
+    entries: DataFrame, vocabulary: Vocabulary, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``exclusion_counts`` up to date: distinct entries per centre, month and first broken rule, or ``kept``.
 
     An entry counts in its own month however late it comes. The state holds only ids and counts.
     """
     needed = entries.select("entry_id", "centre_id", "edited_at", "received_at", *EXCLUSION_FIELDS)
-    verdicts = clean(needed, translations).select(
+    verdicts = clean(needed, vocabulary).select(
         "entry_id",
         "centre_id",
         utc_month(F.coalesce("edited_at", "received_at")).alias("entry_month"),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortforge.functions.dates import utc_month
 from cohortforge.functions.probability import squared_error
 from cohortforge.models.prognosis import answer_requests
-from cohortforge.models.trees import TreeModel
+from cohortforge.models.storage import Model
 from cohortforge.operators.calibration import with_stored_calibration
 from cohortforge.operators.decisions import TOLERANCE
 from cohortforge.operators.forms import Form
@@ -25,11 +25,11 @@ _ANSWER = (
 
 
 def serve_requests(
-    requests: DataFrame, form: Form, model: TreeModel, store: Store, interval: str | None = None
+    requests: DataFrame, form: Form, model: Model, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append one answer for each distinct request. A model that the form cannot supply fails before the first batch."""
     answers = answer_requests(once_each(requests, "request_id"), form, model)
-    return append_rows(answers.drop("proba_raw"), store, "answers", interval)
+    return append_rows(answers.drop("proba_raw", "n_missing"), store, "answers", interval)
 
 
 def served_answers(store: Store) -> DataFrame:

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortforge.session import unless_set
 from cohortforge.sources.store import Store
+from cohortforge.streaming.state import STATE_SETTINGS
 
 
 def append_rows(
@@ -34,4 +36,6 @@ def replace_totals(totals: DataFrame, store: Store, name: str, interval: str | N
 
 def _start(writer: DataStreamWriter, store: Store, name: str, interval: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{store.location(name)}_progress").start()
+    # A query copies the session's settings when it starts.
+    with unless_set(store.spark, STATE_SETTINGS):
+        return triggered.option("checkpointLocation", f"{store.location(name)}_progress").start()

@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortforge.session import tune
-
 # The ids grow with the stream, so they are kept on the executors' disks, and a batch only uploads its changes.
 _STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
@@ -31,5 +29,4 @@ def once_each(rows: DataFrame, key: str) -> DataFrame:
             _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
             yield batch.take(firsts)
 
-    tune(rows.sparkSession, STATE_SETTINGS)
     return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from cohortforge.operators.cleaning import clean
-from cohortforge.operators.cohort import with_split
+from cohortforge.operators.cleaning import Vocabulary, clean
+from cohortforge.operators.cohort import undated_entries, with_split
 from cohortforge.operators.frames import literal_table
+from cohortforge.plans.intake import clean_registry, coercion_losses
+from tests.support import write_tables
 
 TRANSLATIONS = {"ja": "Yes", "nix": "N/A", "eins": "zwei", "zwei": "Two", "null": "0", "it's \\": "quoted"}
 
 
 def cleaned(spark, column, cells, translations=TRANSLATIONS):
     raw = literal_table(spark, [(cell, cell) for cell in cells], f"entered string, {column} string")
-    return dict(clean(raw, translations).collect())
+    return dict(clean(raw, Vocabulary(translations)).collect())
 
 
 def test_text_is_trimmed_translated_once_and_blanked(spark):
@@ -55,7 +57,7 @@ def test_reopening_grades(spark):
 def test_drug_details_are_cleared_only_when_the_drug_was_not_given(spark):
     schema = "ivt_given string, onset_to_ivt_min string, ivt_different_hospital string"
     raw = literal_table(spark, [(given, "90", "North") for given in ("no", "yes", "?")], schema)
-    assert clean(raw, {}).collect() == [(0, None, "No finding"), (1, 90.0, "North"), (None, 90.0, "North")]
+    assert clean(raw, Vocabulary()).collect() == [(0, None, "No finding"), (1, 90.0, "North"), (None, 90.0, "North")]
 
 
 def test_only_real_iso_dates_have_a_year(spark):
@@ -64,3 +66,23 @@ def test_only_real_iso_dates_have_a_year(spark):
     dated = with_split(literal_table(spark, [(text,) for text in years | unreadable], "onset_date string")).collect()
     assert {row.onset_date: row.onset_year for row in dated} == years | unreadable
     assert {row.onset_date for row in dated if row.split == "test"} == {"2023-01-01", "2024-02-29"}
+
+
+def test_entries_that_are_train_for_want_of_a_date_are_counted(spark):
+    rows = [("2023-02-30", 1.0), ("05.01.2024", None), ("05.01.2022", 2.0), ("120234", 7.0), (None, 0.0)]
+    entries = literal_table(spark, [*rows, ("2024-01-05", 1.0)], "onset_date string, mrs90 double")
+    counted = [("missing", 1, 1), ("unreadable", 4, 2), ("unreadable_naming_test_year", 2, 1)]
+    assert undated_entries(entries).collect() == counted
+
+
+def test_a_registry_has_its_own_spellings_of_yes_and_no(spark, tmp_path):
+    meanings = {"Ja": True, "nein": False, "n": None}
+    folder = write_tables(
+        spark,
+        tmp_path,
+        yes_no_tokens=[{"token": token, "means_yes": meaning} for token, meaning in meanings.items()],
+        registry_raw=[{"smoking": cell, "etiology": cell} for cell in ("JA", "Nein", "yes", "n")],
+    )
+    cleaned_cells = dict(clean_registry(spark, folder).select("etiology", "smoking").collect())
+    assert cleaned_cells == {"JA": 1, "Nein": 0, "yes": 1, "n": None}
+    assert [row.lost_text for row in coercion_losses(spark, folder).collect()] == ["n"]

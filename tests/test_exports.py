@@ -93,11 +93,12 @@ def test_records_are_read_and_broken_ones_quarantined(spark, exports_dir, store)
     assert_same_rows(rows_of(quarantine.select("file_id", "record_no")), broken)
 
 
-def test_cleaned_exports_equal_the_same_records_cleaned_as_entries(spark, exports_dir, tmp_path):
-    good, _ = parse_by_hand(exports_dir)
+def test_cleaned_exports_equal_the_same_records_cleaned_as_entries(spark, exports_dir, tmp_path, store):
+    good, broken = parse_by_hand(exports_dir)
     entries = [{name: record[name] for name in REGISTRY_FIELDS[1:]} | {"entry_id": n} for n, record in enumerate(good)]
     entries_dir = write_tables(spark, tmp_path, registry_raw=entries, value_map=stored_rows(exports_dir, "value_map"))
-    cleaned = keyed(clean_export_files(spark, exports_dir), "file_id", "record_no")
+    cleaned = keyed(clean_export_files(spark, exports_dir, store), "file_id", "record_no")
+    assert store.read("export_records").where("quarantined = 'true'").count() == len(broken)
     assert len(cleaned) == len(good)
     for expected in run_sql(entries_dir, statement("clean_registry")).to_pylist():
         record = good[expected["entry_id"]]

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
 import statistics
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from cohortforge.clinical import FEATURES, MONOTONE_SIGNS, PRODUCTS
+from cohortforge.clinical import CATEGORIES, FEATURES, MONOTONE_SIGNS, PRODUCTS
 from cohortforge.errors import MissingColumnsError
 from cohortforge.models.storage import load_model
 from cohortforge.plans import inputs, modelling
+from cohortforge.plans.backtest import backtest_by_year
 from tests.support import assert_beats_severity, keyed, rows_of, severity_auc, stored_rows, write_tables
 
 
@@ -139,3 +141,47 @@ def test_the_calibration_job(spark, each_dir, records, store):
     assert {(row["cal_a"], row["cal_b"]) for row in report.values()} == {(stored.cal_a, stored.cal_b)}
     assert (stored.n_train, stored.n_folds) == (report["train"]["n"], 5)
     assert (store.read("calibration_curves").count(), store.read("decision_curve").count()) == (20, 15)
+
+
+def test_contributions_are_paired_with_unchanged_values(spark, invented_dir, store):
+    test = keyed(inputs.records(spark, invented_dir, "test"), "record_id")
+    rows = keyed(modelling.fitted_model_dependence(spark, invented_dir, store), "record_id", "feature")
+    assert rows.keys() == {(key, name) for key in test for name in FEATURES}
+    for (key, name), row in rows.items():
+        value = test[key][name]
+        assert (row["feature_value"], row["level_text"]) == ((None, value) if name in CATEGORIES else (value, None))
+
+    amounts = np.array([[rows[key, name]["contribution"] for name in FEATURES] for key in test])
+    heads = [rows[key, "age"] for key in test]
+    assert amounts.sum(axis=1) == pytest.approx([head["log_odds"] - head["base_value"] for head in heads], abs=1e-9)
+    ranking = [name for _, name in sorted(zip(-np.abs(amounts).mean(axis=0), FEATURES))]
+    assert all(ranking[row["rank_no"] - 1] == name for (_, name), row in rows.items())
+    curve = store.read("top_feature_dependence").collect()
+    expected = Counter(record[ranking[0]] for record in test.values())
+    assert sorted(int(point.n_values) for point in curve) == sorted(expected.values())
+
+
+def test_a_year_of_the_backtest_is_the_calibration_job_on_the_years_up_to_it(spark, tiny_dir, tmp_path):
+    cases = stored_rows(tiny_dir, "case_records")
+    years = keyed(backtest_by_year(spark, tiny_dir), "onset_year")
+    assert sorted(years) == list(range(2016, 2025))
+
+    up_to_2023 = [case for case in cases if not case["onset_date"] or case["onset_date"].year <= 2023]
+    folder = write_tables(spark, tmp_path, case_records=up_to_2023)
+    report = keyed(modelling.calibration_analysis(spark, folder), "dataset")
+    shared = ("n", "cal_a", "cal_b", "auc", "brier", "log_loss")
+    assert [years[2023][name] for name in shared] == pytest.approx([report["test_calibrated"][name] for name in shared])
+    assert years[2023]["n_train"] == report["train"]["n"]
+    assert years[2023]["baseline_auc"] == pytest.approx(severity_auc(rows_of(inputs.records(spark, folder, "test"))))
+
+
+def test_a_year_with_too_few_earlier_cases_gets_only_its_baseline(spark, tmp_path):
+    cases = [(None, 0, 1), (2019, 6, 1), (2020, 0, 5), (2020, 0, None), (2020, 6, None), (2020, 6, 9), (2022, 1, 3)]
+    rows = [
+        {"record_id": no, "onset_date": year and datetime.date(year, 1, 1), "mrs90": mrs90, "admission_nihss": nihss}
+        for no, (year, mrs90, nihss) in enumerate(cases)
+    ]
+    assert sorted(backtest_by_year(spark, write_tables(spark, tmp_path, case_records=rows)).collect()) == [
+        (2020, 2, 4, 2, *[None] * 6, 2.5 / 4),
+        (2022, 6, 1, 1, *[None] * 6, None),
+    ]

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from cohortforge.plans.patients import PATIENTS_PER_RANGE, merge_delivery, read_patients
-from cohortforge.sources.store import Store
+from cohortforge.operators.cleaning import Vocabulary
+from cohortforge.operators.frames import lookup_table
+from cohortforge.plans import patients
+from cohortforge.plans.patients import merge_delivery, read_patients
 from tests.support import moment, table
 
-FAR_AWAY = 5 * PATIENTS_PER_RANGE
+FAR_AWAY = 5_000_000
 
 
 def entry(entry_id, patient_id, edited, **cells):
@@ -32,30 +38,59 @@ DELIVERIES = {
 
 def merge(store, *names):
     for name in names:
-        merge_delivery(store, name, table(store.spark, "registry_raw", DELIVERIES[name]), {})
+        merge_delivery(store, name, table(store.spark, "registry_raw", DELIVERIES[name]), Vocabulary())
 
 
 @pytest.mark.parametrize("order", [("first", "second", "third"), ("third", "second", "second", "first")])
 def test_the_latest_entry_replaces_the_whole_row(store, order):
     merge(store, *order)
-    patients = read_patients(store).select("patient_id", "entry_id", "age", "mrs90").collect()
-    assert sorted(patients) == [(-4, 2, 2.0, None), (7, 5, 71.0, None), (FAR_AWAY, 3, 50.0, None)]
+    rows = read_patients(store).select("patient_id", "entry_id", "age", "mrs90").collect()
+    assert sorted(rows) == [(-4, 2, 2.0, None), (7, 5, 71.0, None), (FAR_AWAY, 3, 50.0, None)]
     assert [row.entry_id for row in store.read("entries_without_patient/second").collect()] == [6]
 
 
-def test_changes_too_many_to_broadcast_give_the_same_table(spark, store, monkeypatch, like_a_cluster):
-    merge(store, *DELIVERIES)
-    monkeypatch.setattr("cohortforge.plans.patients.is_small", lambda ids: False)
-    merge(shuffled := Store(spark), *DELIVERIES)
-    assert sorted(read_patients(shuffled).collect()) == sorted(read_patients(store).collect())
+@pytest.fixture
+def large_table(store):
+    """Patients 0 to 19,999, each with an entry of the same number and some text that does not compress."""
+    cells = {"entry_id": "id", "patient_id": "id", "centre_id": "1L", "etiology": "sha2(string(id), 256)"}
+    entries = store.spark.range(20_000).selectExpr(*(f"{value} AS {name}" for name, value in cells.items()))
+    everyone = table(store.spark, "registry_raw", []).unionByName(entries, allowMissingColumns=True)
+    merge_delivery(store, "everyone", everyone, Vocabulary())
+
+
+def correct(store, name, *entries):
+    merge_delivery(store, name, table(store.spark, "registry_raw", entries), Vocabulary())
+
+
+def rows_written(store):
+    return sum(pq.read_metadata(file).num_rows for file in Path(store.root).rglob("*.parquet"))
+
+
+def ages(store):
+    rows = read_patients(store).select("patient_id", "age").collect()
+    assert len(rows) == len(dict(rows)) >= 20_000
+    return {patient_id: age for patient_id, age in rows if age is not None}
+
+
+def test_scattered_corrections_write_only_themselves_and_a_replay_nothing(store, large_table):
+    corrections = [entry(30_000 + patient, patient, "2024-01-01", age="60") for patient in (3, 9_999, FAR_AWAY)]
+    outdated = entry(-1, 5, None, age="99")
+    for _ in range(2):
+        correct(store, "monday", *corrections, outdated)
+        assert rows_written(store) == 20_004
+    assert ages(store) == {3: 60, 9_999: 60, FAR_AWAY: 60}
+    correct(store, "monday", entry(50_000, 3, "2024-02-01", age="61"))
+    assert ages(store)[3] == 61
 
 
-def test_only_changed_shards_are_written(store):
-    merge(store, "first", "third", "third", "first")
-    shards = [
-        [name for name in store.children(folder) if name.startswith("shard")] for folder in store.versions("patients")
-    ]
-    assert shards == [["shard=0", "shard=5"], ["shard=0"]]
+def test_many_pieces_are_folded_without_touching_the_snapshot(store, large_table, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(patients, "MAX_PIECES", 2)
+    monkeypatch.setattr(patients, "lookup_table", partial(lookup_table, max_bytes=0))
+    for day in range(1, 5):
+        correct(store, f"day-{day}", entry(30_000 + day, day % 3, f"2024-01-0{day}", age=str(day)))
+    assert ages(store) == {0: 3, 1: 4, 2: 2}
+    assert len({Path(file).parent for file in read_patients(store).inputFiles() if "/intake/" in file}) == 3
+    assert rows_written(store) == 20_007
 
 
 def test_the_table_starts_empty(store):

@@ -9,7 +9,8 @@ import pytest
 
 from cohortforge.errors import MissingColumnsError, MissingDatasetError
 from cohortforge.operators.frames import collect_bounded, literal_table
-from cohortforge.session import SPEED_SETTINGS, shared_folder, tune
+from cohortforge.plans.quality import exclusion_waterfall
+from cohortforge.session import scratch_table, shared_folder
 from cohortforge.sources.catalog import load_catalog
 from cohortforge.sources.store import Store
 from cohortforge.sources.tables import read_table
@@ -77,9 +78,24 @@ def test_a_table_of_settings_is_never_cut(spark):
         collect_bounded(spark.range(6), 5, "The map")
 
 
-def test_tuning_leaves_the_choices_of_the_session_alone(spark, configure):
+def test_a_job_leaves_the_session_as_it_found_it(spark, tiny_dir, configure):
     configure("spark.sql.codegen.maxFields", "77")
-    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
-    tune(spark)
-    in_force = {key: spark.conf.get(key) for key in SPEED_SETTINGS}
-    assert in_force == SPEED_SETTINGS | {"spark.sql.codegen.maxFields": "77"}
+    spark.conf.unset("spark.sql.codegen.maxFields")
+    before = spark.conf.getAll
+    exclusion_waterfall(spark, tiny_dir).collect()
+    assert spark.conf.getAll == before
+
+
+def test_a_scratch_table_is_gone_afterwards(spark):
+    with scratch_table(spark.range(3)) as stored:
+        folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+        assert stored.count() == 3 and folder.exists()
+    assert not folder.exists()
+
+
+def test_two_handles_of_one_store_never_share_a_version(spark, store):
+    other = Store(spark, store.root)
+    for number, writer in enumerate([store, other, store, store, other]):
+        writer.write_note("stage_records/any", {"number": number, "text": "≥"})
+    assert store.read_note("stage_records/any") == {"number": 4, "text": "≥"}
+    assert len(store.versions("stage_records/any")) == 5

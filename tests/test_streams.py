@@ -9,10 +9,12 @@ import pytest
 
 from cohortforge.errors import MissingColumnsError
 from cohortforge.models.trees import TreeModel
+from cohortforge.operators.cleaning import Vocabulary
 from cohortforge.operators.forms import Form
 from cohortforge.plans import inputs, scoring
 from cohortforge.sources.tables import read_stream
 from cohortforge.streaming import intake, serving
+from cohortforge.streaming.state import STATE_SETTINGS
 from tests.support import NAN, assert_same_rows, moment, rows_of, stored_rows, table
 
 
@@ -34,7 +36,7 @@ def test_every_record_of_every_export_is_accounted_for(store):
         {"file_id": number, "centre_id": 3, "csv_text": body}
         for number, body in enumerate([text, None, "Scan\n", text])
     ]
-    maps = {"Scan": "aspects"}, {"elf": "11"}
+    maps = {"Scan": "aspects"}, Vocabulary({"elf": "11"})
     feed(store, "export_files", [files[:2], files[2:]], lambda stream: intake.take_in_exports(stream, *maps, store))
     assert sorted(intake.export_accounts(store).collect()) == [
         (0, 3, 4, 1, 2, 1),
@@ -53,16 +55,18 @@ def test_late_entries_count_in_their_own_utc_month(store, configure):
     undated = {"entry_id": 2, "aspects": "11", "nihss_7d": "50", **common}
     late = {"entry_id": 3, "edited_at": moment("2024-01-01"), **common}
     deliveries = [[january, undated, january], [late], [undated, january]]
-    feed(store, "registry_raw", deliveries, lambda stream: intake.count_exclusions(stream, {}, store))
+    feed(store, "registry_raw", deliveries, lambda stream: intake.count_exclusions(stream, Vocabulary(), store))
     assert sorted(store.read("exclusion_counts").collect()) == [
         (1, datetime.date(2024, 1, 1), "kept", 2),
         (1, datetime.date(2024, 6, 1), "aspects_gt10", 1),
     ]
+    assert list(Path(store.root).glob("streams/*_progress/state/**/*.changelog"))
+    assert all(store.spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
 def test_streamed_answers_equal_the_batch_job(spark, tiny_dir, store, broadcast_bytes):
-    form = Form.learn(inputs.records(spark, tiny_dir, "train"), broadcast_bytes)
+    form = Form.learn(inputs.records(spark, tiny_dir, "train"), broadcast_bytes, n_common=2)
     model, requests = inputs.stored_model(spark, tiny_dir), stored_rows(tiny_dir, "form_requests")
     feed(
         store,

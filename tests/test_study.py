@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from pathlib import Path
 
 import pytest
 
-from cohortforge.errors import MissingDatasetError
+from cohortforge.clinical import PREDICTORS
+from cohortforge.errors import MissingDatasetError, UsageError
 from cohortforge.models.storage import load_model
-from cohortforge.plans import cohorts, intake, reporting, study
+from cohortforge.operators.cohort import with_features
+from cohortforge.operators.forms import Form
+from cohortforge.plans import cohorts, inputs, intake, quality, reporting, study
 from cohortforge.plans.modelling import Recipe
 from cohortforge.plans.sql import statement
 from cohortforge.sources.store import Store
-from tests.support import assert_same_rows, keyed, rows_of, run_sql, stored_rows
+from tests.support import assert_same_rows, keyed, rows_of, run_sql, stored_rows, write_tables
 
 
 def test_the_whole_study_equals_its_jobs_run_singly(spark, tiny_dir, store):
@@ -95,6 +99,50 @@ def test_a_stage_older_than_its_source_is_built_again(tiny_dir, store):
     assert study.run_study(store, tiny_dir, ["clean", "valid"], resume=True) == {"clean": "reused", "valid": "built"}
 
 
+def test_standalone_jobs_on_the_same_store_disturb_no_stage(spark, tiny_dir, store):
+    study.run_study(store, tiny_dir, study.COHORT_STAGES)
+    for standalone in (quality.exclude_invalid_cases, quality.validate_and_fix, cohorts.temporal_split):
+        standalone(spark, tiny_dir, store)
+    assert set(study.run_study(store, tiny_dir, study.COHORT_STAGES, resume=True).values()) == {"reused"}
+
+    earlier = study.run_study(store, tiny_dir, study.COHORT_STAGES, resume=True, last_train_year=2020)
+    assert [name for name, action in earlier.items() if action == "built"] == ["split"]
+    assert store.read("split").where("split = 'test'").selectExpr("min(onset_year)").first()[0] == 2021
+
+
+def test_a_foreign_table_is_neither_reused_nor_built_on(tiny_dir, store):
+    study.run_study(store, tiny_dir, ["clean", "valid", "validated"])
+    n_rows = store.read("validated").count()
+    store.write("valid", store.read("valid").limit(3))
+    with pytest.raises(UsageError, match="Stage 'valid' did not write the stored valid"):
+        study.run_study(store, tiny_dir, ["validated"])
+    actions = study.run_study(store, tiny_dir, ["clean", "valid", "validated"], resume=True)
+    assert list(actions.values()) == ["reused", "built", "built"] and store.read("validated").count() == n_rows
+
+
+def test_another_registry_is_noticed(spark, tiny_dir, tmp_path, store):
+    study.run_study(store, tiny_dir, ["clean"])
+    other_dir = write_tables(spark, tmp_path / "other", registry_raw=stored_rows(tiny_dir, "registry_raw")[:5])
+    assert study.run_study(store, other_dir, ["clean"], resume=True) == {"clean": "built"}
+
+
+def test_the_study_model_answers_requests_with_the_defaults_of_its_own_cohort(spark, invented_dir, store):
+    recipe = Recipe(n_trials=2, n_repeats=1)
+    answers = keyed(study.serve_study_model(spark, invented_dir, store, recipe), "request_id")
+    completed = Form.learn(store.read("train")).complete(inputs.requests(spark, invented_dir))
+    expected = keyed(load_model(store).score(with_features(completed)), "request_id")
+    line = store.read("recalibration").first()
+    model_id = max(model["model_id"] for model in stored_rows(invented_dir, "risk_models")) + 1
+
+    assert answers.keys() == {request["request_id"] for request in stored_rows(invented_dir, "form_requests")}
+    for key, answer in answers.items():
+        raw = expected[key]["y_pred_proba"]
+        good = 1 / (1 + math.exp(-line.cal_a - line.cal_b * math.log(raw / (1 - raw))))
+        assert (answer["proba_raw"], answer["proba_good"], answer["proba_poor"]) == pytest.approx((raw, good, 1 - good))
+        assert (answer["model_id"], answer["cal_a"], answer["cal_b"]) == (model_id, line.cal_a, line.cal_b)
+        assert answer["n_missing"] == sum(expected[key][name] is None for name in PREDICTORS)
+
+
 def test_a_job_without_its_input_says_so(tiny_dir, store):
     with pytest.raises(MissingDatasetError, match="'split' has no finished version"):
         study.run_study(store, tiny_dir, ["baseline"])
