@@ -39,7 +39,7 @@ class LexiconSettings:
     max_candidates: int = 10_000
     hits_per_text: int = 3
     clean_cost: float = 0.5
-    min_gain: float = 4.0
+    min_gain: float = 5.0
 
 
 def learn_lexicons(sample: DataFrame, n_folds: int, settings: LexiconSettings) -> tuple[Lexicon, list[Lexicon]]:

@@ -41,7 +41,7 @@ def record(block: bytes, *lines: str) -> bytes:
 @pytest.mark.parametrize("min_revisit_bytes", [0, 5])
 def test_every_payload_comes_back_exactly(spark, tmp_path, min_revisit_bytes):
     htmls = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n", "é" * 500, "é" * 501, prose(1, 40_000)] * 2
-    pages = [(99 - no, f"http://a.org/{no} \r\nWARC-Type: x" if no % 3 else None, html) for no, html in enumerate(htmls)]
+    pages = [(99 - no, f"http://a/{no} \r\nWARC-Type: x" if no % 3 else None, html) for no, html in enumerate(htmls)]
     table = with_columns_named(literal_table(spark, pages, PAGES), "payload", "page", "content", "original")
     settings = Archiving(min_revisit_bytes, chunk_bytes=1000, archive_bytes=2000)
     chunks = read_archives(write_archives(table, f"{tmp_path}/with space", settings), 333).checkpoint()
@@ -77,8 +77,9 @@ def test_each_record_is_a_gzip_member_and_strays_are_ignored(spark, tmp_path):
         assert f"Content-Length: {len(block) - 4}".encode() in header.split(b"\r\n")
 
     shutil.copy(entry.archive, tmp_path / "left-by-a-lost-executor.warc.gz")
-    listed = list_pages(read_archives(read_manifest(spark, str(tmp_path)))).select("page_id", "record_type", "refers_to")
-    assert bag(listed) == [(1, "response", None), (1, "response", None), (None, "revisit", 1)]
+    listed = list_pages(read_archives(read_manifest(spark, str(tmp_path))))
+    expected = [(1, "response", None), (1, "response", None), (None, "revisit", 1)]
+    assert bag(listed.select("page_id", "record_type", "refers_to")) == expected
 
 
 def test_an_empty_table(spark, tmp_path):
