@@ -47,15 +47,15 @@ def is_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
 
 
-def lookup_table(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def lookup_table(table: DataFrame, max_bytes: int = BROADCAST_BYTES, beyond: str = "merge") -> DataFrame:
     """Prepare a derived table of unknown size for the right side of a join.
 
-    It is broadcast only if it measures at most ``max_bytes``. A larger one is shuffled, and as it is
-    materialized, no aggregation stands between that shuffle and the join: adaptive execution can
-    split the hot keys of the left side.
+    It is broadcast only if it measures at most ``max_bytes``. A larger one is shuffled for the kind of join named
+    in ``beyond``, and as it is materialized, no aggregation stands between that shuffle and the join: adaptive
+    execution can split the hot keys of the left side.
     """
     table = materialize(table)
-    return F.broadcast(table) if is_small(table, max_bytes) else table.hint("merge")
+    return F.broadcast(table) if is_small(table, max_bytes) else table.hint(beyond)
 
 
 def spread(scan: DataFrame) -> DataFrame:

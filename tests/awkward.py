@@ -5,8 +5,7 @@ from __future__ import annotations
 import random
 
 from cohortforge.clinical import BINARIES, CATEGORIES, CLINICAL, MEASURES, ONSET, PREDICTORS
-from cohortforge.sources.tables import SCHEMAS
-from tests.support import NAN, stored_rows, write_tables
+from tests.support import NAN, REQUIRED_TABLES, stored_rows, write_tables
 
 # All of these values are made up for the tests.
 RAW_CELLS = [
@@ -21,7 +20,7 @@ PROBABILITIES = [None, NAN, -0.1, 0.0, -0.0, 1e-300, 0.05, 0.3, 0.5, 0.7, 1.0, 1
 
 def write_awkward_tables(spark, source_dir, folder):
     generator = random.Random(7)
-    tables = {name: stored_rows(source_dir, name) for name in SCHEMAS}
+    tables = {name: stored_rows(source_dir, name) for name in REQUIRED_TABLES}
 
     def spoil(name, columns, values, share):
         for row in tables[name]:

@@ -14,6 +14,7 @@ from cohortforge.operators.frames import literal_table
 from cohortforge.sources.tables import SCHEMAS
 
 NAN = float("nan")
+REQUIRED_TABLES = [name for name in SCHEMAS if name != "yes_no_tokens"]
 
 
 def moment(text):
@@ -54,8 +55,8 @@ def keyed(frame, *key):
 def run_sql(data_dir, sql):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         return database.sql(sql).to_arrow_table()
 
 

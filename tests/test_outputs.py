@@ -54,7 +54,7 @@ def test_the_baseline_table_counts_every_level(spark, tiny_dir, store):
 
 def test_excluding_twice_changes_nothing(spark, tiny_dir, tmp_path, store):
     valid = rows_of(quality.exclude_invalid_cases(spark, tiny_dir, store))
-    assert min(line["rows_left"] for line in json_lines(store, "exclusion_log")) == len(valid)
+    assert min(line["rows_left"] for line in json_lines(store, "case_exclusion_log")) == len(valid)
     assert_same_rows(
         rows_of(quality.exclude_invalid_cases(spark, write_tables(spark, tmp_path, case_records=valid))), valid
     )
