@@ -35,7 +35,7 @@ def test_the_monotone_model(spark, each_dir, records, store):
     class_means = [np.mean([row["y_pred_proba"] for row in train if row["y_true"] == label]) for label in (0, 1)]
     assert np.mean(class_means) == pytest.approx(0.5, abs=1e-4)
 
-    model = load_model(store)
+    model = load_model(store, "monotone_model")
     assert model.features == list(FEATURES)
     assert {term.feature: term.monotone_sign for term in model.terms if term.monotone_sign} == MONOTONE_SIGNS
     assert all(term.weight * term.monotone_sign >= 0 for term in model.terms if term.monotone_sign)
