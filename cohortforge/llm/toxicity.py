@@ -20,7 +20,8 @@ from cohortforge.session import materialize
 
 THRESHOLD = 0.3
 
-_FEATURE_ROWS_PER_TASK = 10_000
+# Boosting makes many short passes over the sample. With fewer rows, starting a task costs more than its work.
+_FEATURE_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,8 @@ def fit_toxicity(
         sample.where(F.col("fold") == fold).select("row_no", "fold", "label", _features(unseen))
         for fold, unseen in enumerate(fold_lexicons)
     )
-    dealt = reduce(DataFrame.union, folds).repartition(math.ceil(n_rows / _FEATURE_ROWS_PER_TASK), "row_no")
-    table = materialize(dealt.sortWithinPartitions("row_no").coalesce(math.ceil(n_rows / _FEATURE_ROWS_PER_TASK)))
+    n_tasks = math.ceil(n_rows / _FEATURE_ROWS_PER_TASK)
+    table = materialize(reduce(DataFrame.union, folds).repartition(n_tasks).sortWithinPartitions("row_no"))
     trees = GBTClassifier(
         maxIter=settings.n_trees,
         maxDepth=settings.tree_depth,
@@ -135,4 +136,5 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, settings: Toxicity
         "text",
         distinct_words("text").alias("words"),
     )
-    return materialize(sample.coalesce(documents.sparkSession.sparkContext.defaultParallelism))
+    # A Python step holds memory for each partition until its task ends, so partitions are merged only afterwards.
+    return materialize(sample).coalesce(documents.sparkSession.sparkContext.defaultParallelism)
