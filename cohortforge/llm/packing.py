@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortforge.errors import UsageError
 from cohortforge.session import materialize
@@ -30,7 +29,8 @@ class Packing:
     left afterwards, and "dot" the least dot product of demand and room. The default weights aim at few sequences: the
     other two capacities only decide between nearly equal fits.
 
-    A task packs about ``pool_pieces`` pieces together. Larger pools waste slightly less and need more memory.
+    A task packs the lengths of about ``pool_pieces`` pieces together; larger pools waste slightly less and take
+    longer. The places of up to ``broadcast_pieces`` pieces are broadcast back to them, and more are joined.
     """
 
     max_tokens: int = 1024
@@ -39,6 +39,7 @@ class Packing:
     weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
     score: Literal["norm", "dot"] = "norm"
     pool_pieces: int = 65_536
+    broadcast_pieces: int = 500_000
 
     def __post_init__(self):
         if self.capacities().min() < 1 or self.pool_pieces < 1 or self.score not in ("norm", "dot"):
@@ -59,24 +60,26 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """Give each row, which stands for ``length`` tokens, a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Rows are dealt into pools by their place in the table, so no source or group of copies can crowd one. Other
-    columns travel along, and two of these names are replaced. A null length counts as 0; one that is negative or fits
+    columns are kept, and two of these names are replaced. A null length counts as 0; one that is negative or fits
     no sequence is an error. Repeated rows are each placed, and an empty table gives an empty one.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")))
-    n_pools = max(math.ceil(stored.count() / packing.pool_pieces), 1)
+    own = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    stored = materialize(own.withColumn("row_no", F.monotonically_increasing_id()))
+    lengths = materialize(stored.selectExpr("row_no", "BIGINT(coalesce(piece.length, 0)) AS length"))
+    n_pieces = lengths.count()
+    n_pools = max(math.ceil(n_pieces / packing.pool_pieces), 1)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("row_no")
         sequences, offsets = best_fit(pool["length"].to_numpy(), packing)
         sequence_ids = sequences * n_pools + pool["pool"].to_numpy()
-        return pa.table({"piece": pool["piece"], "sequence_id": sequence_ids, "offset": offsets})
-
-    numbered = stored.withColumn("row_no", F.monotonically_increasing_id())
-    pooled = numbered.withColumns(
-        {"pool": F.pmod(F.xxhash64("row_no"), F.lit(n_pools)), "length": F.expr("BIGINT(coalesce(piece.length, 0))")}
-    )
-    schema = StructType([*stored.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return pooled.groupBy("pool").applyInArrow(pack_pool, schema).select("piece.*", "sequence_id", "offset")
+        return pa.table({"row_no": pool["row_no"], "sequence_id": sequence_ids, "offset": offsets})
+
+    pools = lengths.withColumn("pool", F.pmod(F.xxhash64("row_no"), F.lit(n_pools))).groupBy("pool")
+    places = materialize(pools.applyInArrow(pack_pool, "row_no bigint, sequence_id bigint, offset bigint"))
+    # Either way the rows themselves, which may hold all token ids, are never sorted.
+    side = places.hint("broadcast" if n_pieces <= packing.broadcast_pieces else "shuffle_hash")
+    return stored.join(side, "row_no").select("piece.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

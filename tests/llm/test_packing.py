@@ -104,7 +104,7 @@ def test_a_piece_that_fits_nowhere_is_refused():
 
 
 def test_sequences_from_many_pools_give_back_every_piece(spark, definition):
-    packing = Packing(128, max_documents=6, pool_pieces=200)
+    packing = Packing(128, max_documents=6, pool_pieces=200, broadcast_pieces=0)
     rows = [(seed % 3 and seed, prose(seed, seed % 70)) for seed in range(600)]
     pieces = with_columns_named(cut_into_pieces(documents(spark, rows), definition, 128, 2), "pool", "offset")
     packed = pack(pieces, packing).checkpoint()
