@@ -104,15 +104,15 @@ def mask_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     Overlapping values share a mask, and ``n_chars``, if there, follows a changed text. Only the few documents with a
     candidate are stored and shuffled; the others are read a second time and pass straight through.
     """
-    suspect = per_block(_suspects, "boolean")("text")
-    scanned = materialize(_with_candidates(documents.where(suspect), F.struct("*"), ownership))
+    everything = _with_candidates(documents, F.struct("*"), ownership)
+    scanned = materialize(everything.where(F.size("candidates") > 0))
     private = F.filter("findings", lambda finding: finding["verdict"] != EXAMPLE)
     masked = _judged(scanned, ownership).withColumn("text", F.arrow_udf(_mask, "string")("carried.text", private))
     row = F.col("carried").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         row = F.when(F.col("text") == F.col("carried.text"), row).otherwise(row.withField("n_chars", length))
-    return documents.where(~suspect).union(masked.select(row.alias("row")).select("row.*"))
+    return everything.where(F.size("candidates") == 0).select("carried").union(masked.select(row)).select("carried.*")
 
 
 def _with_candidates(documents: DataFrame, carried: Column, ownership: Ownership) -> DataFrame:
@@ -138,17 +138,13 @@ def _judged(scanned: DataFrame, ownership: Ownership) -> DataFrame:
     finding = F.struct(*_CANDIDATES.value_type.names, "n_repositories", "n_owners", "verdict")
     reported = F.when(F.col("base") | (F.col("verdict") == LIVE), finding)
     findings = counted.groupBy("row_no").agg(F.sort_array(F.collect_list(reported)).alias("findings"))
-    return scanned.join(findings, "row_no", "left").selectExpr("carried", "coalesce(findings, array()) AS findings")
-
-
-def _suspects(block: TextBlock) -> pa.Array:
-    """One linear pass that clears nearly all texts, so that Python searches few."""
-    return pc.match_substring_regex(block.texts, _ANY_KIND)
+    return scanned.join(findings, "row_no").select("carried", "findings")
 
 
 def _candidates(block: TextBlock) -> pa.Array:
+    """One linear pass clears nearly all texts, so that Python searches few."""
     found = [()] * len(block)
-    for text_no in np.flatnonzero(as_numpy(_suspects(block))):
+    for text_no in np.flatnonzero(as_numpy(pc.match_substring_regex(block.texts, _ANY_KIND))):
         found[text_no] = list(_search(block.texts[text_no].as_py()))
     return pa.array(found, _CANDIDATES)
 
