@@ -14,17 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from cohortforge.llm.text_blocks import TextBlock, blocks, byte_set, offsets_of, ranks_within, strings
+from cohortforge.llm.text_blocks import TextBlock, as_numpy, blocks, byte_set, offsets_of, ranks_within, strings
 
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 2**22
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 200
+_BLOCK_BYTES = 2**21
+_REMEMBERED_WORDS = 750_000
+_WORDS_PER_CALL = 30
 _BLANKS, _STOPS = " \n", ",.;:!?"
 _IS_BLANK, _IS_STOP = byte_set(_BLANKS), byte_set(_STOPS)
-# A code point that Unicode reserves for internal use. Between words it makes the tokenizer treat each alone.
-_FENCE = "\U0010fffe"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -63,11 +61,13 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str):
         self._by_word = _splits_like_byte_level_bpe(json.loads(tokenizer_json))
-        self._plain = Tokenizer.from_str(tokenizer_json)
-        self._plain.no_truncation()
-        self._plain.no_padding()
-        self._fenced = Tokenizer.from_str(self._plain.to_str())
-        self._fenced.add_special_tokens([_FENCE])
+        self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        # A byte-level token is spelt with one character for each of its bytes; an added one as it stands in the text.
+        self._token_bytes = np.array([len(tokenizer.id_to_token(no) or "") for no in range(tokenizer.get_vocab_size())])
+        for no, token in tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[no] = len(token.content.encode())
         self._forget()
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +75,9 @@ class Encoder:
         if not self._by_word:
             lists = self._encode_each(block.texts.to_pylist())
             return lists.values.to_numpy(), lists.offsets.to_numpy()
-        cuts = _sure_cuts(block)
+        is_cut = _sure_cuts(block.data)
+        is_cut[block.bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = strings(block.data, cuts).dictionary_encode()
         lists = self._look_up(words.dictionary).take(words.indices)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, block.bounds)]
@@ -90,21 +92,21 @@ class Encoder:
         new = places < 0
         places[new] = len(self._words) + np.arange(new.sum())
         self._words = pa.concat_arrays([self._words, words.filter(new)])
-        self._ids = pa.concat_arrays([self._ids, self._encode_together(words.filter(new).to_pylist())])
+        self._ids = pa.concat_arrays([self._ids, self._encode_together(TextBlock(words.filter(new)))])
         return self._ids.take(places)
 
     def _encode_each(self, texts: list[str]) -> pa.Array:
-        ids = (self._plain.encode(text, add_special_tokens=False).ids for text in texts)
+        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
         return pa.array(ids, pa.large_list(pa.uint32()), size=len(texts))
 
-    def _encode_together(self, words: list[str]) -> pa.Array:
-        calls = (_FENCE.join([*words[at : at + _WORDS_PER_CALL], ""]) for at in range(0, len(words), _WORDS_PER_CALL))
-        answers = (self._fenced.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in calls)
+    def _encode_together(self, words: TextBlock) -> pa.Array:
+        """Words stay joined wherever they would be cut again. Each ends at the token that completes its bytes."""
+        apart = ~_sure_cuts(words.data)[words.bounds]
+        apart[::_WORDS_PER_CALL] = True
+        calls = ([text] for text in strings(words.data, words.bounds[apart]).to_pylist())
+        answers = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False)[0].ids for call in calls)
         ids = np.fromiter(chain.from_iterable(answers), np.uint32)
-        fences = np.flatnonzero(ids == self._fenced.token_to_id(_FENCE))
-        if len(fences) != len(words):
-            return self._encode_each(words)
-        return pa.LargeListArray.from_arrays(np.append(0, fences - np.arange(len(fences))), np.delete(ids, fences))
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), words.bounds), ids)
 
 
 def _splits_like_byte_level_bpe(definition: dict) -> bool:
@@ -117,9 +119,8 @@ def _splits_like_byte_level_bpe(definition: dict) -> bool:
     return bool(standard) and added_tokens_stay_whole and not definition.get("normalizer")
 
 
-def _sure_cuts(block: TextBlock) -> np.ndarray:
-    """Offsets between texts, and before a blank or a stop that follows a Latin letter, or a blank after a sign."""
-    data = block.data
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a blank or a stop follows a Latin letter there, or a blank an ASCII sign."""
     after = np.flatnonzero((_IS_BLANK | _IS_STOP).take(data[2:])) + 2
     last, lead = data[after - 1], data[after - 2]
     # The two-byte characters led by C3 to C8 are all letters, but for the signs of multiplication and division.
@@ -127,8 +128,8 @@ def _sure_cuts(block: TextBlock) -> np.ndarray:
     letter = accented | ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
     sure = letter | _IS_BLANK.take(data[after]) & (last > 0x20) & (last < 0x7F)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[after[sure]] = is_cut[block.bounds] = True
-    return np.flatnonzero(is_cut)
+    is_cut[after] = sure
+    return is_cut
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, max_tokens: int, end_id: int) -> pa.RecordBatch:
