@@ -60,10 +60,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     bags = _weighted_bags(items)
     widths = [row.width for row in items.select("width").distinct().collect()]
     voters = _voting_shingles(documents, widths, bags, search)
-    candidates = _within_radius(materialize(_windows(voters, search)), _item_fingerprints(bags), search)
+    candidates = materialize(_within_radius(materialize(_windows(voters, search)), _item_fingerprints(bags), search))
     matches = _with_similarity(candidates, voters, bags, search).where(F.col("similarity") >= search.min_similarity)
 
-    window = F.struct("similarity", "distance", _first_position().alias("first_word"))
+    window = F.struct("similarity", "distance", F.expr("last - size + 1 AS first_word"))
     best = matches.groupBy("doc_id", "text_hash", "item_key").agg(
         F.max_by(window, F.struct("similarity", -F.col("last"))).alias("best")
     )
@@ -127,8 +127,8 @@ def _voting_shingles(documents: DataFrame, widths: list[int], bags: DataFrame, s
     else:
         voters = _maybe_among(shingles, vocabulary).join(vocabulary.hint("merge"), "shingle")
     # A track is one document as the windows of one size see it.
-    tracks = voters.withColumn("track", F.xxhash64("doc_id", "text_hash", "n_shingles", "size")).repartition("track")
-    counted = tracks.distinct().withColumn("n_voters", F.count("*").over(Window.partitionBy("track")))
+    tracks = voters.withColumn("track", F.xxhash64("doc_id", "text_hash", "n_shingles", "size")).distinct()
+    counted = tracks.withColumn("n_voters", F.count("*").over(Window.partitionBy("track")))
     return materialize(counted.where(_enough_voters(search)).drop("n_voters"))
 
 
@@ -145,10 +145,6 @@ def _enough_voters(search: LeakSearch) -> Column:
     return F.col("n_voters") / F.least("size", "n_shingles") >= search.min_similarity
 
 
-def _first_position() -> Column:
-    return F.col("last") - F.col("size") + 1
-
-
 def _fingerprint(over: str = "") -> Column:
     """The aggregate whose bits are set where the shingles that have them outweigh those that do not."""
     tallies = ", ".join(f"sum(IF(shiftleft(shingle, {bit}) < 0L, weight, -weight)) {over}" for bit in range(64))
@@ -167,7 +163,7 @@ def _windows(voters: DataFrame, search: LeakSearch) -> DataFrame:
     fingerprint at a cost that does not depend on the length of the item.
     """
     last = F.expr("IF(sign = 1, greatest(position, size - 1), position + size)")
-    signed = voters.withColumn("sign", F.explode(F.lit([1, -1])))
+    signed = voters.repartition("track").withColumn("sign", F.explode(F.lit([1, -1])))
     moves = signed.withColumns({"last": last, "weight": F.col("sign") * F.col("weight")})
     in_order = "PARTITION BY track ORDER BY last, position"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
@@ -211,12 +207,22 @@ def _within_radius(windows: DataFrame, items: DataFrame, search: LeakSearch) ->
 
 
 def _with_similarity(candidates: DataFrame, voters: DataFrame, bags: DataFrame, search: LeakSearch) -> DataFrame:
-    """Add the weight that window and item share over the weight that either has, repeated shingles counting."""
-    pair = candidates.columns
-    places = candidates.withColumn("position", F.explode(F.sequence(_first_position(), "last")))
-    members = places.join(voters.select("track", "position", "shingle"), ["track", "position"])
-    in_item = members.join(lookup_table(bags.drop("size"), search.broadcast_bytes), ["item_key", "shingle"])
-    common = in_item.groupBy(*pair, "shingle", "weight", "n_in_item").agg(F.count("*").alias("n_in_window"))
-    shared = F.sum(F.col("weight") * F.least("n_in_item", "n_in_window"))
-    either = F.col("window_weight") + F.col("item_weight") - shared
-    return common.groupBy(*pair).agg((shared / either).alias("similarity"))
+    """Add the weight that window and item share over the weight that either has, again by a running sum.
+
+    A shingle that the item has n times is shared from its own place until it leaves the window or has recurred n times.
+    """
+    pair = ["track", "item_key"]
+    stretch = F.explode(F.expr("array(last DIV size, (last - size + 1) DIV size)")).alias("stretch")
+    placed = voters.selectExpr("track", "size", "position", "shingle", "position DIV size AS stretch")
+    nearby = placed.join(candidates.select(*pair, stretch).distinct(), ["track", "stretch"])
+    common = nearby.join(lookup_table(bags.drop("size"), search.broadcast_bytes), ["item_key", "shingle"])
+
+    turn = F.row_number().over(Window.partitionBy(*pair, "shingle").orderBy("position")) % F.col("n_in_item")
+    replaced = F.lead("position").over(Window.partitionBy(*pair, "shingle", "turn").orderBy("position"))
+    spans = common.withColumn("turn", turn).withColumn("until", F.least(replaced, F.col("position") + F.col("size")))
+    changes = spans.selectExpr(*pair, "stack(2, position, weight, until, -weight) AS (last, change)")
+
+    so_far = Window.partitionBy(*pair).orderBy("last")
+    swept = candidates.unionByName(changes, allowMissingColumns=True).withColumn("shared", F.sum("change").over(so_far))
+    similarity = F.expr("shared / (window_weight + item_weight - shared)")
+    return swept.where("change IS NULL").withColumn("similarity", similarity)

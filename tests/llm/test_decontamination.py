@@ -26,6 +26,7 @@ ITEMS = [
     prose(2, 15).upper(),
     None,
     "?!",
+    "tic tac toe " * 6 + prose(5, 10),
 ]
 
 
@@ -85,6 +86,7 @@ TEXTS = [
     f"{ITEMS[2]} {ITEMS[3]} {ITEMS[3]} and a rare, little phrase",
     "la " * 40,
     *(f"{prose(place, 5)} {edited(ITEMS[2], place, place + 2)} {prose(place + 1, 5)}" for place in range(20, 58, 3)),
+    *(f"{'tic tac toe ' * times}{prose(5, n_words)}" for times, n_words in ((9, 7), (9, 8), (5, 10), (12, 3))),
     *ODD_TEXTS,
 ]
 
@@ -109,8 +111,8 @@ def test_what_the_default_search_is_expected_to_find():
 
 def test_long_texts_repeated_rows_null_ids_and_clashing_columns(spark, monkeypatch):
     plans, materialize = [], decontamination.materialize
-    monkeypatch.setattr(decontamination, "materialize", lambda frame: plans.append(plan_of(frame)) or materialize(frame))
-    long_item = prose(20, 1000)
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    long_item = prose(20, 20_000)
     rows = [(1, ITEMS[1]), (1, ITEMS[1]), (1, "clean"), (None, ITEMS[1]), (None, None), (2, "twice"), (2, "twice")]
     rows.append((3, f"{prose(21, 100_000)} {long_item}"))
     table = with_columns_named(documents(spark, rows), "text_hash", "item_id", "size", "listed_id", "words")
