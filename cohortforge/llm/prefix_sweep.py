@@ -39,7 +39,9 @@ def enclosing_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     own_slice = _slice_of(cuts, F.substring("key", 1, _CUT_CHARACTERS).cast("binary"), F.col("row_no"))
     visits = probes.withColumns({"slice": own_slice, "at": F.col("key").cast("binary"), "step": F.lit(0)}).drop("key")
-    events = visits.unionByName(bounds, allowMissingColumns=True).withColumn("height", height)
+    # Each slice keeps a task of its own; hashing would put several into one and leave other tasks empty.
+    dealt = visits.unionByName(bounds, allowMissingColumns=True).repartitionById(len(cuts) + 1, "slice")
+    events = dealt.withColumn("height", height)
     pushed = [F.expr(f"IF(step = 1 AND height = {level + 1}, value, NULL)") for level in range(tallest)]
     stack = F.slice(F.array(*(F.last(value, ignorenulls=True).over(so_far) for value in pushed)), 1, F.col("height"))
     return events.withColumn("stack", stack).where("step = 0").select(*probes.drop("key").columns, "stack")

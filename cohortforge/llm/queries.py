@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,18 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 
+# What ``url_verdicts`` returns, stated for DuckDB without regard to scale.
+URL_VERDICTS_SQL = f"""
+WITH parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part
+               FROM pages),
+     urls AS (SELECT page_id, translate(part.host, '{ascii_uppercase}', '{ascii_lowercase}') AS host, part.path AS path
+              FROM parts)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(rule_verdict, 'allow') AS verdict
+FROM urls LEFT JOIN (VALUES {", ".join(map(str, URL_RULES))}) AS rules(rule_host, rule_path, rule_verdict)
+  ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def held_out() -> Column:
     """Whether a document is in the quarter whose labels no model may learn from."""
