@@ -38,6 +38,7 @@ def only(documents: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _join_listed(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    keys = lookup_table(listed.select(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash")))
+    """A list too long to broadcast is still far smaller than the texts, so it is hashed and they are not sorted."""
+    keys = lookup_table(listed.selectExpr("doc_id AS listed_id", "text_hash AS listed_hash"), beyond="shuffle_hash")
     same_id = documents["doc_id"].eqNullSafe(keys["listed_id"])
     return documents.join(keys, same_id & (F.xxhash64(documents["text"]) == keys["listed_hash"]), how)
