@@ -41,6 +41,10 @@ class LexiconSettings:
     clean_cost: float = 0.5
     min_gain: float = 5.0
 
+    def seeds(self) -> dict[str, float]:
+        """The lexicon before any label is seen."""
+        return dict.fromkeys(self.seed_terms, self.seed_weight)
+
 
 def learn_lexicons(sample: DataFrame, n_folds: int, settings: LexiconSettings) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of the whole sample, and for each fold one that has not seen it.
@@ -67,7 +71,7 @@ def learn_lexicons(sample: DataFrame, n_folds: int, settings: LexiconSettings) -
         clean, toxic = by_fold[:, np.arange(n_folds) != fold].sum(axis=1).T
         chosen = _cover(terms, np.stack([term_no, text_no, hits])[:, seen], clean, settings)
         learnt = {terms[term]: float(toxic[term] / (toxic[term] + clean[term] + 1)) for term in chosen}
-        return dict.fromkeys(settings.seed_terms, settings.seed_weight) | learnt
+        return settings.seeds() | learnt
 
     return lexicon_without(None), [lexicon_without(fold) for fold in range(n_folds)]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.llm.sampling import bounded_sample
 from cohortforge.llm.toxic_lexicon import LexiconSettings, learn_lexicons
-from cohortforge.llm.toxic_signals import Lexicon, distinct_words, toxicity_features
+from cohortforge.llm.toxic_signals import FEATURES, Lexicon, distinct_words, toxicity_features
 from cohortforge.operators.frames import literal_table
 from cohortforge.session import materialize
 
@@ -40,10 +40,9 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted classifier. Without both classes to learn from it has no trees and gives every text the base rate."""
+    """A fitted classifier. One without trees only counts the seed terms, and rejects a passage with two of them."""
 
-    base_rate: float
-    lexicon: Lexicon | None = None
+    lexicon: Lexicon
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
@@ -57,14 +56,14 @@ def fit_toxicity(
     far as it carries over to new texts. The first fold is kept from the trees and calibrates them.
 
     Null ids and labels other than 0 and 1 are ignored, a null text is an empty one, and of contradicting labels toxic
-    wins. Copies count once. Other columns are ignored, and without any label the base rate is 0.
+    wins. Copies count once, and other columns are ignored. If either class cannot fill a leaf, there are no trees.
     """
     sample = _labelled_sample(documents, labels, settings)
     for_trees = F.col("fold") > 0
-    summary = sample.agg(F.count("*"), F.avg("label"), F.collect_set(F.when(for_trees, F.col("label"))))
-    n_rows, base_rate, classes = summary.first()
-    if len(classes) < 2:
-        return ToxicityModel(base_rate or 0.0)
+    class_sizes = (F.count_if(for_trees & (F.col("label") == label)) for label in (0, 1))
+    n_rows, *n_by_class = sample.agg(F.count("*"), *class_sizes).first()
+    if min(n_by_class) < settings.min_leaf_rows:
+        return ToxicityModel(settings.lexicon.seeds())
 
     lexicon, fold_lexicons = learn_lexicons(sample, settings.n_folds, settings.lexicon)
     folds = (
@@ -87,7 +86,7 @@ def fit_toxicity(
     anchors = literal_table(table.sparkSession, [(0.0, 0), (1.0, 1)], "raw_score double, label int")
     unseen = _with_raw_score(table.where(~for_trees), trees).select("raw_score", "label").union(anchors)
     calibration = IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(unseen)
-    return ToxicityModel(base_rate, lexicon, trees, calibration)
+    return ToxicityModel(lexicon, trees, calibration)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -105,7 +104,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 def _scored(documents: DataFrame, carried: Column, model: ToxicityModel) -> DataFrame:
     if model.trees is None:
-        return documents.select(carried.alias("carried"), F.lit(model.base_rate).alias("score"))
+        hits = toxicity_features("text", model.lexicon)[FEATURES.index("passage_hits")]
+        return documents.select(carried.alias("carried"), (1 - F.exp(-hits / 4)).alias("score"))
     raw = _with_raw_score(documents.select(carried.alias("carried"), _features(model.lexicon)), model.trees)
     return model.calibration.transform(raw).select("carried", "score")
 

@@ -69,11 +69,11 @@ def test_new_texts_are_told_apart_and_rejected_ones_go(spark, model):
     assert drop_toxic(table.limit(0), model).collect() == []
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([(0, 1), (1, 1)], 1.0)])
-def test_without_both_classes_every_text_gets_the_base_rate(spark, labels, score):
-    table = documents(spark, ["one", "two"])
+@pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 1), (1, 0), (2, 1)]])
+def test_with_too_few_labels_only_the_seed_terms_count(spark, labels):
+    table = documents(spark, [None, "an idiot", "you stupid idiot"])
     untaught = fit_toxicity(table, literal_table(spark, labels, LABELS))
-    assert bag(score_toxicity(table, untaught)) == [(0, score), (1, score)]
+    assert bag(drop_toxic(table, untaught).select("doc_id")) == [(0,), (1,)]
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_the_partitioning(spark):
