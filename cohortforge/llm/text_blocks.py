@@ -89,8 +89,8 @@ class Words:
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Cut a batch into blocks of whole texts."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // block_bytes)) + 1
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // block_bytes)) + 1
     return (TextBlock(texts[start:end]) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
