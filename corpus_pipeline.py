@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.llm import decontamination, packing, queries, secret_scan, simhash, toxicity
 from cohortforge.llm.corpus import read_table
-from cohortforge.session import shared_folder
+from cohortforge.session import build_session, shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("out", help="new folder for the table of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.out)
