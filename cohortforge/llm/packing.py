@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.errors import UsageError
-from cohortforge.session import materialize
+from cohortforge.session import materialize, unless_set
+
+# Pieces usually come straight from a tokenizer, which leaves a task little room for large batches of text.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,8 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     no sequence is an error. Repeated rows are each placed, and an empty table gives an empty one.
     """
     own = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
-    stored = materialize(own.withColumn("row_no", F.monotonically_increasing_id()))
+    with unless_set(pieces.sparkSession, _SMALL_BATCHES):
+        stored = materialize(own.withColumn("row_no", F.monotonically_increasing_id()))
     lengths = materialize(stored.selectExpr("row_no", "BIGINT(coalesce(piece.length, 0)) AS length"))
     n_pieces = lengths.count()
     n_pools = max(math.ceil(n_pieces / packing.pool_pieces), 1)

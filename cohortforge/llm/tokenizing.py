@@ -40,12 +40,9 @@ def cut_into_pieces(documents: DataFrame, tokenizer_json: str, max_tokens: int,
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
-        for batch in batches:
-            done = 0
-            for block in blocks(batch["text"], _BLOCK_BYTES):
-                yield _pieces(batch["doc_id"][done : done + len(block)], *encoder.encode(block), max_tokens, end_id)
-                done += len(block)
+        yield from _cut(batches, Encoder(definition.value), max_tokens, end_id)
+        # The worker lives on, and Arrow would keep the memory of the remembered words for it.
+        pa.default_memory_pool().release_unused()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
@@ -132,6 +129,14 @@ def _sure_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
+def _cut(batches: Iterable[pa.RecordBatch], encoder: Encoder, max_tokens: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        done = 0
+        for block in blocks(batch["text"], _BLOCK_BYTES):
+            yield _pieces(batch["doc_id"][done : done + len(block)], *encoder.encode(block), max_tokens, end_id)
+            done += len(block)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, max_tokens: int, end_id: int) -> pa.RecordBatch:
     ended = np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], end_id)
     totals = np.diff(offsets) + 1
