@@ -83,6 +83,13 @@ def test_scattered_corrections_write_only_themselves_and_a_replay_nothing(store,
     assert ages(store)[3] == 61
 
 
+def test_a_delivery_that_stopped_before_its_receipt_is_applied_again_without_effect(store, large_table):
+    for _ in range(2):
+        correct(store, "monday", entry(30_000, 3, "2024-01-01", age="60"))
+        Path(store.latest("delivery_receipts/monday"), "_SUCCESS").unlink()
+    assert ages(store) == {3: 60}
+
+
 def test_many_pieces_are_folded_without_touching_the_snapshot(store, large_table, monkeypatch, like_a_cluster):
     monkeypatch.setattr(patients, "MAX_PIECES", 2)
     monkeypatch.setattr(patients, "lookup_table", partial(lookup_table, max_bytes=0))
