@@ -46,7 +46,7 @@ class MixtureSettings:
     """``hash_bits`` and ``smoothing`` shape the model; the rest how a text is explained by it.
 
     Each language after a text's first must raise its log-likelihood by ``penalty`` times the logarithm of one more
-    than its number of spans. A text is given at most ``max_mixed`` languages.
+    than its number of spans. Nothing else limits how many languages a text is given.
     """
 
     hash_bits: int = 17
@@ -54,7 +54,6 @@ class MixtureSettings:
     span_bytes: int = 24
     em_steps: int = 8
     penalty: float = 8.0
-    max_mixed: int = 4
 
 
 @dataclass(frozen=True)
@@ -177,17 +176,23 @@ def _likelihoods(model: LanguageModel, data: np.ndarray, spans: _Spans) -> np.nd
 
 
 def _select(spans: _Spans, likelihoods: np.ndarray, settings: MixtureSettings) -> tuple[np.ndarray, ...]:
-    """How many languages each text has; then these languages and their shares, text by text."""
-    free_shares, _ = spans.proportions(likelihoods, settings.em_steps)
-    leading = np.argsort(-free_shares, axis=0, kind="stable")[: settings.max_mixed]
-    ranked = np.take_along_axis(likelihoods, leading.repeat(spans.counts, axis=1), axis=0)
+    """How many languages each text has; then these languages and their shares, text by text.
 
-    shares, scores = np.zeros((len(leading), *leading.shape)), np.zeros(leading.shape)
+    A text tries ever larger sets until even the fit of all languages together would not pay for one more member.
+    """
+    free_shares, free_fit = spans.proportions(likelihoods, settings.em_steps)
+    leading = np.argsort(-free_shares, axis=0, kind="stable")
+    cost = settings.penalty * np.log1p(spans.counts)
+
+    n_chosen, best, chosen = np.zeros(len(cost), np.int64), np.full(len(cost), -np.inf), np.zeros(leading.T.shape)
     for size in range(1, len(leading) + 1):
-        shares[size - 1, :size], fit = spans.proportions(ranked[:size], settings.em_steps)
-        scores[size - 1] = fit - size * settings.penalty * np.log1p(spans.counts)
-    best = scores.argmax(axis=0)
-    chosen = shares[best, :, np.arange(len(best))]
+        if not (hopeful := free_fit - size * cost > best).any():
+            break
+        ranked = np.take_along_axis(likelihoods, leading[:size].repeat(spans.counts, axis=1), axis=0)
+        shares, fit = spans.proportions(ranked, settings.em_steps)
+        score = fit - size * cost
+        better = hopeful & (score > best)
+        n_chosen[better], best[better], chosen[better, :size] = size, score[better], shares.T[better]
     order = np.argsort(-chosen, axis=1, kind="stable")
-    member = np.arange(len(leading)) <= best[:, None]
-    return best + 1, np.take_along_axis(leading.T, order, 1)[member], np.take_along_axis(chosen, order, 1)[member]
+    member = np.arange(len(leading)) < n_chosen[:, None]
+    return n_chosen, np.take_along_axis(leading.T, order, 1)[member], np.take_along_axis(chosen, order, 1)[member]

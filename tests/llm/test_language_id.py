@@ -26,6 +26,15 @@ def test_proportions_of_a_mixture_are_recovered(spark, model):
     assert (short.lang_pred, long.lang_pred) == ("el", "bb")
 
 
+def test_a_text_may_mix_any_number_of_languages(spark):
+    alphabets = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "vwx"]
+    taught = fit_languages(documents(spark, [(1, prose(1, 2000, letters), letters) for letters in alphabets]))
+    texts = [" ".join(prose(2, 300, letters) for letters in alphabets[:size]) for size in (7, 1)]
+    seven, one = identify_languages(documents(spark, texts).coalesce(1), taught).orderBy("doc_id").collect()
+    assert dict(seven.mixture) == pytest.approx(dict.fromkeys(alphabets[:7], 1 / 7), abs=0.02)
+    assert dict(one.mixture) == {"abc": 1.0}
+
+
 def test_only_texts_with_a_letter_get_a_language(spark, model):
     table = with_columns_named(documents(spark, [*enumerate(ODD_TEXTS), (None, "😀"), (3, "x")]), "score", "mixture")
     found = identify_languages(table, model)
