@@ -19,12 +19,12 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortforge.llm.warc_files import ArchiveWriter, DamagedArchiveError, base32, read_chunks
-from cohortforge.operators.frames import lookup_table
+from cohortforge.operators.frames import BROADCAST_BYTES, lookup_table
 
 CHUNK_BYTES = 2**16
 
@@ -43,18 +43,24 @@ _CHUNKS = pa.schema(
     }
 )
 _BATCH_BYTES = 2**23
+# The copies of one payload are dealt into this many shares, which are joined apart.
+_SALTS = 4096
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 
 @dataclass(frozen=True)
 class Archiving:
-    """Payloads from ``min_revisit_bytes`` on are stored once. A file is closed after ``archive_bytes`` compressed."""
+    """Payloads from ``min_revisit_bytes`` on are stored once. A file is closed after ``archive_bytes`` compressed.
+
+    The list of repeated payloads is broadcast up to ``broadcast_bytes``; beyond that the pages are shuffled once.
+    """
 
     min_revisit_bytes: int = 0
     chunk_bytes: int = CHUNK_BYTES
     archive_bytes: int = 2**28
     gzip_level: int = 1
+    broadcast_bytes: int = BROADCAST_BYTES
 
 
 def write_archives(
@@ -118,10 +124,13 @@ def _records(pages: DataFrame, settings: Archiving) -> DataFrame:
     page = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url").alias("page")
     payloads = pages.select(page, F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     # WARC states SHA-1, but collisions of that can be forged; SHA-256 decides what is equal.
-    keyed = payloads.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    copies = keyed.where(F.length("payload") >= settings.min_revisit_bytes).groupBy("content")
-    shared = copies.agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    joined = keyed.join(lookup_table(shared), "content", "left")
+    keys = {"content": F.unhex(F.sha2("payload", 256)), "salt": F.pmod(F.xxhash64("page"), F.lit(_SALTS))}
+    keyed = payloads.withColumns(keys)
+    copies = keyed.where(F.length("payload") >= settings.min_revisit_bytes).groupBy(*keys)
+    shares = copies.agg(F.min("page").alias("first"), F.max("page").alias("last"))
+    led = shares.withColumn("original", F.min("first").over(Window.partitionBy("content")))
+    revisited = led.where("last != original").select(*keys, "original")
+    joined = keyed.join(lookup_table(revisited, settings.broadcast_bytes, "shuffle_hash"), list(keys), "left")
     return joined.select("page", "payload", F.nullif("original", "page").alias("original"))
 
 

@@ -82,6 +82,13 @@ def test_each_record_is_a_gzip_member_and_strays_are_ignored(spark, tmp_path):
     assert bag(listed.select("page_id", "record_type", "refers_to")) == expected
 
 
+def test_a_payload_of_half_the_pages_crowds_no_task(spark, tmp_path, like_a_cluster):
+    pages = [(no, f"http://a/{no}", "not found" if no % 2 else f"page {no // 4}") for no in range(4000)]
+    manifest = write_archives(literal_table(spark, pages, PAGES), str(tmp_path), Archiving(broadcast_bytes=0))
+    assert bag(list_pages(read_archives(manifest)).drop("url", "payload_record_id")) == slow_listing(pages)
+    assert max(entry.n_records for entry in manifest.collect()) < 1.3 * 4000 / 8
+
+
 def test_an_empty_table(spark, tmp_path):
     assert read_archives(write_archives(literal_table(spark, [], PAGES), str(tmp_path))).collect() == []
 
