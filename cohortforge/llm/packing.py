@@ -3,16 +3,22 @@
 A sequence has three capacities: tokens, documents, and attention cost, which is the sum of the squared lengths of
 its pieces when attention stays inside each. Pieces are placed longest first. Of the sequences with room in all three,
 a piece takes the one with the best weighted score.
+
+Pieces are first packed with their neighbours, where they lie. Sequences that come out full are final. Only the pieces
+of the others, usually under a tenth of the tokens, are shuffled and packed again with those of the whole table.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +27,7 @@ from cohortforge.session import materialize, unless_set
 
 # Pieces usually come straight from a tokenizer, which leaves a task little room for large batches of text.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_PIECES_PER_BATCH = 1024
 
 
 @dataclass(frozen=True)
@@ -32,8 +39,7 @@ class Packing:
     left afterwards, and "dot" the least dot product of demand and room. The default weights aim at few sequences: the
     other two capacities only decide between nearly equal fits.
 
-    A task packs the lengths of about ``pool_pieces`` pieces together; larger pools waste slightly less and take
-    longer. The places of up to ``broadcast_pieces`` pieces are broadcast back to them, and more are joined.
+    A task holds about ``pool_pieces`` pieces at a time. Larger pools leave less to shuffle and need more memory.
     """
 
     max_tokens: int = 1024
@@ -41,8 +47,7 @@ class Packing:
     max_attention: int | None = None
     weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
     score: Literal["norm", "dot"] = "norm"
-    pool_pieces: int = 65_536
-    broadcast_pieces: int = 500_000
+    pool_pieces: int = 8192
 
     def __post_init__(self):
         if self.capacities().min() < 1 or self.pool_pieces < 1 or self.score not in ("norm", "dot"):
@@ -67,23 +72,18 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     no sequence is an error. Repeated rows are each placed, and an empty table gives an empty one.
     """
     own = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    numbered = own.withColumn("row_no", F.monotonically_increasing_id())
+    schema = numbered.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema
+    # Both passes read the same stored rows in the same order, so they agree on which sequences are full.
     with unless_set(pieces.sparkSession, _SMALL_BATCHES):
-        stored = materialize(own.withColumn("row_no", F.monotonically_increasing_id()))
-    lengths = materialize(stored.selectExpr("row_no", "BIGINT(coalesce(piece.length, 0)) AS length"))
-    n_pieces = lengths.count()
-    n_pools = max(math.ceil(n_pieces / packing.pool_pieces), 1)
-
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("row_no")
-        sequences, offsets = best_fit(pool["length"].to_numpy(), packing)
-        sequence_ids = sequences * n_pools + pool["pool"].to_numpy()
-        return pa.table({"row_no": pool["row_no"], "sequence_id": sequence_ids, "offset": offsets})
+        stored = materialize(numbered)
+        left_over = materialize(stored.mapInArrow(partial(_pack_neighbours, packing=packing, full=False), schema))
+    settled = stored.mapInArrow(partial(_pack_neighbours, packing=packing, full=True), schema)
 
-    pools = lengths.withColumn("pool", F.pmod(F.xxhash64("row_no"), F.lit(n_pools))).groupBy("pool")
-    places = materialize(pools.applyInArrow(pack_pool, "row_no bigint, sequence_id bigint, offset bigint"))
-    # Either way the rows themselves, which may hold all token ids, are never sorted.
-    side = places.hint("broadcast" if n_pieces <= packing.broadcast_pieces else "shuffle_hash")
-    return stored.join(side, "row_no").select("piece.*", "sequence_id", "offset")
+    n_pools = max(math.ceil(left_over.count() / packing.pool_pieces), 1)
+    pools = left_over.withColumn("pool", F.pmod(F.xxhash64("row_no"), F.lit(n_pools))).groupBy("pool")
+    repacked = pools.applyInArrow(lambda pool: _placed(pool.sort_by("row_no"), packing)[0], schema)
+    return settled.union(repacked).select("piece.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -126,3 +126,32 @@ def best_fit(lengths: np.ndarray, packing: Packing) -> tuple[np.ndarray, np.ndar
         room[chosen] -= demand
         free_tokens[chosen] = room[chosen, 0]
     return sequences, offsets
+
+
+def _pack_neighbours(batches: Iterable[pa.RecordBatch], *, packing: Packing, full: bool) -> Iterator[pa.RecordBatch]:
+    """Pack a partition pool by pool, and return the pieces either of the ``full`` sequences or of the others."""
+    for pool in _pools(batches, packing.pool_pieces):
+        placed, in_full = _placed(pool, packing)
+        yield from placed.filter(in_full == full).to_batches(_PIECES_PER_BATCH)
+
+
+def _pools(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Runs of ``size`` rows and then the rest, wherever the batches are cut."""
+    held = []
+    for batch in batches:
+        waiting = pa.Table.from_batches([*held, batch])
+        while waiting.num_rows >= size:
+            yield waiting[:size]
+            waiting = waiting[size:]
+        held = waiting.to_batches() if waiting.num_rows else []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _placed(pool: pa.Table, packing: Packing) -> tuple[pa.Table, np.ndarray]:
+    """A pool with its places, and whether each piece is in a full sequence. A sequence is named by its first row."""
+    lengths = pc.struct_field(pool["piece"], "length").cast(pa.int64()).fill_null(0).to_numpy()
+    sequences, offsets = best_fit(lengths, packing)
+    sequence_ids = pool["row_no"].take(np.unique(sequences, return_index=True)[1][sequences])
+    columns = {"piece": pool["piece"], "row_no": pool["row_no"], "sequence_id": sequence_ids, "offset": offsets}
+    return pa.table(columns), np.bincount(sequences, lengths)[sequences] == packing.max_tokens

@@ -17,7 +17,7 @@ from cohortforge.llm import queries
 from cohortforge.llm.packing import Packing, assemble, best_fit, pack
 from cohortforge.llm.text_blocks import TextBlock
 from cohortforge.llm.tokenizing import ID_TYPE, Encoder, cut_into_pieces, read_tokenizer
-from tests.llm.texts import ODD_TEXTS, bag, documents, prose, with_columns_named
+from tests.llm.texts import ODD_TEXTS, bag, documents, plan_of, prose, with_columns_named
 
 TRICKY = [*"aZé×÷ß'st 19.,!?\n\r\t\u00a0\u2003\x85漢😀\u0301\U0010fffe", "<|endoftext|>", "'ll", "  "]
 
@@ -104,7 +104,7 @@ def test_a_piece_that_fits_nowhere_is_refused():
 
 
 def test_sequences_from_many_pools_give_back_every_piece(spark, definition):
-    packing = Packing(128, max_documents=6, pool_pieces=200, broadcast_pieces=0)
+    packing = Packing(128, max_documents=6, pool_pieces=200)
     rows = [(seed % 3 and seed, prose(seed, seed % 70)) for seed in range(600)]
     pieces = with_columns_named(cut_into_pieces(documents(spark, rows), definition, 128, 2), "pool", "offset")
     packed = pack(pieces, packing).checkpoint()
@@ -114,6 +114,31 @@ def test_sequences_from_many_pools_give_back_every_piece(spark, definition):
     assert all(sequences[row.sequence_id].ids[4 * row.offset :].startswith(row.ids) for row in placed)
 
 
+def test_pieces_that_complete_each_other_meet_from_different_partitions(spark):
+    pieces = spark.range(0, 400, 1, 4).selectExpr("id", "IF(id < 200, 600, 424) AS length")
+    rows = pack(pieces).collect()
+    assert sorted(row.id for row in rows) == list(range(400))
+    assert assert_within_capacities(rows, Packing()) == 200
+
+
+def test_full_sequences_stay_in_their_partition_however_batches_are_cut(spark, configure):
+    pieces = spark.range(0, 9000, 1, 3).selectExpr("id", "int(pow(2, pmod(xxhash64(id), 1000) / 100)) AS length")
+    packed = pack(pieces, Packing(pool_pieces=1500))
+    rows = packed.selectExpr("*", "spark_partition_id() = id DIV 3000 AS stayed").collect()
+    assert sorted(row.id for row in rows) == list(range(9000))
+    assert assert_within_capacities(rows, Packing()) <= 1.01 * sum(row.length for row in rows) / 1024
+    assert sum(row.length for row in rows if row.stayed) > 0.8 * sum(row.length for row in rows)
+    assert "Broadcast" not in plan_of(packed)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "77")
+    assert bag(packed.select("*")) == sorted((row[:-1] for row in rows), key=repr)
+
+
+def test_null_and_zero_lengths_take_no_room(spark):
+    rows = pack(spark.range(0, 4, 1, 1).selectExpr("id", "array(1024, NULL, 0, 7)[id] AS length")).collect()
+    assert sorted(row.id for row in rows) == [0, 1, 2, 3]
+    assert len({row.sequence_id for row in rows}) == 2
+
+
 def test_sample_corpus_is_packed_nearly_without_waste(spark, tiny_dir, definition):
     texts = spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text").collect()
     rows = queries.packing_plan(spark, tiny_dir).collect()
