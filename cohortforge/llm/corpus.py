@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.operators.frames import lookup_table, require_columns
+from cohortforge.operators.bloom import BloomFilter
+from cohortforge.operators.frames import BROADCAST_BYTES, is_small, require_columns
+from cohortforge.session import materialize
 
 REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source"),
@@ -27,18 +29,30 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
-def without(documents: DataFrame, listed: DataFrame) -> DataFrame:
+def without(documents: DataFrame, listed: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The documents that ``listed`` does not name by ``doc_id`` and ``text_hash``, with all their columns."""
-    return _join_listed(documents, listed, "left_anti")
+    return _join_listed(documents, listed, "left_anti", broadcast_bytes)
 
 
-def only(documents: DataFrame, listed: DataFrame) -> DataFrame:
+def only(documents: DataFrame, listed: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The documents that ``listed`` names by ``doc_id`` and ``text_hash``, with all their columns."""
-    return _join_listed(documents, listed, "left_semi")
-
-
-def _join_listed(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """A list too long to broadcast is still far smaller than the texts, so it is hashed and they are not sorted."""
-    keys = lookup_table(listed.selectExpr("doc_id AS listed_id", "text_hash AS listed_hash"), beyond="shuffle_hash")
-    same_id = documents["doc_id"].eqNullSafe(keys["listed_id"])
-    return documents.join(keys, same_id & (F.xxhash64(documents["text"]) == keys["listed_hash"]), how)
+    return _join_listed(documents, listed, "left_semi", broadcast_bytes)
+
+
+def _join_listed(documents: DataFrame, listed: DataFrame, how: str, broadcast_bytes: int) -> DataFrame:
+    """A list too long to broadcast is still far smaller than the texts, so it is hashed and they are not sorted.
+
+    While there is a byte to broadcast for each entry, a Bloom filter spares most unlisted texts that shuffle.
+    """
+    keys = materialize(listed.selectExpr("doc_id AS listed_id", "text_hash AS listed_hash"))
+    own_id, own_hash = documents["doc_id"], F.xxhash64(documents["text"])
+    same = own_id.eqNullSafe(keys["listed_id"]) & (own_hash == keys["listed_hash"])
+    if keys.count() > broadcast_bytes:
+        return documents.join(keys.hint("shuffle_hash"), same, how)
+    if is_small(keys, broadcast_bytes):
+        return documents.join(F.broadcast(keys), same, how)
+
+    sieve = BloomFilter(keys, F.xxhash64(keys["listed_id"].cast("string"), "listed_hash"))
+    hashed = F.xxhash64(own_id.cast("string"), own_hash)
+    joined = sieve.admitted(documents, hashed).join(keys.hint("shuffle_hash"), same, how)
+    return joined.union(sieve.rejected(documents, hashed)) if how == "left_anti" else joined

@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from cohortforge.errors import UsageError
 from cohortforge.llm.corpus import text_hash, without
+from cohortforge.operators.bloom import BloomFilter
 from cohortforge.operators.frames import BROADCAST_BYTES, is_small, lookup_table
 from cohortforge.session import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # The weight of a shingle that at most one item has. Whole numbers keep all sums exact.
 FULL_WEIGHT = 1024
-# The Bloom filter in front of a shuffled benchmark has at most 2**21 rows of 64 bits.
-_FILTER_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -88,7 +87,7 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows in which ``find_leaks`` finds no item, unchanged."""
-    return without(documents, find_leaks(documents, benchmark, search))
+    return without(documents, find_leaks(documents, benchmark, search), search.broadcast_bytes)
 
 
 def _words() -> Column:
@@ -125,21 +124,14 @@ def _voting_shingles(documents: DataFrame, widths: list[int], bags: DataFrame, s
     if is_small(vocabulary, search.broadcast_bytes):
         voters = shingles.join(F.broadcast(vocabulary), "shingle")
     else:
-        voters = _maybe_among(shingles, vocabulary).join(vocabulary.hint("merge"), "shingle")
+        likely = BloomFilter(vocabulary, F.col("shingle")).admitted(shingles, F.col("shingle"))
+        voters = likely.join(vocabulary.hint("merge"), "shingle")
     # A track is one document as the windows of one size see it.
     tracks = voters.withColumn("track", F.xxhash64("doc_id", "text_hash", "n_shingles", "size")).distinct()
     counted = tracks.withColumn("n_voters", F.count("*").over(Window.partitionBy("track")))
     return materialize(counted.where(_enough_voters(search)).drop("n_voters"))
 
 
-def _maybe_among(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Spare the shuffle most shingles that are not in ``vocabulary``, by a Bloom filter of fixed size."""
-    slot = F.shiftrightunsigned("shingle", 64 - _FILTER_BITS)
-    bits = F.expr("shiftleft(1L, INT(shingle & 63)) | shiftleft(1L, INT(shiftright(shingle, 6) & 63))")
-    slots = vocabulary.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("taken"))
-    return shingles.join(F.broadcast(slots), (slot == slots.slot) & (slots.taken.bitwiseAND(bits) == bits), "left_semi")
-
-
 def _enough_voters(search: LeakSearch) -> Column:
     """Shingles without a vote have full weight and match nothing, so similarity is at most the share of voters."""
     return F.col("n_voters") / F.least("size", "n_shingles") >= search.min_similarity

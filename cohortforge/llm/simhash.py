@@ -16,18 +16,22 @@ from cohortforge.llm.components import connected_components
 from cohortforge.llm.corpus import only, text_hash, without
 from cohortforge.llm.hamming_trie import TASK_FINGERPRINTS, spanning_links
 from cohortforge.llm.text_blocks import TextBlock, offsets_of, per_block, ranks_within
-from cohortforge.operators.frames import lookup_table
+from cohortforge.operators.frames import BROADCAST_BYTES, lookup_table
 from cohortforge.session import materialize
 
 
 @dataclass(frozen=True)
 class SimHash:
-    """Fingerprints over shingles of ``shingle_words`` words, linked up to ``max_distance`` differing bits."""
+    """Fingerprints over shingles of ``shingle_words`` words, linked up to ``max_distance`` differing bits.
+
+    The tables of groups and of dropped rows are broadcast up to ``broadcast_bytes`` and shuffled beyond.
+    """
 
     shingle_words: int = 4
     max_distance: int = 4
     seed: int = 42
     task_fingerprints: int = TASK_FINGERPRINTS
+    broadcast_bytes: int = BROADCAST_BYTES
 
 
 def fingerprint(text: Column | str, settings: SimHash = SimHash()) -> Column:
@@ -56,11 +60,11 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
     """
     grouped = _with_leaders(documents, settings).where("n_rows > 1")
     rows = materialize(grouped.groupBy("doc_id", "text_hash", (_rank() == F.col("leader")).alias("leads")).count())
-    kept = without(documents, rows.where("NOT leads OR count > 1"))
+    kept = without(documents, rows.where("NOT leads OR count > 1"), settings.broadcast_bytes)
     repeated = rows.where("leads AND count > 1")
     if repeated.count() == 0:
         return kept
-    return kept.union(only(documents, repeated).dropDuplicates(["doc_id", "text"]))
+    return kept.union(only(documents, repeated, settings.broadcast_bytes).dropDuplicates(["doc_id", "text"]))
 
 
 def _rank() -> Column:
@@ -74,12 +78,13 @@ def _with_leaders(documents: DataFrame, settings: SimHash) -> DataFrame:
     roots = connected_components(spanning_links(distinct, settings.max_distance, settings.task_fingerprints))
     linked = roots.union(roots.select(F.col("root").alias("node"), "root").distinct()).toDF("fingerprint", "root")
 
-    shared = distinct.join(lookup_table(linked), "fingerprint", "left").where("root IS NOT NULL OR n > 1")
+    lookup = partial(lookup_table, max_bytes=settings.broadcast_bytes)
+    shared = distinct.join(lookup(linked), "fingerprint", "left").where("root IS NOT NULL OR n > 1")
     shared = materialize(shared.withColumn("root", F.coalesce("root", "fingerprint")))
     groups = shared.groupBy("root").agg(F.min("least").alias("leader"), F.sum("n").alias("n_rows"))
-    leaders = shared.join(lookup_table(groups), "root").select("fingerprint", "leader", "n_rows")
+    leaders = shared.join(lookup(groups), "root").select("fingerprint", "leader", "n_rows")
     alone = {"leader": F.coalesce("leader", _rank()), "n_rows": F.coalesce("n_rows", F.lit(1))}
-    return rows.join(lookup_table(leaders), "fingerprint", "left").withColumns(alone)
+    return rows.join(lookup(leaders), "fingerprint", "left").withColumns(alone)
 
 
 def _fingerprints(settings: SimHash, block: TextBlock) -> pa.Array:
