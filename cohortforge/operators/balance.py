@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.operators.frames import per_variable, with_all
+from cohortforge.operators.frames import as_literal, per_variable, with_all
 from cohortforge.operators.ordering import for_reading
 from cohortforge.session import concurrently, materialize
 
@@ -135,7 +135,7 @@ def compare_groups(
     """Compare the rows whose ``group`` is the first of ``sides`` with those where it is the second."""
     numbers, levels = concurrently(
         frame.sparkSession,
-        lambda: materialize(_number_balance(frame, group, sides, numeric)),
+        lambda: as_literal(_number_balance(frame, group, sides, numeric)),
         lambda: level_balance(frame, group, sides, categorical),
     )
     counts = [f"{side}_n" for side in sides]
@@ -144,7 +144,7 @@ def compare_groups(
     kind = F.when(F.col("variable").isin(list(categorical)), "categorical").otherwise("numeric")
     summary = with_all(both, "variable", [*numeric, *categorical], zeros=counts)
     summary = summary.withColumn("smd", F.when(F.greatest(*counts) == 0, 0.0).otherwise(F.col("smd")))
-    return Comparison(materialize(summary.select("variable", kind.alias("kind"), *numbers.columns[1:])), levels)
+    return Comparison(as_literal(summary.select("variable", kind.alias("kind"), *numbers.columns[1:])), levels)
 
 
 def _number_balance(frame: DataFrame, group: str, sides: Sequence[str], variables: Sequence[str]) -> DataFrame:

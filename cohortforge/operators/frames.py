@@ -34,6 +34,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+def as_literal(summary: DataFrame) -> DataFrame:
+    """Compute once a summary that is small by construction, such as one row per variable, without writing it."""
+    return literal_table(summary.sparkSession, summary.collect(), summary.schema)
+
+
 def collect_bounded(frame: DataFrame, limit: int, subject: str) -> list[Row]:
     """All rows of a table of settings or model parameters. More than ``limit`` is an error, never a cut."""
     rows = frame.take(limit + 1)
