@@ -23,11 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.errors import UsageError
+from cohortforge.llm.memory import SMALL_BATCHES, release_memory
 from cohortforge.session import materialize, unless_set
 
-# Pieces usually come straight from a tokenizer, which leaves a task little room for large batches of text.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-_PIECES_PER_BATCH = 1024
+_PIECES_PER_BATCH = 512
 
 
 @dataclass(frozen=True)
@@ -75,7 +74,7 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     numbered = own.withColumn("row_no", F.monotonically_increasing_id())
     schema = numbered.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema
     # Both passes read the same stored rows in the same order, so they agree on which sequences are full.
-    with unless_set(pieces.sparkSession, _SMALL_BATCHES):
+    with unless_set(pieces.sparkSession, SMALL_BATCHES):
         stored = materialize(numbered)
         left_over = materialize(stored.mapInArrow(partial(_pack_neighbours, packing=packing, full=False), schema))
     settled = stored.mapInArrow(partial(_pack_neighbours, packing=packing, full=True), schema)
@@ -133,6 +132,8 @@ def _pack_neighbours(batches: Iterable[pa.RecordBatch], *, packing: Packing, ful
     for pool in _pools(batches, packing.pool_pieces):
         placed, in_full = _placed(pool, packing)
         yield from placed.filter(in_full == full).to_batches(_PIECES_PER_BATCH)
+        del pool, placed
+    release_memory()
 
 
 def _pools(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from cohortforge.llm.text_blocks import TextBlock, as_numpy, blocks, byte_set, offsets_of, ranks_within, strings
+from cohortforge.llm.memory import release_memory
+from cohortforge.llm.text_blocks import TextBlock, blocks, byte_set, offsets_of, ranks_within, strings
 
 ID_TYPE = np.dtype("<u4")
 
@@ -41,8 +42,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_json: str, max_tokens: int,
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _cut(batches, Encoder(definition.value), max_tokens, end_id)
-        # The worker lives on, and Arrow would keep the memory of the remembered words for it.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
