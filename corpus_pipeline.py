@@ -4,20 +4,42 @@ from __future__ import annotations
 
 import argparse
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.llm import decontamination, packing, queries, secret_scan, simhash, toxicity
 from cohortforge.llm.corpus import read_table
-from cohortforge.session import build_session, shared_folder
+from cohortforge.llm.memory import SMALL_BATCHES
+from cohortforge.session import build_session, shared_folder, unless_set
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Bound the batches that a stage hands to Python, unless the session has a bound of its own.
+
+    The setting stays on the session, because Spark reads it only when the caller writes the stage's result.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for key, value in SMALL_BATCHES.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the labels in ``sf_dir`` rejects. A null text is judged as an empty one."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies, once. All null and wordless texts are one group."""
     return simhash.drop_near_duplicates(docs)
@@ -28,11 +50,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials of few owners and leave widely copied examples. Every row stays, a null text as null."""
     return secret_scan.mask_secrets(docs)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all rows with their token ids, a checksum and their places. A null text is just the end token."""
     return packing.pack(queries.token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
@@ -52,10 +76,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the documents in ``sf_dir``, storing each in ``out_dir`` or else in the shared folder."""
     folder = out_dir or f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    with unless_set(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
+            docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
 
 
