@@ -3,10 +3,13 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortforge.llm import queries
+from cohortforge.llm.memory import SMALL_BATCHES
 from cohortforge.llm.tokenizing import ID_TYPE, read_tokenizer
 from cohortforge.operators.frames import literal_table
 from tests.llm.texts import documents, edited, prose, with_columns_named
@@ -43,3 +46,19 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, documents(spark, []), [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert all(spark.conf.get(key, None) is None for key in SMALL_BATCHES)
+
+
+def test_a_stage_hands_python_a_few_megabytes_at_a_time_unless_told_otherwise(spark):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    @corpus_pipeline.in_small_batches
+    def largest_batch(session, docs, folder):
+        return docs.select(F.max(F.arrow_udf(batch_bytes, "bigint")("text")))
+
+    session = spark.newSession()
+    docs = session.range(0, 2000, 1, 1).selectExpr("concat(id, repeat('x', 10000)) AS text")
+    assert largest_batch(session, docs, "").first()[0] < 3 * 2**20
+    session.conf.set(*SMALL_BATCHES, "8m")
+    assert 7 * 2**20 < largest_batch(session, docs, "").first()[0] < 9 * 2**20
