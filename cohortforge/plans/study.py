@@ -24,7 +24,7 @@ from cohortforge.plans.quality import list_violations, publish_audit
 from cohortforge.plans.releases import release
 from cohortforge.plans.reporting import publish_study_report
 from cohortforge.plans.scoring import publish_answers
-from cohortforge.session import concurrently
+from cohortforge.session import concurrently, wide_rows
 from cohortforge.sources.store import Store
 from cohortforge.sources.tables import table_stamp
 
@@ -126,7 +126,8 @@ def run_study(
     for step in steps:
         chosen = [stage for stage in step if stage.name in names or stage.job in names]
         due = [stage for stage in chosen if not (resume and stage.is_current(store))]
-        concurrently(store.spark, *(partial(stage.run, store) for stage in due))
+        with wide_rows(store.spark):
+            concurrently(store.spark, *(partial(stage.run, store) for stage in due))
         actions |= {stage.name: "built" if stage in due else "reused" for stage in chosen}
     return actions
 

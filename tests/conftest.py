@@ -3,8 +3,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from cohortforge.session import build_session
+from cohortforge.session import WIDE_ROW_SETTINGS, build_session
 from cohortforge.sources.store import Store
 from tests.invented import write_invented_tables
 
@@ -84,3 +85,23 @@ def like_a_cluster(configure):
 def small_tasks(monkeypatch):
     """Train with one task per partition however few its rows are, as happens with large data."""
     monkeypatch.setattr("cohortforge.models.blocks.ROWS_PER_TASK", 1)
+
+
+@pytest.fixture
+def settings_at_writes(spark, configure, monkeypatch):
+    """Take the settings for wide rows off the session, and list their values at each write of a table."""
+    for key, value in WIDE_ROW_SETTINGS.items():
+        configure(key, value)
+        spark.conf.unset(key)
+    seen = []
+
+    def watched(write):
+        def noting(*arguments, **options):
+            seen.append({key: spark.conf.get(key, None) for key in WIDE_ROW_SETTINGS})
+            return write(*arguments, **options)
+
+        return noting
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, watched(getattr(DataFrameWriter, method)))
+    return seen

@@ -68,3 +68,10 @@ def test_the_sample_is_drawn_from_all_training_cases(spark, each_dir):
 
 def test_a_small_population_is_taken_whole(spark):
     assert draw_sample(spark.range(7).toDF("record_id"), 300).count() == 7
+
+
+def test_folds_are_dealt_by_compiled_expressions(spark, capsys):
+    dealt = with_folds(spark.range(100).selectExpr("id AS record_id", "int(id % 2) AS y_true"), [Deal(5), Deal(10)])
+    dealt.explain("formatted")
+    assert dealt.columns == ["record_id", "y_true", "folds"]
+    assert "lambdafunction" not in capsys.readouterr().out
