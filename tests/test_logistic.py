@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.models.additive import AdditiveModel, Term, softened
 from cohortforge.models.features import FeatureSet
-from cohortforge.models.logistic import LogisticSettings, LogisticTrainer
+from cohortforge.models.logistic import LogisticSettings, LogisticTrainer, _summed_logs
 from cohortforge.models.training import Fit, fold_fits
 from cohortforge.models.validation import held_out_metrics, held_out_scores, out_of_fold
 from cohortforge.operators.frames import literal_table
@@ -165,3 +165,24 @@ def test_separable_and_very_rare_outcomes_settle(records, outcome):
     means = dict(model.score(train).groupBy("y_true").avg("y_pred_proba").collect())
     # With balanced weights, the loss is flat in the intercept exactly where the two means add up to one.
     assert means[0] + means[1] == pytest.approx(1, abs=1e-4) and means[1] > 0.5
+
+
+def test_a_large_cohort_in_one_partition_is_shared_out_for_the_passes(spark, records, configure, small_tasks):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    train, fit = records.coalesce(1), Fit(LogisticSettings())
+    with LogisticTrainer(train, features=FEATURES) as trainer:
+        (expected,) = trainer.solve([fit])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("cohortforge.models.blocks.DEAL_FROM_ROWS", 1)
+        with LogisticTrainer(train, features=FEATURES) as trainer:
+            sizes = trainer.blocks.rows("n bigint", lambda block: [{"n": [len(block)]}])
+            shares = [n for _, n in sizes.groupBy(F.spark_partition_id()).sum("n").collect()]
+            (found,) = trainer.solve([fit])
+    assert sum(shares) == 3000 and max(shares) <= 2 * (3000 / spark.sparkContext.defaultParallelism + 20)
+    assert found.design_coefficients == pytest.approx(expected.design_coefficients, abs=1e-9)
+
+
+@pytest.mark.parametrize(("n_rows", "largest"), [(1, 5), (64, 5), (100, 5), (100, 700)])
+def test_losses_are_summed_without_overflow(n_rows, largest):
+    losses = np.random.default_rng(1).uniform(0, largest, (n_rows, 3))
+    assert _summed_logs(np.exp(losses)) == pytest.approx(losses.sum(axis=0), rel=1e-13)
