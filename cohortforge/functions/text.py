@@ -40,11 +40,11 @@ _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 def trim_spaces(cell: Column) -> Column:
     """Turn no-break spaces into spaces and trim Unicode white space from both ends.
 
-    That is costly, so the usual cell, pure ASCII with a visible character at both ends, is passed on as it is.
+    That is costly, so the usual cell, which has nothing to change, is passed on as it is, whatever its alphabet.
     """
-    is_tidy = (F.octet_length(cell) == F.length(cell)) & (cell >= "!") & (F.substring(cell, -1, 1) >= "!")
+    at_start, at_end = (F.substring(cell, place, 1).isin(*UNICODE_SPACES) for place in (1, -1))
     trimmed = F.btrim(F.replace(cell, F.lit(NO_BREAK_SPACE), F.lit(" ")), F.lit(UNICODE_SPACES))
-    return F.when(is_tidy, cell).otherwise(trimmed)
+    return F.when(at_start | at_end | cell.contains(NO_BREAK_SPACE), trimmed).otherwise(cell)
 
 
 def translator(translations: Mapping[str, str]) -> Callable[[Column], Column]:

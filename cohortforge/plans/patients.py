@@ -7,16 +7,17 @@ Pieces are filed under what they follow, so a fold takes effect in one step and
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.clinical import CLINICAL, CLINICAL_TYPES, ONSET
 from cohortforge.operators.cleaning import Vocabulary, clean
 from cohortforge.operators.frames import literal_table, lookup_table
-from cohortforge.operators.ordering import top_per_group
-from cohortforge.session import concurrently
+from cohortforge.operators.ordering import ranked, top_per_group
+from cohortforge.session import concurrently, wide_rows
 from cohortforge.sources.store import Store, version_of
 
 MAX_PIECES = 32
@@ -49,16 +50,22 @@ class _Layout(NamedTuple):
 
 
 def read_patients(store: Store) -> DataFrame:
-    """The patient table as it stands. While the changed patients can be broadcast, the others are not shuffled."""
+    """The patient table as it stands.
+
+    Winners are chosen by their keys alone. While the outdated entries can be broadcast, no whole row is shuffled.
+    """
     if (layout := _Layout.of(store)) is None:
         return literal_table(store.spark, [], _SCHEMA)
     snapshot = store.load("patients", [layout.snapshot], _SCHEMA)
     if not layout.pieces:
         return snapshot
-    changes = store.load("patient_changes", layout.pieces, _SCHEMA)
-    changed = lookup_table(changes.select("patient_id"))
-    rivals = snapshot.join(changed, "patient_id", "left_semi").unionByName(changes)
-    return snapshot.join(changed, "patient_id", "left_anti").unionByName(_winners(rivals))
+    parts = [snapshot, *(store.load("patient_changes", [piece], _SCHEMA) for piece in layout.pieces)]
+    snapshot, *pieces = (part.withColumn("part_no", F.lit(number)) for number, part in enumerate(parts))
+    changes, key = reduce(DataFrame.union, pieces), ["patient_id", "part_no"]
+    rivals = snapshot.join(changes.select("patient_id"), "patient_id", "left_semi").unionByName(changes)
+    # Each part holds a patient at most once, so the groups are small.
+    outdated = ranked(rivals, ["patient_id"], [*_newest_first(), "part_no"]).where("rank_no > 1").select(key)
+    return snapshot.unionByName(changes).join(lookup_table(outdated), key, "left_anti").selectExpr(*_COLUMNS)
 
 
 def merge_delivery(store: Store, name: str, entries: DataFrame, vocabulary: Vocabulary) -> None:
@@ -69,16 +76,17 @@ def merge_delivery(store: Store, name: str, entries: DataFrame, vocabulary: Voca
     Entries without a patient are set aside under ``name``.
     """
     checksum = F.sum(F.xxhash64(*entries.columns).cast("decimal(38, 0)")).cast("string").alias("checksum")
-    receipt = entries.agg(F.count("*").alias("n_rows"), checksum).first().asDict()
-    if store.read_note(f"delivery_receipts/{name}") == receipt:
-        return
-    latest = clean(_winners(entries.where("patient_id IS NOT NULL")), vocabulary)
-    concurrently(
-        store.spark,
-        lambda: store.write(f"entries_without_patient/{name}", entries.where("patient_id IS NULL")),
-        lambda: _append(store, latest),
-    )
-    store.write_note(f"delivery_receipts/{name}", receipt)
+    with wide_rows(store.spark):
+        receipt = entries.agg(F.count("*").alias("n_rows"), checksum).first().asDict()
+        if store.read_note(f"delivery_receipts/{name}") == receipt:
+            return
+        latest = clean(_winners(entries.where("patient_id IS NOT NULL")), vocabulary)
+        concurrently(
+            store.spark,
+            lambda: store.write(f"entries_without_patient/{name}", entries.where("patient_id IS NULL")),
+            lambda: _append(store, latest),
+        )
+        store.write_note(f"delivery_receipts/{name}", receipt)
 
 
 def _append(store: Store, latest: DataFrame) -> None:
@@ -93,5 +101,8 @@ def _append(store: Store, latest: DataFrame) -> None:
 
 
 def _winners(entries: DataFrame) -> DataFrame:
-    newest_first = [F.desc_nulls_last("edited_at"), F.desc("entry_id")]
-    return top_per_group(entries, ["patient_id"], newest_first, 1).selectExpr(*_COLUMNS)
+    return top_per_group(entries, ["patient_id"], _newest_first(), 1).selectExpr(*_COLUMNS)
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_last("edited_at"), F.desc("entry_id")]

@@ -102,3 +102,18 @@ def test_many_pieces_are_folded_without_touching_the_snapshot(store, large_table
 
 def test_the_table_starts_empty(store):
     assert read_patients(store).isEmpty()
+
+
+def test_reading_the_table_shuffles_only_keys(store, large_table, capsys):
+    correct(store, "monday", entry(30_000, 3, "2024-01-01", age="60"))
+    read_patients(store).explain("formatted")
+    plan = capsys.readouterr().out
+    assert ") BroadcastExchange\n" in plan and ") Exchange\n" not in plan
+    assert ages(store) == {3: 60}
+
+
+def test_winners_are_the_same_when_nothing_can_be_broadcast(store, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(patients, "lookup_table", partial(lookup_table, max_bytes=0))
+    merge(store, "third", "first", "second")
+    rows = read_patients(store).select("patient_id", "entry_id", "age").collect()
+    assert sorted(rows) == [(-4, 2, 2.0), (7, 5, 71.0), (FAR_AWAY, 3, 50.0)]
