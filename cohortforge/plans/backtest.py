@@ -18,7 +18,7 @@ from cohortforge.plans import inputs
 from cohortforge.plans.jobs import job
 from cohortforge.plans.model_reports import recalibration_line
 from cohortforge.plans.modelling import Recipe
-from cohortforge.session import concurrently, materialize, scratch_table
+from cohortforge.session import concurrently, materialize, scratch_table, wide_rows
 
 # Every year is a fit of its own. More years than this are an error.
 MAX_YEARS = 1000
@@ -33,7 +33,8 @@ def backtest_by_year(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe
 
     Cases without a date always count as earlier. A year with too few earlier cases of either outcome gets no model.
     """
-    with scratch_table(labelled_features(inputs.cohort(spark, data_dir, parallel=True), "onset_year")) as records:
+    dataset = labelled_features(inputs.cohort(spark, data_dir, parallel=True), "onset_year")
+    with wide_rows(spark), scratch_table(dataset) as records:
         years = _years(records)
         fitted = [year for year, (n_poor, n_good) in years.items() if min(n_poor, n_good) >= MIN_CLASS_RECORDS]
         replays = concurrently(spark, *(partial(_replay, records, year, recipe) for year in fitted), at_once=5)

@@ -14,6 +14,7 @@ from cohortforge.errors import MissingColumnsError
 from cohortforge.models.storage import load_model
 from cohortforge.plans import inputs, modelling
 from cohortforge.plans.backtest import backtest_by_year
+from cohortforge.session import WIDE_ROW_SETTINGS
 from tests.support import assert_beats_severity, keyed, rows_of, severity_auc, stored_rows, write_tables
 
 
@@ -185,3 +186,10 @@ def test_a_year_with_too_few_earlier_cases_gets_only_its_baseline(spark, tmp_pat
         (2020, 2, 4, 2, *[None] * 6, 2.5 / 4),
         (2022, 6, 1, 1, *[None] * 6, None),
     ]
+
+
+def test_the_backtest_handles_its_records_as_wide_rows(spark, tmp_path, settings_at_writes):
+    rows = [{"record_id": year, "onset_date": datetime.date(year, 1, 1), "mrs90": 1} for year in (2019, 2020)]
+    assert backtest_by_year(spark, write_tables(spark, tmp_path, case_records=rows)).count() == 1
+    assert settings_at_writes == [WIDE_ROW_SETTINGS]
+    assert all(spark.conf.get(key, None) is None for key in WIDE_ROW_SETTINGS)
